@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from mailyard.session import checkpoint_dir
+
 # Row bound under which a dimension side (campaigns, templates, files, audience
 # specs) is broadcast. Above it the join is left to a shuffle join, where AQE
 # may still broadcast at runtime from measured sizes or split skewed keys.
@@ -63,17 +65,24 @@ def add_positions(
     rows are range-partitioned on (group, order), so one very large group is
     spread over many tasks instead of being sorted in one. Each task numbers
     its rows; the per-task counts (at most one row per task and group) give
-    each block its starting offset through a small running sum.
+    each block its starting offset through a small running sum. Pass only
+    the columns that need a position: the numbered rows are checkpointed.
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(c) for c in group_cols] + list(order)
-    marked = (
+    numbered = (
         df.repartitionByRange(n, *keys)
         .sortWithinPartitions(*keys)
         .withColumn("_pos_m", F.monotonically_increasing_id())
         .withColumn("_pos_p", F.shiftright(F.col("_pos_m"), 33))
     )
+    # The row numbers depend on the sampled range bounds, which may differ if
+    # the shuffle runs again (another branch of the plan, a lost executor).
+    # A reliable checkpoint fixes them once: both the block counts and the
+    # rows below read the same saved numbering.
+    checkpoint_dir(spark)
+    marked = numbered.checkpoint(eager=True)
     blocks = marked.groupBy(*group_cols, "_pos_p").agg(
         F.min("_pos_m").alias("_pos_m0"), F.count(F.lit(1)).alias("_pos_n")
     )

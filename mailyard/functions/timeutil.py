@@ -35,6 +35,20 @@ def utc_weekday_sunday0(ts: Column) -> Column:
     return F.pmod(_unix_day(ts) + F.lit(4), F.lit(7)).cast("int")
 
 
+def utc_minute_text(ts: Column) -> Column:
+    """'yyyy-MM-dd HH:mm' of a timestamp in UTC."""
+    micros = F.unix_micros(ts)
+    hh = F.pmod(F.floor(micros / F.lit(MICROS_PER_HOUR)), F.lit(24))
+    mm = F.pmod(F.floor(micros / F.lit(60_000_000)), F.lit(60))
+    return F.concat(
+        F.date_format(utc_date(ts), "yyyy-MM-dd"),
+        F.lit(" "),
+        F.lpad(hh.cast("string"), 2, "0"),
+        F.lit(":"),
+        F.lpad(mm.cast("string"), 2, "0"),
+    )
+
+
 def utc_midnight(d: date) -> datetime:
     """00:00 UTC of a date as an aware datetime (a literal Spark can push down)."""
     return datetime(d.year, d.month, d.day, tzinfo=timezone.utc)

@@ -33,7 +33,7 @@ def _norm(value):
     if isinstance(value, dict):
         return tuple(sorted((str(k), _norm(v)) for k, v in value.items()))
     if hasattr(value, "asDict"):
-        return tuple(_norm(v) for v in value)
+        return tuple(sorted((str(k), _norm(v)) for k, v in value.asDict().items()))
     if isinstance(value, (list, tuple)):
         return tuple(_norm(v) for v in value)
     if isinstance(value, bool):
