@@ -284,3 +284,63 @@ SQL_WHITESPACE = (
     r"[\t\n\x{0b}\x{0c}\r \x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}"
     r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 )
+
+
+# ---------------------------------------------------------------------------
+# Jobs over a folder of tables
+# ---------------------------------------------------------------------------
+
+
+def _tables(spark, base_dir):
+    from mailyard.sources.tables import Tables
+
+    return Tables(spark, base_dir)
+
+
+def run_header_map_basic(spark, base_dir: str) -> DataFrame:
+    return header_map_basic(_tables(spark, base_dir).uploaded_files)
+
+
+def run_header_map_strict(spark, base_dir: str) -> DataFrame:
+    return header_map_strict(_tables(spark, base_dir).uploaded_files)
+
+
+def run_email_check_basic(spark, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return email_check_basic(t.uploaded_files, t.upload_rows)
+
+
+def run_email_check_strict(spark, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return email_check_strict(t.uploaded_files, t.upload_rows)
+
+
+def run_phone_normalize(spark, base_dir: str) -> DataFrame:
+    return phone_normalize(_tables(spark, base_dir).contacts)
+
+
+def run_validate_rows(spark, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return validate_rows(t.uploaded_files, t.upload_rows).select(
+        "file_id", "row_no", "email", "phone_norm", "valid", "status", "reasons"
+    )
+
+
+def run_duplicate_flag(spark, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return duplicate_flag(t.uploaded_files, t.upload_rows)
+
+
+def run_dedup_first_wins(spark, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return dedup_first_wins(t.uploaded_files, t.upload_rows)
+
+
+def run_dedup_against_existing(spark, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return dedup_against_existing(t.uploaded_files, t.upload_rows, t.contacts)
+
+
+def run_extra_fields_pack(spark, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return extra_fields_pack(t.uploaded_files, t.upload_rows)

@@ -213,3 +213,28 @@ def clean_cells(files: DataFrame, rows: DataFrame) -> DataFrame:
     return csv_ingest(files, rows).select(
         "file_id", "row_no", "ordinal", strip(F.col("header")).alias("header"), clean_text(F.col("value")).alias("value")
     )
+
+
+# ---------------------------------------------------------------------------
+# Jobs over a folder of tables
+# ---------------------------------------------------------------------------
+
+
+def run_upload_manifest(spark, base_dir: str) -> DataFrame:
+    from mailyard.sources.tables import Tables
+
+    return upload_manifest(Tables(spark, base_dir).uploaded_files)
+
+
+def run_csv_ingest(spark, base_dir: str) -> DataFrame:
+    from mailyard.sources.tables import Tables
+
+    t = Tables(spark, base_dir)
+    return csv_ingest(t.uploaded_files, t.upload_rows)
+
+
+def run_clean_cells(spark, base_dir: str) -> DataFrame:
+    from mailyard.sources.tables import Tables
+
+    t = Tables(spark, base_dir)
+    return clean_cells(t.uploaded_files, t.upload_rows)
