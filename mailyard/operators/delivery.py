@@ -19,6 +19,7 @@ from mailyard import defaults
 from mailyard.functions.frames import add_positions, broadcast_if_small, distinct_by_copies
 from mailyard.functions.text import strip
 from mailyard.functions.timeutil import as_date, utc_midnight
+from mailyard.session import checkpoint_dir
 from mailyard.sources.tables import Tables
 
 # Seconds to wait before retrying, per response (a Retry-After of at most
@@ -292,8 +293,25 @@ def apply_results(
     as_of=defaults.AS_OF,
 ) -> Applied:
     """Apply each not-yet-applied sent or failed result once."""
-    stamp = F.lit(utc_midnight(as_date(as_of))).cast("timestamp")
     res = pending_results(attempts, enrolments, logs)
+    return apply_result_rows(res, enrolments, contacts, campaigns, logs, as_of)
+
+
+def apply_result_rows(
+    res: DataFrame,
+    enrolments: DataFrame,
+    contacts: DataFrame,
+    campaigns: DataFrame,
+    logs: DataFrame,
+    as_of=defaults.AS_OF,
+) -> Applied:
+    """Apply result rows (campaign_contact_id, campaign_id, contact_id, result_id,
+    status, retry_count, error, response_body) to the tables."""
+    stamp = F.lit(utc_midnight(as_date(as_of))).cast("timestamp")
+    # The results feed five outputs; saving them once means each output reads
+    # them instead of recomputing outcomes from the attempts.
+    checkpoint_dir(res.sparkSession)
+    res = res.checkpoint(eager=True)
     sent = F.col("status") == "sent"
     rows = res.select(
         "campaign_contact_id",

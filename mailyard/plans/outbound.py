@@ -27,6 +27,7 @@ from mailyard.operators.campaigns import (
     requeue_failed,
 )
 from mailyard.operators.templates import merge_queue, send_queue
+from mailyard.plans.writes import write_once
 from mailyard.session import checkpoint_dir, new_run_dir
 from mailyard.sources.tables import Tables
 
@@ -145,24 +146,6 @@ def launch_campaigns(
     return Launch(outbox, next_campaigns, rq.enrolments, rq.contacts, trans)
 
 
-def _committed(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hadoop_path))
-
-
-def write_once(spark: SparkSession, df: DataFrame, path: str) -> None:
-    """Write ``df`` to ``path`` unless an earlier attempt of the same run committed it.
-
-    The content is a pure function of the inputs, so a committed folder
-    already holds exactly these rows. An uncommitted folder is left by an
-    interrupted attempt of this run and is replaced.
-    """
-    if not _committed(spark, path):
-        df.write.mode("overwrite").parquet(path)
-
-
 def write_launch(spark: SparkSession, launch: Launch, run_dir: str) -> DataFrame:
     write_once(spark, launch.outbox, f"{run_dir}/outbox.parquet")
     write_once(spark, launch.campaigns, f"{run_dir}/campaigns.parquet")
