@@ -109,6 +109,31 @@ def add_positions(
     return joined.select(*df.columns, position.cast("bigint").alias(name))
 
 
+def number_saved_rows(saved: DataFrame, name: str = "row_number") -> DataFrame:
+    """Dense 1-based numbers for the rows of a checkpointed frame, in no promised order.
+
+    A frame returned by ``checkpoint()`` reads fixed partitions with a fixed
+    row order, so each row's partition index and position within it are the
+    same every time it is read. Offsets come from per-partition counts (one
+    row per partition, broadcast), so no shuffle of the rows is needed.
+    """
+    m = saved.withColumn("_num_m", F.monotonically_increasing_id()).withColumn(
+        "_num_p", F.shiftright(F.col("_num_m"), 33)
+    )
+    counts = m.groupBy("_num_p").agg(F.min("_num_m").alias("_num_m0"), F.count(F.lit(1)).alias("_num_n"))
+    w = Window.orderBy("_num_p").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("_num_before", F.coalesce(F.sum("_num_n").over(w), F.lit(0))).drop("_num_n")
+    numbered = m.join(F.broadcast(offsets), "_num_p")
+    value = F.col("_num_m") - F.col("_num_m0") + F.lit(1) + F.col("_num_before")
+    return numbered.select(*saved.columns, value.cast("bigint").alias(name))
+
+
+def save(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` once with a reliable checkpoint (cuts its lineage)."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def top_k(df: DataFrame, k: int, order: Sequence[Column], rank_name: str = "rank") -> DataFrame:
     """The first ``k`` rows in ``order`` with a 1-based rank.
 

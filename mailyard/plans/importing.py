@@ -24,7 +24,7 @@ from mailyard.operators.ingest import (
     live_email_keys,
     validate_rows,
 )
-from mailyard.session import new_run_dir
+from mailyard.session import checkpoint_dir, new_run_dir
 from mailyard.sources.tables import Tables
 from mailyard.sources.uploads import accepted_files
 
@@ -68,6 +68,12 @@ def _file_offsets(files: DataFrame, rows: DataFrame) -> DataFrame:
     return sizes.select("file_id", F.coalesce(F.sum("_rows").over(w), F.lit(0)).alias("_offset"))
 
 
+def _saved(df: DataFrame) -> DataFrame:
+    """New rows feed both the contacts append and the stats: saved once."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _max_id(contacts: DataFrame) -> int:
     value = contacts.agg(F.max("id")).first()[0]
     return int(value or 0)
@@ -120,7 +126,7 @@ def import_basic(files: DataFrame, rows: DataFrame, contacts: DataFrame, fold_ex
         .agg(F.min_by(row_fields, order).alias("r"))
         .select("email_key", "r.*")
     )
-    new_rows = firsts.join(live_email_keys(contacts, fold_existing), "email_key", "left_anti")
+    new_rows = _saved(firsts.join(live_email_keys(contacts, fold_existing), "email_key", "left_anti"))
     new_contacts = _as_contacts(_with_new_ids(new_rows, files, rows, contacts))
 
     per_file = cand.groupBy("file_id").agg(
@@ -155,7 +161,7 @@ def import_strict(files: DataFrame, rows: DataFrame, contacts: DataFrame) -> Imp
         .agg(F.min_by(row_fields, F.struct("uploaded_at", "file_id", "row_no")).alias("r"))
         .select("email_key", "r.*")
     )
-    new_rows = firsts.join(live_email_keys(contacts), "email_key", "left_anti")
+    new_rows = _saved(firsts.join(live_email_keys(contacts), "email_key", "left_anti"))
     new_contacts = _as_contacts(_with_new_ids(new_rows, files, rows, contacts), phone_col="phone_norm")
     per_file = judged.groupBy("file_id").agg(
         F.count(F.lit(1)).alias("total_rows"), F.count_if(~F.col("valid")).alias("rejected_rows")

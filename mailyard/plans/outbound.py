@@ -83,12 +83,10 @@ def number_batches(queue: DataFrame, campaigns: DataFrame) -> DataFrame:
             F.coalesce(F.col("batch_delay_seconds"), F.lit(0)).alias("_delay"),
         )
     )
-    keys = queue.select("campaign_contact_id", "campaign_id")
-    ranked = add_positions(keys, [F.col("campaign_contact_id").asc()], group_cols=["campaign_id"], name="_rank")
+    ranked = add_positions(queue, [F.col("campaign_contact_id").asc()], group_cols=["campaign_id"], name="_rank")
     batch_no = F.floor((F.col("_rank") - 1) / F.col("_size")).cast("bigint")
     return (
-        queue.join(ranked, ["campaign_contact_id", "campaign_id"])
-        .join(settings, "campaign_id")
+        ranked.join(settings, "campaign_id")
         .withColumn("batch_no", batch_no)
         .withColumn("start_offset_seconds", (batch_no * F.col("_delay")).cast("bigint"))
         .drop("_rank", "_size", "_delay")
@@ -129,7 +127,9 @@ def launch_campaigns(
     sender_name: str = defaults.SENDER_NAME,
 ) -> Launch:
     """Launch (or retry) every campaign the action accepts and build its outbox."""
-    trans = campaign_transitions(campaigns, enrolments, templates, action)
+    # One row per campaign, read by every output below: saved once.
+    checkpoint_dir(campaigns.sparkSession)
+    trans = campaign_transitions(campaigns, enrolments, templates, action).checkpoint(eager=True)
     accepted = trans.where(F.col("accepted"))
     if action == "launch":
         scope = accepted.where(F.col("old_status").isin("completed", "failed")).select("campaign_id")
