@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailyard import defaults
-from mailyard.functions.frames import add_positions, broadcast_if_small, distinct_by_copies
+from mailyard.functions.frames import broadcast_if_small, distinct_by_copies, number_saved_rows
 from mailyard.functions.text import strip
 from mailyard.functions.timeutil import as_date, utc_midnight
 from mailyard.session import checkpoint_dir
@@ -407,9 +407,11 @@ def apply_result_rows(
 
     emails = contacts.select(F.col("id").alias("contact_id"), F.col("email").alias("recipient_email"))
     base = logs.agg(F.max("id")).first()[0] or 0
-    numbered = add_positions(rows.select("result_id"), [F.col("result_id").asc()], name="_pos")
+    # The result rows are saved, so they can be numbered without a shuffle.
     new_logs = (
-        rows.join(numbered, "result_id")
+        number_saved_rows(res, "_pos")
+        .select("result_id", "_pos")
+        .join(rows, "result_id")
         .join(emails, "contact_id", "left")
         .select(
             (F.lit(int(base)) + F.col("_pos")).alias("id"),
@@ -470,13 +472,23 @@ FROM d LEFT JOIN campaigns k ON k.id = d.campaign_id LEFT JOIN o ON o.campaign_i
 )
 
 
+COMMIT_MARKER = "_COMMITTED"
+
+
 def write_applied(spark: SparkSession, applied: Applied, out_dir: str) -> None:
-    """Append logs first (keyed by result id), then the other tables' next versions."""
+    """Write the next version of every table into ``out_dir``, logs first.
+
+    The folder counts as a table version only once the marker file exists,
+    which is written last; a job stopped half way leaves an uncommitted
+    folder, and running it again from the same inputs applies everything
+    once. Log rows carry their result id, so a later run skips them.
+    """
     applied.logs.write.parquet(f"{out_dir}/email_logs.parquet")
     applied.enrolments.write.parquet(f"{out_dir}/campaign_contacts.parquet")
     applied.contacts.write.parquet(f"{out_dir}/contacts.parquet")
     applied.campaigns.write.parquet(f"{out_dir}/campaigns.parquet")
     applied.report.write.parquet(f"{out_dir}/delivery_report.parquet")
+    spark.createDataFrame([("committed",)], "state string").coalesce(1).write.text(f"{out_dir}/{COMMIT_MARKER}")
 
 
 # ---------------------------------------------------------------------------
