@@ -3,6 +3,7 @@ skew-safe positions, one-row combines and de-duplication of copied rows."""
 
 from __future__ import annotations
 
+import weakref
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,13 +17,40 @@ from mailyard.session import checkpoint_dir
 BROADCAST_MAX_ROWS = 200_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+_row_counts: "weakref.WeakKeyDictionary[DataFrame, tuple[int, int]]" = weakref.WeakKeyDictionary()
+
+
+def rows_up_to(df: DataFrame, limit: int) -> int:
+    """Row count of ``df``, exact up to ``limit`` (``limit + 1`` means "more").
+
+    Reads at most ``limit + 1`` rows, and remembers the answer for this
+    DataFrame object, so base tables are counted once per job.
+    """
+    try:
+        n, counted_to = _row_counts[df]
+        if n <= counted_to or limit <= counted_to:
+            return min(n, limit + 1)
+    except (KeyError, TypeError):
+        pass
+    n = df.limit(limit + 1).count()
+    try:
+        _row_counts[df] = (n, limit)
+    except TypeError:
+        pass
+    return n
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, bound: DataFrame | None = None) -> DataFrame:
     """Broadcast ``df`` only after proving it has at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap even when
-    the side turns out to be large.
+    ``bound`` is a table with at least as many rows as ``df`` (``df`` is a
+    filter or projection of it, or keyed by its unique key); its count is the
+    proof, which avoids computing ``df`` just to count it. Without ``bound``
+    the check reads at most ``max_rows + 1`` rows of ``df`` itself. Above the
+    bound the join is left to a shuffle join, which AQE may still turn into a
+    broadcast from measured sizes or split where keys are skewed.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    if rows_up_to(bound if bound is not None else df, max_rows) <= max_rows:
         return F.broadcast(df)
     return df
 

@@ -367,7 +367,7 @@ def apply_result_rows(
     )
     stored = campaigns.select(F.col("id").alias("campaign_id"), "sent_count", "failed_count", "pending_count", "status")
     report = (
-        deltas.join(broadcast_if_small(stored), "campaign_id", "left")
+        deltas.join(broadcast_if_small(stored, bound=campaigns), "campaign_id", "left")
         .join(open_left, "campaign_id", "left")
         .select(
             "campaign_id",
@@ -379,7 +379,8 @@ def apply_result_rows(
             F.when(F.coalesce(F.col("_open"), F.lit(0)) == 0, F.lit("completed")).otherwise(F.col("status")).alias("status"),
         )
     )
-    moved = broadcast_if_small(
+    # Per-campaign deltas: AQE broadcasts them from their measured size.
+    moved = (
         report.select(
             F.col("campaign_id").alias("id"),
             F.col("sent_count").alias("_s"),

@@ -107,7 +107,9 @@ def logs_export_detail(logs, contacts, campaigns, campaign_id=None, status=None,
     full = logs.join(chosen, "id", "left_semi").select(
         "id", "campaign_id", "contact_id", "recipient_email", "subject_used", "status", "sent_at", "retry_count", "error_message"
     ).distinct()
-    names = broadcast_if_small(campaigns.select(F.col("id").alias("campaign_id"), F.col("name").alias("_campaign")))
+    names = broadcast_if_small(
+        campaigns.select(F.col("id").alias("campaign_id"), F.col("name").alias("_campaign")), bound=campaigns
+    )
     people = contacts.select(F.col("id").alias("contact_id"), F.col("name").alias("_contact"))
     j = full.join(names, "campaign_id", "left").join(people, "contact_id", "left")
     return j.select(
@@ -144,7 +146,9 @@ def logs_export_provider(logs, campaigns, contacts, status=None, campaign_id=Non
     base = logs.where(cond).select(
         "id", "campaign_id", "contact_id", "recipient_email", "status", "error_message", "provider_response", "sent_at"
     ).distinct()
-    names = broadcast_if_small(campaigns.select(F.col("id").alias("campaign_id"), F.col("name").alias("_campaign")))
+    names = broadcast_if_small(
+        campaigns.select(F.col("id").alias("campaign_id"), F.col("name").alias("_campaign")), bound=campaigns
+    )
     j = base.join(names, "campaign_id", "left")
     if search:
         people = contacts.select(F.col("id").alias("contact_id"), F.col("name").alias("_contact"))

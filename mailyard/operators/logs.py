@@ -130,7 +130,9 @@ def logs_search(
     if _given(campaign_id):
         cond = cond & (F.col("campaign_id") == F.lit(int(campaign_id)))
     base = distinct_by_copies(logs.where(cond), ["id", "campaign_id", "contact_id", "recipient_email", "status", "sent_at"])
-    names = broadcast_if_small(campaigns.select(F.col("id").alias("campaign_id"), F.col("name").alias("campaign_name")))
+    names = broadcast_if_small(
+        campaigns.select(F.col("id").alias("campaign_id"), F.col("name").alias("campaign_name")), bound=campaigns
+    )
     people = contacts.select(
         F.col("id").alias("contact_id"), F.col("name").alias("contact_name"), F.col("email").alias("contact_email")
     )

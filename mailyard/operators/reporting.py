@@ -391,7 +391,7 @@ SELECT DISTINCT college FROM contacts WHERE is_valid AND college IS NOT NULL AND
 
 def best_template(campaigns: DataFrame, templates: DataFrame) -> DataFrame:
     """The template name used by most campaigns (ties by name), with that count."""
-    tpl = broadcast_if_small(templates.select(F.col("id").alias("template_id"), "name"))
+    tpl = broadcast_if_small(templates.select(F.col("id").alias("template_id"), "name"), bound=templates)
     per_name = (
         campaigns.select("template_id")
         .join(tpl, "template_id")

@@ -71,7 +71,7 @@ def daily_counts(logs: DataFrame, first, last) -> DataFrame:
 
 def _campaign_measures(counts: DataFrame, campaigns: DataFrame) -> DataFrame:
     totals = broadcast_if_small(
-        campaigns.select(F.col("id").alias("campaign_id"), F.col("total_recipients").alias("_total"))
+        campaigns.select(F.col("id").alias("campaign_id"), F.col("total_recipients").alias("_total")), bound=campaigns
     )
     j = counts.join(totals, "campaign_id", "left")
     total = F.coalesce(F.col("_total"), F.lit(0))
@@ -135,7 +135,7 @@ def daily_rollups(logs, campaigns, contacts, first, last) -> DataFrame:
 
 
 def campaign_lifetime_rollup(logs, campaigns, contacts, as_of) -> DataFrame:
-    """A12's measures over all of each campaign's logs, dated as_of; zeros without logs."""
+    """The daily campaign measures over all of each campaign's logs, dated as_of; zeros without logs."""
     counts = (
         distinct_by_copies(logs, ["id", "campaign_id", "status"])
         .groupBy("campaign_id")

@@ -96,7 +96,8 @@ def resolve_template_ids(campaigns: DataFrame, templates: DataFrame, id_col: str
     known = broadcast_if_small(
         templates.select(
             F.col("id").alias("_tpl_id"), (F.col("is_active") & F.col("is_valid")).alias("_tpl_usable")
-        )
+        ),
+        bound=templates,
     )
     j = campaigns.join(known, campaigns[id_col] == known["_tpl_id"], "left")
     missing = j["_tpl_id"].isNull()
@@ -221,7 +222,8 @@ def send_queue(campaigns: DataFrame, enrolments: DataFrame, contacts: DataFrame)
     running = broadcast_if_small(
         campaigns.where(F.col("status") == "running").select(
             F.col("id").alias("campaign_id"), F.col("name").alias("campaign_name")
-        )
+        ),
+        bound=campaigns,
     )
     todo = enrolments.where(F.col("delivery_status") != "sent").select(
         F.col("id").alias("campaign_contact_id"), "campaign_id", "contact_id"
@@ -269,19 +271,19 @@ def usable_templates(campaigns: DataFrame, templates: DataFrame) -> DataFrame:
     resolved = resolve_template_ids(campaigns.select(F.col("id").alias("campaign_id"), "template_id"), templates)
     passing = template_audit(templates).where(F.col("is_valid")).select(F.col("id").alias("resolved_id"))
     return resolved.where(F.col("resolved_id").isNotNull()).join(
-        broadcast_if_small(passing), "resolved_id", "left_semi"
+        broadcast_if_small(passing, bound=templates), "resolved_id", "left_semi"
     ).select("campaign_id", F.col("resolved_id").alias("template_id"))
 
 
 def merge_queue(queue: DataFrame, campaigns: DataFrame, templates: DataFrame) -> DataFrame:
     """Rendered subject and bodies for each queued row whose campaign has a usable template."""
     tpl_of = usable_templates(campaigns, templates)
-    cut = broadcast_if_small(cut_templates(templates), max_rows=20_000)
+    cut = broadcast_if_small(cut_templates(templates), max_rows=20_000, bound=templates)
     ctx = send_context(
         F.col("name"), F.col("email"), F.col("phone"), F.col("college"),
         F.col("campaign_name"), F.col("contact_id"), F.col("extra_fields"),
     )
-    j = queue.join(broadcast_if_small(tpl_of), "campaign_id").join(cut, "template_id").withColumn("_ctx", ctx)
+    j = queue.join(broadcast_if_small(tpl_of, bound=campaigns), "campaign_id").join(cut, "template_id").withColumn("_ctx", ctx)
     out = [F.col(c) for c in queue.columns]
     for f in TEXT_FIELDS:
         out.append(render(F.col(f"{f}_lits"), F.col(f"{f}_vars"), F.col("_ctx")).alias(f))
@@ -300,7 +302,7 @@ def template_preview(pairs: DataFrame, templates: DataFrame, contacts: DataFrame
     fail the audit give an error row instead of text.
     """
     audit = template_audit(templates).select(F.col("id").alias("template_id"), F.col("is_valid").alias("_ok"))
-    cut = broadcast_if_small(cut_templates(templates).join(audit, "template_id"), max_rows=20_000)
+    cut = broadcast_if_small(cut_templates(templates).join(audit, "template_id"), max_rows=20_000, bound=templates)
     people = contacts.select(
         F.col("id").alias("contact_id"), "name", "email", "phone", "college", "extra_fields",
         F.lit(True).alias("_known_contact"),

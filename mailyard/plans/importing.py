@@ -103,7 +103,7 @@ def _as_contacts(picked: DataFrame, phone_col: str = "phone") -> DataFrame:
 
 def _with_new_ids(picked: DataFrame, files: DataFrame, rows: DataFrame, contacts: DataFrame) -> DataFrame:
     base = _max_id(contacts)
-    offsets = broadcast_if_small(_file_offsets(files, rows))
+    offsets = broadcast_if_small(_file_offsets(files, rows), bound=files)
     return picked.join(offsets, "file_id").withColumn(
         "new_id", F.lit(base) + F.col("_offset") + F.col("row_no")
     )

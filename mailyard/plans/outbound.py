@@ -81,7 +81,8 @@ def number_batches(queue: DataFrame, campaigns: DataFrame) -> DataFrame:
             F.col("id").alias("campaign_id"),
             effective_batch_size(F.col("batch_size")).alias("_size"),
             F.coalesce(F.col("batch_delay_seconds"), F.lit(0)).alias("_delay"),
-        )
+        ),
+        bound=campaigns,
     )
     ranked = add_positions(queue, [F.col("campaign_contact_id").asc()], group_cols=["campaign_id"], name="_rank")
     batch_no = F.floor((F.col("_rank") - 1) / F.col("_size")).cast("bigint")
@@ -137,7 +138,7 @@ def launch_campaigns(
         scope = accepted.select("campaign_id")
     rq = requeue_failed(campaigns, enrolments, contacts, scope)
     next_campaigns = apply_transitions(rq.campaigns, trans, as_of)
-    launched = broadcast_if_small(accepted.select(F.col("campaign_id").alias("id")))
+    launched = broadcast_if_small(accepted.select(F.col("campaign_id").alias("id")), bound=campaigns)
     running = next_campaigns.join(launched, "id", "left_semi")
     queue = send_queue(running, rq.enrolments, rq.contacts)
     outbox = _outbox(queue, next_campaigns, templates, sender_email, sender_name)

@@ -189,7 +189,7 @@ def clean_cell(cells: Column, pos: Column) -> Column:
 
 def rows_with_layout(files: DataFrame, rows: DataFrame, profile: str = "basic") -> DataFrame:
     """Upload rows of accepted files joined to their file's layout."""
-    layouts = broadcast_if_small(file_layouts(files, profile))
+    layouts = broadcast_if_small(file_layouts(files, profile), bound=files)
     return rows.select("file_id", "row_no", "cells").join(layouts, "file_id")
 
 
