@@ -188,8 +188,15 @@ def import_strict(files: DataFrame, rows: DataFrame, contacts: DataFrame) -> Imp
 
 
 def write_import(spark: SparkSession, result: ImportResult, out_dir: str) -> DataFrame:
-    """Write the next contacts version, the stats (and rejects); return the stats as written."""
-    result.contacts.write.parquet(f"{out_dir}/contacts.parquet")
+    """Append the new contacts, write the stats (and rejects); return the stats as written.
+
+    An import only adds contacts, so only the new rows are written: the next
+    version of the contacts table is the stored table plus the appended part
+    (``ImportResult.contacts`` is that union, for callers that want it as one
+    frame). Nothing of the existing table is rewritten.
+    """
+    appended = result.new_contacts.select(*CONTACT_COLUMNS)
+    appended.write.parquet(f"{out_dir}/contacts_appended.parquet")
     result.stats.write.parquet(f"{out_dir}/import_stats.parquet")
     if result.rejects is not None:
         result.rejects.write.parquet(f"{out_dir}/import_rejects.parquet")
