@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 
 from mailyard import defaults
 from mailyard.operators.delivery import ATTEMPT_COLUMNS, apply_result_rows, final_outcomes, result_id
-from mailyard.plans.writes import committed, write_once
+from mailyard.plans.writes import committed, path_exists, write_once
+from mailyard.session import checkpoint_dir
 
 ATTEMPT_SCHEMA = (
     "attempt_id bigint, run_id string, campaign_contact_id bigint, pass_no int, attempt_no int, "
@@ -33,7 +34,30 @@ ATTEMPT_SCHEMA = (
 )
 
 
-def commit_batch(spark: SparkSession, batch: DataFrame, epoch: int, out_dir: str) -> None:
+STATUS_COUNTERS = (("sent", "d_sent"), ("failed", "d_failed"), ("retrying", "d_deferred"))
+
+
+def _latest_before(spark: SparkSession, out_dir: str, epoch: int, touched: DataFrame) -> DataFrame:
+    stored = spark.read.parquet(f"{out_dir}/results").where(F.col("epoch") < epoch).drop("epoch")
+    mine = stored.join(touched, "campaign_contact_id", "left_semi")
+    latest = F.max_by(F.col("status"), F.col("decided_epoch"))
+    return mine.groupBy("campaign_contact_id").agg(latest.alias("status"))
+
+
+def progress_deltas(previous: DataFrame, current: DataFrame, enrolments: DataFrame) -> DataFrame:
+    """Per campaign, how the counters move when ``current`` replaces ``previous``."""
+    signed = previous.select("campaign_contact_id", "status", F.lit(-1).alias("sign")).unionByName(
+        current.select("campaign_contact_id", "status", F.lit(1).alias("sign"))
+    )
+    owners = enrolments.select(F.col("id").alias("campaign_contact_id"), "campaign_id")
+    return (
+        signed.join(owners, "campaign_contact_id")
+        .groupBy("campaign_id")
+        .agg(*[F.sum(F.when(F.col("status") == s, F.col("sign")).otherwise(0)).alias(c) for s, c in STATUS_COUNTERS])
+    )
+
+
+def commit_batch(spark: SparkSession, batch: DataFrame, epoch: int, out_dir: str, enrolments: DataFrame | None = None) -> None:
     results_path = f"{out_dir}/results/epoch={epoch}"
     if committed(spark, results_path):
         return
@@ -42,13 +66,31 @@ def commit_batch(spark: SparkSession, batch: DataFrame, epoch: int, out_dir: str
     touched = batch.select("campaign_contact_id").distinct()
     mine = seen.join(touched, "campaign_contact_id", "left_semi")
     results = final_outcomes(mine, with_details=True).withColumn("decided_epoch", F.lit(epoch).cast("bigint"))
+    if enrolments is not None:
+        # The results are saved first, so the deltas and the results agree.
+        checkpoint_dir(spark)
+        results = results.checkpoint(eager=True)
+        if path_exists(spark, f"{out_dir}/results"):
+            previous = _latest_before(spark, out_dir, epoch, touched)
+        else:
+            previous = results.limit(0).select("campaign_contact_id", "status")
+        write_once(spark, progress_deltas(previous, results, enrolments), f"{out_dir}/progress/epoch={epoch}")
     write_once(spark, results, results_path)
 
 
 def run_delivery_stream(
-    spark: SparkSession, landing_dir: str, out_dir: str, checkpoint: str, files_per_batch: int = 10
+    spark: SparkSession,
+    landing_dir: str,
+    out_dir: str,
+    checkpoint: str,
+    files_per_batch: int = 10,
+    enrolments: DataFrame | None = None,
 ) -> None:
-    """Process every landed attempt file that is available now, then stop."""
+    """Process every landed attempt file that is available now, then stop.
+
+    With ``enrolments`` the stream also writes per-batch progress deltas per
+    campaign, read as running counters by ``running_progress``.
+    """
     stream = (
         spark.readStream.schema(ATTEMPT_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
@@ -56,7 +98,7 @@ def run_delivery_stream(
         .parquet(landing_dir)
     )
     query = (
-        stream.writeStream.foreachBatch(lambda df, epoch: commit_batch(spark, df, epoch, out_dir))
+        stream.writeStream.foreachBatch(lambda df, epoch: commit_batch(spark, df, epoch, out_dir, enrolments))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -116,3 +158,23 @@ def campaign_progress_from_results(spark: SparkSession, out_dir: str, enrolments
         .cast("bigint")
         .alias("pending"),
     )
+
+
+def running_progress(spark: SparkSession, out_dir: str, campaigns: DataFrame) -> DataFrame:
+    """Sent, failed, deferred and pending per campaign from the progress deltas so far."""
+    deltas = spark.read.parquet(f"{out_dir}/progress").drop("epoch")
+    counts = deltas.groupBy("campaign_id").agg(
+        F.sum("d_sent").cast("bigint").alias("sent"),
+        F.sum("d_failed").cast("bigint").alias("failed"),
+        F.sum("d_deferred").cast("bigint").alias("deferred"),
+    ).where((F.col("sent") + F.col("failed") + F.col("deferred")) > 0)
+    totals = campaigns.select(F.col("id").alias("campaign_id"), "total_recipients")
+    return counts.join(totals, "campaign_id", "left").select(
+        "campaign_id",
+        "sent",
+        "failed",
+        "deferred",
+        F.greatest(F.coalesce(F.col("total_recipients"), F.lit(0)) - F.col("sent") - F.col("failed"), F.lit(0))
+        .cast("bigint")
+        .alias("pending"),
+    )

@@ -45,7 +45,12 @@ def test_delivery_stream_equals_batch_with_repeats_and_late_records(spark, tmp_p
     land(spark, first, schema, landing, "a", now - 20)
     land(spark, second, schema, landing, "b", now - 10)
     out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
-    delivery_stream.run_delivery_stream(spark, landing, out, ckpt, files_per_batch=1)
+    enrolments = spark.createDataFrame([(10, 7), (11, 7), (12, 8)], "id long, campaign_id long")
+    delivery_stream.run_delivery_stream(spark, landing, out, ckpt, files_per_batch=1, enrolments=enrolments)
+    campaigns = spark.createDataFrame([(7, 5), (8, 1)], "id long, total_recipients int")
+    progress = {r.campaign_id: tuple(r)[1:] for r in delivery_stream.running_progress(spark, out, campaigns).collect()}
+    # Recipient 10 counted sent after the first batch, then failed once its late record arrived.
+    assert progress == {7: (1, 1, 0, 3), 8: (0, 1, 0, 0)}
     got = delivery_stream.current_results(spark, out).select("campaign_contact_id", "status", "retry_count", "error")
     everything = spark.createDataFrame(first + second, schema)
     want = delivery.final_outcomes(everything).select("campaign_contact_id", "status", "retry_count", "error")
