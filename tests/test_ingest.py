@@ -99,3 +99,40 @@ def test_phone_rules(spark):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id long, phone string")
     got = [(r.phone_norm, r.invalid) for r in ingest.phone_normalize(df).orderBy("id").collect()]
     assert got == [bi.phone_norm(v) for v in values]
+
+
+def test_hand_worked_import_example(spark):
+    import datetime as dt
+
+    # Made-up upload: one CSV with name, email and phone columns.
+    files = spark.createDataFrame(
+        [(1, "people.csv", None, ["name", "email", "phone"], dt.datetime(2026, 9, 1, tzinfo=dt.timezone.utc))],
+        "file_id long, original_filename string, tags string, headers array<string>, uploaded_at timestamp",
+    )
+    cells = [
+        ["Ana", "ana@example.com", "+1 (202) 555-0100"],
+        ["Ana", "ANA@example.com", None],
+        [None, "bo@example.com", None],
+        ["Bo", "bo@example.com", None],
+        ["Cy", "cy@example.c", "call me"],
+        ["Di", "di@example.com", "2025550101.0"],
+        ["Ed", "ed@example.com", "202.555.0102"],
+        ["Flo", None, None],
+    ]
+    rows = spark.createDataFrame([(1, i + 1, c) for i, c in enumerate(cells)], "file_id long, row_no long, cells array<string>")
+    contacts = spark.createDataFrame(
+        [],
+        "id long, tenant_id long, source_file_id long, name string, email string, phone string, college string, "
+        "extra_fields string, email_status string, is_duplicate boolean, is_valid boolean, created_at timestamp, "
+        "updated_at timestamp",
+    )
+    stats = importing.import_basic(files, rows, contacts).stats.first()
+    assert (stats.valid_rows, stats.invalid_rows, stats.duplicate_rows) == (5, 1, 2)
+    judged = {r.row_no: (r.valid, r.reasons, r.phone_norm) for r in ingest.validate_rows(files, rows).collect()}
+    assert judged[1] == (True, "", "2025550100")
+    assert judged[2][1] == "Duplicate email" and judged[4][1] == "Duplicate email"
+    assert judged[3][1] == "Name is empty or missing"
+    assert judged[5][1] == "Invalid email format; Invalid phone number"
+    assert judged[6] == (True, "", "2025550101") and judged[7] == (True, "", "202")
+    assert judged[8][1] == "Invalid email format"
+    assert sum(1 for v in judged.values() if v[0]) == 3
