@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from mailyard import defaults
 from mailyard.functions.frames import broadcast_if_small, distinct_by_copies, number_saved_rows
 from mailyard.functions.text import strip
-from mailyard.functions.timeutil import as_date, utc_midnight
+from mailyard.functions.timeutil import as_date, utc_date, utc_midnight
 from mailyard.session import checkpoint_dir
 from mailyard.sources.tables import Tables
 
@@ -476,15 +476,33 @@ FROM d LEFT JOIN campaigns k ON k.id = d.campaign_id LEFT JOIN o ON o.campaign_i
 COMMIT_MARKER = "_COMMITTED"
 
 
+def write_log_part(new_logs: DataFrame, path: str) -> None:
+    """Append-only log part, partitioned by UTC sent date and sorted by campaign.
+
+    Readers filtering on ``sent_date`` skip whole folders; within a day, rows
+    of one campaign sit together, so Parquet statistics on campaign_id can
+    skip row groups.
+    """
+    (
+        new_logs.withColumn("sent_date", utc_date(F.col("sent_at")))
+        .repartition("sent_date")
+        .sortWithinPartitions("sent_date", "campaign_id", "id")
+        .write.partitionBy("sent_date")
+        .parquet(path)
+    )
+
+
 def write_applied(spark: SparkSession, applied: Applied, out_dir: str) -> None:
     """Write the next version of every table into ``out_dir``, logs first.
 
-    The folder counts as a table version only once the marker file exists,
-    which is written last; a job stopped half way leaves an uncommitted
-    folder, and running it again from the same inputs applies everything
-    once. Log rows carry their result id, so a later run skips them.
+    The log is append-only, so only the new log rows are written (the next
+    log version is the stored log plus this part). The folder counts as a
+    table version only once the marker file exists, which is written last; a
+    job stopped half way leaves an uncommitted folder, and running it again
+    from the same inputs applies everything once. Log rows carry their result
+    id, so a later run skips them.
     """
-    applied.logs.write.parquet(f"{out_dir}/email_logs.parquet")
+    write_log_part(applied.new_logs, f"{out_dir}/email_logs_appended.parquet")
     applied.enrolments.write.parquet(f"{out_dir}/campaign_contacts.parquet")
     applied.contacts.write.parquet(f"{out_dir}/contacts.parquet")
     applied.campaigns.write.parquet(f"{out_dir}/campaigns.parquet")

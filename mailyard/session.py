@@ -45,16 +45,18 @@ def build_session(
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this setting must point at storage every executor can reach.
-    Only when it is unset (a local run or a test) is a fresh local folder
-    created and registered, so later calls in the same session reuse it.
+    On a cluster this setting must point at storage every executor can reach,
+    and a missing setting is an error. Only for a local master (a local run or
+    a test) is a fresh local folder created and registered when it is unset,
+    so later calls in the same session reuse it.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
         configured = tempfile.mkdtemp(prefix="mailyard-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", configured)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(configured)
     return str(configured).rstrip("/")

@@ -2,6 +2,7 @@ import json
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from compare import assert_same, duck_connection
 
 from mailyard.operators import delivery as dv
@@ -93,9 +94,13 @@ def test_commit_twice_changes_nothing(spark, sf_small, tmp_path):
     first = dv.apply_results(t.delivery_attempts, t.campaign_contacts, t.contacts, t.campaigns, t.email_logs)
     out = str(tmp_path / "v1")
     dv.write_applied(spark, first, out)
-    n_logs = spark.read.parquet(f"{out}/email_logs.parquet").count()
-    assert first.new_logs.count() == first.enrolment_rows.count() > 0
-    v1 = {name: spark.read.parquet(f"{out}/{name}.parquet") for name in ("email_logs", "campaign_contacts", "contacts", "campaigns")}
+    appended = spark.read.parquet(f"{out}/email_logs_appended.parquet")
+    assert appended.count() == first.new_logs.count() == first.enrolment_rows.count() > 0
+    assert "sent_date" in appended.columns
+    logs_v1 = t.email_logs.withColumn("result_id", F.lit(None).cast("string")).unionByName(appended.drop("sent_date"))
+    n_logs = logs_v1.count()
+    v1 = {name: spark.read.parquet(f"{out}/{name}.parquet") for name in ("campaign_contacts", "contacts", "campaigns")}
+    v1["email_logs"] = logs_v1
     second = dv.apply_results(t.delivery_attempts, v1["campaign_contacts"], v1["contacts"], v1["campaigns"], v1["email_logs"])
     assert second.report.count() == 0 and second.new_logs.count() == 0
     assert second.logs.count() == n_logs
