@@ -19,11 +19,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailyard import defaults
-from mailyard.functions.frames import add_positions, broadcast_if_small
+from mailyard.functions.frames import broadcast_if_small
 from mailyard.operators.campaigns import (
     apply_transitions,
     campaign_transitions,
-    effective_batch_size,
+    number_batches,
     requeue_failed,
 )
 from mailyard.operators.templates import merge_queue, send_queue
@@ -74,26 +74,6 @@ def brevo_request(sender_email: str, sender_name: str, email: Column, name: Colu
     return F.to_json(body, {"ignoreNullFields": "true"})
 
 
-def number_batches(queue: DataFrame, campaigns: DataFrame) -> DataFrame:
-    """Queue rows with batch_no and start_offset_seconds (see batch_assign)."""
-    settings = broadcast_if_small(
-        campaigns.select(
-            F.col("id").alias("campaign_id"),
-            effective_batch_size(F.col("batch_size")).alias("_size"),
-            F.coalesce(F.col("batch_delay_seconds"), F.lit(0)).alias("_delay"),
-        ),
-        bound=campaigns,
-    )
-    ranked = add_positions(queue, [F.col("campaign_contact_id").asc()], group_cols=["campaign_id"], name="_rank")
-    batch_no = F.floor((F.col("_rank") - 1) / F.col("_size")).cast("bigint")
-    return (
-        ranked.join(settings, "campaign_id")
-        .withColumn("batch_no", batch_no)
-        .withColumn("start_offset_seconds", (batch_no * F.col("_delay")).cast("bigint"))
-        .drop("_rank", "_size", "_delay")
-    )
-
-
 @dataclass
 class Launch:
     outbox: DataFrame
