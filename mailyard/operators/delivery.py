@@ -126,20 +126,33 @@ def final_outcomes(attempts: DataFrame, with_details: bool = False) -> DataFrame
 
     The deciding attempt of a pass is its non-retry attempt with the smallest
     attempt number, found with ``min_by`` (partial aggregation per task).
+    With ``with_details`` the result also carries the run id, the deciding
+    response and ``settled``: whether a record still to arrive could change
+    it (a decision on attempt 2 is settled only once attempt 1 of that pass
+    has been seen, and a pass-2 decision also needs pass 1 settled).
     """
-    lab = label_attempts(attempts).where(F.col("outcome") != "retry")
+    lab = label_attempts(attempts)
     detail = F.struct("attempt_no", "outcome", "error", "run_id", "response_body", "attempt_id")
-    per_pass = lab.groupBy("campaign_contact_id", "pass_no").agg(F.min_by(detail, F.col("attempt_no")).alias("d"))
+    deciding = F.when(F.col("outcome") != "retry", F.col("attempt_no"))
+    per_pass = lab.groupBy("campaign_contact_id", "pass_no").agg(
+        F.min_by(detail, deciding).alias("d"),
+        F.max(F.col("attempt_no") == 1).alias("has_first"),
+    )
+    per_pass = per_pass.where(F.col("d").isNotNull()).withColumn(
+        "d", F.struct("d.*", ((F.col("d.attempt_no") == 1) | F.col("has_first")).alias("settled"))
+    )
     both = per_pass.groupBy("campaign_contact_id").agg(
         F.max(F.when(F.col("pass_no") == 1, F.col("d"))).alias("p1"),
         F.max(F.when(F.col("pass_no") == 2, F.col("d"))).alias("p2"),
     )
     use_p2 = (F.col("p1.outcome") == "deferred") & F.col("p2").isNotNull()
     d = F.when(use_p2, F.col("p2")).otherwise(F.col("p1"))
+    settled = F.when(use_p2, F.col("p1.settled") & F.col("p2.settled")).otherwise(F.col("p1.settled"))
     decided = both.where(F.col("p1").isNotNull()).select(
         "campaign_contact_id",
         d.alias("d"),
         F.when(use_p2, F.lit(2)).otherwise(F.lit(1)).alias("decided_pass"),
+        settled.alias("settled"),
     )
     status = F.when(F.col("d.outcome") == "deferred", F.lit("retrying")).otherwise(F.col("d.outcome"))
     cols = [
@@ -150,7 +163,7 @@ def final_outcomes(attempts: DataFrame, with_details: bool = False) -> DataFrame
         F.col("decided_pass").cast("int").alias("decided_pass"),
     ]
     if with_details:
-        cols += [F.col("d.run_id").alias("run_id"), F.col("d.response_body").alias("response_body")]
+        cols += [F.col("d.run_id").alias("run_id"), F.col("d.response_body").alias("response_body"), "settled"]
     return decided.select(*cols)
 
 

@@ -75,9 +75,39 @@ def commit_batch(spark: SparkSession, batch: DataFrame, epoch: int, out_dir: str
         else:
             previous = results.limit(0).select("campaign_contact_id", "status")
         write_once(spark, progress_deltas(previous, results, enrolments), f"{out_dir}/progress/epoch={epoch}")
+        write_once(spark, newly_applied(spark, results, enrolments, out_dir, epoch), f"{out_dir}/applied/epoch={epoch}")
     write_once(spark, results, results_path)
 
 
+APPLIED_COLUMNS = (
+    "result_id",
+    "campaign_contact_id",
+    "campaign_id",
+    "contact_id",
+    "status",
+    "retry_count",
+    "error",
+    "response_body",
+    "run_id",
+)
+
+
+def _with_owner(results: DataFrame, enrolments: DataFrame) -> DataFrame:
+    owners = enrolments.select(F.col("id").alias("campaign_contact_id"), "campaign_id", "contact_id")
+    return results.join(owners, "campaign_contact_id").withColumn(
+        "result_id", result_id(F.col("run_id"), F.col("campaign_contact_id"))
+    )
+
+
+def newly_applied(spark: SparkSession, results: DataFrame, enrolments: DataFrame, out_dir: str, epoch: int) -> DataFrame:
+    """Settled sent or failed results not applied by an earlier batch: the log rows to append."""
+    ready = _with_owner(results.where(F.col("settled") & F.col("status").isin("sent", "failed")), enrolments)
+    if path_exists(spark, f"{out_dir}/applied"):
+        done = spark.read.parquet(f"{out_dir}/applied").where(F.col("epoch") < epoch).select("result_id")
+        ready = ready.join(done, "result_id", "left_anti")
+    return ready.select(*APPLIED_COLUMNS)
+
+
 def run_delivery_stream(
     spark: SparkSession,
     landing_dir: str,
@@ -88,7 +118,8 @@ def run_delivery_stream(
 ) -> None:
     """Process every landed attempt file that is available now, then stop.
 
-    With ``enrolments`` the stream also writes per-batch progress deltas per
+    With ``enrolments`` each batch also appends the results it settles to the
+    applied-results log (once per result id) and writes progress deltas per
     campaign, read as running counters by ``running_progress``.
     """
     stream = (
@@ -123,12 +154,18 @@ def committed_state(
     logs: DataFrame,
     as_of=defaults.AS_OF,
 ):
-    """Tables after applying the stream's current sent and failed results."""
-    res = current_results(spark, out_dir).where(F.col("status").isin("sent", "failed"))
-    owners = enrolments.select(F.col("id").alias("campaign_contact_id"), "campaign_id", "contact_id")
-    res = res.join(owners, "campaign_contact_id").withColumn(
-        "result_id", result_id(F.col("run_id"), F.col("campaign_contact_id"))
-    )
+    """Tables after applying the stream's results once each.
+
+    Results the stream applied batch by batch (settled ones) are taken from
+    its log of applied results; once the input is complete, results still
+    waiting for an earlier attempt are applied as they stand. Result ids
+    already present in ``logs`` are skipped.
+    """
+    current = current_results(spark, out_dir).where(F.col("status").isin("sent", "failed"))
+    res = _with_owner(current, enrolments).select(*APPLIED_COLUMNS)
+    if path_exists(spark, f"{out_dir}/applied"):
+        applied = spark.read.parquet(f"{out_dir}/applied").drop("epoch").select(*APPLIED_COLUMNS)
+        res = applied.unionByName(res.join(applied.select("result_id"), "result_id", "left_anti"))
     if "result_id" in logs.columns:
         done = logs.select("result_id").where(F.col("result_id").isNotNull()).distinct()
         res = res.join(done, "result_id", "left_anti")

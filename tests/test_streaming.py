@@ -45,7 +45,7 @@ def test_delivery_stream_equals_batch_with_repeats_and_late_records(spark, tmp_p
     land(spark, first, schema, landing, "a", now - 20)
     land(spark, second, schema, landing, "b", now - 10)
     out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
-    enrolments = spark.createDataFrame([(10, 7), (11, 7), (12, 8)], "id long, campaign_id long")
+    enrolments = spark.createDataFrame([(10, 7, 100), (11, 7, 101), (12, 8, 102)], "id long, campaign_id long, contact_id long")
     delivery_stream.run_delivery_stream(spark, landing, out, ckpt, files_per_batch=1, enrolments=enrolments)
     campaigns = spark.createDataFrame([(7, 5), (8, 1)], "id long, total_recipients int")
     progress = {r.campaign_id: tuple(r)[1:] for r in delivery_stream.running_progress(spark, out, campaigns).collect()}
@@ -56,6 +56,10 @@ def test_delivery_stream_equals_batch_with_repeats_and_late_records(spark, tmp_p
     want = delivery.final_outcomes(everything).select("campaign_contact_id", "status", "retry_count", "error")
     assert sorted(spark_rows(got)) == sorted(spark_rows(want))
     assert {r.campaign_contact_id: r.status for r in got.collect()} == {10: "failed", 11: "sent", 12: "failed"}
+    # Recipient 11 settles in the second batch; recipient 10's attempt 2 only
+    # settles once its late attempt 1 arrives, so nothing is applied early.
+    applied = spark.read.parquet(f"{out}/applied").collect()
+    assert sorted((r.campaign_contact_id, r.status, r.epoch) for r in applied) == [(10, "failed", 1), (11, "sent", 1), (12, "failed", 1)]
     # Restarting on the same checkpoint with nothing new changes nothing.
     delivery_stream.run_delivery_stream(spark, landing, out, ckpt, files_per_batch=1)
     assert sorted(spark_rows(delivery_stream.current_results(spark, out).select(*got.columns))) == sorted(spark_rows(got))
