@@ -42,10 +42,13 @@ def test_delivery_stream_equals_batch_with_repeats_and_late_records(spark, tmp_p
     ]
     landing = str(tmp_path / "landing")
     now = time.time()
-    land(spark, first, schema, landing, "a", now - 20)
-    land(spark, second, schema, landing, "b", now - 10)
     out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
     enrolments = spark.createDataFrame([(10, 7, 100), (11, 7, 101), (12, 8, 102)], "id long, campaign_id long, contact_id long")
+    # The stream stops after the first file and is started again from its
+    # checkpoint when the second file has landed.
+    land(spark, first, schema, landing, "a", now - 20)
+    delivery_stream.run_delivery_stream(spark, landing, out, ckpt, files_per_batch=1, enrolments=enrolments)
+    land(spark, second, schema, landing, "b", now - 10)
     delivery_stream.run_delivery_stream(spark, landing, out, ckpt, files_per_batch=1, enrolments=enrolments)
     campaigns = spark.createDataFrame([(7, 5), (8, 1)], "id long, total_recipients int")
     progress = {r.campaign_id: tuple(r)[1:] for r in delivery_stream.running_progress(spark, out, campaigns).collect()}
