@@ -137,6 +137,43 @@ def add_positions(
     return joined.select(*df.columns, position.cast("bigint").alias(name))
 
 
+def running_total_before(
+    df: DataFrame,
+    order: Sequence[Column],
+    value: str,
+    name: str = "total_before",
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Add the sum of ``value`` over all rows before each row in ``order`` (0 for the first).
+
+    ``order`` must end with a unique key. Rows are range-partitioned on the
+    order and saved; each partition's sum gives its offset through a running
+    sum over one row per partition, and a window partitioned by partition
+    adds the sum of earlier rows inside it. No step gathers all rows in one
+    task.
+    """
+    spark = df.sparkSession
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    numbered = (
+        df.repartitionByRange(n, *order)
+        .sortWithinPartitions(*order)
+        .withColumn("_rt_m", F.monotonically_increasing_id())
+        .withColumn("_rt_p", F.shiftright(F.col("_rt_m"), 33))
+    )
+    checkpoint_dir(spark)
+    marked = numbered.checkpoint(eager=True)
+    blocks = marked.groupBy("_rt_p").agg(F.sum(value).alias("_rt_sum"))
+    earlier_blocks = Window.orderBy("_rt_p").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per partition: a proven broadcast bound.
+    offsets = F.broadcast(
+        blocks.select("_rt_p", F.coalesce(F.sum("_rt_sum").over(earlier_blocks), F.lit(0)).alias("_rt_offset"))
+    )
+    earlier_rows = Window.partitionBy("_rt_p").orderBy("_rt_m").rowsBetween(Window.unboundedPreceding, -1)
+    inside = marked.withColumn("_rt_inside", F.coalesce(F.sum(value).over(earlier_rows), F.lit(0)))
+    total = F.col("_rt_offset") + F.col("_rt_inside")
+    return inside.join(offsets, "_rt_p").select(*df.columns, total.alias(name))
+
+
 def number_saved_rows(saved: DataFrame, name: str = "row_number") -> DataFrame:
     """Dense 1-based numbers for the rows of a checkpointed frame, in no promised order.
 

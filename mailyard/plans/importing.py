@@ -7,7 +7,8 @@ contact already has that key (anti-join against distinct keys). New rows
 become contacts; per-file counts come from aggregates over the same rows.
 
 New contact ids are ``max(existing id) + offset(file) + row_no``, where a
-file's offset is the running total of the row counts of files before it.
+file's offset is the running total of the largest row numbers of the files
+before it.
 The ids are unique, and the same on every re-run over the same input.
 """
 
@@ -15,10 +16,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailyard.functions.frames import broadcast_if_small
+from mailyard.functions.frames import broadcast_if_small, running_total_before
 from mailyard.operators.ingest import (
     basic_candidates,
     live_email_keys,
@@ -57,15 +58,14 @@ def _file_offsets(files: DataFrame, rows: DataFrame) -> DataFrame:
     """Per accepted file, the id offset: total rows of the files before it.
 
     One row per uploaded file, ordered by file id; the running sum is over
-    this per-file table, not over rows.
+    this per-file table, not over rows, and is itself computed in parallel.
     """
     sizes = (
         rows.join(accepted_files(files).select("file_id"), "file_id", "left_semi")
         .groupBy("file_id")
         .agg(F.max("row_no").alias("_rows"))
     )
-    w = Window.orderBy("file_id").rowsBetween(Window.unboundedPreceding, -1)
-    return sizes.select("file_id", F.coalesce(F.sum("_rows").over(w), F.lit(0)).alias("_offset"))
+    return running_total_before(sizes, [F.col("file_id").asc()], "_rows", name="_offset").select("file_id", "_offset")
 
 
 def _saved(df: DataFrame) -> DataFrame:

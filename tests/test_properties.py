@@ -58,3 +58,20 @@ def test_phone_rules_equal_plain_rule(spark, phones):
         .collect()
     ]
     assert got == [bi.phone_norm(p) for p in phones]
+
+
+@settings(**SETTINGS)
+@given(
+    rows=st.lists(st.tuples(st.integers(-100, 100), st.integers(0, 1000)), min_size=1, max_size=50, unique_by=lambda r: r[0]),
+    parts=st.integers(1, 6),
+)
+def test_running_total_before(spark, rows, parts):
+    from mailyard.functions.frames import running_total_before
+
+    df = spark.createDataFrame(rows, "k int, v long")
+    got = {r.k: r.total_before for r in running_total_before(df, [F.col("k").asc()], "v", num_partitions=parts).collect()}
+    want, acc = {}, 0
+    for k, v in sorted(rows):
+        want[k] = acc
+        acc += v
+    assert got == want
