@@ -16,7 +16,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailyard.functions.text import strip
-from mailyard.sources.uploads import clean_cell, file_layouts, rows_with_layout
+from mailyard.sources.uploads import (
+    BASIC_KEYWORDS,
+    SQL_MISSING_TOKENS,
+    SQL_NAMED_HEADERS,
+    SQL_WHITESPACE_CHARS,
+    STRICT_KEYWORDS,
+    clean_cell,
+    file_layouts,
+    rows_with_layout,
+    sql_strip,
+)
 
 # Loose pattern of the live import: something@something.something with no
 # whitespace or second '@'. \s covers Unicode whitespace, as in Python.
@@ -280,10 +290,112 @@ def extra_fields_pack(files: DataFrame, rows: DataFrame) -> DataFrame:
     return m.select("file_id", "row_no", "extra_fields")
 
 
-SQL_WHITESPACE = (
-    r"[\t\n\x{0b}\x{0c}\r \x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}"
-    r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+# ---------------------------------------------------------------------------
+# SQL statements (DuckDB) of the same rules, used to test the jobs
+# ---------------------------------------------------------------------------
+
+
+def _sql_field(norm: str, keywords) -> str:
+    whens = []
+    for field, words in keywords:
+        cond = " OR ".join(f"strpos({norm}, '{w}') > 0" for w in words)
+        whens.append(f"WHEN {cond} THEN '{field}'")
+    return "CASE " + " ".join(whens) + " ELSE 'extra' END"
+
+
+_BASIC_FIELDS = f"""{SQL_NAMED_HEADERS},
+fb AS (SELECT file_id, i, name, {_sql_field("lower(" + sql_strip("name") + ")", BASIC_KEYWORDS)} AS field FROM h)"""
+
+_STRICT_FIELDS = f"""{SQL_NAMED_HEADERS},
+fs0 AS (
+  SELECT file_id, i, name,
+    {_sql_field("replace(lower(" + sql_strip("name") + "), ' ', '_')", STRICT_KEYWORDS)} AS raw_field FROM h
+), fs AS (
+  SELECT file_id, i, name,
+    CASE WHEN raw_field <> 'extra' AND row_number() OVER (PARTITION BY file_id, raw_field ORDER BY i) > 1
+         THEN 'extra' ELSE raw_field END AS field
+  FROM fs0
+)"""
+
+HEADER_MAP_BASIC_SQL = f"""
+WITH {_BASIC_FIELDS}
+SELECT file_id, CAST(i - 1 AS INTEGER) AS ordinal, name AS header, field,
+  field = 'extra' OR row_number() OVER (PARTITION BY file_id, field ORDER BY i) = 1 AS used
+FROM fb
+"""
+
+HEADER_MAP_STRICT_SQL = f"""
+WITH {_STRICT_FIELDS}
+SELECT file_id, CAST(i - 1 AS INTEGER) AS ordinal, name AS header, field FROM fs
+"""
+
+
+def _sql_clean(expr: str) -> str:
+    stripped = sql_strip(expr)
+    return (
+        f"CASE WHEN {expr} IS NULL OR {expr} IN ({SQL_MISSING_TOKENS}) THEN NULL "
+        f"WHEN {stripped} IN ('nan', 'None') THEN NULL ELSE {stripped} END"
+    )
+
+
+def _sql_email_rows(fields: str, table: str) -> str:
+    """e(file_id, row_no, uploaded_at, email): the cleaned email cell of each row."""
+    return f"""{fields},
+pos AS (SELECT file_id, min(i) FILTER (WHERE field = 'email') AS email_pos FROM {table} GROUP BY file_id),
+r AS (
+  SELECT u.file_id, u.row_no, acc.uploaded_at,
+    CASE WHEN pos.email_pos IS NULL THEN NULL ELSE u.cells[pos.email_pos] END AS raw
+  FROM upload_rows u JOIN pos USING (file_id) JOIN acc USING (file_id)
+), e AS (SELECT file_id, row_no, uploaded_at, {_sql_clean("raw")} AS email FROM r)"""
+
+
+_LOOSE_SQL = "[^@{ws}]+@[^@{ws}]+\\.[^@{ws}]+".format(ws=SQL_WHITESPACE_CHARS)
+_STRICT_SQL = "[a-zA-Z0-9._%+\\-]+@[a-zA-Z0-9.\\-]+\\.[a-zA-Z]{2,}"
+
+EMAIL_CHECK_BASIC_SQL = f"""
+WITH {_sql_email_rows(_BASIC_FIELDS, "fb")}
+SELECT file_id, row_no, email, coalesce(regexp_full_match(email, '{_LOOSE_SQL}'), false) AS valid FROM e
+"""
+
+EMAIL_CHECK_STRICT_SQL = f"""
+WITH {_sql_email_rows(_STRICT_FIELDS, "fs")}
+SELECT file_id, row_no, email, coalesce(regexp_full_match(email, '{_STRICT_SQL}'), false) AS valid FROM e
+"""
+
+DUPLICATE_FLAG_SQL = f"""
+WITH {_sql_email_rows(_STRICT_FIELDS, "fs")},
+k AS (SELECT file_id, row_no, lower(email) AS email_key FROM e)
+SELECT file_id, row_no, email_key,
+  coalesce(email_key <> '' AND row_no > min(row_no) OVER (PARTITION BY file_id, email_key), false) AS duplicate
+FROM k
+"""
+
+DEDUP_FIRST_WINS_SQL = f"""
+WITH {_sql_email_rows(_BASIC_FIELDS, "fb")},
+v AS (SELECT *, lower(email) AS email_key FROM e WHERE coalesce(regexp_full_match(email, '{_LOOSE_SQL}'), false))
+SELECT email_key, arg_min(file_id, (uploaded_at, file_id, row_no)) AS file_id,
+  arg_min(row_no, (uploaded_at, file_id, row_no)) AS row_no, arg_min(email, (uploaded_at, file_id, row_no)) AS email
+FROM v GROUP BY email_key
+"""
+
+DEDUP_AGAINST_EXISTING_SQL = f"""
+WITH d AS ({DEDUP_FIRST_WINS_SQL})
+SELECT * FROM d WHERE email_key NOT IN (
+  SELECT lower({sql_strip("email")}) FROM contacts WHERE is_valid AND email IS NOT NULL)
+"""
+
+PHONE_NORMALIZE_SQL = f"""
+WITH p AS (
+  SELECT id, phone,
+    phone IS NULL OR {sql_strip("phone")} = '' OR lower({sql_strip("phone")}) = 'nan' AS absent,
+    split_part(regexp_replace({sql_strip("phone")}, '[+\\- ()]', '', 'g'), '.', 1) AS d
+  FROM contacts
 )
+SELECT id, phone,
+  CASE WHEN absent THEN NULL WHEN regexp_full_match(d, '[0-9]+') THEN right(d, 10) END AS phone_norm,
+  CASE WHEN absent THEN false ELSE NOT coalesce(regexp_full_match(d, '[0-9]+'), false) END AS invalid
+FROM p
+"""
 
 
 # ---------------------------------------------------------------------------

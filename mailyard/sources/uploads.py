@@ -56,6 +56,63 @@ FROM uploaded_files
 """
 
 
+# ---------------------------------------------------------------------------
+# SQL statements (DuckDB) of the same rules, used to test the jobs
+# ---------------------------------------------------------------------------
+
+# Whitespace stripped by cleaning, as a regular-expression character class
+# body: Unicode White_Space plus U+001C..U+001F.
+SQL_WHITESPACE_CHARS = (
+    r"\t\n\x{0b}\x{0c}\r \x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}"
+    r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
+)
+
+
+def sql_strip(expr: str) -> str:
+    ws = SQL_WHITESPACE_CHARS
+    return f"regexp_replace({expr}, '^[{ws}]+|[{ws}]+$', '', 'g')"
+
+
+SQL_MISSING_TOKENS = ", ".join("'" + t.replace("'", "''") + "'" for t in MISSING_TOKENS)
+
+SQL_FORMAT = (
+    "lower(CASE WHEN strpos(original_filename, '.') > 0 "
+    "THEN regexp_extract(original_filename, '\\.([^.]*)$', 1) ELSE original_filename END)"
+)
+
+# Accepted files and their named headers: h(file_id, i, name) with i 1-based.
+SQL_NAMED_HEADERS = f"""
+acc AS (
+  SELECT file_id, uploaded_at, tags, headers FROM uploaded_files
+  WHERE {SQL_FORMAT} IN ('csv', 'xlsx', 'xls')
+), h0 AS (
+  SELECT file_id, unnest(headers) AS raw, generate_subscripts(headers, 1) AS i FROM acc
+), h1 AS (
+  SELECT file_id, i,
+    CASE WHEN raw IS NULL OR raw = '' THEN 'Unnamed: ' || CAST(i - 1 AS VARCHAR) ELSE raw END AS base
+  FROM h0
+), h AS (
+  SELECT file_id, i, CASE WHEN k > 0 THEN base || '.' || CAST(k AS VARCHAR) ELSE base END AS name
+  FROM (SELECT *, count(*) OVER (PARTITION BY file_id, base ORDER BY i
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS k FROM h1)
+)"""
+
+CSV_INGEST_SQL = f"""
+WITH {SQL_NAMED_HEADERS}
+SELECT r.file_id, r.row_no, CAST(h.i - 1 AS INTEGER) AS ordinal, h.name AS header,
+  CASE WHEN r.cells[h.i] IN ({SQL_MISSING_TOKENS}) THEN NULL ELSE r.cells[h.i] END AS value
+FROM upload_rows r JOIN h USING (file_id)
+"""
+
+CLEAN_CELLS_SQL = f"""
+WITH c AS ({CSV_INGEST_SQL}), s AS (
+  SELECT file_id, row_no, ordinal, {sql_strip("header")} AS header, {sql_strip("value")} AS value FROM c
+)
+SELECT file_id, row_no, ordinal, header, CASE WHEN value IN ('nan', 'None') THEN NULL ELSE value END AS value
+FROM s
+"""
+
+
 def accepted_files(files: DataFrame) -> DataFrame:
     """Uploaded files whose format is supported."""
     return files.where(file_format(F.col("original_filename")).isin(*ACCEPTED_FORMATS))

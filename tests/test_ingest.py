@@ -136,3 +136,22 @@ def test_hand_worked_import_example(spark):
     assert judged[6] == (True, "", "2025550101") and judged[7] == (True, "", "202")
     assert judged[8][1] == "Invalid email format"
     assert sum(1 for v in judged.values() if v[0]) == 3
+
+
+SQL_CASES = [
+    ("csv_ingest", uploads.run_csv_ingest, uploads.CSV_INGEST_SQL),
+    ("clean_cells", uploads.run_clean_cells, uploads.CLEAN_CELLS_SQL),
+    ("header_map_basic", ingest.run_header_map_basic, ingest.HEADER_MAP_BASIC_SQL),
+    ("header_map_strict", ingest.run_header_map_strict, ingest.HEADER_MAP_STRICT_SQL),
+    ("email_check_basic", ingest.run_email_check_basic, ingest.EMAIL_CHECK_BASIC_SQL),
+    ("email_check_strict", ingest.run_email_check_strict, ingest.EMAIL_CHECK_STRICT_SQL),
+    ("duplicate_flag", ingest.run_duplicate_flag, ingest.DUPLICATE_FLAG_SQL),
+    ("dedup_first_wins", ingest.run_dedup_first_wins, ingest.DEDUP_FIRST_WINS_SQL),
+    ("dedup_against_existing", ingest.run_dedup_against_existing, ingest.DEDUP_AGAINST_EXISTING_SQL),
+    ("phone_normalize", ingest.run_phone_normalize, ingest.PHONE_NORMALIZE_SQL),
+]
+
+
+@pytest.mark.parametrize("name,run,sql", SQL_CASES, ids=[c[0] for c in SQL_CASES])
+def test_import_steps_match_sql(spark, data_dir, name, run, sql):
+    assert_same(run(spark, data_dir), duck_connection(data_dir), sql)
