@@ -384,6 +384,81 @@ SELECT * FROM d WHERE email_key NOT IN (
   SELECT lower({sql_strip("email")}) FROM contacts WHERE is_valid AND email IS NOT NULL)
 """
 
+_LIVE_KEYS_SQL = f"SELECT lower({sql_strip('email')}) FROM contacts WHERE is_valid AND email IS NOT NULL"
+
+BASIC_IMPORT_STATS_SQL = f"""
+WITH {_sql_email_rows(_BASIC_FIELDS, "fb")},
+v AS (SELECT *, lower(email) AS k, coalesce(regexp_full_match(email, '{_LOOSE_SQL}'), false) AS ok FROM e),
+firsts AS (
+  SELECT k, arg_min(file_id, (uploaded_at, file_id, row_no)) AS file_id FROM v WHERE ok GROUP BY k
+), added AS (
+  SELECT file_id, count(*) AS n FROM firsts WHERE k NOT IN ({_LIVE_KEYS_SQL}) GROUP BY file_id
+), per AS (
+  SELECT file_id, count(*) AS total, count(*) FILTER (WHERE NOT ok) AS invalid FROM v GROUP BY file_id
+)
+SELECT acc.file_id, coalesce(per.total, 0) AS total_rows, coalesce(added.n, 0) AS valid_rows,
+  coalesce(per.invalid, 0) AS invalid_rows,
+  coalesce(per.total, 0) - coalesce(added.n, 0) - coalesce(per.invalid, 0) AS duplicate_rows,
+  'completed' AS upload_status
+FROM acc LEFT JOIN per USING (file_id) LEFT JOIN added USING (file_id)
+"""
+
+IMPORT_STATS_SQL = f"""
+SELECT file_id, total_rows, total_rows AS processed_rows, valid_rows, invalid_rows, duplicate_rows, upload_status
+FROM ({BASIC_IMPORT_STATS_SQL})
+"""
+
+IMPORT_PROGRESS_SQL = f"""
+SELECT file_id, total_rows AS total, total_rows AS processed,
+  CAST(CASE WHEN upload_status = 'completed' THEN 100 WHEN total_rows = 0 THEN 0
+            ELSE floor(total_rows * 100 / total_rows) END AS INTEGER) AS progress_percent,
+  upload_status
+FROM ({BASIC_IMPORT_STATS_SQL})
+"""
+
+STRICT_IMPORT_STATS_SQL = f"""
+WITH {_STRICT_FIELDS},
+pos AS (
+  SELECT file_id, min(i) FILTER (WHERE field = 'email') AS email_pos, min(i) FILTER (WHERE field = 'name') AS name_pos,
+    min(i) FILTER (WHERE field = 'phone') AS phone_pos
+  FROM fs GROUP BY file_id
+), r AS (
+  SELECT u.file_id, u.row_no, acc.uploaded_at, pos.email_pos IS NOT NULL AS has_email, pos.name_pos IS NOT NULL AS has_name,
+    CASE WHEN pos.email_pos IS NULL THEN NULL ELSE u.cells[pos.email_pos] END AS raw_email,
+    CASE WHEN pos.name_pos IS NULL THEN NULL ELSE u.cells[pos.name_pos] END AS raw_name,
+    CASE WHEN pos.phone_pos IS NULL THEN NULL ELSE u.cells[pos.phone_pos] END AS raw_phone
+  FROM upload_rows u JOIN pos USING (file_id) JOIN acc USING (file_id)
+), c AS (
+  SELECT file_id, row_no, uploaded_at, has_email, has_name, {_sql_clean("raw_email")} AS email,
+    {_sql_clean("raw_name")} AS name, {_sql_clean("raw_phone")} AS phone
+  FROM r
+), d AS (
+  SELECT *, lower(email) AS k,
+    coalesce(lower(email) <> '' AND row_no > min(row_no) OVER (PARTITION BY file_id, lower(email)), false) AS dup,
+    split_part(regexp_replace({sql_strip("phone")}, '[+\\- ()]', '', 'g'), '.', 1) AS digits
+  FROM c
+), j AS (
+  SELECT file_id, row_no, uploaded_at, k,
+    has_email AND coalesce(regexp_full_match(email, '{_STRICT_SQL}'), false) AND NOT dup
+    AND NOT (has_name AND (name IS NULL OR {sql_strip("name")} = '' OR lower({sql_strip("name")}) = 'nan'))
+    AND (phone IS NULL OR {sql_strip("phone")} = '' OR lower({sql_strip("phone")}) = 'nan'
+         OR coalesce(regexp_full_match(digits, '[0-9]+'), false)) AS ok
+  FROM d
+), firsts AS (
+  SELECT k, arg_min(file_id, (uploaded_at, file_id, row_no)) AS file_id FROM j WHERE ok GROUP BY k
+), added AS (
+  SELECT file_id, count(*) AS n FROM firsts WHERE k NOT IN ({_LIVE_KEYS_SQL}) GROUP BY file_id
+), per AS (
+  SELECT file_id, count(*) AS total, count(*) FILTER (WHERE NOT ok) AS rejected FROM j GROUP BY file_id
+)
+SELECT acc.file_id, coalesce(per.total, 0) AS total_rows, coalesce(added.n, 0) AS valid_rows,
+  coalesce(per.rejected, 0) AS rejected_rows,
+  coalesce(per.total, 0) - coalesce(added.n, 0) - coalesce(per.rejected, 0) AS duplicate_rows,
+  'completed' AS upload_status
+FROM acc LEFT JOIN per USING (file_id) LEFT JOIN added USING (file_id)
+"""
+
+
 PHONE_NORMALIZE_SQL = f"""
 WITH p AS (
   SELECT id, phone,

@@ -155,3 +155,16 @@ SQL_CASES = [
 @pytest.mark.parametrize("name,run,sql", SQL_CASES, ids=[c[0] for c in SQL_CASES])
 def test_import_steps_match_sql(spark, data_dir, name, run, sql):
     assert_same(run(spark, data_dir), duck_connection(data_dir), sql)
+
+
+STATS_CASES = [
+    ("import_contacts", importing.run_import_contacts, ingest.BASIC_IMPORT_STATS_SQL),
+    ("import_stats", importing.run_import_stats, ingest.IMPORT_STATS_SQL),
+    ("import_progress", importing.run_import_progress, ingest.IMPORT_PROGRESS_SQL),
+    ("import_contacts_strict", importing.run_import_contacts_strict, ingest.STRICT_IMPORT_STATS_SQL),
+]
+
+
+@pytest.mark.parametrize("name,run,sql", STATS_CASES, ids=[c[0] for c in STATS_CASES])
+def test_import_stats_match_sql(spark, data_dir, name, run, sql):
+    assert_same(run(spark, data_dir), duck_connection(data_dir), sql)
