@@ -459,6 +459,47 @@ FROM acc LEFT JOIN per USING (file_id) LEFT JOIN added USING (file_id)
 """
 
 
+VALIDATE_ROWS_SQL = f"""
+WITH {_STRICT_FIELDS},
+pos AS (
+  SELECT file_id, min(i) FILTER (WHERE field = 'email') AS email_pos, min(i) FILTER (WHERE field = 'name') AS name_pos,
+    min(i) FILTER (WHERE field = 'phone') AS phone_pos
+  FROM fs GROUP BY file_id
+), r AS (
+  SELECT u.file_id, u.row_no, pos.email_pos IS NOT NULL AS has_email, pos.name_pos IS NOT NULL AS has_name,
+    CASE WHEN pos.email_pos IS NULL THEN NULL ELSE u.cells[pos.email_pos] END AS raw_email,
+    CASE WHEN pos.name_pos IS NULL THEN NULL ELSE u.cells[pos.name_pos] END AS raw_name,
+    CASE WHEN pos.phone_pos IS NULL THEN NULL ELSE u.cells[pos.phone_pos] END AS raw_phone
+  FROM upload_rows u JOIN pos USING (file_id)
+), c AS (
+  SELECT file_id, row_no, has_email, has_name, {_sql_clean("raw_email")} AS email,
+    {_sql_clean("raw_name")} AS name, {_sql_clean("raw_phone")} AS phone
+  FROM r
+), d AS (
+  SELECT *,
+    coalesce(lower(email) <> '' AND row_no > min(row_no) OVER (PARTITION BY file_id, lower(email)), false) AS dup,
+    phone IS NULL OR {sql_strip("phone")} = '' OR lower({sql_strip("phone")}) = 'nan' AS no_phone,
+    split_part(regexp_replace({sql_strip("phone")}, '[+\\- ()]', '', 'g'), '.', 1) AS digits
+  FROM c
+), j AS (
+  SELECT file_id, row_no, coalesce(email, '') AS email,
+    CASE WHEN no_phone THEN NULL WHEN regexp_full_match(digits, '[0-9]+') THEN right(digits, 10) END AS phone_norm,
+    concat_ws('; ',
+      CASE WHEN NOT has_email THEN '{REASON_NO_EMAIL_COLUMN}'
+           WHEN NOT coalesce(regexp_full_match(email, '{_STRICT_SQL}'), false) THEN '{REASON_BAD_EMAIL}' END,
+      CASE WHEN dup THEN '{REASON_DUPLICATE}' END,
+      CASE WHEN has_name AND (name IS NULL OR {sql_strip("name")} = '' OR lower({sql_strip("name")}) = 'nan')
+           THEN '{REASON_NO_NAME}' END,
+      CASE WHEN NOT no_phone AND NOT coalesce(regexp_full_match(digits, '[0-9]+'), false)
+           THEN '{REASON_BAD_PHONE}' END) AS reasons
+  FROM d
+)
+SELECT file_id, row_no, email, phone_norm, reasons = '' AS valid,
+  CASE WHEN reasons = '' THEN 'pending' ELSE 'rejected' END AS status, reasons
+FROM j
+"""
+
+
 PHONE_NORMALIZE_SQL = f"""
 WITH p AS (
   SELECT id, phone,

@@ -16,6 +16,8 @@ CASES = [
     ("campaign_transitions", cp.run_campaign_transitions, cp.CAMPAIGN_TRANSITIONS_SQL, False),
     ("requeue_failed", cp.run_requeue_failed, cp.REQUEUE_FAILED_SQL, False),
     ("campaign_cascade_delete", cp.run_campaign_cascade_delete, cp.CAMPAIGN_CASCADE_DELETE_SQL, False),
+    ("campaign_add_contacts", cp.run_campaign_add_contacts, cp.CAMPAIGN_ADD_CONTACTS_SQL, False),
+    ("campaign_create", cp.run_campaign_create, cp.CAMPAIGN_CREATE_SQL, False),
 ]
 
 

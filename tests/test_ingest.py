@@ -149,6 +149,7 @@ SQL_CASES = [
     ("dedup_first_wins", ingest.run_dedup_first_wins, ingest.DEDUP_FIRST_WINS_SQL),
     ("dedup_against_existing", ingest.run_dedup_against_existing, ingest.DEDUP_AGAINST_EXISTING_SQL),
     ("phone_normalize", ingest.run_phone_normalize, ingest.PHONE_NORMALIZE_SQL),
+    ("validate_rows", ingest.run_validate_rows, ingest.VALIDATE_ROWS_SQL),
 ]
 
 
