@@ -80,22 +80,59 @@ def combine_one_row(*parts: DataFrame) -> DataFrame:
     return merged.agg(*[F.max(c).alias(c) for c in columns])
 
 
+# Largest group numbered by an ordinary window (one task per group).
+SMALL_GROUP_ROWS = 200_000
+
+
 def add_positions(
     df: DataFrame,
     order: Sequence[Column],
     group_cols: Sequence[str] = (),
     name: str = "position",
     num_partitions: int | None = None,
+    small_group_rows: int | None = None,
 ) -> DataFrame:
     """Add a 1-based position in ``order`` (within ``group_cols`` if given).
 
-    ``order`` must end with a unique key so positions are well defined. The
-    rows are range-partitioned on (group, order), so one very large group is
-    spread over many tasks instead of being sorted in one. Each task numbers
-    its rows; the per-task counts (at most one row per task and group) give
-    each block its starting offset through a small running sum. Pass only
-    the columns that need a position: the numbered rows are checkpointed.
+    ``order`` must end with a unique key so positions are well defined.
+    Groups of at most ``small_group_rows`` rows (the whole frame, without
+    groups) are numbered by a window partitioned by group, a proven bound per
+    task. Larger groups are range-partitioned on (group, order), so one very
+    large group is spread over many tasks instead of being sorted in one:
+    each task numbers its rows and the per-task counts (at most one row per
+    task and group) give each block its starting offset through a small
+    running sum. The bound comes from the session setting
+    ``mailyard.smallGroupRows`` when not given (default 200,000).
     """
+    if small_group_rows is None:
+        small_group_rows = int(df.sparkSession.conf.get("mailyard.smallGroupRows", str(SMALL_GROUP_ROWS)))
+    if not group_cols:
+        if rows_up_to(df, small_group_rows) <= small_group_rows:
+            return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
+        return _ranged_positions(df, order, (), name, num_partitions)
+    sizes = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_pos_size"))
+    large = sizes.where(F.col("_pos_size") > small_group_rows).select(*group_cols)
+    if large.limit(1).count() == 0:
+        w = Window.partitionBy(*group_cols).orderBy(*order)
+        return df.withColumn(name, F.row_number().over(w).cast("bigint"))
+    # Few groups can exceed the bound (rows / bound at most), so they broadcast.
+    large = F.broadcast(large.withColumn("_pos_large", F.lit(True)))
+    tagged = df.join(large, list(group_cols), "left")
+    small_part = tagged.where(F.col("_pos_large").isNull()).drop("_pos_large")
+    large_part = tagged.where(F.col("_pos_large")).drop("_pos_large")
+    w = Window.partitionBy(*group_cols).orderBy(*order)
+    small_done = small_part.withColumn(name, F.row_number().over(w).cast("bigint")).select(*df.columns, name)
+    large_done = _ranged_positions(large_part, order, group_cols, name, num_partitions)
+    return small_done.unionByName(large_done)
+
+
+def _ranged_positions(
+    df: DataFrame,
+    order: Sequence[Column],
+    group_cols: Sequence[str],
+    name: str,
+    num_partitions: int | None,
+) -> DataFrame:
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(c) for c in group_cols] + list(order)

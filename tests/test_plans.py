@@ -52,8 +52,16 @@ LARGE_TABLE_JOBS = [
 ]
 
 
+@pytest.fixture
+def large_data_paths(spark):
+    # Numbering takes its large-group path for every group, as it would on big tables.
+    spark.conf.set("mailyard.smallGroupRows", "0")
+    yield
+    spark.conf.unset("mailyard.smallGroupRows")
+
+
 @pytest.mark.parametrize("run", LARGE_TABLE_JOBS, ids=lambda f: f.__name__)
-def test_no_python_functions_and_no_global_windows(spark, sf_small, run):
+def test_no_python_functions_and_no_global_windows(spark, sf_small, large_data_paths, run):
     text = plan_text(run(spark, sf_small))
     assert "EvalPython" not in text and "PythonUDF" not in text and "MapInPandas" not in text
     windows = re.findall(r"\(\d+\) Window\s*\nInput \[\d+\]: \[([^\]]*)\]\s*\nArguments: ([^\n]*)", text)

@@ -17,18 +17,24 @@ WHITESPACE = " \t\n\r\x0b\x0c\x1c\x1d\x1e\x1f\x85\xa0        　
 @given(
     rows=st.lists(st.tuples(st.integers(0, 3), st.integers(-50, 50)), min_size=1, max_size=60, unique=True),
     parts=st.integers(1, 7),
+    small=st.sampled_from([0, 5, 1000]),
 )
-def test_positions_do_not_depend_on_partitioning(spark, rows, parts):
+def test_positions_do_not_depend_on_partitioning(spark, rows, parts, small):
+    # small=0 sends every group through the range-partitioned path, 5 mixes both paths.
     df = spark.createDataFrame(rows, "g int, k int").repartition(3)
     got = {
         (r.g, r.k): r.position
-        for r in add_positions(df, [F.col("k").desc()], group_cols=["g"], num_partitions=parts).collect()
+        for r in add_positions(
+            df, [F.col("k").desc()], group_cols=["g"], num_partitions=parts, small_group_rows=small
+        ).collect()
     }
     want = {}
     for g in {g for g, _ in rows}:
         for i, k in enumerate(sorted((k for gg, k in rows if gg == g), reverse=True), start=1):
             want[(g, k)] = i
     assert got == want
+    flat = {r.k: r.position for r in add_positions(df.where("g = 0"), [F.col("k").asc()], small_group_rows=small).collect()}
+    assert flat == {k: i for i, k in enumerate(sorted(k for g, k in rows if g == 0), start=1)}
 
 
 @settings(**SETTINGS)
