@@ -26,6 +26,11 @@ PROBLEM = r"\{%|\{#|\{\{(?!\s*\w+\s*\}\})"
 
 TEXT_FIELDS = ("subject", "body_html", "body_plain")
 
+# Template texts can be tens of kilobytes, so a broadcast of cut templates is
+# limited to this many rows (about 100 MB at 50 KB per template); beyond it
+# the merge joins templates by a shuffle.
+TEMPLATE_BROADCAST_MAX_ROWS = 2_000
+
 ERROR_UNSUPPORTED = "Unsupported tag"
 ERROR_UNCLOSED = "Unclosed tag"
 
@@ -278,7 +283,7 @@ def usable_templates(campaigns: DataFrame, templates: DataFrame) -> DataFrame:
 def merge_queue(queue: DataFrame, campaigns: DataFrame, templates: DataFrame) -> DataFrame:
     """Rendered subject and bodies for each queued row whose campaign has a usable template."""
     tpl_of = usable_templates(campaigns, templates)
-    cut = broadcast_if_small(cut_templates(templates), max_rows=20_000, bound=templates)
+    cut = broadcast_if_small(cut_templates(templates), max_rows=TEMPLATE_BROADCAST_MAX_ROWS, bound=templates)
     ctx = send_context(
         F.col("name"), F.col("email"), F.col("phone"), F.col("college"),
         F.col("campaign_name"), F.col("contact_id"), F.col("extra_fields"),
@@ -302,7 +307,7 @@ def template_preview(pairs: DataFrame, templates: DataFrame, contacts: DataFrame
     fail the audit give an error row instead of text.
     """
     audit = template_audit(templates).select(F.col("id").alias("template_id"), F.col("is_valid").alias("_ok"))
-    cut = broadcast_if_small(cut_templates(templates).join(audit, "template_id"), max_rows=20_000, bound=templates)
+    cut = broadcast_if_small(cut_templates(templates).join(audit, "template_id"), max_rows=TEMPLATE_BROADCAST_MAX_ROWS, bound=templates)
     people = contacts.select(
         F.col("id").alias("contact_id"), "name", "email", "phone", "college", "extra_fields",
         F.lit(True).alias("_known_contact"),
