@@ -76,6 +76,46 @@ def template_audit(templates: DataFrame) -> DataFrame:
     )
 
 
+def _audit_field_sql(field: str) -> str:
+    text = f"coalesce({field}, '')"
+    ws = "[\\t\\n\\x{0b}\\f\\r ]"
+    plain = f"^\\{{\\{{{ws}*[0-9A-Za-z_]+{ws}*\\}}\\}}"
+    brace = (
+        f"list_filter(range(1, length({text}) + 1), lambda i: substr({text}, i, 2) = '{{{{' "
+        f"AND NOT regexp_matches(substr({text}, i), '{plain}'))[1]"
+    )
+    block = f"least(nullif(strpos({text}, '{{%'), 0), nullif(strpos({text}, '{{#'), 0))"
+    return f"least({block}, {brace})"
+
+
+TEMPLATE_AUDIT_SQL = f"""
+WITH p AS (
+  SELECT id, subject, body_html, body_plain,
+    {_audit_field_sql("subject")} AS p_subject,
+    {_audit_field_sql("body_html")} AS p_body_html,
+    {_audit_field_sql("body_plain")} AS p_body_plain
+  FROM email_templates
+), f AS (
+  SELECT id,
+    CASE WHEN p_subject IS NOT NULL THEN 'subject' WHEN p_body_html IS NOT NULL THEN 'body_html'
+         WHEN p_body_plain IS NOT NULL THEN 'body_plain' END AS error_field,
+    coalesce(p_subject, p_body_html, p_body_plain) AS pos,
+    CASE WHEN p_subject IS NOT NULL THEN coalesce(subject, '') WHEN p_body_html IS NOT NULL THEN coalesce(body_html, '')
+         ELSE coalesce(body_plain, '') END AS txt
+  FROM p
+)
+SELECT id, pos IS NULL AS is_valid,
+  CASE WHEN pos IS NULL THEN NULL
+       WHEN substr(txt, pos, 2) = '{{{{' AND strpos(substr(txt, pos + 2), '}}}}') = 0 THEN 'Unclosed tag'
+       ELSE 'Unsupported tag' END AS error,
+  error_field,
+  CASE WHEN pos IS NULL THEN NULL
+       ELSE CAST(1 + length(substr(txt, 1, pos - 1)) - length(replace(substr(txt, 1, pos - 1), chr(10), '')) AS INTEGER)
+  END AS error_line
+FROM f
+"""
+
+
 # ---------------------------------------------------------------------------
 # Resolution
 # ---------------------------------------------------------------------------

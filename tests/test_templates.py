@@ -90,6 +90,7 @@ CASES = [
     ("send_queue", tp.run_send_queue, tp.SEND_QUEUE_SQL, False),
     ("template_resolve", tp.run_template_resolve, tp.TEMPLATE_RESOLVE_SQL, False),
     ("template_catalog", tp.run_template_catalog, tp.TEMPLATE_CATALOG_SQL, False),
+    ("template_audit", tp.run_template_audit, tp.TEMPLATE_AUDIT_SQL, False),
 ]
 
 
