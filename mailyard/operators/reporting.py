@@ -160,6 +160,11 @@ FROM c
 
 def campaign_performance(campaigns: DataFrame, logs: DataFrame, k: int = PERFORMANCE_CAMPAIGNS) -> DataFrame:
     """All-time sent and failed log counts of the ``k`` newest campaigns."""
+    return ranked_campaign_performance(campaigns, logs, k).orderBy("rank").drop("rank")
+
+
+def ranked_campaign_performance(campaigns: DataFrame, logs: DataFrame, k: int = PERFORMANCE_CAMPAIGNS) -> DataFrame:
+    """campaign_performance with the newest-first rank of each campaign."""
     newest = top_k(
         campaigns.select("id", "name", "created_at"),
         k,
@@ -184,8 +189,6 @@ def campaign_performance(campaigns: DataFrame, logs: DataFrame, k: int = PERFORM
             F.coalesce("failed", F.lit(0)).cast("bigint").alias("failed"),
             "rank",
         )
-        .orderBy("rank")
-        .drop("rank")
     )
 
 
@@ -434,9 +437,17 @@ def analytics_dashboard(
     college_part = college_distribution(contacts).withColumnRenamed(
         "college_distribution", "top_colleges"
     )
-    perf = campaign_performance(campaigns, logs)
+    perf = ranked_campaign_performance(campaigns, logs)
     perf_part = perf.agg(
-        F.collect_list(F.struct("campaign_id", "name", "sent", "failed")).alias("performance")
+        F.transform(
+            F.array_sort(F.collect_list(F.struct("rank", "campaign_id", "name", "sent", "failed"))),
+            lambda p: F.struct(
+                p["campaign_id"].alias("campaign_id"),
+                p["name"].alias("name"),
+                p["sent"].alias("sent"),
+                p["failed"].alias("failed"),
+            ),
+        ).alias("performance")
     )
     best_part = best_template(campaigns, templates).agg(
         F.first(F.struct("name", "campaigns"), ignorenulls=True).alias("best_template")

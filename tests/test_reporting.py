@@ -56,3 +56,29 @@ def test_window_boundaries_and_weekday(spark):
     assert trend == [(dt.date(2024, 1, 24), 1, 0), (dt.date(2024, 1, 25), 0, 0)]
     heat = {(r.weekday, r.hour): r["count"] for r in send_heatmap(logs, dt.date(2024, 1, 30)).collect()}
     assert heat[(0, 13)] == 1  # 2024-01-07 was a Sunday
+
+
+def test_empty_log_gives_zero_rates(spark, sf_small):
+    import datetime as dt
+
+    from mailyard.operators.reporting import dashboard_kpis, daily_trend, volume_failure_rate
+    from mailyard.sources.tables import Tables
+
+    t = Tables(spark, sf_small)
+    empty = t.email_logs.limit(0)
+    k = dashboard_kpis(t.contacts, t.campaigns, empty, dt.date(2026, 11, 30)).first()
+    assert (k.emails_sent, k.emails_failed, k.success_rate, k.delivery_rate, k.today_sent) == (0, 0, 0.0, 0.0, 0)
+    assert daily_trend(empty, dt.date(2026, 11, 30)).count() == 0
+    v = volume_failure_rate(empty, dt.date(2026, 11, 30)).first()
+    assert (v.attempted, v.failure_percent) == (0, 0)
+
+
+def test_dashboard_row_agrees_with_its_parts(spark, sf_mid):
+    d = sf_mid
+    row = r.run_analytics_dashboard(spark, d).first()
+    assert tuple(row.kpis) == tuple(r.run_dashboard_kpis(spark, d).first())
+    assert [tuple(x) for x in row.trend] == [tuple(x) for x in r.run_daily_trend(spark, d).collect()]
+    assert [tuple(x) for x in row.top_colleges] == [(x.college, x["count"]) for x in r.run_top_colleges(spark, d).collect()]
+    assert [tuple(x) for x in row.performance] == [tuple(x) for x in r.run_campaign_performance(spark, d).collect()]
+    best = r.run_best_template(spark, d).first()
+    assert tuple(row.best_template) == tuple(best)
