@@ -303,6 +303,32 @@ WHERE cc.delivery_status <> 'sent'
 """
 
 
+MERGE_CONTEXT_SQL = (
+    "WITH q AS ("
+    + SEND_QUEUE_SQL
+    + """), b AS (
+  SELECT campaign_contact_id, coalesce(name, '') AS n, coalesce(email, '') AS e, coalesce(phone, '') AS ph,
+    coalesce(college, '') AS co, coalesce(campaign_name, '') AS cn, CAST(contact_id AS VARCHAR) AS ci,
+    CASE WHEN json_valid(extra_fields) AND json_type(extra_fields) = 'OBJECT' THEN json_keys(extra_fields)
+         ELSE [] END AS keys,
+    extra_fields
+  FROM q
+), c AS (
+  SELECT campaign_contact_id, keys,
+    [('name', n),
+     ('first_name', CASE WHEN strpos(n, ' ') > 0 THEN substr(n, 1, strpos(n, ' ') - 1) ELSE n END),
+     ('last_name', CASE WHEN strpos(n, ' ') > 0 THEN substr(n, strpos(n, ' ') + 1) ELSE '' END),
+     ('email', e), ('phone', ph), ('college', co), ('campaign_name', cn), ('contact_id', ci)] AS builtins,
+    list_transform(keys, lambda k: (k, json_extract_string(extra_fields, '$."' || k || '"'))) AS extras
+  FROM b
+)
+SELECT campaign_contact_id,
+  map_from_entries(list_concat(list_filter(builtins, lambda x: NOT list_contains(keys, x[1])), extras)) AS context
+FROM c
+"""
+)
+
+
 def merge_context(queue: DataFrame) -> DataFrame:
     ctx = send_context(
         F.col("name"), F.col("email"), F.col("phone"), F.col("college"),
