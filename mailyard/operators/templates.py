@@ -361,6 +361,52 @@ def merge_queue(queue: DataFrame, campaigns: DataFrame, templates: DataFrame) ->
     return j.select(*out, "template_id")
 
 
+_SQL_WS = r"[\t\n\x{0b}\f\r ]"
+_SQL_PLACEHOLDER = r"\{\{" + _SQL_WS + r"*([0-9A-Za-z_]+)" + _SQL_WS + r"*\}\}"
+
+
+def _sql_norm(col: str) -> str:
+    return f"regexp_replace(replace(coalesce({col}, ''), chr(13) || chr(10), chr(10)), '\\n$', '')"
+
+
+def _sql_render(text: str) -> str:
+    parts = f"regexp_split_to_array({text}, '{_SQL_PLACEHOLDER}')"
+    names = f"regexp_extract_all({text}, '{_SQL_PLACEHOLDER}', 1)"
+    value = f"coalesce(context[{names}[i]], '')"
+    escaped = value
+    for raw, entity in (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"), ('"', "&#34;"), ("''", "&#39;")):
+        escaped = f"replace({escaped}, '{raw}', '{entity}')"
+    piece = f"{parts}[i] || CASE WHEN i <= len({names}) THEN {escaped} ELSE '' END"
+    return f"array_to_string(list_transform(range(1, len({parts}) + 1), lambda i: {piece}), '')"
+
+
+MAIL_MERGE_SQL = (
+    "WITH ctx AS ("
+    + MERGE_CONTEXT_SQL
+    + "), q AS ("
+    + SEND_QUEUE_SQL
+    + "), audit AS ("
+    + TEMPLATE_AUDIT_SQL
+    + f"""), fb AS (
+  SELECT id FROM email_templates WHERE is_active AND is_valid ORDER BY created_at DESC, id ASC LIMIT 1
+), res AS (
+  SELECT k.id AS campaign_id,
+    CASE WHEN t.id IS NULL THEN (SELECT id FROM fb) WHEN t.is_active AND t.is_valid THEN k.template_id END AS template_id
+  FROM campaigns k LEFT JOIN email_templates t ON t.id = k.template_id
+), tpl AS (
+  SELECT id, {_sql_norm("subject")} AS s, {_sql_norm("body_html")} AS h, {_sql_norm("body_plain")} AS p
+  FROM email_templates WHERE id IN (SELECT id FROM audit WHERE is_valid)
+), j AS (
+  SELECT q.campaign_contact_id, ctx.context, tpl.s, tpl.h, tpl.p
+  FROM q JOIN res USING (campaign_id) JOIN tpl ON tpl.id = res.template_id JOIN ctx USING (campaign_contact_id)
+)
+SELECT campaign_contact_id, {_sql_render("s")} AS subject, {_sql_render("h")} AS body_html,
+  {_sql_render("p")} AS body_plain
+FROM j
+"""
+)
+
+
 def mail_merge(campaigns, enrolments, contacts, templates) -> DataFrame:
     merged = merge_queue(send_queue(campaigns, enrolments, contacts), campaigns, templates)
     return merged.select("campaign_contact_id", "subject", "body_html", "body_plain")

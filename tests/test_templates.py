@@ -92,6 +92,7 @@ CASES = [
     ("template_catalog", tp.run_template_catalog, tp.TEMPLATE_CATALOG_SQL, False),
     ("template_audit", tp.run_template_audit, tp.TEMPLATE_AUDIT_SQL, False),
     ("merge_context", tp.run_merge_context, tp.MERGE_CONTEXT_SQL, False),
+    ("mail_merge", tp.run_mail_merge, tp.MAIL_MERGE_SQL, False),
 ]
 
 
