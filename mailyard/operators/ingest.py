@@ -500,6 +500,67 @@ FROM j
 """
 
 
+CONTACT_PROJECT_SQL = f"""
+WITH {_BASIC_FIELDS},
+pos AS (
+  SELECT file_id, min(i) FILTER (WHERE field = 'email') AS email_pos, min(i) FILTER (WHERE field = 'name') AS name_pos,
+    min(i) FILTER (WHERE field = 'phone') AS phone_pos, min(i) FILTER (WHERE field = 'college') AS college_pos
+  FROM fb GROUP BY file_id
+), r AS (
+  SELECT u.file_id, u.row_no, acc.uploaded_at,
+    CASE WHEN pos.email_pos IS NULL THEN NULL ELSE u.cells[pos.email_pos] END AS raw_email,
+    CASE WHEN pos.name_pos IS NULL THEN NULL ELSE u.cells[pos.name_pos] END AS raw_name,
+    CASE WHEN pos.phone_pos IS NULL THEN NULL ELSE u.cells[pos.phone_pos] END AS raw_phone,
+    CASE WHEN pos.college_pos IS NULL THEN NULL ELSE u.cells[pos.college_pos] END AS raw_college
+  FROM upload_rows u JOIN pos USING (file_id) JOIN acc USING (file_id)
+), c AS (
+  SELECT file_id, row_no, uploaded_at, {_sql_clean("raw_email")} AS email, {_sql_clean("raw_name")} AS name,
+    {_sql_clean("raw_phone")} AS phone, {_sql_clean("raw_college")} AS college
+  FROM r
+), v AS (
+  SELECT *, lower(email) AS k FROM c WHERE coalesce(regexp_full_match(email, '{_LOOSE_SQL}'), false)
+), firsts AS (
+  SELECT k, arg_min({{'file_id': file_id, 'row_no': row_no, 'email': email, 'name': name, 'phone': phone,
+                     'college': college}}, (uploaded_at, file_id, row_no)) AS f
+  FROM v GROUP BY k
+), new_rows AS (
+  SELECT unnest(f) FROM firsts WHERE k NOT IN ({_LIVE_KEYS_SQL})
+), sizes AS (
+  SELECT u.file_id, max(u.row_no) AS n FROM upload_rows u JOIN acc USING (file_id) GROUP BY u.file_id
+), offsets AS (
+  SELECT file_id, coalesce(sum(n) OVER (ORDER BY file_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS o
+  FROM sizes
+)
+SELECT (SELECT coalesce(max(id), 0) FROM contacts) + offsets.o + new_rows.row_no AS id,
+  new_rows.file_id AS source_file_id, new_rows.row_no, coalesce(new_rows.name, '') AS name, new_rows.email,
+  CASE WHEN new_rows.phone = '' THEN NULL ELSE new_rows.phone END AS phone,
+  CASE WHEN new_rows.college = '' THEN NULL ELSE new_rows.college END AS college,
+  'pending' AS email_status, true AS is_valid
+FROM new_rows JOIN offsets USING (file_id)
+"""
+
+EXTRA_FIELDS_PACK_SQL = f"""
+WITH {_BASIC_FIELDS},
+x AS (SELECT file_id, i, {sql_strip("name")} AS key FROM fb WHERE field = 'extra'),
+cells AS (
+  SELECT u.file_id, u.row_no, x.i, x.key, u.cells[x.i] AS raw FROM upload_rows u JOIN x USING (file_id)
+), kept AS (
+  SELECT file_id, row_no, i, key, {_sql_clean("raw")} AS value FROM cells
+), entries AS (
+  SELECT file_id, row_no, 1 + i AS ord, key, value FROM kept WHERE value IS NOT NULL AND value <> ''
+  UNION ALL
+  SELECT u.file_id, u.row_no, 0 AS ord, 'tags' AS key, acc.tags AS value
+  FROM upload_rows u JOIN acc USING (file_id) WHERE acc.tags IS NOT NULL
+), last AS (
+  SELECT file_id, row_no, key, arg_max(value, ord) AS value FROM entries GROUP BY file_id, row_no, key
+), packed AS (
+  SELECT file_id, row_no, map_from_entries(list((key, value))) AS extra_fields FROM last GROUP BY file_id, row_no
+)
+SELECT u.file_id, u.row_no, coalesce(p.extra_fields, MAP {{}}::MAP(VARCHAR, VARCHAR)) AS extra_fields
+FROM upload_rows u JOIN acc USING (file_id) LEFT JOIN packed p USING (file_id, row_no)
+"""
+
+
 PHONE_NORMALIZE_SQL = f"""
 WITH p AS (
   SELECT id, phone,

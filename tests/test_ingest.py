@@ -150,6 +150,8 @@ SQL_CASES = [
     ("dedup_against_existing", ingest.run_dedup_against_existing, ingest.DEDUP_AGAINST_EXISTING_SQL),
     ("phone_normalize", ingest.run_phone_normalize, ingest.PHONE_NORMALIZE_SQL),
     ("validate_rows", ingest.run_validate_rows, ingest.VALIDATE_ROWS_SQL),
+    ("contact_project", importing.run_contact_project, ingest.CONTACT_PROJECT_SQL),
+    ("extra_fields_pack", ingest.run_extra_fields_pack, ingest.EXTRA_FIELDS_PACK_SQL),
 ]
 
 
