@@ -226,6 +226,18 @@ def provider_response_parse(logs: DataFrame) -> DataFrame:
     )
 
 
+PROVIDER_RESPONSE_PARSE_SQL = """
+WITH l AS (SELECT DISTINCT id, status, provider_response AS r, error_message FROM email_logs),
+j AS (SELECT *, r IS NOT NULL AND r <> '' AND json_valid(r) AS ok FROM l)
+SELECT id, status,
+  CASE WHEN r IS NULL OR r = '' THEN '{}' WHEN ok THEN r ELSE CAST(json_object('raw', r) AS VARCHAR) END AS response_json,
+  CASE WHEN status = 'failed' THEN error_message
+       ELSE coalesce(nullif(CASE WHEN ok THEN json_extract_string(r, '$.messageId') END, ''),
+                     nullif(CASE WHEN ok THEN json_extract_string(r, '$.message_id') END, ''), 'N/A') END AS detail
+FROM j
+"""
+
+
 # ---------------------------------------------------------------------------
 # Recovery view of the log
 # ---------------------------------------------------------------------------

@@ -14,6 +14,7 @@ CASES = [
     ("results_latest", dv.run_results_latest, dv.RESULTS_LATEST_SQL),
     ("apply_results", dv.run_apply_results, dv.APPLY_RESULTS_SQL),
     ("delivery_commit", dv.run_delivery_commit, dv.DELIVERY_COMMIT_SQL),
+    ("provider_response_parse", dv.run_provider_response_parse, dv.PROVIDER_RESPONSE_PARSE_SQL),
 ]
 
 
