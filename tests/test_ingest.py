@@ -75,6 +75,7 @@ def test_strict_import_counts_add_up(spark, data_dir):
 
 
 def test_header_maps_on_examples(spark):
+    # Made-up uploads with tricky header lines.
     rows = [
         (1, "a.csv", ["E-mail", "Mailing Address", "College Name", "Roll Number", "Company", "Organization"]),
         (2, "b.CSV", ["Email", "Backup Email", "", "Unnamed: 2", "email"]),
@@ -95,6 +96,7 @@ def test_header_maps_on_examples(spark):
 
 
 def test_phone_rules(spark):
+    # Made-up phone values, including full-width digits and words.
     values = ["+1 (202) 555-0100", "2025550101.0", "202.555.0102", "call me", None, "  ", "NaN", "１２３", "12345"]
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id long, phone string")
     got = [(r.phone_norm, r.invalid) for r in ingest.phone_normalize(df).orderBy("id").collect()]

@@ -44,6 +44,7 @@ def test_window_boundaries_and_weekday(spark):
     from mailyard.operators.reporting import daily_trend, send_heatmap
 
     utc = dt.timezone.utc
+    # Made-up log rows around the window start, with a repeated row.
     rows = [
         (1, "sent", dt.datetime(2024, 1, 23, 23, 59, 59, tzinfo=utc)),
         (2, "sent", dt.datetime(2024, 1, 24, 0, 0, 0, tzinfo=utc)),

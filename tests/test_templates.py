@@ -125,6 +125,7 @@ def test_mail_merge_matches_plain_render(spark, request, data):
 
 
 def test_merge_examples(spark):
+    # Made-up templates and contact names for the test.
     rows = [
         (1, "{{first_name}}/{{ last_name }}", "Ana de Sol", "{}"),
         (2, "<b>{{name}}</b>", "O'Neil & Co", "{}"),
