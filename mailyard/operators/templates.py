@@ -303,9 +303,11 @@ WHERE cc.delivery_status <> 'sent'
 """
 
 
-MERGE_CONTEXT_SQL = (
+def merge_context_sql(queue_sql: str) -> str:
+    """SQL of the merge context of the rows of ``queue_sql`` (send-queue columns)."""
+    return (
     "WITH q AS ("
-    + SEND_QUEUE_SQL
+    + queue_sql
     + """), b AS (
   SELECT campaign_contact_id, coalesce(name, '') AS n, coalesce(email, '') AS e, coalesce(phone, '') AS ph,
     coalesce(college, '') AS co, coalesce(campaign_name, '') AS cn, CAST(contact_id AS VARCHAR) AS ci,
@@ -329,6 +331,9 @@ FROM c
 )
 
 
+MERGE_CONTEXT_SQL = merge_context_sql(SEND_QUEUE_SQL)
+
+
 def merge_context(queue: DataFrame) -> DataFrame:
     ctx = send_context(
         F.col("name"), F.col("email"), F.col("phone"), F.col("college"),
@@ -380,11 +385,13 @@ def _sql_render(text: str) -> str:
     return f"array_to_string(list_transform(range(1, len({parts}) + 1), lambda i: {piece}), '')"
 
 
-MAIL_MERGE_SQL = (
+def mail_merge_sql(queue_sql: str) -> str:
+    """SQL of the merged texts of the rows of ``queue_sql`` whose template is usable."""
+    return (
     "WITH ctx AS ("
-    + MERGE_CONTEXT_SQL
+    + merge_context_sql(queue_sql)
     + "), q AS ("
-    + SEND_QUEUE_SQL
+    + queue_sql
     + "), audit AS ("
     + TEMPLATE_AUDIT_SQL
     + f"""), fb AS (
@@ -407,6 +414,9 @@ FROM j
 )
 
 
+MAIL_MERGE_SQL = mail_merge_sql(SEND_QUEUE_SQL)
+
+
 def mail_merge(campaigns, enrolments, contacts, templates) -> DataFrame:
     merged = merge_queue(send_queue(campaigns, enrolments, contacts), campaigns, templates)
     return merged.select("campaign_contact_id", "subject", "body_html", "body_plain")

@@ -21,12 +21,13 @@ from pyspark.sql import functions as F
 from mailyard import defaults
 from mailyard.functions.frames import broadcast_if_small
 from mailyard.operators.campaigns import (
+    CAMPAIGN_TRANSITIONS_SQL,
     apply_transitions,
     campaign_transitions,
     number_batches,
     requeue_failed,
 )
-from mailyard.operators.templates import merge_queue, send_queue
+from mailyard.operators.templates import mail_merge_sql, merge_queue, send_queue
 from mailyard.plans.writes import write_once
 from mailyard.session import checkpoint_dir, new_run_dir
 from mailyard.sources.tables import Tables
@@ -158,6 +159,59 @@ def outbox_brevo(campaigns, enrolments, contacts, templates, sender_email=defaul
     )
 
 
+# ---------------------------------------------------------------------------
+# SQL statements of the same results
+# ---------------------------------------------------------------------------
+
+
+def _queue_sql(campaign_ids_sql: str) -> str:
+    """Unsent enrolments of the given campaigns with their live contacts (send-queue columns)."""
+    return f"""
+SELECT cc.id AS campaign_contact_id, cc.campaign_id, cc.contact_id, c.name, c.email, c.phone,
+  c.college, c.extra_fields, k.name AS campaign_name
+FROM campaign_contacts cc
+JOIN campaigns k ON k.id = cc.campaign_id AND k.id IN ({campaign_ids_sql})
+JOIN contacts c ON c.id = cc.contact_id AND c.is_valid
+WHERE cc.delivery_status <> 'sent'
+"""
+
+
+def _outbox_sql(queue_sql: str, keep_sql: str = "") -> str:
+    return (
+        "WITH m AS ("
+        + mail_merge_sql(queue_sql)
+        + "), q AS ("
+        + queue_sql
+        + f"""), b AS (
+  SELECT q.campaign_contact_id, q.campaign_id, q.contact_id, q.email,
+    row_number() OVER (PARTITION BY q.campaign_id ORDER BY q.campaign_contact_id) AS rk,
+    CASE WHEN k.batch_size IS NULL OR k.batch_size <= 0 THEN 50
+         WHEN k.batch_size > 2000 THEN 2000 ELSE k.batch_size END AS size
+  FROM q JOIN campaigns k ON k.id = q.campaign_id
+)
+SELECT b.campaign_contact_id, b.campaign_id, b.contact_id, b.email, m.subject, m.body_html, m.body_plain,
+  CAST((b.rk - 1) // b.size AS BIGINT) AS batch_no
+FROM b JOIN m USING (campaign_contact_id)
+{keep_sql}
+"""
+    )
+
+
+# Requeueing turns failed enrolments into pending ones, so the queue after a
+# launch is the unsent enrolments of every accepted campaign.
+LAUNCH_OUTBOX_SQL = _outbox_sql(
+    _queue_sql("SELECT campaign_id FROM (" + CAMPAIGN_TRANSITIONS_SQL + ") WHERE accepted")
+)
+
+RETRY_OUTBOX_SQL = _outbox_sql(
+    _queue_sql(
+        "SELECT cc.campaign_id FROM campaign_contacts cc JOIN campaigns k ON k.id = cc.campaign_id "
+        "WHERE cc.delivery_status = 'failed'"
+    ),
+    "WHERE b.campaign_contact_id IN (SELECT id FROM campaign_contacts WHERE delivery_status = 'failed')",
+)
+
+
 # ---------------------------------------------------------------------------
 # Jobs over a folder of tables
 # ---------------------------------------------------------------------------

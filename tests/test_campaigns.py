@@ -118,3 +118,16 @@ def test_launch_queue_matches_transitions(spark, sf_mid):
         size = sizes[r.campaign_id].batch_size
         size = 50 if size is None or size <= 0 else min(size, 2000)
         assert r.batch_no >= 0 and r.batch_no * size < 10**9
+
+
+OUTBOX_CASES = [
+    ("campaign_launch_outbox", outbound.run_campaign_launch_outbox, outbound.LAUNCH_OUTBOX_SQL),
+    ("campaign_retry", outbound.run_campaign_retry, outbound.RETRY_OUTBOX_SQL),
+]
+
+
+@pytest.mark.parametrize("data", ["sf_mid", "odd_dir"])
+@pytest.mark.parametrize("name,run,sql", OUTBOX_CASES, ids=[c[0] for c in OUTBOX_CASES])
+def test_outbox_jobs_match_sql(spark, request, data, name, run, sql):
+    data_dir = request.getfixturevalue(data)
+    assert_same(run(spark, data_dir), duck_connection(data_dir), sql)
