@@ -88,13 +88,15 @@ def _audit_field_sql(field: str) -> str:
     return f"least({block}, {brace})"
 
 
-TEMPLATE_AUDIT_SQL = f"""
+def template_audit_sql(source: str) -> str:
+    """SQL of the audit of every row of ``source`` (id, subject, body_html, body_plain)."""
+    return f"""
 WITH p AS (
   SELECT id, subject, body_html, body_plain,
     {_audit_field_sql("subject")} AS p_subject,
     {_audit_field_sql("body_html")} AS p_body_html,
     {_audit_field_sql("body_plain")} AS p_body_plain
-  FROM email_templates
+  FROM {source}
 ), f AS (
   SELECT id,
     CASE WHEN p_subject IS NOT NULL THEN 'subject' WHEN p_body_html IS NOT NULL THEN 'body_html'
@@ -116,6 +118,9 @@ FROM f
 """
 
 
+TEMPLATE_AUDIT_SQL = template_audit_sql("email_templates")
+
+
 # ---------------------------------------------------------------------------
 # Resolution
 # ---------------------------------------------------------------------------
