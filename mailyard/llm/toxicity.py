@@ -11,7 +11,6 @@ scoring runs in the tasks over every window of every text.
 from __future__ import annotations
 
 import re
-import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
@@ -25,7 +24,7 @@ from mailyard.llm import corpus
 WINDOW, STRIDE = 32, 16
 UNITS, WORD_SIZE, TRIGRAM_SIZE, TRIGRAMS, MOST_TRIGRAMS = 8, 8, 4, 4096, 16
 LETTERS = re.compile(r"[^\W\d_]+")
-PADDING = ""
+PADDING, HALF = "", np.float32(0.5)
 # Words whose inputs a Python worker remembers, about 100 MB, and windows scored at a time.
 MOST_WORDS, BLOCK = 400_000, 4096
 
@@ -36,14 +35,15 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
 
 def plain_word(word: str) -> str:
     """The word's letters in lower case, so marks and case don't hide it."""
-    return "".join(LETTERS.findall(word.lower()))
+    return word.lower() if word.isalpha() else "".join(LETTERS.findall(word.lower()))
 
 
-def trigram_numbers(word: str) -> list[int]:
-    """Numbers of a word's first character trigrams; 0 fills up."""
-    framed = f"<{word}>".encode()
-    found = [1 + zlib.crc32(framed[i : i + 3]) % (TRIGRAMS - 1) for i in range(min(len(framed) - 2, MOST_TRIGRAMS))]
-    return found + [0] * (MOST_TRIGRAMS - len(found))
+def trigram_numbers(words: list[str]) -> np.ndarray:
+    """Numbers of each word's first character trigrams, with its ends marked; 0 fills up."""
+    framed = np.array([f"<{w}>".encode() for w in words], f"S{MOST_TRIGRAMS + 2}")
+    octets = framed.view(np.uint8).reshape(len(words), -1).astype(np.int64)
+    mixed = (octets[:, :-2] * 31 + octets[:, 1:-1]) * 37 + octets[:, 2:]
+    return np.where(octets[:, 2:] > 0, 1 + mixed % (TRIGRAMS - 1), 0)
 
 
 def sums_by_number(numbers: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
@@ -79,7 +79,7 @@ class Network:
     def word_inputs(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Input vectors of words, with their vocabulary and trigram numbers."""
         numbers = np.array([self.words.get(w, 0) for w in words], np.int64)
-        trigrams = np.array([trigram_numbers(w) for w in words], np.int64).reshape(-1, MOST_TRIGRAMS)
+        trigrams = trigram_numbers(words)
         used = (trigrams > 0)[:, :, None]
         mean = (self.weights["trigram"][trigrams] * used).sum(1) / np.maximum(used.sum(1), 1)
         known = self.weights["word"][numbers] * (numbers > 0)[:, None]
@@ -88,17 +88,19 @@ class Network:
     def projected(self, inputs: np.ndarray, way: str) -> np.ndarray:
         return inputs @ self.weights[f"{way}_in"] + self.weights[f"{way}_bias"]
 
-    def read(self, projected: np.ndarray, windows: np.ndarray, way: str) -> tuple[np.ndarray, list]:
+    def read(self, projected: np.ndarray, windows: np.ndarray, way: str, training: bool = False) -> tuple[np.ndarray, list]:
         """States after each word of each window, and what training needs of every step."""
         recurrent, u = self.weights[f"{way}_state"], UNITS
         state = np.zeros((len(windows), u), np.float32)
         states, steps = np.empty((WINDOW, len(windows), u), np.float32), []
         for t in range(WINDOW) if way == "ahead" else range(WINDOW - 1, -1, -1):
             given, inner = projected[windows[:, t]], state @ recurrent
-            gates = sigmoid(given[:, : 2 * u] + inner[:, : 2 * u])
+            # The logistic function as a hyperbolic tangent, which can't overflow.
+            gates = np.tanh((given[:, : 2 * u] + inner[:, : 2 * u]) * HALF) * HALF + HALF
             keep, reset = gates[:, :u], gates[:, u:]
             new = np.tanh(given[:, 2 * u :] + reset * inner[:, 2 * u :])
-            steps.append((t, state, keep, reset, new, inner[:, 2 * u :]))
+            if training:
+                steps.append((t, state, keep, reset, new, inner[:, 2 * u :]))
             state = new + keep * (state - new)
             states[t] = state
         return states, steps
@@ -125,7 +127,7 @@ class Network:
         """Gradients of the mean log loss, by back-propagation through time."""
         u, weights = UNITS, self.weights
         inputs, numbers, trigrams = self.word_inputs(words)
-        ways = {way: self.read(self.projected(inputs, way), windows, way) for way in ("ahead", "back")}
+        ways = {way: self.read(self.projected(inputs, way), windows, way, training=True) for way in ("ahead", "back")}
         states = np.concatenate([ways["ahead"][0], ways["back"][0]], 2)
         shares, pooled, scores = self.pool(states, windows > 0)
         error = ((scores - labels) / len(labels)).astype(np.float32)
@@ -170,12 +172,13 @@ def numbered_windows(texts: list[str]) -> tuple[list[str], np.ndarray]:
     return [w.rstrip() for w in numbers], rows
 
 
-def train_network(sample: pd.DataFrame, rounds: int = 2, epochs: int = 3, batch: int = 256, seed: int = 7) -> Network | None:
+def train_network(sample: pd.DataFrame, rounds: int = 2, epochs: int = 3, steps: int = 80, batch: int = 256, seed: int = 7) -> Network | None:
     """Fit a network to windows (document, window, label); None unless both labels occur.
 
     A label says that some window is toxic, not which. Each round takes every
     document's highest window as its example, and for clean ones another one
-    too. The vocabulary's first input starts at each word's log odds.
+    too; it runs for ``epochs`` epochs, or more until it has made ``steps``
+    steps. The vocabulary's first input starts at each word's log odds.
     """
     if sample["label"].nunique() < 2:
         return None
@@ -197,23 +200,23 @@ def train_network(sample: pd.DataFrame, rounds: int = 2, epochs: int = 3, batch:
     targets, groups = sample["label"].to_numpy(np.float32), sample["document"].to_numpy()
     scores = np.array([sum(network.weights["word"][network.words.get(w, 0), 0] for w in text.split(" ")) for text in sample["window"]])
     momentum = {k: [np.zeros_like(v), np.zeros_like(v)] for k, v in network.weights.items()}
-    step = 0
+    made = 0
     for _ in range(rounds):
         highest = pd.Series(scores).groupby(groups).idxmax().to_numpy()
         others = pd.Series(draw.random(len(groups)))[targets == 0].groupby(groups[targets == 0]).idxmax().to_numpy()
         chosen = np.concatenate([highest, others])
-        for _ in range(epochs):
+        for _ in range(max(epochs, -(-steps * batch // len(chosen)))):
             draw.shuffle(chosen)
             for at in range(0, len(chosen), batch):
                 rows = chosen[at : at + batch]
                 used, renumbered = np.unique(np.append(windows[rows].ravel(), 0), return_inverse=True)
                 found = network.gradients([distinct[i] for i in used], renumbered[:-1].reshape(-1, WINDOW), targets[rows])
-                step += 1
+                made += 1
                 for name, gradient in found.items():  # Adam
                     mean, square = momentum[name]
                     mean += 0.1 * (gradient - mean)
                     square += 0.01 * (gradient * gradient - square)
-                    rate = 0.02 * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
+                    rate = 0.02 * np.sqrt(1 - 0.99**made) / (1 - 0.9**made)
                     network.weights[name] -= (rate * mean / (np.sqrt(square) + 1e-7)).astype(np.float32)
         inputs = network.word_inputs(distinct)[0]
         scores = network.score(network.projected(inputs, "ahead"), network.projected(inputs, "back"), windows)
