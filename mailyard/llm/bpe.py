@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 import regex
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailyard.llm import corpus
@@ -30,9 +30,10 @@ PIECES = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+"
 # str.split() also splits at these separators, which are not white space.
 SEPARATORS = re.compile("[\x1c-\x1f]")
 SPACES = regex.compile(r"\p{White_Space}+")
-# Words (and as many pieces of words) that each Python worker remembers, about
-# 150 MB, and the longest that is.
-MOST_WORDS, LONGEST_WORD = 600_000, 64
+# Words that each Python worker remembers, about 80 MB, and the longest that is.
+MOST_WORDS, LONGEST_WORD = 400_000, 64
+# Documents returned at a time.
+SLICE = 500
 
 
 def vocabulary_path(name: str = VOCABULARY) -> str:
@@ -76,14 +77,6 @@ def merge_symbols(symbols: list[str], ranks: dict[tuple[str, str], int]) -> list
     return [s for s in symbols if s]
 
 
-def remember(known: dict[str, bytes], word: str, packed: bytes) -> bytes:
-    if len(word) <= LONGEST_WORD:
-        if len(known) >= MOST_WORDS:
-            known.clear()
-        known[word] = packed
-    return packed
-
-
 class Encoder(dict):
     """Maps a word to its packed ids (32-bit little-endian), remembering common words."""
 
@@ -97,25 +90,27 @@ class Encoder(dict):
         self.at_special = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")")
         self.pieces = regex.compile(PIECES)
         self.bytes = byte_symbols()
-        self.known_pieces: dict[str, bytes] = {}
 
     def __missing__(self, word: str) -> bytes:
-        packed = []
-        for part in self.at_special.split(word) if self.special else [word]:
-            if part in self.special:
-                packed.append(struct.pack("<I", self.special[part]))
-                continue
+        parts = [word] if word.isalpha() else [p for p in self.at_special.split(word) if p]
+        if parts == [word] and word not in self.special:
             # Each letter is lower-cased by itself, so a final sigma isn't special.
-            lower = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
-            pieces = [lower] if lower.isalpha() and lower.isascii() else self.pieces.findall(lower)
-            packed += [self.known_pieces.get(p) or self.encode_piece(p) for p in pieces]
-        return remember(self, word, b"".join(packed))
+            lower = unicodedata.normalize("NFC", word).replace("Σ", "σ").lower()
+            parts = [lower] if lower.isascii() and lower.isalpha() else self.pieces.findall(lower)
+        packed = self.encode_piece(word) if parts == [word] else b"".join([self[p] for p in parts])
+        if len(word) <= LONGEST_WORD:
+            if len(self) >= MOST_WORDS:
+                self.clear()
+            self[word] = packed
+        return packed
 
     def encode_piece(self, piece: str) -> bytes:
+        if piece in self.special:
+            return struct.pack("<I", self.special[piece])
         symbols = list(piece) if piece.isascii() and piece.isprintable() else [self.bytes[b] for b in piece.encode()]
         symbols[-1] += self.end
         ids = [self.ids[s] for s in merge_symbols(symbols, self.ranks)]
-        return remember(self.known_pieces, piece, struct.pack(f"<{len(ids)}I", *ids))
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def encode(self, text: str) -> bytes:
         return b"".join([self[w] for w in split_words(text)])
@@ -130,44 +125,45 @@ def encoder(vocabulary: str) -> Encoder:
     return Encoder(vocabulary)
 
 
-def encoding_functions(spark: SparkSession, path: str):
-    """Column functions (encode, decode) for the vocabulary file at ``path``.
-
-    The file is read once on the driver and sent to the tasks. ``encode`` turns
-    text into packed ids (32-bit little-endian), ``decode`` turns those back
-    into the vocabulary's strings, separated by spaces. Missing stays missing.
-    """
+def read_vocabulary(spark: SparkSession, path: str):
+    """The vocabulary file, read once on the driver and sent to the tasks."""
     with open(path, encoding="utf-8") as file:
-        vocabulary = spark.sparkContext.broadcast(file.read())
+        return spark.sparkContext.broadcast(file.read())
 
-    @F.pandas_udf("binary")
-    def encode(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        model = encoder(vocabulary.value)
-        for batch in texts:
-            yield pd.Series([None if t is None else model.encode(t) for t in batch], dtype=object)
 
-    @F.pandas_udf("string")
-    def decode(ids: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        model = encoder(vocabulary.value)
-        for batch in ids:
-            yield pd.Series([None if i is None else model.decode(i) for i in batch], dtype=object)
+def encode_documents(docs: DataFrame, path: str) -> DataFrame:
+    """Encode every whole text with the vocabulary file at ``path``, and decode it again.
 
-    return encode, decode
+    Returns doc_id, n_tokens, ids (packed, 32-bit little-endian) and decoded
+    (the vocabulary's strings, separated by spaces). A missing or empty text
+    has no tokens. Repeated rows are each encoded; other columns are ignored.
+    """
+    vocabulary = read_vocabulary(docs.sparkSession, path)
 
+    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        model = encoder(vocabulary.value)
+        for batch in batches:
+            for at in range(0, len(batch), SLICE):
+                part = batch[at : at + SLICE]
+                ids = [model.encode(t) for t in part["text"]]
+                sizes = [len(i) // 4 for i in ids]
+                yield pd.DataFrame({"doc_id": part["doc_id"].array, "n_tokens": sizes, "ids": ids, "decoded": [model.decode(i) for i in ids]})
 
-def token_count(ids: Column) -> Column:
-    return F.floor(F.octet_length(ids) / 4)
+    texts = docs.select(F.col("doc_id").cast("string").alias("doc_id"), corpus.whole_text().alias("text"))
+    encoded = texts.mapInPandas(encode, "doc_id string, n_tokens long, ids binary, decoded string")
+    return encoded.withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType))
 
 
-def encode_documents(docs: DataFrame, path: str) -> DataFrame:
-    """doc_id, n_tokens, ids (packed) and decoded text of every whole document.
+def decode_ids(encoded: DataFrame, path: str) -> DataFrame:
+    """``encoded`` with a column ``decoded``, the text of its packed ``ids``; missing ids stay missing."""
+    vocabulary = read_vocabulary(encoded.sparkSession, path)
 
-    A missing or empty text has no tokens. Repeated rows are each encoded;
-    other columns are ignored.
-    """
-    encode, decode = encoding_functions(docs.sparkSession, path)
-    ids = docs.select("doc_id", encode(corpus.whole_text()).alias("ids"))
-    return ids.select("doc_id", token_count(F.col("ids")).alias("n_tokens"), "ids", decode("ids").alias("decoded"))
+    @F.pandas_udf("string")
+    def decode(ids: pd.Series) -> pd.Series:
+        model = encoder(vocabulary.value)
+        return pd.Series([None if i is None else model.decode(i) for i in ids], dtype=object)
+
+    return encoded.withColumn("decoded", decode("ids"))
 
 
 def encoding_digests(docs: DataFrame, path: str) -> DataFrame:
