@@ -11,25 +11,34 @@ with zstandard. A file ends with an index of its documents and blocks::
 from __future__ import annotations
 
 import functools
+import itertools
 import json
 import os
 import struct
+import unicodedata
 import uuid
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+import regex
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from mailyard.llm import corpus
-from mailyard.llm.bpe import LONGEST_WORD, MOST_WORDS, split_words, vocabulary_path
+from mailyard.llm.bpe import LONGEST_WORD, SLICE, split_words, vocabulary_path
+from mailyard.llm.bpe import PIECES as PIECE_PATTERN
 from mailyard.session import new_run_dir
 
 MAGIC = b"IDPLANE1"
 BLOCK_IDS = 1 << 18
+PIECES = regex.compile(PIECE_PATTERN)
+# Words and pieces that each Python worker remembers, about 200 MB.
+MOST_WORDS = 1_000_000
 FILES = "file string, part int, docs long, tokens long"
 DOCUMENTS = "doc_id long, start long, n_tokens long, ids binary"
 
@@ -94,36 +103,67 @@ def read_planes(file, size: int) -> Iterator[tuple[int | None, bytes]]:
         yield doc_id, b"".join(parts)
 
 
-@functools.lru_cache(maxsize=2)
-def word_ids(vocabulary: str) -> tuple[object, dict[str, bytes]]:
-    """A tokenizer and the packed ids of words it has met, kept between tasks."""
-    from tokenizers import Tokenizer
+class WordEncoder(dict):
+    """Maps words to packed ids, found by the tokenizers library, for a vocabulary that drops white space.
 
-    tokenizer = Tokenizer.from_str(vocabulary)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer, {}
+    The library encodes letters, digits and marks apart, so it is asked only
+    once for each such piece, however words combine them.
+    """
 
+    def __init__(self, vocabulary: str):
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_str(vocabulary)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+
+    def pieces(self, word: str) -> list[str]:
+        if word.isascii() and word.isalpha():
+            return [word.lower()]
+        if any(s in word for s in self.special):
+            return [word]
+        return PIECES.findall(unicodedata.normalize("NFC", word).replace("Σ", "σ").lower())
+
+    def learn(self, words: list[str]) -> None:
+        """Make sure that all of these words are known."""
+        new = {w: self.pieces(w) for w in words if w not in self}
+        if len(self) + len(new) > MOST_WORDS:
+            self.clear()
+            new = {w: self.pieces(w) for w in words}
+        asked = list(set(itertools.chain.from_iterable(new.values())).difference(self))
+        found = self.tokenizer.encode_batch_fast(asked, add_special_tokens=False)
+        self.update((p, np.array(e.ids, "<u4").tobytes()) for p, e in zip(asked, found))
+        self.update((w, b"".join([self[p] for p in pieces])) for w, pieces in new.items())
 
-def encode_texts(texts: pd.Series, vocabulary: str) -> Iterator[bytes]:
-    """Packed ids of each text, for a vocabulary that drops white space.
 
-    Its words are then encoded independently, so each is encoded once.
-    """
-    tokenizer, known = word_ids(vocabulary)
-    for text in texts:
-        words = split_words(text)
-        new = list({w for w in words if w not in known})
-        if new:
-            if len(known) >= MOST_WORDS:
-                known.clear()
-                new = list(set(words))
-            found = tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, found))
-        yield b"".join([known[w] for w in words])
-        for word in new:
+@functools.lru_cache(maxsize=2)
+def word_encoder(vocabulary: str) -> WordEncoder:
+    """One encoder per Python worker, kept between tasks."""
+    return WordEncoder(vocabulary)
+
+
+def encode_texts(texts: pd.Series, vocabulary: str) -> Iterator[bytes]:
+    """Packed ids of each text. Words are numbered in Arrow, so Python sees each distinct one once per slice."""
+    encoder = word_encoder(vocabulary)
+    for at in range(0, len(texts), SLICE):
+        split = pa.array([" ".join(split_words(t)) for t in texts[at : at + SLICE]], pa.large_string())
+        lists = pc.split_pattern(split, " ")
+        words = lists.flatten().dictionary_encode()
+        distinct = words.dictionary.to_pylist()
+        encoder.learn(distinct)
+        packed = [encoder[w] for w in distinct]
+        ids = np.frombuffer(b"".join(packed), "<u4")
+        sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
+        codes = words.indices.to_numpy()
+        ends = np.concatenate(([0], np.cumsum(sizes[codes])))
+        shift = (np.cumsum(sizes) - sizes)[codes] - ends[:-1]
+        tokens = ids[np.arange(ends[-1]) + np.repeat(shift, sizes[codes])]
+        bounds = ends[lists.offsets.to_numpy() - lists.offsets[0].as_py()]
+        yield from (tokens[a:b].tobytes() for a, b in zip(bounds, bounds[1:]))
+        for word in distinct:
             if len(word) > LONGEST_WORD:
-                del known[word]
+                encoder.pop(word, None)
 
 
 def write_token_files(docs: DataFrame, vocabulary_file: str, folder: str, end_id: int = 2) -> DataFrame:
