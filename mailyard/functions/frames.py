@@ -23,8 +23,8 @@ _row_counts: "weakref.WeakKeyDictionary[DataFrame, tuple[int, int]]" = weakref.W
 def rows_up_to(df: DataFrame, limit: int) -> int:
     """Row count of ``df``, exact up to ``limit`` (``limit + 1`` means "more").
 
-    Reads at most ``limit + 1`` rows, and remembers the answer for this
-    DataFrame object, so base tables are counted once per job.
+    Every task counts its own rows and only the counts meet. The answer is
+    remembered for this DataFrame object, so base tables are counted once per job.
     """
     try:
         n, counted_to = _row_counts[df]
@@ -32,7 +32,7 @@ def rows_up_to(df: DataFrame, limit: int) -> int:
             return min(n, limit + 1)
     except (KeyError, TypeError):
         pass
-    n = df.limit(limit + 1).count()
+    n = min(df.count(), limit + 1)
     try:
         _row_counts[df] = (n, limit)
     except TypeError:
@@ -46,7 +46,7 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, bound:
     ``bound`` is a table with at least as many rows as ``df`` (``df`` is a
     filter or projection of it, or keyed by its unique key); its count is the
     proof, which avoids computing ``df`` just to count it. Without ``bound``
-    the check reads at most ``max_rows + 1`` rows of ``df`` itself. Above the
+    the rows of ``df`` itself are counted. Above the
     bound the join is left to a shuffle join, which AQE may still turn into a
     broadcast from measured sizes or split where keys are skewed.
     """

@@ -510,7 +510,7 @@ def write_log_part(new_logs: DataFrame, path: str) -> None:
     """
     (
         new_logs.withColumn("sent_date", utc_date(F.col("sent_at")))
-        .repartition("sent_date")
+        .hint("rebalance", "sent_date")
         .sortWithinPartitions("sent_date", "campaign_id", "id")
         .write.partitionBy("sent_date")
         .parquet(path)

@@ -193,7 +193,7 @@ GROUP BY campaign_id, contact_id, status, sent_at, retry_count, error_message
 """
 
 
-def approx_distinct_recipients(logs: DataFrame, lg_config_k: int = 12) -> DataFrame:
+def approx_distinct_recipients(logs: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Approximate distinct recipients per (UTC date, campaign) with HLL sketches.
 
     Sketches are mergeable, so the aggregate is computed partially per task
