@@ -66,6 +66,11 @@ def as_date(value: date | str) -> date:
     return date.fromisoformat(value)
 
 
+def as_instant(value: date | str) -> datetime:
+    """A moment as given, a date as its 00:00 UTC."""
+    return value if isinstance(value, datetime) else utc_midnight(as_date(value))
+
+
 def window_days(days: int | None) -> int:
     """Dashboard windows are 7 or 30 days; any other value means 7."""
     return days if days in (7, 30) else 7

@@ -17,10 +17,13 @@ from pyspark.sql import functions as F
 
 from mailyard import defaults
 from mailyard.functions.frames import broadcast_if_small, distinct_by_copies, number_saved_rows
+from mailyard.functions.jsontext import is_json, json_map
 from mailyard.functions.text import strip
-from mailyard.functions.timeutil import as_date, utc_date, utc_midnight
-from mailyard.session import checkpoint_dir
+from mailyard.functions.timeutil import as_instant, utc_date
+from mailyard.operators.templates import merge_queue
+from mailyard.session import checkpoint_dir, new_run_dir
 from mailyard.sources.tables import Tables
+from mailyard.sources.versions import TableVersions
 
 # Seconds to wait before retrying, per response (a Retry-After of at most
 # this many seconds is honoured on the first attempt, plus half a second).
@@ -201,18 +204,18 @@ FROM p
 def normalise_response(text: Column) -> Column:
     """Empty -> {}; not valid JSON -> {"raw": text}; else the JSON text itself."""
     empty = text.isNull() | (text == "")
-    valid = F.try_parse_json(text).isNotNull()
     return (
         F.when(empty, F.lit("{}"))
-        .when(valid, text)
+        .when(is_json(text), text)
         .otherwise(F.to_json(F.struct(text.alias("raw"))))
     )
 
 
 def response_detail(status: Column, error_message: Column, response: Column) -> Column:
     """What the log view shows: the error for failed rows, else the message id or 'N/A'."""
-    mid = F.nullif(F.get_json_object(response, "$.messageId"), F.lit(""))
-    alt = F.nullif(F.get_json_object(response, "$.message_id"), F.lit(""))
+    fields = json_map(F.when(is_json(response), response))
+    mid = F.nullif(F.try_element_at(fields, F.lit("messageId")), F.lit(""))
+    alt = F.nullif(F.try_element_at(fields, F.lit("message_id")), F.lit(""))
     return F.when(status == "failed", error_message).otherwise(F.coalesce(mid, alt, F.lit("N/A")))
 
 
@@ -276,6 +279,18 @@ SELECT campaign_id, contact_id, id AS log_id, status, error_message, created_at
 # Applying results
 # ---------------------------------------------------------------------------
 
+LOG_ENTRY_COLUMNS = (
+    "campaign_contact_id",
+    "campaign_id",
+    "contact_id",
+    "recipient_email",
+    "subject_used",
+    "status",
+    "provider_response",
+    "error_message",
+    "retry_count",
+    "sent_at",
+)
 SENT_ERROR = ""
 FAILED_ERROR = "Send failed"
 
@@ -292,6 +307,7 @@ class Applied:
     enrolments: DataFrame
     contacts: DataFrame
     campaigns: DataFrame
+    log_entries: DataFrame
     new_logs: DataFrame
     logs: DataFrame
 
@@ -316,10 +332,27 @@ def apply_results(
     campaigns: DataFrame,
     logs: DataFrame,
     as_of=defaults.AS_OF,
+    templates: DataFrame | None = None,
 ) -> Applied:
-    """Apply each not-yet-applied sent or failed result once."""
+    """Apply each not-yet-applied sent or failed result once.
+
+    With ``templates``, log entries carry the subject that the recipient got.
+    """
     res = pending_results(attempts, enrolments, logs)
-    return apply_result_rows(res, enrolments, contacts, campaigns, logs, as_of)
+    return apply_result_rows(res, enrolments, contacts, campaigns, logs, as_of, templates)
+
+
+def with_subjects(res: DataFrame, contacts: DataFrame, campaigns: DataFrame, templates: DataFrame | None) -> DataFrame:
+    """Results with the recipient's email and the subject rendered for them (null without a usable template)."""
+    if templates is None:
+        people = contacts.select(F.col("id").alias("contact_id"), "email")
+        return res.join(people, "contact_id", "left").withColumn("subject", F.lit(None).cast("string"))
+    people = contacts.select(F.col("id").alias("contact_id"), "name", "email", "phone", "college", "extra_fields")
+    names = campaigns.select(F.col("id").alias("campaign_id"), F.col("name").alias("campaign_name"))
+    queue = res.join(people, "contact_id", "left").join(
+        broadcast_if_small(names, bound=campaigns), "campaign_id", "left"
+    )
+    return merge_queue(queue, campaigns, templates, fields=("subject",), how="left")
 
 
 def apply_result_rows(
@@ -329,10 +362,11 @@ def apply_result_rows(
     campaigns: DataFrame,
     logs: DataFrame,
     as_of=defaults.AS_OF,
+    templates: DataFrame | None = None,
 ) -> Applied:
     """Apply result rows (campaign_contact_id, campaign_id, contact_id, result_id,
     status, retry_count, error, response_body) to the tables."""
-    stamp = F.lit(utc_midnight(as_date(as_of))).cast("timestamp")
+    stamp = F.lit(as_instant(as_of)).cast("timestamp")
     # The results feed five outputs; saving them once means each output reads
     # them instead of recomputing outcomes from the attempts.
     checkpoint_dir(res.sparkSession)
@@ -416,6 +450,7 @@ def apply_result_rows(
     )
     cj = campaigns.join(moved, "id", "left")
     touched = F.col("_s").isNotNull()
+    closed = touched & (F.col("_status") == "completed")
     next_campaigns = cj.select(
         *[
             F.when(touched, F.col("_s")).otherwise(F.col(c)).cast("int").alias(c)
@@ -426,38 +461,37 @@ def apply_result_rows(
             if c == "pending_count"
             else F.when(touched, F.col("_status")).otherwise(F.col(c)).alias(c)
             if c == "status"
+            else F.when(closed, stamp).otherwise(F.col(c)).alias(c)
+            if c == "completed_at"
+            else F.when(closed, F.lit("")).otherwise(F.col(c)).alias(c)
+            if c == "failure_reason"
             else F.col(c)
             for c in campaigns.columns
         ]
     )
 
-    emails = contacts.select(F.col("id").alias("contact_id"), F.col("email").alias("recipient_email"))
     base = logs.agg(F.max("id")).first()[0] or 0
     # The result rows are saved, so they can be numbered without a shuffle.
-    new_logs = (
-        number_saved_rows(res, "_pos")
-        .select("result_id", "_pos")
-        .join(rows, "result_id")
-        .join(emails, "contact_id", "left")
-        .select(
-            (F.lit(int(base)) + F.col("_pos")).alias("id"),
-            "campaign_id",
-            "contact_id",
-            F.coalesce(F.col("recipient_email"), F.lit("")).alias("recipient_email"),
-            F.lit("").alias("subject_used"),
-            "status",
-            normalise_response(F.col("response_body")).alias("provider_response"),
-            F.coalesce(F.col("error"), F.lit("")).alias("error_message"),
-            "retry_count",
-            stamp.alias("sent_at"),
-            stamp.alias("created_at"),
-            "result_id",
-        )
+    entries = with_subjects(number_saved_rows(res, "_pos"), contacts, campaigns, templates).select(
+        "campaign_contact_id",
+        (F.lit(int(base)) + F.col("_pos")).alias("id"),
+        "campaign_id",
+        "contact_id",
+        F.coalesce(F.col("email"), F.lit("")).alias("recipient_email"),
+        F.coalesce(F.col("subject"), F.lit("")).alias("subject_used"),
+        "status",
+        normalise_response(F.col("response_body")).alias("provider_response"),
+        F.coalesce(F.col("error"), F.lit("")).alias("error_message"),
+        "retry_count",
+        stamp.alias("sent_at"),
+        stamp.alias("created_at"),
+        "result_id",
     )
+    new_logs = entries.drop("campaign_contact_id")
     prior = logs if "result_id" in logs.columns else logs.withColumn("result_id", F.lit(None).cast("string"))
     all_logs = prior.unionByName(new_logs.select(*prior.columns))
     enrolment_rows = rows.select("campaign_contact_id", "delivery_status", "sent_at", "retry_count", "last_error_message")
-    return Applied(enrolment_rows, report, next_enrolments, next_contacts, next_campaigns, new_logs, all_logs)
+    return Applied(enrolment_rows, report, next_enrolments, next_contacts, next_campaigns, entries, new_logs, all_logs)
 
 
 APPLY_RESULTS_SQL = (
@@ -498,9 +532,6 @@ FROM d LEFT JOIN campaigns k ON k.id = d.campaign_id LEFT JOIN o ON o.campaign_i
 )
 
 
-COMMIT_MARKER = "_COMMITTED"
-
-
 def write_log_part(new_logs: DataFrame, path: str) -> None:
     """Append-only log part, partitioned by UTC sent date and sorted by campaign.
 
@@ -517,22 +548,24 @@ def write_log_part(new_logs: DataFrame, path: str) -> None:
     )
 
 
-def write_applied(spark: SparkSession, applied: Applied, out_dir: str) -> None:
-    """Write the next version of every table into ``out_dir``, logs first.
+def commit_results(tables: TableVersions, as_of=defaults.AS_OF) -> Applied:
+    """Apply the recorded attempts to the current tables and publish the next ones.
 
-    The log is append-only, so only the new log rows are written (the next
-    log version is the stored log plus this part). The folder counts as a
-    table version only once the marker file exists, which is written last; a
-    job stopped half way leaves an uncommitted folder, and running it again
-    from the same inputs applies everything once. Log rows carry their result
-    id, so a later run skips them.
+    The log only grows, so only its new rows are written. They carry their
+    result ids: a second run finds them in the log and applies nothing, and a
+    run that stopped before publishing starts again from the same tables.
     """
-    write_log_part(applied.new_logs, f"{out_dir}/email_logs_appended.parquet")
-    applied.enrolments.write.parquet(f"{out_dir}/campaign_contacts.parquet")
-    applied.contacts.write.parquet(f"{out_dir}/contacts.parquet")
-    applied.campaigns.write.parquet(f"{out_dir}/campaigns.parquet")
-    applied.report.write.parquet(f"{out_dir}/delivery_report.parquet")
-    spark.createDataFrame([("committed",)], "state string").coalesce(1).write.text(f"{out_dir}/{COMMIT_MARKER}")
+    t = tables
+    applied = apply_results(
+        t.delivery_attempts, t.campaign_contacts, t.contacts, t.campaigns, t.email_logs, as_of, t.email_templates
+    )
+    write_log_part(applied.new_logs, t.new_part("email_logs"))
+    t.replace("campaign_contacts", applied.enrolments)
+    t.replace("contacts", applied.contacts)
+    t.replace("campaigns", applied.campaigns)
+    t.replace("delivery_report", applied.report)
+    t.publish(f"delivery_commit {as_of}")
+    return applied
 
 
 # ---------------------------------------------------------------------------
@@ -556,17 +589,20 @@ def run_results_latest(spark: SparkSession, base_dir: str):
     return results_latest(Tables(spark, base_dir).email_logs)
 
 
-def run_apply_results(spark: SparkSession, base_dir: str, as_of=defaults.AS_OF):
-    t = Tables(spark, base_dir)
-    applied = apply_results(t.delivery_attempts, t.campaign_contacts, t.contacts, t.campaigns, t.email_logs, as_of)
-    return applied.enrolment_rows
+def _versions(spark: SparkSession, base_dir: str, tables_dir: str | None, job: str) -> TableVersions:
+    return TableVersions(spark, base_dir, tables_dir or new_run_dir(spark, job))
+
+
+def run_apply_results(spark: SparkSession, base_dir: str, as_of=defaults.AS_OF, tables_dir: str | None = None):
+    return commit_results(_versions(spark, base_dir, tables_dir, "apply_results"), as_of).enrolment_rows
+
 
+def run_delivery_commit(spark: SparkSession, base_dir: str, as_of=defaults.AS_OF, tables_dir: str | None = None):
+    tables = _versions(spark, base_dir, tables_dir, "delivery_commit")
+    commit_results(tables, as_of)
+    return tables.stored("delivery_report")
 
-def run_delivery_commit(spark: SparkSession, base_dir: str, as_of=defaults.AS_OF):
-    from mailyard.session import new_run_dir
 
-    t = Tables(spark, base_dir)
-    applied = apply_results(t.delivery_attempts, t.campaign_contacts, t.contacts, t.campaigns, t.email_logs, as_of)
-    out = new_run_dir(spark, "delivery_commit")
-    write_applied(spark, applied, out)
-    return spark.read.parquet(f"{out}/delivery_report.parquet")
+def run_delivery_log_append(spark: SparkSession, base_dir: str, as_of=defaults.RUN_TIME, tables_dir: str | None = None):
+    applied = commit_results(_versions(spark, base_dir, tables_dir, "delivery_log_append"), as_of)
+    return applied.log_entries.select(*LOG_ENTRY_COLUMNS)

@@ -10,10 +10,13 @@ No Python runs per row: the merge is ``zip_with`` over arrays.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailyard.functions.frames import add_positions, broadcast_if_small
+from mailyard.functions.jsontext import json_map
 from mailyard.functions.text import icontains, split_terms
 from mailyard.sources.tables import Tables
 
@@ -187,12 +190,6 @@ def _text(c: Column) -> Column:
     return F.coalesce(c.cast("string"), F.lit(""))
 
 
-def extra_map(extra_json: Column) -> Column:
-    """The contact's extra fields as a map (empty when absent or not an object)."""
-    parsed = F.from_json(extra_json, "map<string,string>")
-    return F.coalesce(parsed, F.create_map().cast("map<string,string>"))
-
-
 def overlay(base: Column, extra: Column) -> Column:
     """Right-biased map merge: keys of ``extra`` replace those of ``base``."""
     keep = F.map_filter(base, lambda k, v: ~F.array_contains(F.map_keys(extra), k))
@@ -215,7 +212,7 @@ def send_context(name, email, phone, college, campaign_name, contact_id, extra_f
         F.lit("campaign_name"), _text(campaign_name),
         F.lit("contact_id"), _text(contact_id),
     )
-    return overlay(builtins, extra_map(extra_fields))
+    return overlay(builtins, json_map(extra_fields))
 
 
 def preview_context(name, email, phone, college, extra_fields) -> Column:
@@ -225,7 +222,7 @@ def preview_context(name, email, phone, college, extra_fields) -> Column:
         F.lit("phone"), _text(phone),
         F.lit("college"), _text(college),
     )
-    return overlay(builtins, extra_map(extra_fields))
+    return overlay(builtins, json_map(extra_fields))
 
 
 def html_escape(value: Column) -> Column:
@@ -356,17 +353,22 @@ def usable_templates(campaigns: DataFrame, templates: DataFrame) -> DataFrame:
     ).select("campaign_id", F.col("resolved_id").alias("template_id"))
 
 
-def merge_queue(queue: DataFrame, campaigns: DataFrame, templates: DataFrame) -> DataFrame:
-    """Rendered subject and bodies for each queued row whose campaign has a usable template."""
+def merge_queue(
+    queue: DataFrame, campaigns: DataFrame, templates: DataFrame, fields: Sequence[str] = TEXT_FIELDS, how: str = "inner"
+) -> DataFrame:
+    """Rendered texts (``fields``) for each queued row whose campaign has a usable template.
+
+    With ``how="left"`` the other rows stay too, with null texts.
+    """
     tpl_of = usable_templates(campaigns, templates)
     cut = broadcast_if_small(cut_templates(templates), max_rows=TEMPLATE_BROADCAST_MAX_ROWS, bound=templates)
     ctx = send_context(
         F.col("name"), F.col("email"), F.col("phone"), F.col("college"),
         F.col("campaign_name"), F.col("contact_id"), F.col("extra_fields"),
     )
-    j = queue.join(broadcast_if_small(tpl_of, bound=campaigns), "campaign_id").join(cut, "template_id").withColumn("_ctx", ctx)
+    j = queue.join(broadcast_if_small(tpl_of, bound=campaigns), "campaign_id", how).join(cut, "template_id", how).withColumn("_ctx", ctx)
     out = [F.col(c) for c in queue.columns]
-    for f in TEXT_FIELDS:
+    for f in fields:
         out.append(render(F.col(f"{f}_lits"), F.col(f"{f}_vars"), F.col("_ctx")).alias(f))
     return j.select(*out, "template_id")
 

@@ -5,18 +5,41 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
+def _located(spark: SparkSession, path: str):
+    """The path and its file system, so any store that Spark reaches works."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    hadoop_path, fs = _located(spark, path)
     return bool(fs.exists(hadoop_path))
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries of a folder; none if it doesn't exist."""
+    hadoop_path, fs = _located(spark, path)
+    return [s.getPath().getName() for s in fs.listStatus(hadoop_path)] if fs.exists(hadoop_path) else []
+
+
 def committed(spark: SparkSession, path: str) -> bool:
     """True when a Spark write to ``path`` finished (its _SUCCESS marker exists)."""
     return path_exists(spark, f"{path}/_SUCCESS")
 
 
+def committed_batches(spark: SparkSession, path: str, schema, before: int | None = None) -> DataFrame:
+    """Rows that finished micro-batches (earlier than ``before``) wrote to ``path/epoch=<id>``.
+
+    A batch that a stop interrupted has no marker and is left out, so it can't
+    break or change what a restart reads. Without finished batches the result is empty.
+    """
+    epochs = [int(name.split("=")[1]) for name in folder_names(spark, path) if name.startswith("epoch=")]
+    done = [f"{path}/epoch={e}" for e in epochs if (before is None or e < before) and committed(spark, f"{path}/epoch={e}")]
+    if not done:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*done)
+
+
 def write_once(spark: SparkSession, df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Write ``df`` to ``path`` unless an earlier attempt of the same run committed it.
 

@@ -1,0 +1,92 @@
+"""Tables that jobs change in turn: each job reads the current version of a
+table and publishes the next one.
+
+A version is a short list of where each changed table lies, written last. Until
+it is complete, readers keep the tables of the version before, so a job that
+stops half way changes nothing. Tables that no job has changed are read from
+the base folder. Added rows are kept in folders of their own beside the table
+they belong to, so an append rewrites nothing.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from mailyard.plans.writes import committed, folder_names
+from mailyard.sources.tables import TABLES, Tables
+
+ENTRY_SCHEMA = "kind string, name string, path string"
+WHOLE, PART, JOB = "whole", "part", "job"
+
+
+class TableVersions(Tables):
+    """``Tables`` whose attributes are the current versions under ``root``."""
+
+    def __init__(self, spark: SparkSession, base_dir: str, root: str):
+        super().__init__(spark, base_dir)
+        self.root = root.rstrip("/")
+        self._entries = self._published()
+        self._changes: list[tuple[str, str, str]] = []
+
+    def _published(self) -> list[tuple[str, str, str]]:
+        folder = f"{self.root}/versions"
+        for name in sorted(folder_names(self.spark, folder), reverse=True):
+            if committed(self.spark, f"{folder}/{name}"):
+                rows = self.spark.read.schema(ENTRY_SCHEMA).json(f"{folder}/{name}").collect()
+                return [tuple(r) for r in rows]
+        return []
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name not in TABLES:
+            raise AttributeError(name)
+        if name not in self._cache:
+            self._cache[name] = self.stored(name)
+        return self._cache[name]
+
+    def stored(self, name: str) -> DataFrame | None:
+        """The current version of a table; None for one that no job has written yet."""
+        whole = [path for kind, table, path in self._entries if (kind, table) == (WHOLE, name)]
+        parts = [path for kind, table, path in self._entries if (kind, table) == (PART, name)]
+        if whole:
+            df = self.spark.read.parquet(whole[0])
+        elif name in TABLES:
+            df = Tables.__getattr__(Tables(self.spark, self.base_dir), name)
+        else:
+            return None
+        if parts:
+            added = self.spark.read.option("basePath", self._parts_folder(name)).parquet(*parts)
+            df = df.unionByName(added.drop("part", "sent_date"), allowMissingColumns=True)
+        return df
+
+    def _parts_folder(self, name: str) -> str:
+        return f"{self.root}/added/{name}"
+
+    def finished(self, job: str) -> bool:
+        """Whether a version published by ``job`` exists, so a restart can skip it."""
+        return (JOB, job, "") in self._entries
+
+    def replace(self, name: str, df: DataFrame) -> None:
+        """Write the next version of a whole table."""
+        path = f"{self.root}/whole/{name}/{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        self._changes.append((WHOLE, name, path))
+
+    def new_part(self, name: str) -> str:
+        """A folder for rows to add to a table; the caller writes them before publishing."""
+        path = f"{self._parts_folder(name)}/part={uuid.uuid4().hex}"
+        self._changes.append((PART, name, path))
+        return path
+
+    def publish(self, job: str) -> None:
+        """Make all changes since the last call current, at once."""
+        replaced = {name for kind, name, _ in self._changes if kind == WHOLE}
+        kept = [e for e in self._entries if e[0] == JOB or e[1] not in replaced]
+        entries = list(dict.fromkeys([*kept, *self._changes, (JOB, job, "")]))
+        folder = f"{self.root}/versions"
+        number = max([int(n) for n in folder_names(self.spark, folder)], default=0) + 1
+        # The write fails if another job has taken this number meanwhile.
+        self.spark.createDataFrame(entries, ENTRY_SCHEMA).coalesce(1).write.json(f"{folder}/{number:08d}")
+        self._entries, self._changes = entries, []
+        self._cache.clear()

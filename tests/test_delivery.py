@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from compare import assert_same, duck_connection
 
 from mailyard.operators import delivery as dv
+from mailyard.operators.templates import mail_merge
 from mailyard.sources.tables import Tables
+from mailyard.sources.versions import TableVersions
 
 CASES = [
     ("attempt_outcomes", dv.run_attempt_outcomes, dv.ATTEMPT_OUTCOMES_SQL),
@@ -91,18 +93,67 @@ def test_provider_response_parse(spark, request, data):
 
 
 def test_commit_twice_changes_nothing(spark, sf_small, tmp_path):
+    root = str(tmp_path / "tables")
+    first = {r.campaign_id: r for r in dv.run_delivery_commit(spark, sf_small, tables_dir=root).collect()}
+    before = Tables(spark, sf_small)
+    t = TableVersions(spark, sf_small, root)
+    applied = sum(r.sent_delta + r.failed_delta for r in first.values())
+    assert t.email_logs.count() == before.email_logs.count() + applied > before.email_logs.count()
+    for row in t.campaigns.where(F.col("id").isin(*first)).collect():
+        r = first[row.id]
+        assert (row.sent_count, row.failed_count, row.status) == (r.sent_count, r.failed_count, r.status)
+        assert row.status != "completed" or (row.completed_at is not None and row.failure_reason == "")
+    tables = ("email_logs", "campaigns", "contacts", "campaign_contacts")
+    kept = {name: sorted(map(repr, getattr(t, name).collect())) for name in tables}
+    assert dv.run_delivery_commit(spark, sf_small, tables_dir=root).count() == 0
+    again = TableVersions(spark, sf_small, root)
+    for name in tables:
+        assert sorted(map(repr, getattr(again, name).collect())) == kept[name]
+
+
+def test_unpublished_changes_stay_unseen(spark, sf_small, tmp_path):
+    root = str(tmp_path / "tables")
+    t = TableVersions(spark, sf_small, root)
+    t.replace("campaigns", t.campaigns.limit(1))
+    # The job stops here; the next one starts from the tables as they were.
+    again = TableVersions(spark, sf_small, root)
+    assert again.campaigns.count() == Tables(spark, sf_small).campaigns.count()
+    again.replace("campaigns", again.campaigns.limit(2))
+    again.publish("trim")
+    assert TableVersions(spark, sf_small, root).campaigns.count() == 2
+    assert TableVersions(spark, sf_small, root).finished("trim")
+
+
+def test_log_entries_carry_the_merged_subject(spark, sf_small):
+    rows = {r.campaign_contact_id: r for r in dv.run_delivery_log_append(spark, sf_small).collect()}
     t = Tables(spark, sf_small)
-    first = dv.apply_results(t.delivery_attempts, t.campaign_contacts, t.contacts, t.campaigns, t.email_logs)
-    out = str(tmp_path / "v1")
-    dv.write_applied(spark, first, out)
-    appended = spark.read.parquet(f"{out}/email_logs_appended.parquet")
-    assert appended.count() == first.new_logs.count() == first.enrolment_rows.count() > 0
-    assert "sent_date" in appended.columns
-    logs_v1 = t.email_logs.withColumn("result_id", F.lit(None).cast("string")).unionByName(appended.drop("sent_date"))
-    n_logs = logs_v1.count()
-    v1 = {name: spark.read.parquet(f"{out}/{name}.parquet") for name in ("campaign_contacts", "contacts", "campaigns")}
-    v1["email_logs"] = logs_v1
-    second = dv.apply_results(t.delivery_attempts, v1["campaign_contacts"], v1["contacts"], v1["campaigns"], v1["email_logs"])
-    assert second.report.count() == 0 and second.new_logs.count() == 0
-    assert second.logs.count() == n_logs
-    assert sorted(second.campaigns.collect()) == sorted(v1["campaigns"].collect())
+    merged = mail_merge(t.campaigns, t.campaign_contacts, t.contacts, t.email_templates).collect()
+    both = [(m.subject, rows[m.campaign_contact_id].subject_used) for m in merged if m.campaign_contact_id in rows]
+    assert both and all(a == b for a, b in both)
+
+
+# Provider responses made up for the test.
+RESPONSES = {
+    '{"messageId":"a"} x': ({"raw": '{"messageId":"a"} x'}, "N/A"),
+    '{"messageId":"a"}}': ({"raw": '{"messageId":"a"}}'}, "N/A"),
+    '{"messageId":"a"}]': ({"raw": '{"messageId":"a"}]'}, "N/A"),
+    '{"messageId":"a","messageId":"b"}': ({"messageId": "b"}, "b"),
+    '{"messageId":null,"message_id":"c"}': ({"messageId": None, "message_id": "c"}, "c"),
+    '{"MessageId":"a"}': ({"MessageId": "a"}, "N/A"),
+    "{'messageId':'a'}": ({"raw": "{'messageId':'a'}"}, "N/A"),
+    '{"outer":{"messageId":"a"}}': ({"outer": {"messageId": "a"}}, "N/A"),
+    "1,2": ({"raw": "1,2"}, "N/A"),
+    "[1, 2]": ([1, 2], "N/A"),
+    " ": ({"raw": " "}, "N/A"),
+    "null": (None, "N/A"),
+    "": ({}, "N/A"),
+}
+
+
+def test_only_whole_json_values_are_kept(spark):
+    logs = spark.createDataFrame(
+        [(i, "sent", text, "") for i, text in enumerate(RESPONSES)],
+        "id long, status string, provider_response string, error_message string",
+    )
+    got = {r.id: (json.loads(r.response_json), r.detail) for r in dv.provider_response_parse(logs).collect()}
+    assert [got[i] for i in range(len(RESPONSES))] == list(RESPONSES.values())
