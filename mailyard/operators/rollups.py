@@ -33,6 +33,8 @@ ROLLUP_COLUMNS = (
     "success_rate",
     "delivery_rate",
 )
+# Name of the table that the nightly job keeps.
+ROLLUPS = "daily_rollups"
 STORED_COLUMNS = ROLLUP_COLUMNS + ("college_distribution",)
 
 

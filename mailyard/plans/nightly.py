@@ -1,10 +1,9 @@
 """Nightly rollup job: yesterday (or a backfill range) per campaign and
 globally, upserted into the rollup table.
 
-The rollup table is versioned: each run reads the current version (if any)
-and writes the upserted table as a new version folder, so a reader never
-sees a half-written table and a re-run for the same range replaces rows
-instead of adding them.
+The job reads the current rollup table, if there is one, and publishes the next
+version, so a reader never sees a half-written table and a re-run for the same
+range replaces rows instead of adding them.
 """
 
 from __future__ import annotations
@@ -13,39 +12,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailyard import defaults
-from mailyard.operators.rollups import ROLLUP_COLUMNS, STORED_COLUMNS, daily_rollups, rollup_upsert
+from mailyard.operators.rollups import ROLLUP_COLUMNS, ROLLUPS, STORED_COLUMNS, daily_rollups, rollup_upsert
 from mailyard.session import new_run_dir
-from mailyard.sources.tables import Tables
+from mailyard.sources.versions import TableVersions
 
-ROLLUP_SCHEMA = (
-    "date date, campaign_id bigint, total_sent bigint, total_failed bigint, total_pending bigint, "
-    "success_rate double, delivery_rate double, college_distribution array<struct<college:string,count:bigint>>"
-)
 
+def publish_nightly_rollup(tables: TableVersions, first=defaults.ROLLUP_FIRST, last=defaults.ROLLUP_LAST) -> DataFrame:
+    """Upsert the range into the current rollup table; returns the range's rows as written."""
+    rows = daily_rollups(tables.email_logs, tables.campaigns, tables.contacts, first, last).select(*STORED_COLUMNS)
+    existing = tables.stored(ROLLUPS)
+    if existing is not None:
+        rows = rollup_upsert(existing.select(*STORED_COLUMNS), rows)
+    tables.replace(ROLLUPS, rows)
+    tables.publish(f"nightly_rollup {first} {last}")
+    return tables.stored(ROLLUPS).where(F.col("date").between(F.lit(first), F.lit(last))).select(*ROLLUP_COLUMNS)
 
-def nightly_rollup(
+
+def run_nightly_rollup(
     spark: SparkSession,
-    logs: DataFrame,
-    campaigns: DataFrame,
-    contacts: DataFrame,
-    current: DataFrame | None,
-    out_path: str,
+    base_dir: str,
     first=defaults.ROLLUP_FIRST,
     last=defaults.ROLLUP_LAST,
-) -> DataFrame:
-    """Upsert the range's rows into ``current`` and write the result to ``out_path``.
-
-    Returns the rows of the range as written.
-    """
-    rows = daily_rollups(logs, campaigns, contacts, first, last).select(*STORED_COLUMNS)
-    existing = current if current is not None else spark.createDataFrame([], ROLLUP_SCHEMA)
-    rollup_upsert(existing.select(*STORED_COLUMNS), rows).write.parquet(out_path)
-    written = spark.read.parquet(out_path)
-    return written.where(F.col("date").between(F.lit(first), F.lit(last)))
-
-
-def run_nightly_rollup(spark: SparkSession, base_dir: str, first=defaults.ROLLUP_FIRST, last=defaults.ROLLUP_LAST):
-    t = Tables(spark, base_dir)
-    out = new_run_dir(spark, "nightly_rollup") + "/rollups.parquet"
-    written = nightly_rollup(spark, t.email_logs, t.campaigns, t.contacts, None, out, first, last)
-    return written.select(*ROLLUP_COLUMNS)
+    tables_dir: str | None = None,
+):
+    tables = TableVersions(spark, base_dir, tables_dir or new_run_dir(spark, "nightly_rollup"))
+    return publish_nightly_rollup(tables, first, last)

@@ -6,9 +6,10 @@ body per message. Batches are numbered on the queue rows before the message
 texts exist, so the range shuffle that spreads a large campaign moves ids and
 contact fields, not rendered bodies; rendering is a projection after it.
 
-The outbox is written under a folder named by the caller's run id. A
-restart with the same run id finds the committed output and does not write a
-second copy; an interrupted attempt (no commit marker) is written again.
+A launch publishes its outbox together with the changed tables, under a run id
+that defaults to the action and the run date. A restart with the same run id
+finds the published outbox and writes no second copy; a run that stopped before
+publishing starts again from the same tables.
 """
 
 from __future__ import annotations
@@ -27,10 +28,10 @@ from mailyard.operators.campaigns import (
     number_batches,
     requeue_failed,
 )
-from mailyard.operators.templates import mail_merge_sql, merge_queue, send_queue
-from mailyard.plans.writes import write_once
+from mailyard.operators.templates import mail_merge_sql, merge_queue, send_queue, usable_templates
 from mailyard.session import checkpoint_dir, new_run_dir
 from mailyard.sources.tables import Tables
+from mailyard.sources.versions import TableVersions
 
 OUTBOX_COLUMNS = (
     "campaign_contact_id",
@@ -84,18 +85,20 @@ class Launch:
     transitions: DataFrame
 
 
-def _outbox(queue: DataFrame, campaigns: DataFrame, templates: DataFrame, sender_email: str, sender_name: str) -> DataFrame:
-    merged = merge_queue(number_batches(queue, campaigns), campaigns, templates)
-    return merged.select(
-        *OUTBOX_COLUMNS,
-        "start_offset_seconds",
-        ses_request(sender_email, F.col("email"), F.col("subject"), F.col("body_html"), F.col("body_plain")).alias(
-            "ses_request"
-        ),
-        brevo_request(
-            sender_email, sender_name, F.col("email"), F.col("name"), F.col("subject"), F.col("body_html"), F.col("body_plain")
-        ).alias("brevo_request"),
-    )
+PROVIDERS = ("ses", "brevo")
+
+
+def _outbox(batched: DataFrame, campaigns: DataFrame, templates: DataFrame, provider: str, sender_email: str, sender_name: str) -> DataFrame:
+    """Rendered messages with one request body each, for the chosen provider."""
+    if provider not in PROVIDERS:
+        raise ValueError(f"unknown provider {provider!r}")
+    texts = [F.col(c) for c in ("subject", "body_html", "body_plain")]
+    if provider == "ses":
+        request = ses_request(sender_email, F.col("email"), *texts)
+    else:
+        request = brevo_request(sender_email, sender_name, F.col("email"), F.col("name"), *texts)
+    merged = merge_queue(batched, campaigns, templates)
+    return merged.select(*OUTBOX_COLUMNS, "start_offset_seconds", request.alias("request"))
 
 
 def launch_campaigns(
@@ -107,11 +110,28 @@ def launch_campaigns(
     action: str = "launch",
     sender_email: str = defaults.SENDER_EMAIL,
     sender_name: str = defaults.SENDER_NAME,
+    provider: str = "ses",
 ) -> Launch:
-    """Launch (or retry) every campaign the action accepts and build its outbox."""
+    """Launch (or retry) every campaign the action accepts and build its outbox.
+
+    A launch leaves campaigns without a usable template as they are: they would
+    run without a message to send.
+    """
     # One row per campaign, read by every output below: saved once.
     checkpoint_dir(campaigns.sparkSession)
-    trans = campaign_transitions(campaigns, enrolments, templates, action).checkpoint(eager=True)
+    trans = campaign_transitions(campaigns, enrolments, templates, action)
+    if action == "launch":
+        ready = usable_templates(campaigns, templates).select("campaign_id", F.lit(True).alias("_ready"))
+        trans = trans.join(ready, "campaign_id", "left")
+        stopped = F.col("accepted") & F.col("_ready").isNull()
+        trans = trans.select(
+            "campaign_id",
+            "old_status",
+            F.when(stopped, F.col("old_status")).otherwise(F.col("new_status")).alias("new_status"),
+            (F.col("accepted") & ~stopped).alias("accepted"),
+            F.when(stopped, F.lit("Template missing or invalid")).otherwise(F.col("reason")).alias("reason"),
+        )
+    trans = trans.checkpoint(eager=True)
     accepted = trans.where(F.col("accepted"))
     if action == "launch":
         scope = accepted.where(F.col("old_status").isin("completed", "failed")).select("campaign_id")
@@ -121,19 +141,27 @@ def launch_campaigns(
     next_campaigns = apply_transitions(rq.campaigns, trans, as_of)
     launched = broadcast_if_small(accepted.select(F.col("campaign_id").alias("id")), bound=campaigns)
     running = next_campaigns.join(launched, "id", "left_semi")
-    queue = send_queue(running, rq.enrolments, rq.contacts)
-    outbox = _outbox(queue, next_campaigns, templates, sender_email, sender_name)
+    batched = number_batches(send_queue(running, rq.enrolments, rq.contacts), next_campaigns)
     if action == "retry":
-        outbox = outbox.join(rq.requeued.select("campaign_contact_id"), "campaign_contact_id", "left_semi")
+        # Before rendering, so that no message texts are shuffled.
+        batched = batched.join(rq.requeued.select("campaign_contact_id"), "campaign_contact_id", "left_semi")
+    outbox = _outbox(batched, next_campaigns, templates, provider, sender_email, sender_name)
     return Launch(outbox, next_campaigns, rq.enrolments, rq.contacts, trans)
 
 
-def write_launch(spark: SparkSession, launch: Launch, run_dir: str) -> DataFrame:
-    write_once(spark, launch.outbox, f"{run_dir}/outbox.parquet")
-    write_once(spark, launch.campaigns, f"{run_dir}/campaigns.parquet")
-    write_once(spark, launch.enrolments, f"{run_dir}/campaign_contacts.parquet")
-    write_once(spark, launch.contacts, f"{run_dir}/contacts.parquet")
-    return spark.read.parquet(f"{run_dir}/outbox.parquet")
+def publish_launch(tables: TableVersions, action: str, as_of=defaults.AS_OF, run_id: str | None = None, **sender) -> DataFrame:
+    """Launch or retry on the current tables; returns the run's outbox, as written."""
+    run_id = run_id or f"{action}-{as_of}"
+    name = f"outbox-{run_id}"
+    if not tables.finished(name):
+        t = tables
+        launch = launch_campaigns(t.campaigns, t.campaign_contacts, t.contacts, t.email_templates, as_of, action, **sender)
+        t.replace(name, launch.outbox)
+        t.replace("campaigns", launch.campaigns)
+        t.replace("campaign_contacts", launch.enrolments)
+        t.replace("contacts", launch.contacts)
+        t.publish(name)
+    return tables.stored(name)
 
 
 def mail_merge_rows(campaigns, enrolments, contacts, templates) -> DataFrame:
@@ -217,20 +245,18 @@ RETRY_OUTBOX_SQL = _outbox_sql(
 # ---------------------------------------------------------------------------
 
 
-def run_campaign_launch_outbox(spark: SparkSession, base_dir: str, as_of=defaults.AS_OF, run_id: str | None = None):
-    t = Tables(spark, base_dir)
-    launch = launch_campaigns(t.campaigns, t.campaign_contacts, t.contacts, t.email_templates, as_of)
-    run_dir = f"{checkpoint_dir(spark)}/mailyard/campaign_launch_outbox/{run_id}" if run_id else new_run_dir(
-        spark, "campaign_launch_outbox"
-    )
-    return write_launch(spark, launch, run_dir).select(*OUTBOX_COLUMNS)
+def run_campaign_launch_outbox(
+    spark: SparkSession, base_dir: str, as_of=defaults.AS_OF, run_id: str | None = None, tables_dir: str | None = None
+):
+    tables = TableVersions(spark, base_dir, tables_dir or new_run_dir(spark, "campaign_launch_outbox"))
+    return publish_launch(tables, "launch", as_of, run_id).select(*OUTBOX_COLUMNS)
 
 
-def run_campaign_retry(spark: SparkSession, base_dir: str, as_of=defaults.AS_OF, run_id: str | None = None):
-    t = Tables(spark, base_dir)
-    launch = launch_campaigns(t.campaigns, t.campaign_contacts, t.contacts, t.email_templates, as_of, action="retry")
-    run_dir = f"{checkpoint_dir(spark)}/mailyard/campaign_retry/{run_id}" if run_id else new_run_dir(spark, "campaign_retry")
-    return write_launch(spark, launch, run_dir).select(*OUTBOX_COLUMNS)
+def run_campaign_retry(
+    spark: SparkSession, base_dir: str, as_of=defaults.AS_OF, run_id: str | None = None, tables_dir: str | None = None
+):
+    tables = TableVersions(spark, base_dir, tables_dir or new_run_dir(spark, "campaign_retry"))
+    return publish_launch(tables, "retry", as_of, run_id).select(*OUTBOX_COLUMNS)
 
 
 def run_outbox_ses(spark: SparkSession, base_dir: str):

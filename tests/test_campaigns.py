@@ -96,13 +96,32 @@ def test_outboxes_parse_to_the_provider_shapes(spark, sf_mid):
         assert ("textContent" in b) == (m.body_plain != "")
 
 
-def test_launch_outbox_is_written_once_per_run(spark, sf_small):
-    first = outbound.run_campaign_launch_outbox(spark, sf_small, run_id="fixed-run")
-    n = first.count()
-    again = outbound.run_campaign_launch_outbox(spark, sf_small, run_id="fixed-run")
-    assert again.count() == n
-    rows = again.collect()
-    assert len({r.campaign_contact_id for r in rows}) == len(rows)
+def test_launch_outbox_is_written_once_per_run(spark, sf_small, tmp_path):
+    root = str(tmp_path / "tables")
+    first = outbound.run_campaign_launch_outbox(spark, sf_small, tables_dir=root).collect()
+    again = outbound.run_campaign_launch_outbox(spark, sf_small, tables_dir=root).collect()
+    assert sorted(map(repr, again)) == sorted(map(repr, first)) and first
+    assert len({r.campaign_contact_id for r in again}) == len(again)
+    # The second call found the published run and changed nothing.
+    assert len(list((tmp_path / "tables" / "versions").iterdir())) == 1
+
+
+def test_campaigns_without_a_usable_template_stay_as_they_are(spark, sf_mid):
+    t = Tables(spark, sf_mid)
+    launch = outbound.launch_campaigns(t.campaigns, t.campaign_contacts, t.contacts, t.email_templates)
+    usable = {r.campaign_id for r in tp.usable_templates(t.campaigns, t.email_templates).collect()}
+    before = {r.id: r for r in t.campaigns.collect()}
+    changed = {r.id for r in launch.campaigns.collect() if r != before[r.id]}
+    assert changed and changed <= usable
+
+
+def test_created_campaigns_are_complete_rows(spark, sf_mid):
+    t = Tables(spark, sf_mid)
+    made = cp.campaign_create(t.audience_requests, t.campaigns, t.email_templates, t.contacts).new_campaigns
+    assert made.schema.simpleString() == t.campaigns.schema.simpleString()
+    may_be_missing = {"template_id", "started_at", "scheduled_at", "completed_at"}
+    rows = made.collect()
+    assert rows and all(r[c] is not None for r in rows for c in made.columns if c not in may_be_missing)
 
 
 def test_launch_queue_matches_transitions(spark, sf_mid):

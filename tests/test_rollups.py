@@ -5,8 +5,10 @@ from compare import assert_same, duck_connection
 from pyspark.sql import functions as F
 
 from mailyard.operators import rollups as ru
+from mailyard.operators.campaigns import run_campaign_cascade_delete
 from mailyard.plans import nightly
 from mailyard.sources.tables import Tables
+from mailyard.sources.versions import TableVersions
 
 CASES = [
     ("daily_campaign_rollup", ru.run_daily_campaign_rollup, ru.DAILY_CAMPAIGN_ROLLUP_SQL),
@@ -37,19 +39,25 @@ def test_campaign_rows_sum_to_global_rows(spark, sf_mid):
 
 
 def test_nightly_backfill_is_idempotent(spark, sf_small, tmp_path):
-    t = Tables(spark, sf_small)
-    first, last = date(2026, 11, 1), date(2026, 11, 10)
-    v1 = str(tmp_path / "v1")
-    nightly.nightly_rollup(spark, t.email_logs, t.campaigns, t.contacts, None, v1, first, last)
-    v2 = str(tmp_path / "v2")
-    nightly.nightly_rollup(spark, t.email_logs, t.campaigns, t.contacts, spark.read.parquet(v1), v2, first, last)
-    a, b = spark.read.parquet(v1), spark.read.parquet(v2)
-    assert a.count() == b.count()
+    root = str(tmp_path / "tables")
+
+    def run(first, last):
+        rows = nightly.run_nightly_rollup(spark, sf_small, first, last, tables_dir=root).collect()
+        return sorted(map(repr, rows)), TableVersions(spark, sf_small, root).stored(ru.ROLLUPS)
+
+    rows, a = run(date(2026, 11, 1), date(2026, 11, 10))
+    again, b = run(date(2026, 11, 1), date(2026, 11, 10))
+    assert rows == again and len(rows) == a.count() == b.count()
     assert b.groupBy("date", "campaign_id").count().where("count > 1").count() == 0
-    v3 = str(tmp_path / "v3")
-    nightly.nightly_rollup(spark, t.email_logs, t.campaigns, t.contacts, b, v3, date(2026, 11, 11), date(2026, 11, 11))
-    c = spark.read.parquet(v3)
-    assert c.where(F.col("date") < date(2026, 11, 11)).count() == a.count()
+    _, c = run(date(2026, 11, 11), date(2026, 11, 11))
+    assert c.where(F.col("date") < date(2026, 11, 11)).count() == a.count() < c.count()
+    # Deleting campaigns takes their rollup rows along and leaves those of whole days.
+    run_campaign_cascade_delete(spark, sf_small, status="completed", tables_dir=root)
+    t = TableVersions(spark, sf_small, root)
+    left = t.stored(ru.ROLLUPS)
+    assert left.where("campaign_id is null").count() == 11
+    assert left.where("campaign_id is not null").join(t.campaigns.withColumnRenamed("id", "campaign_id"), "campaign_id", "left_anti").count() == 0
+    assert left.count() < c.count()
 
 
 def test_day_without_logs_has_global_row(spark):

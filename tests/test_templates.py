@@ -149,3 +149,10 @@ def test_audit_examples(spark):
     assert got[2] == (False, "Unsupported tag", "body_html", 2)
     assert got[3] == (False, "Unsupported tag", "subject", 1)
     assert got[4] == (False, "Unsupported tag", "body_plain", 1)
+
+
+def test_the_last_of_repeated_extra_fields_counts(spark):
+    df = spark.createDataFrame([('{"team":"red","city":"x","team":"blue"}',), ("[1]",), (None,)], "extra string")
+    got = [r[0] for r in df.select(tp.preview_context(*[F.lit("n")] * 4, F.col("extra"))).collect()]
+    assert (got[0]["team"], got[0]["city"]) == ("blue", "x")
+    assert got[1] == got[2] == {"name": "n", "email": "n", "phone": "n", "college": "n"}
