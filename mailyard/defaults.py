@@ -13,5 +13,7 @@ RUN_TIME = datetime(2026, 11, 30, 12, tzinfo=timezone.utc)
 # Nightly rollups cover the day before the run date by default.
 ROLLUP_FIRST = date(2026, 11, 29)
 ROLLUP_LAST = date(2026, 11, 29)
+# First day that the day's jobs roll up.
+DAY_CYCLE_FIRST = date(2026, 11, 24)
 SENDER_EMAIL = "noreply@example.org"
 SENDER_NAME = "Campaign Team"

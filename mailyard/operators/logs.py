@@ -11,10 +11,11 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailyard.functions.frames import add_positions, broadcast_if_small, distinct_by_copies
+from mailyard.functions.numbers import rate
 from mailyard.functions.text import icontains, strip
 from mailyard.functions.timeutil import as_date, day_after, utc_date, utc_midnight
 from mailyard.sources.tables import Tables
@@ -193,6 +194,54 @@ GROUP BY campaign_id, contact_id, status, sent_at, retry_count, error_message
 """
 
 
+def domain_deliverability(logs: DataFrame) -> DataFrame:
+    """Per mail domain: real results by status, failure and bounce rates and the most frequent error."""
+    results = log_replay_repair(logs.select("id", *RESULT_KEY, "recipient_email"))
+    email = F.col("recipient_email")
+    domain = F.when(F.contains(email, F.lit("@")), F.lower(strip(F.substring_index(email, "@", -1)))).otherwise("")
+    # Counted by error first, so a very large domain is a few rows per task.
+    per_error = results.groupBy(domain.alias("domain"), "status", "error_message").agg(F.count(F.lit(1)).alias("n"))
+
+    def total(status: str) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("status") == status, F.col("n"))), F.lit(0)).alias(status)
+
+    named = (F.col("status") == "failed") & (F.col("error_message") != "")
+    top = F.min(F.when(named, F.struct((-F.col("n")).alias("n"), "error_message")))
+    counts = per_error.groupBy("domain").agg(total("sent"), total("failed"), total("bounced"), top.alias("top"))
+    attempted = F.col("sent") + F.col("failed") + F.col("bounced")
+    return counts.select(
+        "domain",
+        "sent",
+        "failed",
+        "bounced",
+        rate(F.col("failed"), attempted).alias("failure_rate"),
+        rate(F.col("bounced"), attempted).alias("bounce_rate"),
+        F.col("top.error_message").alias("top_error"),
+    )
+
+
+DOMAIN_DELIVERABILITY_SQL = """
+WITH r AS (
+  SELECT arg_min(recipient_email, id) AS email, status, error_message FROM email_logs
+  GROUP BY campaign_id, contact_id, status, sent_at, retry_count, error_message
+), d AS (
+  SELECT CASE WHEN contains(email, '@') THEN lower(trim(split_part(email, '@', -1))) ELSE '' END AS domain, * FROM r
+), e AS (
+  SELECT domain, error_message, row_number() OVER (PARTITION BY domain ORDER BY count(*) DESC, error_message) AS place
+  FROM d WHERE status = 'failed' AND error_message <> '' GROUP BY domain, error_message
+), c AS (
+  SELECT domain, count(*) FILTER (WHERE status = 'sent') AS s, count(*) FILTER (WHERE status = 'failed') AS f,
+    count(*) FILTER (WHERE status = 'bounced') AS b
+  FROM d GROUP BY domain
+)
+SELECT c.domain, s AS sent, f AS failed, b AS bounced,
+  CASE WHEN s + f + b = 0 THEN 0.0 ELSE CAST(printf('%.2f', f::DOUBLE / (s + f + b)::DOUBLE * 100) AS DOUBLE) END AS failure_rate,
+  CASE WHEN s + f + b = 0 THEN 0.0 ELSE CAST(printf('%.2f', b::DOUBLE / (s + f + b)::DOUBLE * 100) AS DOUBLE) END AS bounce_rate,
+  e.error_message AS top_error
+FROM c LEFT JOIN e ON e.domain = c.domain AND e.place = 1
+"""
+
+
 def approx_distinct_recipients(logs: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Approximate distinct recipients per (UTC date, campaign) with HLL sketches.
 
@@ -273,3 +322,7 @@ def run_approx_distinct_recipients(spark: SparkSession, base_dir: str):
 
 def run_approx_response_latency(spark: SparkSession, base_dir: str):
     return approx_response_latency(Tables(spark, base_dir).delivery_attempts)
+
+
+def run_domain_deliverability(spark: SparkSession, base_dir: str):
+    return domain_deliverability(Tables(spark, base_dir).email_logs)

@@ -28,6 +28,7 @@ from mailyard.operators.ingest import (
 from mailyard.session import checkpoint_dir, new_run_dir
 from mailyard.sources.tables import Tables
 from mailyard.sources.uploads import accepted_files
+from mailyard.sources.versions import TableVersions
 
 CONTACT_COLUMNS = (
     "id",
@@ -187,20 +188,21 @@ def import_strict(files: DataFrame, rows: DataFrame, contacts: DataFrame) -> Imp
     )
 
 
-def write_import(spark: SparkSession, result: ImportResult, out_dir: str) -> DataFrame:
-    """Append the new contacts, write the stats (and rejects); return the stats as written.
+def publish_import(tables: TableVersions, strict: bool = False) -> DataFrame:
+    """Import the uploads into the current contacts and publish the result; returns the stats as written.
 
-    An import only adds contacts, so only the new rows are written: the next
-    version of the contacts table is the stored table plus the appended part
-    (``ImportResult.contacts`` is that union, for callers that want it as one
-    frame). Nothing of the existing table is rewritten.
+    Only the new contacts are written; nothing of the existing table is rewritten.
     """
-    appended = result.new_contacts.select(*CONTACT_COLUMNS)
-    appended.write.parquet(f"{out_dir}/contacts_appended.parquet")
-    result.stats.write.parquet(f"{out_dir}/import_stats.parquet")
+    t = tables
+    result = (import_strict if strict else import_basic)(t.uploaded_files, t.upload_rows, t.contacts)
+    shape = t.contacts.schema
+    new = result.new_contacts.select(*[F.col(c).cast(shape[c].dataType).alias(c) for c in CONTACT_COLUMNS])
+    new.write.parquet(t.new_part("contacts"))
+    t.replace("import_stats", result.stats)
     if result.rejects is not None:
-        result.rejects.write.parquet(f"{out_dir}/import_rejects.parquet")
-    return spark.read.parquet(f"{out_dir}/import_stats.parquet")
+        t.replace("import_rejects", result.rejects)
+    t.publish("import_contacts")
+    return t.stored("import_stats")
 
 
 def import_stats(files: DataFrame, rows: DataFrame, contacts: DataFrame) -> DataFrame:
@@ -244,16 +246,13 @@ def contact_project(files: DataFrame, rows: DataFrame, contacts: DataFrame) -> D
 # ---------------------------------------------------------------------------
 
 
-def run_import_contacts(spark: SparkSession, base_dir: str) -> DataFrame:
-    t = Tables(spark, base_dir)
-    result = import_basic(t.uploaded_files, t.upload_rows, t.contacts)
-    return write_import(spark, result, new_run_dir(spark, "import_contacts"))
+def run_import_contacts(spark: SparkSession, base_dir: str, tables_dir: str | None = None) -> DataFrame:
+    return publish_import(TableVersions(spark, base_dir, tables_dir or new_run_dir(spark, "import_contacts")))
 
 
-def run_import_contacts_strict(spark: SparkSession, base_dir: str) -> DataFrame:
-    t = Tables(spark, base_dir)
-    result = import_strict(t.uploaded_files, t.upload_rows, t.contacts)
-    return write_import(spark, result, new_run_dir(spark, "import_contacts_strict"))
+def run_import_contacts_strict(spark: SparkSession, base_dir: str, tables_dir: str | None = None) -> DataFrame:
+    root = tables_dir or new_run_dir(spark, "import_contacts_strict")
+    return publish_import(TableVersions(spark, base_dir, root), strict=True)
 
 
 def run_import_stats(spark: SparkSession, base_dir: str) -> DataFrame:

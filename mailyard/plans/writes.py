@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -27,25 +29,28 @@ def committed(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path}/_SUCCESS")
 
 
-def committed_batches(spark: SparkSession, path: str, schema, before: int | None = None) -> DataFrame:
-    """Rows that finished micro-batches (earlier than ``before``) wrote to ``path/epoch=<id>``.
+def finished_try(spark: SparkSession, path: str) -> str | None:
+    """Where ``write_once`` completed its output for ``path``, if it has."""
+    tries = [f"{path}/{name}" for name in folder_names(spark, path) if name.startswith("try=")]
+    return next((t for t in tries if committed(spark, t)), None)
+
+
+def write_once(spark: SparkSession, df: DataFrame, path: str) -> None:
+    """Write ``df`` under ``path`` unless an earlier attempt completed it.
 
-    A batch that a stop interrupted has no marker and is left out, so it can't
-    break or change what a restart reads. Without finished batches the result is empty.
+    Each attempt writes to a folder of its own. What a stop left unfinished
+    stays there unread, and nothing is deleted.
     """
-    epochs = [int(name.split("=")[1]) for name in folder_names(spark, path) if name.startswith("epoch=")]
-    done = [f"{path}/epoch={e}" for e in epochs if (before is None or e < before) and committed(spark, f"{path}/epoch={e}")]
-    if not done:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*done)
+    if finished_try(spark, path) is None:
+        df.write.parquet(f"{path}/try={uuid.uuid4().hex}")
 
 
-def write_once(spark: SparkSession, df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Write ``df`` to ``path`` unless an earlier attempt of the same run committed it.
+def finished_batches(spark: SparkSession, path: str, schema, before: int | None = None) -> DataFrame:
+    """Rows that finished micro-batches (earlier than ``before``) wrote to ``path/epoch=<id>``.
 
-    The content is a pure function of the inputs, so a committed folder
-    already holds exactly these rows. An uncommitted folder is what an
-    interrupted attempt of this same write left behind, and is replaced.
+    Without finished batches the result is empty.
     """
-    if not committed(spark, path):
-        df.write.mode("overwrite").format(fmt).save(path)
+    epochs = [int(name.split("=")[1]) for name in folder_names(spark, path) if name.startswith("epoch=")]
+    tries = [finished_try(spark, f"{path}/epoch={e}") for e in sorted(epochs) if before is None or e < before]
+    done = [t for t in tries if t]
+    return spark.read.schema(schema).parquet(*done) if done else spark.createDataFrame([], schema)

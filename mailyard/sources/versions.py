@@ -79,6 +79,10 @@ class TableVersions(Tables):
         self._changes.append((PART, name, path))
         return path
 
+    def label(self, job: str) -> None:
+        """Mark the next published version as the work of ``job`` too."""
+        self._changes.append((JOB, job, ""))
+
     def publish(self, job: str) -> None:
         """Make all changes since the last call current, at once."""
         replaced = {name for kind, name, _ in self._changes if kind == WHOLE}

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from mailyard import defaults
 from mailyard.operators.delivery import ATTEMPT_COLUMNS, apply_result_rows, final_outcomes, result_id
-from mailyard.plans.writes import committed, path_exists, write_once
+from mailyard.plans.writes import finished_batches, finished_try, write_once
 from mailyard.session import checkpoint_dir
 
 ATTEMPT_SCHEMA = (
@@ -32,13 +32,21 @@ ATTEMPT_SCHEMA = (
     "status_code int, retry_after string, response_body string, error_text string, "
     "attempted_at timestamp, received_at timestamp"
 )
-
+RESULT_SCHEMA = (
+    "campaign_contact_id bigint, status string, retry_count int, error string, decided_pass int, "
+    "run_id string, response_body string, settled boolean, decided_epoch bigint"
+)
+APPLIED_SCHEMA = (
+    "result_id string, campaign_contact_id bigint, campaign_id bigint, contact_id bigint, status string, "
+    "retry_count int, error string, response_body string, run_id string"
+)
+PROGRESS_SCHEMA = "campaign_id bigint, d_sent bigint, d_failed bigint, d_deferred bigint"
 
 STATUS_COUNTERS = (("sent", "d_sent"), ("failed", "d_failed"), ("retrying", "d_deferred"))
 
 
 def _latest_before(spark: SparkSession, out_dir: str, epoch: int, touched: DataFrame) -> DataFrame:
-    stored = spark.read.parquet(f"{out_dir}/results").where(F.col("epoch") < epoch).drop("epoch")
+    stored = finished_batches(spark, f"{out_dir}/results", RESULT_SCHEMA, before=epoch)
     mine = stored.join(touched, "campaign_contact_id", "left_semi")
     latest = F.max_by(F.col("status"), F.col("decided_epoch"))
     return mine.groupBy("campaign_contact_id").agg(latest.alias("status"))
@@ -59,10 +67,10 @@ def progress_deltas(previous: DataFrame, current: DataFrame, enrolments: DataFra
 
 def commit_batch(spark: SparkSession, batch: DataFrame, epoch: int, out_dir: str, enrolments: DataFrame | None = None) -> None:
     results_path = f"{out_dir}/results/epoch={epoch}"
-    if committed(spark, results_path):
+    if finished_try(spark, results_path):
         return
     write_once(spark, batch.select(*ATTEMPT_COLUMNS), f"{out_dir}/attempts/epoch={epoch}")
-    seen = spark.read.parquet(f"{out_dir}/attempts").where(F.col("epoch") <= epoch).drop("epoch")
+    seen = finished_batches(spark, f"{out_dir}/attempts", ATTEMPT_SCHEMA, before=epoch + 1)
     touched = batch.select("campaign_contact_id").distinct()
     mine = seen.join(touched, "campaign_contact_id", "left_semi")
     results = final_outcomes(mine, with_details=True).withColumn("decided_epoch", F.lit(epoch).cast("bigint"))
@@ -70,10 +78,7 @@ def commit_batch(spark: SparkSession, batch: DataFrame, epoch: int, out_dir: str
         # The results are saved first, so the deltas and the results agree.
         checkpoint_dir(spark)
         results = results.checkpoint(eager=True)
-        if path_exists(spark, f"{out_dir}/results"):
-            previous = _latest_before(spark, out_dir, epoch, touched)
-        else:
-            previous = results.limit(0).select("campaign_contact_id", "status")
+        previous = _latest_before(spark, out_dir, epoch, touched)
         write_once(spark, progress_deltas(previous, results, enrolments), f"{out_dir}/progress/epoch={epoch}")
         write_once(spark, newly_applied(spark, results, enrolments, out_dir, epoch), f"{out_dir}/applied/epoch={epoch}")
     write_once(spark, results, results_path)
@@ -102,10 +107,8 @@ def _with_owner(results: DataFrame, enrolments: DataFrame) -> DataFrame:
 def newly_applied(spark: SparkSession, results: DataFrame, enrolments: DataFrame, out_dir: str, epoch: int) -> DataFrame:
     """Settled sent or failed results not applied by an earlier batch: the log rows to append."""
     ready = _with_owner(results.where(F.col("settled") & F.col("status").isin("sent", "failed")), enrolments)
-    if path_exists(spark, f"{out_dir}/applied"):
-        done = spark.read.parquet(f"{out_dir}/applied").where(F.col("epoch") < epoch).select("result_id")
-        ready = ready.join(done, "result_id", "left_anti")
-    return ready.select(*APPLIED_COLUMNS)
+    done = finished_batches(spark, f"{out_dir}/applied", APPLIED_SCHEMA, before=epoch).select("result_id")
+    return ready.join(done, "result_id", "left_anti").select(*APPLIED_COLUMNS)
 
 
 def run_delivery_stream(
@@ -139,7 +142,7 @@ def run_delivery_stream(
 
 def current_results(spark: SparkSession, out_dir: str) -> DataFrame:
     """Each recipient's result from the latest batch that touched it."""
-    stored = spark.read.parquet(f"{out_dir}/results").drop("epoch")
+    stored = finished_batches(spark, f"{out_dir}/results", RESULT_SCHEMA)
     cols = [c for c in stored.columns if c not in ("campaign_contact_id", "decided_epoch")]
     latest = F.max_by(F.struct(*cols), F.col("decided_epoch"))
     return stored.groupBy("campaign_contact_id").agg(latest.alias("r")).select("campaign_contact_id", "r.*")
@@ -163,9 +166,8 @@ def committed_state(
     """
     current = current_results(spark, out_dir).where(F.col("status").isin("sent", "failed"))
     res = _with_owner(current, enrolments).select(*APPLIED_COLUMNS)
-    if path_exists(spark, f"{out_dir}/applied"):
-        applied = spark.read.parquet(f"{out_dir}/applied").drop("epoch").select(*APPLIED_COLUMNS)
-        res = applied.unionByName(res.join(applied.select("result_id"), "result_id", "left_anti"))
+    applied = finished_batches(spark, f"{out_dir}/applied", APPLIED_SCHEMA)
+    res = applied.unionByName(res.join(applied.select("result_id"), "result_id", "left_anti"))
     if "result_id" in logs.columns:
         done = logs.select("result_id").where(F.col("result_id").isNotNull()).distinct()
         res = res.join(done, "result_id", "left_anti")
@@ -199,7 +201,7 @@ def campaign_progress_from_results(spark: SparkSession, out_dir: str, enrolments
 
 def running_progress(spark: SparkSession, out_dir: str, campaigns: DataFrame) -> DataFrame:
     """Sent, failed, deferred and pending per campaign from the progress deltas so far."""
-    deltas = spark.read.parquet(f"{out_dir}/progress").drop("epoch")
+    deltas = finished_batches(spark, f"{out_dir}/progress", PROGRESS_SCHEMA)
     counts = deltas.groupBy("campaign_id").agg(
         F.sum("d_sent").cast("bigint").alias("sent"),
         F.sum("d_failed").cast("bigint").alias("failed"),

@@ -18,13 +18,14 @@ from pyspark.sql import functions as F
 
 from mailyard.functions.timeutil import utc_date
 from mailyard.operators.rollups import daily_counts
-from mailyard.plans.writes import write_once
+from mailyard.plans.writes import finished_batches, write_once
 
 LOG_SCHEMA = (
     "id bigint, campaign_id bigint, contact_id bigint, recipient_email string, subject_used string, "
     "status string, provider_response string, error_message string, retry_count int, "
     "sent_at timestamp, created_at timestamp"
 )
+DAYS_SCHEMA = "date date, campaign_id bigint, total_sent bigint, total_failed bigint"
 LATENESS = "1 day"
 DAY_MICROS = 86_400_000_000
 
@@ -83,7 +84,7 @@ def backfill_days(logs: DataFrame) -> DataFrame:
 
 def backfilled_rollup(spark: SparkSession, out_dir: str, logs: DataFrame) -> DataFrame:
     """Streamed days with the backfill days replaced by batch counts."""
-    streamed = spark.read.parquet(f"{out_dir}/days").drop("epoch")
+    streamed = finished_batches(spark, f"{out_dir}/days", DAYS_SCHEMA)
     days = backfill_days(logs)
     span = days.agg(F.min("date").alias("a"), F.max("date").alias("b")).first()
     if span["a"] is None:

@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 
 from mailyard.operators import delivery
 from mailyard.operators.rollups import daily_counts
+from mailyard.plans.importing import import_basic
+from mailyard.sources.tables import Tables
 from mailyard.streaming import delivery as delivery_stream
+from mailyard.streaming import imports as import_stream
 from mailyard.streaming import rollups as rollup_stream
 
 UTC = dt.timezone.utc
@@ -43,6 +46,10 @@ def test_delivery_stream_equals_batch_with_repeats_and_late_records(spark, tmp_p
     landing = str(tmp_path / "landing")
     now = time.time()
     out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    # What a stop in the middle of the first and the second batch's writes leaves behind.
+    for table in ("attempts", "progress", "applied", "results"):
+        for epoch in (0, 1):
+            os.makedirs(f"{out}/{table}/epoch={epoch}/try=stopped/_temporary/0")
     enrolments = spark.createDataFrame([(10, 7, 100), (11, 7, 101), (12, 8, 102)], "id long, campaign_id long, contact_id long")
     # The stream stops after the first file and is started again from its
     # checkpoint when the second file has landed.
@@ -98,3 +105,16 @@ def test_daily_rollup_stream_with_late_rows_and_backfill(spark, tmp_path):
     assert sorted(spark_rows(got)) == sorted(spark_rows(want))
     day1 = {r.campaign_id: (r.total_sent, r.total_failed) for r in got.where(F.col("date") == dt.date(2026, 10, 1)).collect()}
     assert day1 == {1: (2, 1), 2: (1, 0)}
+
+
+def test_import_stream_survives_a_stop_in_its_writes(spark, sf_small, tmp_path):
+    t = Tables(spark, sf_small)
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    t.upload_rows.select("file_id", "row_no", "cells").coalesce(1).write.parquet(landing)
+    for table in ("new_contacts", "stats"):
+        os.makedirs(f"{out}/{table}/epoch=0/try=stopped/_temporary/0")
+    for _ in range(2):
+        import_stream.run_import_stream(spark, landing, t.uploaded_files, t.contacts, out, str(tmp_path / "ckpt"))
+    got = import_stream.import_stream_stats(spark, out, t.uploaded_files)
+    want = import_basic(t.uploaded_files, t.upload_rows, t.contacts).stats
+    assert sorted(spark_rows(got)) == sorted(spark_rows(want.select(*got.columns)))
