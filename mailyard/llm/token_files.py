@@ -30,15 +30,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from mailyard.llm import corpus
-from mailyard.llm.bpe import LONGEST_WORD, SLICE, split_words, vocabulary_path
+from mailyard.llm.bpe import LONGEST_WORD, byte_symbols, split_words, vocabulary_path
 from mailyard.llm.bpe import PIECES as PIECE_PATTERN
 from mailyard.session import new_run_dir
 
 MAGIC = b"IDPLANE1"
 BLOCK_IDS = 1 << 18
 PIECES = regex.compile(PIECE_PATTERN)
+SYMBOLS = dict(enumerate(byte_symbols()))
 # Words and pieces that each Python worker remembers, about 200 MB.
 MOST_WORDS = 1_000_000
+# Texts whose words are numbered together.
+SLICE = 2000
 FILES = "file string, part int, docs long, tokens long"
 DOCUMENTS = "doc_id long, start long, n_tokens long, ids binary"
 
@@ -116,13 +119,23 @@ class WordEncoder(dict):
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.tokenize = self.tokenizer.model.tokenize
+        self.packed = [struct.pack("<I", i) for i in range(self.tokenizer.get_vocab_size())]
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
 
+    def has_special(self, word: str) -> bool:
+        for special in self.special:
+            if special in word:
+                return True
+        return False
+
     def pieces(self, word: str) -> list[str]:
         if word.isascii() and word.isalpha():
             return [word.lower()]
-        if any(s in word for s in self.special):
+        if self.has_special(word):
             return [word]
+        if word.isascii():
+            return PIECES.findall(word.lower())
         return PIECES.findall(unicodedata.normalize("NFC", word).replace("Σ", "σ").lower())
 
     def learn(self, words: list[str]) -> None:
@@ -131,10 +144,20 @@ class WordEncoder(dict):
         if len(self) + len(new) > MOST_WORDS:
             self.clear()
             new = {w: self.pieces(w) for w in words}
-        asked = list(set(itertools.chain.from_iterable(new.values())).difference(self))
-        found = self.tokenizer.encode_batch_fast(asked, add_special_tokens=False)
-        self.update((p, np.array(e.ids, "<u4").tobytes()) for p, e in zip(asked, found))
-        self.update((w, b"".join([self[p] for p in pieces])) for w, pieces in new.items())
+        others, tokenize, packed = [], self.tokenize, self.packed
+        for piece in set(itertools.chain.from_iterable(new.values())):
+            if piece in self:
+                continue
+            if self.has_special(piece):
+                others.append(piece)
+            else:
+                # Already normalised and split, so the library's model can take its bytes' symbols.
+                symbols = piece if piece.isascii() and piece.isalnum() else piece.encode().decode("latin-1").translate(SYMBOLS)
+                self[piece] = b"".join([packed[t.id] for t in tokenize(symbols)])
+        found = self.tokenizer.encode_batch_fast(others, add_special_tokens=False)
+        self.update((p, np.array(e.ids, "<u4").tobytes()) for p, e in zip(others, found))
+        for word, pieces in new.items():
+            self[word] = self[pieces[0]] if len(pieces) == 1 else b"".join([self[p] for p in pieces])
 
 
 @functools.lru_cache(maxsize=2)
@@ -150,17 +173,13 @@ def encode_texts(texts: pd.Series, vocabulary: str) -> Iterator[bytes]:
         split = pa.array([" ".join(split_words(t)) for t in texts[at : at + SLICE]], pa.large_string())
         lists = pc.split_pattern(split, " ")
         words = lists.flatten().dictionary_encode()
-        distinct = words.dictionary.to_pylist()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
         encoder.learn(distinct)
-        packed = [encoder[w] for w in distinct]
-        ids = np.frombuffer(b"".join(packed), "<u4")
-        sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
-        codes = words.indices.to_numpy()
-        ends = np.concatenate(([0], np.cumsum(sizes[codes])))
-        shift = (np.cumsum(sizes) - sizes)[codes] - ends[:-1]
-        tokens = ids[np.arange(ends[-1]) + np.repeat(shift, sizes[codes])]
-        bounds = ends[lists.offsets.to_numpy() - lists.offsets[0].as_py()]
-        yield from (tokens[a:b].tobytes() for a, b in zip(bounds, bounds[1:]))
+        packed = pa.array([encoder[w] for w in distinct], pa.large_binary()).take(words.indices)
+        # The ids of all words in order lie in one buffer, so a text is a stretch of it.
+        _, ends, ids = packed.buffers()
+        bounds = np.frombuffer(ends, np.int64)[lists.offsets.to_numpy() - lists.offsets[0].as_py()]
+        yield from (ids[a:b].to_pybytes() for a, b in zip(bounds.tolist(), bounds[1:].tolist()))
         for word in distinct:
             if len(word) > LONGEST_WORD:
                 encoder.pop(word, None)
