@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mailyard.session import checkpoint_dir
+from mailyard.session import checkpoint_dir, new_run_dir
 
 # Row bound under which a dimension side (campaigns, templates, files, audience
 # specs) is broadcast. Above it the join is left to a shuffle join, where AQE
@@ -236,6 +236,13 @@ def save(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def save_columns(df: DataFrame, job: str) -> DataFrame:
+    """Materialise ``df`` once as Parquet in the shared work folder, so later steps read only the columns they use."""
+    path = new_run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def top_k(df: DataFrame, k: int, order: Sequence[Column], rank_name: str = "rank") -> DataFrame:
     """The first ``k`` rows in ``order`` with a 1-based rank.
 

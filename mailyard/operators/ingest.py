@@ -187,15 +187,15 @@ def duplicate_flags(mapped: DataFrame) -> DataFrame:
     The first row number per (file, key) comes from an aggregation (partial
     aggregation on each task), and is joined back; repeated keys are split
     across tasks by AQE's skew handling instead of being sorted in one task.
+    Rows without an email can't match, so they are dealt out by row number.
     """
     keyed = mapped.withColumn("email_key", F.lower(F.col("email")))
     present = F.col("email_key").isNotNull() & (F.col("email_key") != "")
-    firsts = (
-        keyed.where(present)
-        .groupBy("file_id", "email_key")
-        .agg(F.min("row_no").alias("_first_row"))
+    keyed = keyed.withColumn(
+        "_key", F.when(present, F.concat(F.lit("="), F.col("email_key"))).otherwise(F.col("row_no").cast("string"))
     )
-    flagged = keyed.join(firsts, ["file_id", "email_key"], "left")
+    firsts = keyed.where(present).groupBy("file_id", "_key").agg(F.min("row_no").alias("_first_row"))
+    flagged = keyed.join(firsts, ["file_id", "_key"], "left").drop("_key")
     return flagged.withColumn(
         "duplicate", F.coalesce(F.col("row_no") > F.col("_first_row"), F.lit(False))
     ).drop("_first_row")

@@ -1,10 +1,10 @@
 """End-to-end contact import jobs.
 
-The basic job labels every data row of every accepted file as invalid,
-duplicate or new in one plan: the earliest valid row per email key (a
-``min_by`` aggregate, partially computed per task) is new unless a live
-contact already has that key (anti-join against distinct keys). New rows
-become contacts; per-file counts come from aggregates over the same rows.
+Every data row of every accepted file is mapped and judged once, and saved.
+The earliest valid row per email key is new unless a live contact already has
+that key (anti-join against distinct keys); this reads only the rows' keys.
+The winning rows are then fetched and become contacts, and per-file counts
+come from the same saved rows.
 
 New contact ids are ``max(existing id) + offset(file) + row_no``, where a
 file's offset is the running total of the largest row numbers of the files
@@ -19,13 +19,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailyard.functions.frames import broadcast_if_small, running_total_before
+from mailyard.functions.frames import broadcast_if_small, running_total_before, save, save_columns
 from mailyard.operators.ingest import (
     basic_candidates,
+    first_wins,
     live_email_keys,
     validate_rows,
 )
-from mailyard.session import checkpoint_dir, new_run_dir
+from mailyard.session import new_run_dir
 from mailyard.sources.tables import Tables
 from mailyard.sources.uploads import accepted_files
 from mailyard.sources.versions import TableVersions
@@ -55,24 +56,41 @@ class ImportResult:
     rejects: DataFrame | None = None
 
 
-def _file_offsets(files: DataFrame, rows: DataFrame) -> DataFrame:
-    """Per accepted file, the id offset: total rows of the files before it.
+# What counting outcomes needs to know of a row.
+LABELS = ("file_id", "row_no", "uploaded_at", "email", "email_key", "valid")
+
+
+def _file_offsets(judged: DataFrame) -> DataFrame:
+    """Per file, the id offset: total rows of the files before it.
 
     One row per uploaded file, ordered by file id; the running sum is over
     this per-file table, not over rows, and is itself computed in parallel.
     """
-    sizes = (
-        rows.join(accepted_files(files).select("file_id"), "file_id", "left_semi")
-        .groupBy("file_id")
-        .agg(F.max("row_no").alias("_rows"))
-    )
+    sizes = judged.groupBy("file_id").agg(F.max("row_no").alias("_rows"))
     return running_total_before(sizes, [F.col("file_id").asc()], "_rows", name="_offset").select("file_id", "_offset")
 
 
-def _saved(df: DataFrame) -> DataFrame:
-    """New rows feed both the contacts append and the stats: saved once."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def _winners(judged: DataFrame, contacts: DataFrame, fold_existing: bool = True) -> DataFrame:
+    """(file_id, row_no) of the rows that become contacts."""
+    new = first_wins(judged).join(live_email_keys(contacts, fold_existing), "email_key", "left_anti")
+    return new.select("file_id", "row_no")
+
+
+def _file_stats(files: DataFrame, judged: DataFrame, winners: DataFrame, failed: str) -> DataFrame:
+    """Outcome counts per accepted file; rows that aren't valid are counted as ``failed``."""
+    per_file = judged.groupBy("file_id").agg(
+        F.count(F.lit(1)).alias("total_rows"), F.count_if(~F.col("valid")).alias(failed)
+    )
+    added = winners.groupBy("file_id").agg(F.count(F.lit(1)).alias("valid_rows"))
+    return (
+        accepted_files(files)
+        .select("file_id")
+        .join(per_file, "file_id", "left")
+        .join(added, "file_id", "left")
+        .select("file_id", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("total_rows", "valid_rows", failed)])
+        .withColumn("duplicate_rows", F.col("total_rows") - F.col("valid_rows") - F.col(failed))
+        .withColumn("upload_status", F.lit("completed"))
+    )
 
 
 def _max_id(contacts: DataFrame) -> int:
@@ -102,12 +120,12 @@ def _as_contacts(picked: DataFrame, phone_col: str = "phone") -> DataFrame:
     )
 
 
-def _with_new_ids(picked: DataFrame, files: DataFrame, rows: DataFrame, contacts: DataFrame) -> DataFrame:
-    base = _max_id(contacts)
-    offsets = broadcast_if_small(_file_offsets(files, rows), bound=files)
-    return picked.join(offsets, "file_id").withColumn(
-        "new_id", F.lit(base) + F.col("_offset") + F.col("row_no")
-    )
+def _new_contacts(judged: DataFrame, winners: DataFrame, files: DataFrame, contacts: DataFrame, phone_col: str) -> DataFrame:
+    """The winning rows as contacts, with their new ids."""
+    offsets = broadcast_if_small(_file_offsets(judged), bound=files)
+    picked = judged.join(winners, ["file_id", "row_no"], "left_semi").dropDuplicates(["file_id", "row_no"])
+    new_id = F.lit(_max_id(contacts)) + F.col("_offset") + F.col("row_no")
+    return _as_contacts(picked.join(offsets, "file_id").withColumn("new_id", new_id), phone_col)
 
 
 def _next_contacts(contacts: DataFrame, new_contacts: DataFrame) -> DataFrame:
@@ -116,76 +134,31 @@ def _next_contacts(contacts: DataFrame, new_contacts: DataFrame) -> DataFrame:
     return existing.unionByName(appended)
 
 
-def import_basic(files: DataFrame, rows: DataFrame, contacts: DataFrame, fold_existing: bool = True) -> ImportResult:
-    """Label rows, pick new contacts and count outcomes per accepted file."""
-    cand = basic_candidates(files, rows)
-    row_fields = F.struct("file_id", "row_no", "uploaded_at", "email", "name", "phone", "college", "extra_fields")
-    order = F.struct("uploaded_at", "file_id", "row_no")
-    firsts = (
-        cand.where(F.col("valid"))
-        .groupBy("email_key")
-        .agg(F.min_by(row_fields, order).alias("r"))
-        .select("email_key", "r.*")
+def _import(
+    files: DataFrame, judged: DataFrame, contacts: DataFrame, failed: str, phone_col: str = "phone", fold_existing: bool = True
+) -> ImportResult:
+    winners = save(_winners(judged, contacts, fold_existing))  # for both the new contacts and the counts
+    new_contacts = _new_contacts(judged, winners, files, contacts, phone_col)
+    return ImportResult(
+        stats=_file_stats(files, judged, winners, failed),
+        new_contacts=new_contacts,
+        contacts=_next_contacts(contacts, new_contacts),
     )
-    new_rows = _saved(firsts.join(live_email_keys(contacts, fold_existing), "email_key", "left_anti"))
-    new_contacts = _as_contacts(_with_new_ids(new_rows, files, rows, contacts))
 
-    per_file = cand.groupBy("file_id").agg(
-        F.count(F.lit(1)).alias("total_rows"), F.count_if(~F.col("valid")).alias("invalid_rows")
-    )
-    added = new_rows.groupBy("file_id").agg(F.count(F.lit(1)).alias("valid_rows"))
-    accepted = accepted_files(files).select("file_id")
-    stats = (
-        accepted.join(per_file, "file_id", "left")
-        .join(added, "file_id", "left")
-        .select(
-            "file_id",
-            F.coalesce("total_rows", F.lit(0)).cast("bigint").alias("total_rows"),
-            F.coalesce("valid_rows", F.lit(0)).cast("bigint").alias("valid_rows"),
-            F.coalesce("invalid_rows", F.lit(0)).cast("bigint").alias("invalid_rows"),
-        )
-        .withColumn("duplicate_rows", F.col("total_rows") - F.col("valid_rows") - F.col("invalid_rows"))
-        .withColumn("upload_status", F.lit("completed"))
-    )
-    return ImportResult(stats=stats, new_contacts=new_contacts, contacts=_next_contacts(contacts, new_contacts))
+
+def import_basic(files: DataFrame, rows: DataFrame, contacts: DataFrame, fold_existing: bool = True) -> ImportResult:
+    """Label rows, pick new contacts and count outcomes per accepted file."""
+    fields = basic_candidates(files, rows).select(*LABELS, "name", "phone", "college", "extra_fields")
+    return _import(files, save_columns(fields, "import_rows"), contacts, "invalid_rows", fold_existing=fold_existing)
 
 
 def import_strict(files: DataFrame, rows: DataFrame, contacts: DataFrame) -> ImportResult:
     """Strict import: reasons per rejected row, valid new rows appended."""
-    judged = validate_rows(files, rows)
-    valid = judged.where(F.col("valid"))
-    row_fields = F.struct(
-        "file_id", "row_no", "uploaded_at", "email", "name", "phone_norm", "college", "extra_fields"
-    )
-    firsts = (
-        valid.groupBy("email_key")
-        .agg(F.min_by(row_fields, F.struct("uploaded_at", "file_id", "row_no")).alias("r"))
-        .select("email_key", "r.*")
-    )
-    new_rows = _saved(firsts.join(live_email_keys(contacts), "email_key", "left_anti"))
-    new_contacts = _as_contacts(_with_new_ids(new_rows, files, rows, contacts), phone_col="phone_norm")
-    per_file = judged.groupBy("file_id").agg(
-        F.count(F.lit(1)).alias("total_rows"), F.count_if(~F.col("valid")).alias("rejected_rows")
-    )
-    added = new_rows.groupBy("file_id").agg(F.count(F.lit(1)).alias("valid_rows"))
-    stats = (
-        accepted_files(files)
-        .select("file_id")
-        .join(per_file, "file_id", "left")
-        .join(added, "file_id", "left")
-        .select(
-            "file_id",
-            F.coalesce("total_rows", F.lit(0)).cast("bigint").alias("total_rows"),
-            F.coalesce("valid_rows", F.lit(0)).cast("bigint").alias("valid_rows"),
-            F.coalesce("rejected_rows", F.lit(0)).cast("bigint").alias("rejected_rows"),
-        )
-        .withColumn("duplicate_rows", F.col("total_rows") - F.col("valid_rows") - F.col("rejected_rows"))
-        .withColumn("upload_status", F.lit("completed"))
-    )
-    rejects = judged.where(~F.col("valid")).select("file_id", "row_no", "email", "reasons")
-    return ImportResult(
-        stats=stats, new_contacts=new_contacts, contacts=_next_contacts(contacts, new_contacts), rejects=rejects
-    )
+    fields = validate_rows(files, rows).select(*LABELS, "name", "phone_norm", "college", "extra_fields", "reasons")
+    judged = save_columns(fields, "import_rows")
+    result = _import(files, judged, contacts, "rejected_rows", phone_col="phone_norm")
+    result.rejects = judged.where(~F.col("valid")).select("file_id", "row_no", "email", "reasons")
+    return result
 
 
 def publish_import(tables: TableVersions, strict: bool = False) -> DataFrame:
@@ -206,8 +179,9 @@ def publish_import(tables: TableVersions, strict: bool = False) -> DataFrame:
 
 
 def import_stats(files: DataFrame, rows: DataFrame, contacts: DataFrame) -> DataFrame:
-    s = import_basic(files, rows, contacts).stats
-    return s.select(
+    """Outcome counts of the basic import, without making contacts."""
+    judged = save_columns(basic_candidates(files, rows).select(*LABELS), "import_rows")
+    return _file_stats(files, judged, _winners(judged, contacts), "invalid_rows").select(
         "file_id",
         "total_rows",
         F.col("total_rows").alias("processed_rows"),
