@@ -22,6 +22,7 @@ from mailyard.functions.numbers import rate
 from mailyard.functions.timeutil import as_date, day_after, utc_date, utc_midnight
 from mailyard.operators.reporting import top_colleges
 from mailyard.sources.tables import Tables
+from mailyard.sources.versions import TableVersions
 
 DISTRIBUTION_TYPE = "array<struct<college:string,count:bigint>>"
 ROLLUP_COLUMNS = (
@@ -115,10 +116,13 @@ def _global_measures(counts: DataFrame, contacts: DataFrame, first, last) -> Dat
     )
 
 
+def campaign_rows(counts: DataFrame, campaigns: DataFrame, contacts: DataFrame) -> DataFrame:
+    """Rollup rows from sent and failed counts per date and campaign."""
+    return _campaign_measures(counts, campaigns).withColumn("college_distribution", college_distribution_value(contacts))
+
+
 def daily_campaign_rollup(logs, campaigns, contacts, first, last) -> DataFrame:
-    counts = daily_counts(logs, first, last).where(F.col("level") == 0)
-    dist = college_distribution_value(contacts)
-    return _campaign_measures(counts, campaigns).withColumn("college_distribution", dist)
+    return campaign_rows(daily_counts(logs, first, last).where(F.col("level") == 0), campaigns, contacts)
 
 
 def daily_global_rollup(logs, contacts, first, last) -> DataFrame:
@@ -152,7 +156,7 @@ def campaign_lifetime_rollup(logs, campaigns, contacts, as_of) -> DataFrame:
         F.coalesce(F.col("sent"), F.lit(0)).alias("sent"),
         F.coalesce(F.col("failed"), F.lit(0)).alias("failed"),
     )
-    return _campaign_measures(every, campaigns).withColumn("college_distribution", college_distribution_value(contacts))
+    return campaign_rows(every, campaigns, contacts)
 
 
 def rollup_upsert(existing: DataFrame, changes: DataFrame) -> DataFrame:
@@ -163,6 +167,16 @@ def rollup_upsert(existing: DataFrame, changes: DataFrame) -> DataFrame:
     return kept.unionByName(changes.select(*existing.columns))
 
 
+def publish_rollups(tables: TableVersions, rows: DataFrame, job: str) -> DataFrame:
+    """Upsert rows into the current rollup table and publish it; returns the table as written."""
+    rows, existing = rows.select(*STORED_COLUMNS), tables.stored(ROLLUPS)
+    if existing is not None:
+        rows = rollup_upsert(existing.select(*STORED_COLUMNS), rows)
+    tables.replace(ROLLUPS, rows)
+    tables.publish(job)
+    return tables.stored(ROLLUPS)
+
+
 # ---------------------------------------------------------------------------
 # SQL statements of the same results
 # ---------------------------------------------------------------------------

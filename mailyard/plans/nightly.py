@@ -12,20 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailyard import defaults
-from mailyard.operators.rollups import ROLLUP_COLUMNS, ROLLUPS, STORED_COLUMNS, daily_rollups, rollup_upsert
+from mailyard.operators.rollups import ROLLUP_COLUMNS, daily_rollups, publish_rollups
 from mailyard.session import new_run_dir
 from mailyard.sources.versions import TableVersions
 
 
 def publish_nightly_rollup(tables: TableVersions, first=defaults.ROLLUP_FIRST, last=defaults.ROLLUP_LAST) -> DataFrame:
     """Upsert the range into the current rollup table; returns the range's rows as written."""
-    rows = daily_rollups(tables.email_logs, tables.campaigns, tables.contacts, first, last).select(*STORED_COLUMNS)
-    existing = tables.stored(ROLLUPS)
-    if existing is not None:
-        rows = rollup_upsert(existing.select(*STORED_COLUMNS), rows)
-    tables.replace(ROLLUPS, rows)
-    tables.publish(f"nightly_rollup {first} {last}")
-    return tables.stored(ROLLUPS).where(F.col("date").between(F.lit(first), F.lit(last))).select(*ROLLUP_COLUMNS)
+    rows = daily_rollups(tables.email_logs, tables.campaigns, tables.contacts, first, last)
+    written = publish_rollups(tables, rows, f"nightly_rollup {first} {last}")
+    return written.where(F.col("date").between(F.lit(first), F.lit(last))).select(*ROLLUP_COLUMNS)
 
 
 def run_nightly_rollup(

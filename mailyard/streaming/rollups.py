@@ -2,13 +2,14 @@
 
 Log rows arrive in write order. Repeated rows are dropped by id within the
 watermark, and sent and failed logs are counted in one-day UTC windows per
-campaign; a day is final once the watermark (latest sent_at seen minus one
-day) passes its end, and each finished day is written once per micro-batch.
+campaign. A day is final once the watermark (latest sent_at seen minus one
+day) passes its end; each micro-batch upserts the days it finished into the
+rollup table that the nightly job keeps too.
 
 A row written more than a day after its sent_at can arrive behind the
-watermark and be dropped by the stream; so can the last open days when the
-input ends. Those days are recomputed by the batch rollup (the backfill) and
-replace the streamed rows, after which the table equals the batch counts.
+watermark and be dropped by the stream, and the last days stay open when the
+input ends. The backfill counts those campaigns' days from the stored log and
+upserts them; all other rows stay as the stream counted them.
 """
 
 from __future__ import annotations
@@ -16,16 +17,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mailyard.functions.frames import distinct_by_copies, save
 from mailyard.functions.timeutil import utc_date
-from mailyard.operators.rollups import daily_counts
-from mailyard.plans.writes import finished_batches, write_once
+from mailyard.operators.rollups import campaign_rows, publish_rollups
+from mailyard.sources.versions import TableVersions
 
 LOG_SCHEMA = (
     "id bigint, campaign_id bigint, contact_id bigint, recipient_email string, subject_used string, "
     "status string, provider_response string, error_message string, retry_count int, "
     "sent_at timestamp, created_at timestamp"
 )
-DAYS_SCHEMA = "date date, campaign_id bigint, total_sent bigint, total_failed bigint"
 LATENESS = "1 day"
 DAY_MICROS = 86_400_000_000
 
@@ -33,14 +34,15 @@ DAY_MICROS = 86_400_000_000
 def windowed_counts(logs: DataFrame) -> DataFrame:
     dedup = logs.withWatermark("sent_at", LATENESS).dropDuplicatesWithinWatermark(["id"])
     return dedup.groupBy(F.window("sent_at", "1 day"), "campaign_id").agg(
-        F.count_if(F.col("status") == "sent").alias("total_sent"),
-        F.count_if(F.col("status") == "failed").alias("total_failed"),
+        F.count_if(F.col("status") == "sent").alias("sent"),
+        F.count_if(F.col("status") == "failed").alias("failed"),
     )
 
 
 def run_daily_rollup_stream(
-    spark: SparkSession, landing_dir: str, out_dir: str, checkpoint: str, files_per_batch: int = 7
+    spark: SparkSession, landing_dir: str, base_dir: str, tables_dir: str, checkpoint: str, files_per_batch: int = 7
 ) -> None:
+    """Process every landed log file that is available now, then stop."""
     stream = (
         spark.readStream.schema(LOG_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
@@ -49,10 +51,12 @@ def run_daily_rollup_stream(
     )
 
     def finished_days(df: DataFrame, epoch: int) -> None:
-        rows = df.select(
-            utc_date(F.col("window.start")).alias("date"), "campaign_id", "total_sent", "total_failed"
-        )
-        write_once(spark, rows, f"{out_dir}/days/epoch={epoch}")
+        tables, job = TableVersions(spark, base_dir, tables_dir), f"daily_rollup_stream {checkpoint} {epoch}"
+        if tables.finished(job):  # replayed after a stop
+            return
+        counts = save(df.select(utc_date(F.col("window.start")).alias("date"), "campaign_id", "sent", "failed"))
+        if not counts.isEmpty():
+            publish_rollups(tables, campaign_rows(counts, tables.campaigns, tables.contacts), job)
 
     query = (
         windowed_counts(stream)
@@ -65,38 +69,29 @@ def run_daily_rollup_stream(
     query.awaitTermination()
 
 
-def backfill_days(logs: DataFrame) -> DataFrame:
-    """Days the stream may have missed: days with rows written over a day
-    late, and the days still open when the input ends."""
-    late = logs.where(
-        F.unix_micros(F.col("created_at")) - F.unix_micros(F.col("sent_at")) > F.lit(DAY_MICROS)
-    ).select(utc_date(F.col("sent_at")).alias("date"))
-    edge = logs.agg(F.max("sent_at").alias("m")).select(
-        F.explode(
-            F.sequence(
-                utc_date(F.col("m") - F.expr("INTERVAL 1 DAY")),
-                utc_date(F.col("m")),
-            )
-        ).alias("date")
-    )
-    return late.unionByName(edge).distinct()
-
-
-def backfilled_rollup(spark: SparkSession, out_dir: str, logs: DataFrame) -> DataFrame:
-    """Streamed days with the backfill days replaced by batch counts."""
-    streamed = finished_batches(spark, f"{out_dir}/days", DAYS_SCHEMA)
-    days = backfill_days(logs)
-    span = days.agg(F.min("date").alias("a"), F.max("date").alias("b")).first()
-    if span["a"] is None:
-        return streamed
-    # One row per day at most, so the day list is a bounded broadcast.
-    late_logs = logs.join(
-        F.broadcast(days.withColumnRenamed("date", "_d")), utc_date(F.col("sent_at")) == F.col("_d"), "left_semi"
-    )
-    batch = (
-        daily_counts(late_logs, span["a"], span["b"])
-        .where(F.col("level") == 0)
-        .select("date", "campaign_id", F.col("sent").alias("total_sent"), F.col("failed").alias("total_failed"))
+def missed_counts(logs: DataFrame) -> DataFrame:
+    """Counts of every (date, campaign) that the stream may have left incomplete.
+
+    These have rows written over a day late, or their day was still open when
+    the log ended.
+    """
+    last = logs.agg(F.max("sent_at")).first()[0]
+    late = F.unix_micros("created_at") - F.unix_micros("sent_at") > DAY_MICROS
+    still_open = F.col("date") >= utc_date(F.lit(last).cast("timestamp") - F.expr("INTERVAL 1 DAY"))
+    return (
+        distinct_by_copies(logs, ["id", "campaign_id", "status", "sent_at", "created_at"])
+        .groupBy(utc_date(F.col("sent_at")).alias("date"), "campaign_id")
+        .agg(
+            F.count_if(F.col("status") == "sent").alias("sent"),
+            F.count_if(F.col("status") == "failed").alias("failed"),
+            F.bool_or(late).alias("late"),
+        )
+        .where(F.col("late") | still_open)
+        .drop("late")
     )
-    kept = streamed.join(days, "date", "left_anti")
-    return kept.unionByName(batch.select(*kept.columns))
+
+
+def backfill_rollups(tables: TableVersions) -> DataFrame:
+    """Upsert what the stream missed; returns the rollup table as written."""
+    counts = save(missed_counts(tables.email_logs))
+    return publish_rollups(tables, campaign_rows(counts, tables.campaigns, tables.contacts), "daily_rollup_backfill")

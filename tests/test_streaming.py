@@ -12,9 +12,10 @@ from compare import spark_rows
 from pyspark.sql import functions as F
 
 from mailyard.operators import delivery
-from mailyard.operators.rollups import daily_counts
+from mailyard.operators.rollups import ROLLUPS, daily_counts
 from mailyard.plans.importing import import_basic
 from mailyard.sources.tables import Tables
+from mailyard.sources.versions import TableVersions
 from mailyard.streaming import delivery as delivery_stream
 from mailyard.streaming import imports as import_stream
 from mailyard.streaming import rollups as rollup_stream
@@ -81,30 +82,42 @@ def log(i, campaign, status, sent_day, written_day, hour=10):
     return (i, campaign, 1, "a@x.org", "s", status, "{}", "", 0, sent, written)
 
 
-def test_daily_rollup_stream_with_late_rows_and_backfill(spark, tmp_path):
+def test_daily_rollup_stream_with_late_rows_and_backfill(spark, sf_small, tmp_path):
     schema = rollup_stream.LOG_SCHEMA
     chunks = [
         [log(1, 1, "sent", 1, 1), log(2, 1, "failed", 1, 1), log(3, 2, "sent", 1, 1)],
         [log(4, 1, "sent", 2, 2), log(4, 1, "sent", 2, 2), log(5, 2, "failed", 2, 2)],
-        [log(6, 1, "sent", 5, 5), log(7, 1, "sent", 1, 5)],  # log 7 is written four days late
+        [log(6, 1, "sent", 5, 5), log(7, 1, "sent", 1, 5)],  # log 7 is late, but its day is still open
         [log(8, 2, "sent", 7, 7), log(9, 1, "bounced", 7, 7)],
+        [log(10, 1, "sent", 2, 8)],  # the day of log 10 is closed
     ]
     landing = str(tmp_path / "landing")
     now = time.time()
     for i, rows in enumerate(chunks):
         land(spark, rows, schema, landing, f"c{i}", now - 100 + i)
-    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
-    rollup_stream.run_daily_rollup_stream(spark, landing, out, ckpt, files_per_batch=1)
+    base, root, ckpt = tmp_path / "base", str(tmp_path / "tables"), str(tmp_path / "ckpt")
     logs = spark.createDataFrame([r for c in chunks for r in c], schema)
-    got = rollup_stream.backfilled_rollup(spark, out, logs)
+    logs.write.parquet(str(base / "email_logs.parquet"))
+    for name in ("campaigns", "contacts"):
+        getattr(Tables(spark, sf_small), name).write.parquet(str(base / f"{name}.parquet"))
+    for _ in range(2):  # a restart changes nothing
+        rollup_stream.run_daily_rollup_stream(spark, landing, str(base), root, ckpt, files_per_batch=1)
+
+    def counts(table):
+        return {(r.date.day, r.campaign_id): (r.total_sent, r.total_failed) for r in table.collect()}
+
+    tables = TableVersions(spark, str(base), root)
+    # The stream itself: finished days, without log 10.
+    assert counts(tables.stored(ROLLUPS)) == {(1, 1): (2, 1), (1, 2): (1, 0), (2, 1): (1, 0), (2, 2): (0, 1), (5, 1): (1, 0)}
+    missed = {(r.date.day, r.campaign_id) for r in rollup_stream.missed_counts(logs).collect()}
+    assert missed == {(1, 1), (2, 1), (7, 1), (7, 2)}
+    got = rollup_stream.backfill_rollups(tables)
     want = (
         daily_counts(logs, dt.date(2026, 10, 1), dt.date(2026, 10, 7))
         .where(F.col("level") == 0)
         .select("date", "campaign_id", F.col("sent").alias("total_sent"), F.col("failed").alias("total_failed"))
     )
-    assert sorted(spark_rows(got)) == sorted(spark_rows(want))
-    day1 = {r.campaign_id: (r.total_sent, r.total_failed) for r in got.where(F.col("date") == dt.date(2026, 10, 1)).collect()}
-    assert day1 == {1: (2, 1), 2: (1, 0)}
+    assert sorted(spark_rows(got.select(*want.columns))) == sorted(spark_rows(want))
 
 
 def test_import_stream_survives_a_stop_in_its_writes(spark, sf_small, tmp_path):
