@@ -1,19 +1,21 @@
 """Language-model scores from a hierarchical Pitman-Yor model.
 
-Each class of preceding words is a restaurant whose customers are the words
-that follow it; all share one parent, the restaurant of words as such, whose
-own parent is an even choice. Seatings are drawn by Gibbs sampling and the
-predictive probabilities of several draws are averaged.
-
-Words are spread over buckets by hash. A batch of documents asks each bucket
-only once for a word and class, with its count, so a very common word is a few
-numbers per batch; the answers return to the batch, which adds them up per
-document. Buckets sample on their own, given the restaurants' totals of the
-last pass; those few hundred numbers are all that reaches the driver.
+Each preceding word is a restaurant whose customers are the words that follow
+it; all share one parent, the restaurant of words as such, whose own parent is
+an even choice. Seatings are drawn by Gibbs sampling and the predictive
+probabilities of several draws are averaged.
+
+Pairs of a word and the one before it are spread over buckets by hash, so the
+many pairs of a common word are spread too. A batch of documents asks for each
+of its pairs once, with its count. In every sweep the buckets seat the
+customers of their pairs; the tables are then summed per word, as a restaurant
+and as a dish, in shards by the word's hash, which seat the parent's customers
+and return each bucket the words it uses. Only four sums reach the driver.
 """
 
 from __future__ import annotations
 
+import functools
 import math
 import uuid
 from collections.abc import Iterator
@@ -27,13 +29,13 @@ from pyspark.sql import functions as F
 
 from mailyard.llm import corpus
 
-# Classes of preceding words; a pair is a word's hash with the class in its last bits.
-CLASS_BITS = 6
-CLASSES = 1 << CLASS_BITS
-END = xxhash.xxh64_intdigest(b"")
+ODD = np.uint64(0x9E3779B97F4A7C15)
 DISCOUNT, STRENGTH = 0.8, 5.0
 BURN_IN, KEPT = 2, 3
-PARTS = "batch string, bucket int, pairs binary, counts binary, doc_ids binary, known_ids binary, sizes binary, places binary"
+PARTS = "batch string, bucket int, used binary, pairs binary, counts binary, doc_ids binary, known_ids binary, sizes binary, places binary"
+MERGED = "bucket int, batch string, used binary, pairs binary, counts binary, places binary"
+SUMS = "bucket int, shard int, used binary, sums binary"
+TOTALS = "bucket int, shard int, sums binary, tokens long, words long, tables long, parent_tables long"
 
 
 def pack(values: np.ndarray) -> bytes:
@@ -54,40 +56,58 @@ def token_hashes(text: str) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh64_intdigest, [*words, b""]), np.uint64, len(words) + 1)
 
 
-def pair_numbers(tokens: np.ndarray) -> np.ndarray:
-    """Each token with the class of the one before it; a text follows an end."""
-    before = np.concatenate(([np.uint64(END)], tokens[:-1]))
-    return tokens >> np.uint64(CLASS_BITS) << np.uint64(CLASS_BITS) | before >> np.uint64(64 - CLASS_BITS)
+def places_by_hash(hashes: np.ndarray, parts: int) -> np.ndarray:
+    """Which of ``parts`` even ranges each hash is in."""
+    return ((hashes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+
+
+def pair_hashes(words: np.ndarray, before: np.ndarray) -> np.ndarray:
+    return words + before * ODD
+
+
+def packed_pairs(words: np.ndarray, before: np.ndarray) -> tuple[bytes, bytes]:
+    """The distinct hashes in use, and the places among them of the words and then of those before."""
+    used, places = np.unique(np.concatenate([words, before]), return_inverse=True)
+    return pack(np.diff(used, prepend=np.uint64(0))), pack(places.astype(np.uint32))
+
+
+def unpacked_hashes(used: bytes) -> np.ndarray:
+    return np.cumsum(unpack(used), dtype=np.uint64)
 
 
 def batch_rows(docs: list[tuple[int | None, bool, np.ndarray]], buckets: int) -> pd.DataFrame:
     """The rows of one batch: its distinct pairs and training counts by bucket, and in bucket -1 its documents."""
-    pairs, places = np.unique(np.concatenate([p for _, _, p in docs]), return_inverse=True)
-    sizes = np.array([len(p) for _, _, p in docs], np.uint32)
+    words, numbers = np.unique(np.concatenate([t for _, _, t in docs]), return_inverse=True)
+    # Every text closes with an end, so rolling puts an end before each text.
+    pairs, places = np.unique(numbers * len(words) + np.roll(numbers, 1), return_inverse=True)
+    sizes = np.array([len(t) for _, _, t in docs], np.uint32)
     counts = np.bincount(places[np.repeat([learn for _, learn, _ in docs], sizes)], minlength=len(pairs)).astype(np.uint32)
-    ends = np.searchsorted((pairs >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32), np.arange(buckets + 1))
+    word, before = words[pairs // len(words)], words[pairs % len(words)]
+    bucket = places_by_hash(pair_hashes(word, before), buckets)
+    order = np.argsort(bucket, kind="stable")
+    rank = np.empty(len(order), np.uint32)
+    rank[order] = np.arange(len(order), dtype=np.uint32)
+    ends = np.searchsorted(bucket[order], np.arange(buckets + 1))
     batch = uuid.uuid4().hex
     rows = [
-        (batch, b, pack(np.diff(pairs[i:j], prepend=np.uint64(0))), pack(counts[i:j]), None, None, None, None)
+        (batch, b, *packed_pairs(word[order[i:j]], before[order[i:j]]), pack(counts[order[i:j]]), None, None, None, None)
         for b, (i, j) in enumerate(zip(ends, ends[1:]))
         if i < j
     ]
     doc_ids = np.array([i or 0 for i, _, _ in docs], np.int64)
     known = np.array([i is not None for i, _, _ in docs], np.uint8)
-    rows.append((batch, -1, None, None, pack(doc_ids), pack(known), pack(sizes), pack(places.astype(np.uint32))))
+    rows.append((batch, -1, None, None, None, pack(doc_ids), pack(known), pack(sizes), pack(rank[places])))
     return pd.DataFrame(rows, columns=[c.split()[0] for c in PARTS.split(", ")])
 
 
-def count_batches(docs: DataFrame, learn: Column, bucket_bytes: int, batch_tokens: int) -> DataFrame:
+def count_batches(docs: DataFrame, learn: Column, buckets: int, batch_tokens: int) -> DataFrame:
     """Cut the documents into batches and write their parts."""
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(1, math.ceil(size / bucket_bytes))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held, tokens = [], 0
         for batch in batches:
             for doc_id, learn, text in zip(batch["doc_id"], batch["learn"], batch["text"]):
-                held.append((None if pd.isna(doc_id) else int(doc_id), bool(learn), pair_numbers(token_hashes(text))))
+                held.append((None if pd.isna(doc_id) else int(doc_id), bool(learn), token_hashes(text)))
                 tokens += len(held[-1][2])
                 if tokens >= batch_tokens:
                     yield batch_rows(held, buckets)
@@ -99,6 +119,18 @@ def count_batches(docs: DataFrame, learn: Column, bucket_bytes: int, batch_token
     return corpus.stored(texts.mapInPandas(count, PARTS), "language_model")
 
 
+def merge_batches(key: tuple, parts: pd.DataFrame) -> pd.DataFrame:
+    """A bucket's distinct pairs with their counts, and for each batch the places of its pairs among them."""
+    asked = [unpacked_hashes(u)[unpack(p)].reshape(2, -1) for u, p in zip(parts["used"], parts["pairs"])]
+    words, before = np.concatenate(asked, 1)
+    _, first, places = np.unique(pair_hashes(words, before), return_index=True, return_inverse=True)
+    counts = np.bincount(places, np.concatenate([unpack(c) for c in parts["counts"]]), len(first)).astype(np.int64)
+    rows = [(key[0], None, *packed_pairs(words[first], before[first]), pack(counts), None)]
+    ends = np.cumsum([a.shape[1] for a in asked])[:-1]
+    rows += [(key[0], b, None, None, None, pack(p.astype(np.uint32))) for b, p in zip(parts["batch"], np.split(places, ends))]
+    return pd.DataFrame(rows, columns=[c.split()[0] for c in MERGED.split(", ")])
+
+
 def seat(customers: np.ndarray, new_table: np.ndarray, draw: np.random.Generator) -> np.ndarray:
     """Tables taken by each dish's customers, seated one after the other.
 
@@ -119,75 +151,94 @@ def seat(customers: np.ndarray, new_table: np.ndarray, draw: np.random.Generator
 
 
 class Totals:
-    """Customers and tables of all restaurants, summed over the buckets.
+    """Sums over all words: training tokens, distinct words, tables of all restaurants, tables of their parent."""
 
-    Values: customers per class, tables per class, tables of the parent, words.
-    """
+    def __init__(self, totals: DataFrame):
+        row = totals.agg(*[F.sum(c) for c in ("tokens", "words", "tables", "parent_tables")]).first()
+        self.tokens, self.words, self.tables, self.parent_tables = (n or 0 for n in row)
 
-    def __init__(self, values: np.ndarray):
-        self.customers, self.tables = values[:CLASSES], values[CLASSES : 2 * CLASSES]
-        self.parent_tables, self.words = values[-2:]
-        self.tokens = self.customers.sum()
+    @property
+    def even(self) -> float:
+        """The weight of a new table in the parent restaurant."""
+        return (STRENGTH + DISCOUNT * self.parent_tables) / (self.words + 1)
 
-    def parent(self, customers: np.ndarray, tables: np.ndarray) -> np.ndarray:
-        """The parent restaurant's predictive probability of words."""
-        even = (STRENGTH + DISCOUNT * self.parent_tables) / (self.words + 1)
-        return (customers - DISCOUNT * tables + even) / (STRENGTH + self.tables.sum())
 
-    def child(self, classes: np.ndarray, customers: np.ndarray, tables: np.ndarray, parent: np.ndarray) -> np.ndarray:
-        """The predictive probability of words after a class of words."""
-        shared = (STRENGTH + DISCOUNT * self.tables[classes]) * parent
-        return (customers - DISCOUNT * tables + shared) / (STRENGTH + self.customers[classes])
+class Bucket:
+    """The distinct pairs of one bucket, with what is known of their words."""
+
+    def __init__(self, merged: pd.DataFrame):
+        row = merged[merged["batch"].isna()].iloc[0]
+        self.used = unpacked_hashes(row["used"])
+        self.word, self.before = unpack(row["pairs"]).astype(np.int64).reshape(2, -1)
+        self.customers = unpack(row["counts"]).astype(np.float64)
+
+    def learn(self, sums: list[bytes], given: Totals) -> None:
+        """Take the shards' sums, in order, for the words in use."""
+        self.counts, tables, served, parent_tables = np.concatenate([unpack(s).reshape(4, -1) for s in sums], 1)
+        parent = (served - DISCOUNT * parent_tables + given.even) / (STRENGTH + given.tables)
+        # What a restaurant leaves to its parent, times the parent's probability of the word.
+        self.shared = (STRENGTH + DISCOUNT * tables)[self.before] * parent[self.word]
+
+    def chance(self, tables: np.ndarray) -> np.ndarray:
+        """The predictive probability of each pair's word after the one before it."""
+        return (self.customers - DISCOUNT * tables + self.shared) / (STRENGTH + self.counts[self.before])
+
+    def sums(self, number: int, tables: np.ndarray, shards: int) -> pd.DataFrame:
+        """Per word in use its count, its tables as a restaurant and as a dish, by shard; in shard -1 the seating."""
+        size = len(self.used)
+        sums = [(self.word, self.customers), (self.before, tables), (self.word, tables)]
+        sums = np.stack([np.bincount(at, values, size) for at, values in sums]).astype(np.int64)
+        ends = np.searchsorted(places_by_hash(self.used, shards), np.arange(shards + 1))
+        rows = [
+            (number, k, pack(np.diff(self.used[i:j], prepend=np.uint64(0))), pack(sums[:, i:j]))
+            for k, (i, j) in enumerate(zip(ends, ends[1:]))
+            if i < j
+        ]
+        return pd.DataFrame([*rows, (number, -1, None, pack(tables.astype(np.int64)))], columns=["bucket", "shard", "used", "sums"])
+
+
+def sweep(merged: DataFrame, before: tuple[DataFrame, Totals] | None, shards: int, seed: int) -> tuple[DataFrame, DataFrame, Totals]:
+    """Seat all customers anew, given the sweep before; at first there is one table for every pair and word.
+
+    Returns the buckets' seatings, the words' sums for each bucket, and the totals.
+    """
+    pairs = merged.where("batch is null")
 
+    def first(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        bucket = Bucket(rows)
+        return bucket.sums(key[0], (bucket.customers > 0).astype(np.float64), shards)
 
-class Bucket:
-    """All batches' pairs of one bucket, merged."""
-
-    def __init__(self, parts: pd.DataFrame):
-        self.asked = [np.cumsum(unpack(p), dtype=np.uint64) for p in parts["pairs"]]
-        self.pairs, self.places = np.unique(np.concatenate(self.asked), return_inverse=True)
-        counts = np.concatenate([unpack(c) for c in parts["counts"]])
-        self.customers = np.bincount(self.places, counts, len(self.pairs))
-        self.classes = (self.pairs & np.uint64(CLASSES - 1)).astype(np.int64)
-        self.word = np.cumsum(np.diff(self.pairs >> np.uint64(CLASS_BITS), prepend=np.uint64(0)) > 0)
-        self.word -= self.word[0]
-        self.word_counts = np.bincount(self.word, self.customers)
-
-    def totals(self, tables: np.ndarray, parent_tables: np.ndarray) -> np.ndarray:
-        by_class = [np.bincount(self.classes, values, CLASSES) for values in (self.customers, tables)]
-        return np.concatenate([*by_class, [parent_tables.sum(), (self.word_counts > 0).sum()]])
-
-    def sample(self, given: Totals, seed: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Draws of (tables per pair, tables of the parent per word) after the burn-in."""
-        draw = np.random.default_rng(seed)
-        parent_tables = (self.word_counts > 0).astype(np.float64)
-        parent_customers = np.bincount(self.word, self.customers > 0)
-        for sweep in range(BURN_IN + KEPT):
-            parent = given.parent(parent_customers, parent_tables)
-            weight = (STRENGTH + DISCOUNT * given.tables[self.classes]) * parent[self.word]
-            tables = seat(self.customers, weight, draw)
-            parent_customers = np.bincount(self.word, tables)
-            even = (STRENGTH + DISCOUNT * given.parent_tables) / (given.words + 1)
-            parent_tables = seat(parent_customers, np.full(len(parent_customers), even), draw)
-            if sweep >= BURN_IN:
-                yield tables, parent_tables
-
-
-def summed_totals(asked: DataFrame, given: Totals | None) -> Totals:
-    """One pass over the buckets: mean totals of their draws, or at first one table for every pair."""
+    def again(key: tuple, rows: pd.DataFrame, sums: pd.DataFrame) -> pd.DataFrame:
+        bucket = Bucket(rows)
+        bucket.learn(list(sums.sort_values("shard")["sums"]), given)
+        return bucket.sums(key[0], seat(bucket.customers, bucket.shared, np.random.default_rng([seed, 0, key[0]])), shards)
 
     def add_up(key: tuple, parts: pd.DataFrame) -> pd.DataFrame:
-        bucket = Bucket(parts)
-        first = [((bucket.customers > 0).astype(float), (bucket.word_counts > 0).astype(float))]
-        draws = first if given is None else bucket.sample(given, key[0])
-        found = np.mean([bucket.totals(*draw) for draw in draws], axis=0)
-        return pd.DataFrame({"place": np.arange(len(found)), "value": found})
-
-    rows = asked.groupBy("bucket").applyInPandas(add_up, "place int, value double").groupBy("place").agg(F.sum("value").alias("value"))
-    values = np.zeros(2 * CLASSES + 2)
-    for row in rows.collect():
-        values[row["place"]] = row["value"]
-    return Totals(values)
+        parts = parts.sort_values("bucket")
+        asked = [unpacked_hashes(u) for u in parts["used"]]
+        used, places = np.unique(np.concatenate(asked), return_inverse=True)
+        sums = np.concatenate([unpack(s).reshape(3, -1) for s in parts["sums"]], 1)
+        counts, tables, served = (np.bincount(places, values, len(used)) for values in sums)
+        if given is None:
+            parent_tables = (served > 0).astype(np.float64)
+        else:
+            parent_tables = seat(served, np.full(len(used), given.even), np.random.default_rng([seed, 1, key[0]]))
+        found = np.stack([counts, tables, served, parent_tables]).astype(np.int64)
+        ends = np.cumsum([len(a) for a in asked])[:-1]
+        answers = pd.DataFrame({"bucket": parts["bucket"].to_numpy(), "shard": key[0], "sums": [pack(found[:, p]) for p in np.split(places, ends)]})
+        totals = {"tokens": counts.sum(), "words": (counts > 0).sum(), "tables": served.sum(), "parent_tables": parent_tables.sum()}
+        for name, value in totals.items():  # once per shard
+            answers[name] = np.where(np.arange(len(answers)) == 0, int(value), 0)
+        return answers
+
+    if before is None:
+        given, seated = None, pairs.groupBy("bucket").applyInPandas(first, SUMS)
+    else:
+        sums, given = before
+        seated = pairs.groupBy("bucket").cogroup(sums.groupBy("bucket")).applyInPandas(again, SUMS)
+    seated = corpus.stored(seated, "language_model")
+    totals = corpus.stored(seated.where("shard >= 0").groupBy("shard").applyInPandas(add_up, TOTALS), "language_model")
+    return seated.where("shard < 0").select("bucket", "shard", "sums"), totals.select("bucket", "shard", "sums"), Totals(totals)
 
 
 def score_texts(docs: DataFrame, learn: Column, bucket_bytes: int = 32 << 20, batch_tokens: int = 1 << 21) -> DataFrame:
@@ -199,27 +250,36 @@ def score_texts(docs: DataFrame, learn: Column, bucket_bytes: int = 32 << 20, ba
     model). Missing and empty texts are just an end. Without training
     documents every word is equally unlikely. Other columns are ignored.
     """
-    parts = count_batches(docs, learn, bucket_bytes, batch_tokens)
-    asked = parts.where("bucket >= 0").select("batch", "bucket", "pairs", "counts")
-    given = summed_totals(asked, None)
-    drawn = summed_totals(asked, given)
-
-    def answer(key: tuple, batches: pd.DataFrame) -> pd.DataFrame:
-        bucket = Bucket(batches)
-        chance, draws = np.zeros(len(bucket.pairs)), 0
-        for tables, parent_tables in bucket.sample(given, key[0]):  # the draws whose totals were summed
-            parent = drawn.parent(np.bincount(bucket.word, tables), parent_tables)
-            chance += drawn.child(bucket.classes, bucket.customers, tables, parent[bucket.word])
-            draws += 1
-        score = np.log10(chance / draws).astype(np.float32)[bucket.places]
-        counts = bucket.word_counts.astype(np.uint32)[bucket.word][bucket.places]
-        ends = np.cumsum([len(a) for a in bucket.asked])[:-1]
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = max(1, math.ceil(size / bucket_bytes))
+    parts = count_batches(docs, learn, buckets, batch_tokens)
+    asked = parts.where("bucket >= 0").select("batch", "bucket", "used", "pairs", "counts")
+    merged = corpus.stored(asked.groupBy("bucket").applyInPandas(merge_batches, MERGED), "language_model")
+    _, sums, drawn = sweep(merged, None, buckets, 0)
+    draws, totals = [], {}
+    for number in range(1, BURN_IN + KEPT + 1):
+        seated, sums, drawn = sweep(merged, (sums, drawn), buckets, number)
+        if number > BURN_IN:
+            draws.append(seated.union(sums).withColumn("draw", F.lit(number)))
+            totals[number] = drawn
+
+    def answer(key: tuple, merged: pd.DataFrame, draws: pd.DataFrame) -> pd.DataFrame:
+        bucket = Bucket(merged)
+        chance = np.zeros(len(bucket.customers))
+        for number, rows in draws.sort_values("shard").groupby("draw"):
+            seating, *sums = rows["sums"]
+            bucket.learn(sums, totals[number])
+            chance += bucket.chance(unpack(seating))
+        score = np.log10(chance / KEPT).astype(np.float32)
+        counts = bucket.counts[bucket.word]
+        batches = merged[merged["batch"].notna()]
+        places = [unpack(p) for p in batches["places"]]
         return pd.DataFrame(
             {
                 "batch": batches["batch"].to_numpy(),
                 "bucket": key[0],
-                "scores": [pack(s) for s in np.split(score, ends)],
-                "counts": [pack(c) for c in np.split(counts, ends)],
+                "scores": [pack(score[p]) for p in places],
+                "counts": [pack(counts[p]) for p in places],
             }
         )
 
@@ -236,14 +296,17 @@ def score_texts(docs: DataFrame, learn: Column, bucket_bytes: int = 32 << 20, ba
         doc_ids[unpack(row["known_ids"]) == 0] = pd.NA
         return pd.DataFrame({"doc_id": doc_ids, "n_tokens": sizes} | {k: np.add.reduceat(v[places], starts) for k, v in sums.items()})
 
-    answers = asked.groupBy("bucket").applyInPandas(answer, "batch string, bucket int, scores binary, counts binary")
+    kept = functools.reduce(DataFrame.union, draws)
+    answers = (
+        merged.groupBy("bucket").cogroup(kept.groupBy("bucket")).applyInPandas(answer, "batch string, bucket int, scores binary, counts binary")
+    )
     batches = parts.where("bucket < 0").select("batch", "doc_ids", "known_ids", "sizes", "places")
     scored = (
         batches.groupBy("batch")
         .cogroup(answers.groupBy("batch"))
         .applyInPandas(add_up, "doc_id long, n_tokens long, base_score double, score double, n_known long")
     )
-    return scored.select("doc_id", "n_tokens", "n_known", F.lit(int(round(drawn.tokens))).cast("long").alias("train_tokens"), "base_score", "score")
+    return scored.select("doc_id", "n_tokens", "n_known", F.lit(drawn.tokens).cast("long").alias("train_tokens"), "base_score", "score")
 
 
 def held_out(doc_id: str = "doc_id") -> Column:

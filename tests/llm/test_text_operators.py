@@ -175,6 +175,17 @@ def test_language_model_learns_from_context(spark):
     assert found[0]["score"] > found[0]["base_score"]
 
 
+def test_language_model_tells_all_preceding_words_apart(spark):
+    from pyspark.sql import functions as F
+
+    # Each of 200 words is always followed by its own.
+    texts = [f"a{i} b{i}" for i in range(200)] * 5
+    texts += [f"a{i} b{i}" for i in range(200)] + [f"a{i} b{j}" for i in range(200) for j in range(0, 200, 10) if i != j]
+    scored = language_model.score_texts(frame(spark, texts), F.col("doc_id") < 1000, bucket_bytes=5000, batch_tokens=700).toPandas()
+    scores = scored.set_index("doc_id")["score"].sort_index()
+    assert scores[1000:1199].min() > scores[1200:].max() + 1
+
+
 def test_toxicity_gradients():
     network = toxicity.Network(["a", "b", "c"])
     network.weights = {k: v.astype(np.float64) for k, v in network.weights.items()}
