@@ -42,6 +42,15 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def without_documents(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose doc_id is in ``dropped``; rows without an id stay."""
-    return docs.join(dropped.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+def numbered(docs: DataFrame, job: str) -> DataFrame:
+    """Write ``docs`` as (row, doc), so that each row has a number of its own.
+
+    A doc_id may be missing or repeated; the numbers never are. They are
+    written, so they stay the same however often the table is read.
+    """
+    return stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), job)
+
+
+def without_rows(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The documents of a numbered table without those whose row is in ``dropped``."""
+    return rows.join(dropped.select("row"), "row", "left_anti").select("doc.*")

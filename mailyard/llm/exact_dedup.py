@@ -99,8 +99,10 @@ def group_copies(docs: DataFrame, min_chars: int = 256, max_chars: int = 8192) -
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each group of equal texts, the one with the largest doc_id."""
-    return corpus.without_documents(docs, group_copies(docs).where(~F.col("kept") & ~F.col("doc_id").eqNullSafe(F.col("keep_id"))))
+    """``docs`` with one row of each group of equal texts, one with the largest doc_id."""
+    rows = corpus.numbered(docs, "exact_dedup")
+    grouped = group_copies(rows.select(F.struct("doc.doc_id", "row").alias("doc_id"), "doc.text"))
+    return corpus.without_rows(rows, grouped.where(~F.col("kept")).select("doc_id.row"))
 
 
 def run_exact_dedup(spark: SparkSession, base_dir: str) -> DataFrame:

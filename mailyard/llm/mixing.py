@@ -20,10 +20,15 @@ from mailyard.llm import corpus
 TRIED = 64
 
 
-def document_sizes(docs: DataFrame) -> DataFrame:
-    """doc_id, source and size, the number of words (0 for a missing text)."""
+def document_sizes(docs: DataFrame, row: str | None = None) -> DataFrame:
+    """doc_id, source and size, the number of words (0 for a missing text); also row, if ``docs`` has numbers.
+
+    ``unnamed`` is the text's hash where there is no doc_id to order by.
+    """
     return docs.select(
         "doc_id",
+        F.when(F.col("doc_id").isNull(), F.xxhash64(corpus.whole_text())).alias("unnamed"),
+        (F.col(row) if row else F.lit(None).cast("long")).alias("row"),
         F.col("source").cast("string").alias("source"),
         F.regexp_count(corpus.whole_text(), F.lit(corpus.WORD)).cast("long").alias("size"),
     )
@@ -89,6 +94,7 @@ def mix_documents(
     block_words: int = 8,
     shard_words: int = 100_000,
     seed: int = 17,
+    row: str | None = None,
 ) -> DataFrame:
     """Decide how many words of each document a mix takes.
 
@@ -97,9 +103,10 @@ def mix_documents(
     per document: doc_id, size, source_size, target (of its source), taken
     (words taken, repeats counted, at most ``ceil(most)`` times the size).
     Documents without words, and every row of an empty corpus, take 0. A
-    missing source is a source of its own. Equal seeds give equal mixes.
+    missing source is a source of its own. Equal seeds give equal mixes. With
+    ``row``, a column of unique numbers, the result has it as row too.
     """
-    sizes = corpus.stored(document_sizes(docs), "mixing")
+    sizes = corpus.stored(document_sizes(docs, row), "mixing")
     totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
     sources = corpus.stored(cycled_weights(totals, weights), "mixing")
     budget = share * (sources.agg(F.sum("source_size")).first()[0] or 0)
@@ -111,7 +118,7 @@ def mix_documents(
         sizes.join(goals, F.col("source").eqNullSafe(F.col("of")))
         .drop("of")
         .withColumn("shards", F.ceil(F.col("source_size") / shard_words))
-        .withColumn("order", F.xxhash64("doc_id", F.lit(seed)))
+        .withColumn("order", F.xxhash64("doc_id", F.lit(seed), "unnamed"))
         .withColumn("shard", F.when(F.col("shards") > 0, F.pmod(F.xxhash64("order"), F.col("shards"))).otherwise(0))
     )
     part = F.col("source_target") * F.col("shard_size") / F.greatest(F.col("source_size"), F.lit(1))
@@ -125,7 +132,7 @@ def mix_documents(
 
     shard = Window.partitionBy("source", "shard")
     laid_out = placed.withColumn("shard_size", F.sum("size").over(shard)).withColumn(
-        "begin", F.sum("size").over(shard.orderBy("order", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1))
+        "begin", F.sum("size").over(shard.orderBy("order", "doc_id", "size", "row").rowsBetween(Window.unboundedPreceding, -1))
     )
     held = F.ceil(F.col("shard_size") / block_words)
     return (
@@ -134,6 +141,7 @@ def mix_documents(
         .withColumn("rounds", F.floor(F.col("quota") / F.col("held")))
         .withColumn("reach", (F.col("quota") % F.col("held")) * block_words - F.coalesce("begin", F.lit(0)))
         .select(
+            *(["row"] if row else []),
             "doc_id",
             "size",
             "source_size",
@@ -154,17 +162,18 @@ def mixed_corpus(docs: DataFrame, **options) -> DataFrame:
 
     A document taken more than once gives several rows; where the last block
     of a shard ends inside a document, that row's text ends there too. Documents
-    that the mix doesn't take, and rows without a doc_id, are left out.
+    that the mix doesn't take are left out.
     """
-    taken = mix_documents(docs, **options).where("taken > 0").select("doc_id", F.struct("size", "taken").alias("mix"))
-    names = [c for c in docs.columns if c not in ("doc_id", "text")]
-    rest = F.struct(*names) if names else F.lit(None)
+    rows = corpus.numbered(docs, "mixing")
+    taken = mix_documents(rows.select("row", "doc.doc_id", "doc.source", "doc.text"), row="row", **options)
+    taken = taken.where("taken > 0").select("row", F.struct("size", "taken").alias("mix"))
     size, words = F.col("mix.size"), F.col("mix.taken")
-    whole = F.array_repeat("text", F.floor(words / size).cast("int"))
+    whole = F.array_repeat("doc.text", F.floor(words / size).cast("int"))
     part = (words % size).cast("int")
-    texts = F.when(part > 0, F.concat(whole, F.array(first_words(F.col("text"), part)))).otherwise(whole)
-    mixed = docs.select("doc_id", "text", rest.alias("rest")).join(taken, "doc_id").select("doc_id", "rest", F.explode(texts).alias("text"))
-    return mixed.select(*[F.col(c) if c in ("doc_id", "text") else F.col("rest").getField(c).alias(c) for c in docs.columns])
+    texts = F.when(part > 0, F.concat(whole, F.array(first_words(F.col("doc.text"), part)))).otherwise(whole)
+    rest = F.struct(*[F.col("doc").getField(c).alias(c) for c in docs.columns if c != "text"])
+    mixed = rows.join(taken, "row").select(rest.alias("rest"), F.explode(texts).alias("text"))
+    return mixed.select(*[F.col("text") if c == "text" else F.col("rest").getField(c).alias(c) for c in docs.columns])
 
 
 def run_source_mixing(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -153,9 +153,11 @@ def group_near_copies(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
-    """``docs`` with one document of each group, the one with the smallest doc_id."""
-    grouped = group_near_copies(docs, shingle_words, max_bits)
-    return corpus.without_documents(docs, grouped.where(F.col("doc_id") != F.col("component_id")))
+    """``docs`` with one row of each group, one with the smallest doc_id; a missing one sorts last."""
+    rows = corpus.numbered(docs, "simhash")
+    name = F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), "doc.doc_id", "row")
+    grouped = group_near_copies(rows.select(name.alias("doc_id"), "doc.text"), shingle_words, max_bits)
+    return corpus.without_rows(rows, grouped.where(F.col("doc_id.row") != F.col("component_id.row")).select("doc_id.row"))
 
 
 def run_simhash_groups(spark: SparkSession, base_dir: str) -> DataFrame:

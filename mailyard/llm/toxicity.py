@@ -25,6 +25,8 @@ WINDOW, STRIDE = 32, 16
 UNITS, WORD_SIZE, TRIGRAM_SIZE, TRIGRAMS, MOST_TRIGRAMS = 8, 8, 4, 4096, 16
 LETTERS = re.compile(r"[^\W\d_]+")
 PADDING, HALF = "", np.float32(0.5)
+# Documents are toxic from this score on.
+TOXIC = 0.7
 # Words whose inputs a Python worker remembers, about 100 MB, and windows scored at a time.
 MOST_WORDS, BLOCK = 400_000, 4096
 
@@ -285,10 +287,10 @@ def sample_windows(docs: DataFrame, labelled: DataFrame, most_rows: int, most_wi
     return texts.mapInPandas(cut, "document long, window string, label int").toPandas()
 
 
-def score_documents(docs: DataFrame, labelled: DataFrame, most_rows: int = 2000, most_windows: int = 24) -> DataFrame:
-    """Score every whole text with a network trained on ``labelled`` (doc_id, label 0 or 1).
+def text_scores(docs: DataFrame, labelled: DataFrame, most_rows: int = 2000, most_windows: int = 24) -> Column:
+    """Scores (0 to 1) of the whole texts of ``docs``, by a network trained on ``labelled`` (doc_id, label 0 or 1).
 
-    Returns doc_id and score (0 to 1) per input row. Missing and empty texts
+    Missing and empty texts
     are one window of padding. If the labels don't hold both values, nothing
     can be learnt: every score is 0, or 1 if all labels are 1. Rows with a
     missing label or doc_id aren't learnt from; other columns are ignored.
@@ -297,7 +299,7 @@ def score_documents(docs: DataFrame, labelled: DataFrame, most_rows: int = 2000,
     sample = sample_windows(docs, known, most_rows, most_windows)
     network = train_network(sample)
     if network is None:
-        return docs.select("doc_id", F.lit(float(len(sample) and sample["label"].min())).alias("score"))
+        return F.lit(float(len(sample) and sample["label"].min()))
 
     @F.pandas_udf("double")
     def score(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -306,7 +308,12 @@ def score_documents(docs: DataFrame, labelled: DataFrame, most_rows: int = 2000,
             parts = [scorer.score(batch[at : at + 500]) for at in range(0, len(batch), 500)]
             yield pd.Series(np.concatenate(parts) if parts else [], dtype="float64")
 
-    return docs.select("doc_id", score(corpus.whole_text()).alias("score"))
+    return score(corpus.whole_text())
+
+
+def score_documents(docs: DataFrame, labelled: DataFrame, **options) -> DataFrame:
+    """doc_id and score of every row."""
+    return docs.select("doc_id", text_scores(docs, labelled, **options).alias("score"))
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
@@ -314,17 +321,20 @@ def held_out(doc_id: str = "doc_id") -> Column:
     return F.crc32(F.col(doc_id).cast("string")) % 3 == 1
 
 
+def learnt_labels(labels: DataFrame) -> DataFrame:
+    return labels.where(~held_out()).select("doc_id", F.col("toxic").alias("label"))
+
+
 def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """doc_id, held_out, score and predicted (1 from a score of 0.7 on) of every document."""
-    learnt = labels.where(~held_out()).select("doc_id", F.col("toxic").alias("label"))
-    return score_documents(docs, learnt).select(
-        "doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
+    """doc_id, held_out, score and predicted (1 from a score of TOXIC on) of every document."""
+    return score_documents(docs, learnt_labels(labels)).select(
+        "doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"), "score", (F.col("score") >= TOXIC).cast("int").alias("predicted")
     )
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without those predicted to be toxic."""
-    return corpus.without_documents(docs, toxicity_scores(docs, labels).where("predicted = 1"))
+    return docs.where(text_scores(docs, learnt_labels(labels)) < TOXIC)
 
 
 def run_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -63,3 +63,14 @@ def test_filters_keep_columns_and_rows_without_id(spark):
         assert None in {r["doc_id"] for r in kept.collect()}
     mixed = mixing.mixed_corpus(docs)
     assert mixed.columns == docs.columns and mixed.count() > 0
+
+
+def test_filters_and_mix_with_missing_and_repeated_ids(spark):
+    # Made up for this test: equal rows, one id for two texts, copies without an id.
+    same, other, copied, single = (" ".join(f"{w}{i}" for i in range(40)) for w in ("same", "other", "copied", "single"))
+    rows = [(1, same)] * 3 + [(2, same), (2, other)] + [(None, copied)] * 2 + [(3, single)]
+    docs = spark.createDataFrame([(i, t, "a") for i, t in rows], "doc_id long, text string, source string")
+    for kept in (exact_dedup.drop_copies(docs), simhash.drop_near_copies(docs)):
+        assert sorted(r["text"] for r in kept.collect()) == sorted([same, other, copied, single])
+    mixed = mixing.mixed_corpus(docs, share=2.0).collect()
+    assert sorted((str(r["doc_id"]), r["text"]) for r in mixed) == sorted((str(i), t) for i, t in rows * 2)
