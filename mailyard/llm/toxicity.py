@@ -22,7 +22,11 @@ from pyspark.sql import functions as F
 from mailyard.llm import corpus
 
 WINDOW, STRIDE = 32, 16
-UNITS, WORD_SIZE, TRIGRAM_SIZE, TRIGRAMS, MOST_TRIGRAMS = 8, 8, 4, 4096, 16
+UNITS, WORD_SIZE, TRIGRAM_SIZE, TRIGRAMS = 8, 8, 4, 4096
+# Runs without blanks that are longer than LONGEST are read in pieces of up to PIECE characters.
+LONGEST, PIECE = 24, 16
+# Marks next to two letters or digits part words; those between single letters may spell one.
+PARTING = re.compile(r"(?<=[^\W_]{2})(?:[^\w\u0300-\u1fff]|_)+|(?:[^\w\u0300-\u1fff]|_)+(?=[^\W_]{2})")
 LETTERS = re.compile(r"[^\W\d_]+")
 PADDING, HALF = "", np.float32(0.5)
 # Documents are toxic from this score on.
@@ -40,12 +44,26 @@ def plain_word(word: str) -> str:
     return word.lower() if word.isalpha() else "".join(LETTERS.findall(word.lower()))
 
 
-def trigram_numbers(words: list[str]) -> np.ndarray:
-    """Numbers of each word's first character trigrams, with its ends marked; 0 fills up."""
-    framed = np.array([f"<{w}>".encode() for w in words], f"S{MOST_TRIGRAMS + 2}")
-    octets = framed.view(np.uint8).reshape(len(words), -1).astype(np.int64)
-    mixed = (octets[:, :-2] * 31 + octets[:, 1:-1]) * 37 + octets[:, 2:]
-    return np.where(octets[:, 2:] > 0, 1 + mixed % (TRIGRAMS - 1), 0)
+def split_words(text: str) -> list[str]:
+    """The text's words; very long ones, as in writing without blanks, in pieces."""
+    words = text.split()
+    if max(map(len, words), default=0) <= LONGEST:
+        return words
+    pieces = []
+    for word in words:
+        parts = [word] if len(word) <= LONGEST else [p[at : at + PIECE] for p in PARTING.split(word) for at in range(0, len(p), PIECE)]
+        pieces += parts or [word]
+    return pieces
+
+
+def trigram_numbers(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers of all words' character trigrams, with the words' ends marked, and the word each is in."""
+    framed = [f"<{w}>".encode() for w in words]
+    octets = np.frombuffer(b"".join(framed), np.uint8).astype(np.int64)
+    word = np.repeat(np.arange(len(words)), [len(f) for f in framed])
+    inside = word[:-2] == word[2:]
+    mixed = (octets[:-2] * 31 + octets[1:-1]) * 37 + octets[2:]
+    return 1 + mixed[inside] % (TRIGRAMS - 1), word[2:][inside]
 
 
 def sums_by_number(numbers: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
@@ -78,14 +96,14 @@ class Network:
             self.weights[f"{way}_bias"] = np.zeros(3 * UNITS)
         self.weights = {k: v.astype(np.float32) for k, v in self.weights.items()}
 
-    def word_inputs(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Input vectors of words, with their vocabulary and trigram numbers."""
+    def word_inputs(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, tuple[np.ndarray, np.ndarray]]:
+        """Input vectors of words, with their vocabulary numbers and trigrams."""
         numbers = np.array([self.words.get(w, 0) for w in words], np.int64)
-        trigrams = trigram_numbers(words)
-        used = (trigrams > 0)[:, :, None]
-        mean = (self.weights["trigram"][trigrams] * used).sum(1) / np.maximum(used.sum(1), 1)
+        trigrams, places = trigram_numbers(words)
+        sums = sums_by_number(places, self.weights["trigram"][trigrams], len(words))
+        mean = sums / np.maximum(np.bincount(places, minlength=len(words)), 1)[:, None]
         known = self.weights["word"][numbers] * (numbers > 0)[:, None]
-        return np.concatenate([known, mean], 1).astype(np.float32), numbers, trigrams
+        return np.concatenate([known, mean], 1).astype(np.float32), numbers, (trigrams, places)
 
     def projected(self, inputs: np.ndarray, way: str) -> np.ndarray:
         return inputs @ self.weights[f"{way}_in"] + self.weights[f"{way}_bias"]
@@ -128,7 +146,7 @@ class Network:
     def gradients(self, words: list[str], windows: np.ndarray, labels: np.ndarray) -> dict[str, np.ndarray]:
         """Gradients of the mean log loss, by back-propagation through time."""
         u, weights = UNITS, self.weights
-        inputs, numbers, trigrams = self.word_inputs(words)
+        inputs, numbers, (trigrams, places) = self.word_inputs(words)
         ways = {way: self.read(self.projected(inputs, way), windows, way, training=True) for way in ("ahead", "back")}
         states = np.concatenate([ways["ahead"][0], ways["back"][0]], 2)
         shares, pooled, scores = self.pool(states, windows > 0)
@@ -158,9 +176,8 @@ class Network:
             found[f"{way}_in"] = inputs.T @ to_projected
             to_inputs += to_projected @ weights[f"{way}_in"].T
         found["word"] = sums_by_number(numbers, to_inputs[:, :WORD_SIZE] * (numbers > 0)[:, None], len(weights["word"]))
-        each = to_inputs[:, WORD_SIZE:] / np.maximum((trigrams > 0).sum(1), 1)[:, None]
-        found["trigram"] = sums_by_number(trigrams.ravel(), np.repeat(each, MOST_TRIGRAMS, 0), TRIGRAMS)
-        found["trigram"][0] = 0
+        each = to_inputs[:, WORD_SIZE:] / np.maximum(np.bincount(places, minlength=len(words)), 1)[:, None]
+        found["trigram"] = sums_by_number(trigrams, each[places], TRIGRAMS)
         return found
 
 
@@ -248,7 +265,7 @@ class Scorer(dict):
             self.reset()
         windows, counts = [], []
         for text in texts:
-            numbers = [self[w] for w in text.split()]
+            numbers = [self[w] for w in split_words(text)]
             starts = np.array(window_starts(len(numbers)))
             padded = np.zeros(starts[-1] + WINDOW, np.int64)
             padded[: len(numbers)] = numbers
@@ -278,7 +295,7 @@ def sample_windows(docs: DataFrame, labelled: DataFrame, most_rows: int, most_wi
         for batch in batches:
             rows = []
             for document, text, label in zip(batch["doc_id"], batch["text"], batch["label"]):
-                words = text.split()
+                words = split_words(text)
                 starts = window_starts(len(words))
                 for at in starts[:: -(-len(starts) // most_windows)]:
                     rows.append((document, " ".join(plain_word(w) for w in words[at : at + WINDOW]), label))

@@ -208,6 +208,15 @@ def test_toxicity_gradients():
         assert gradient[place] == pytest.approx((ends[0] - ends[1]) / 0.02, rel=0.1, abs=1e-4)
 
 
+def test_toxicity_reads_runs_without_blanks_to_their_end():
+    scorer = toxicity.Scorer(toxicity.Network(["idiot"]))
+    # Made up for this test.
+    for start, ends in (("日本語の文章" * 40, ("馬鹿", "元気")), ("x" * 18, ("idiot", "lucky")), ("what.a.very/nice_day." * 5, ("idiot", "lucky"))):
+        scores = scorer.score(pd.Series([start + end for end in ends]))
+        assert scores[0] != scores[1]
+    assert toxicity.split_words("so.you_are/such.an.i.d.i.o.t.today") == ["so", "you", "are", "such", "an", "i.d.i.o.t", "today"]
+
+
 def test_toxicity_on_held_out_rows(spark):
     draw = random.Random(4)
     plain = [f"word{chr(97 + i)}{chr(97 + j)}" for i in range(12) for j in range(12)]
