@@ -84,6 +84,11 @@ def randomness(value: Column) -> Column:
     letters = F.lit(None).cast("string")
     for _, shape, alphabet in reversed(ENCODINGS):
         letters = F.when(value.rlike(shape), F.lit(alphabet)).otherwise(letters)
+    return bind(letters, lambda found: F.when(found.isNotNull(), alphabet_randomness(value, found)))
+
+
+def alphabet_randomness(value: Column, letters: Column) -> Column:
+    """p-value of the hypothesis that the string was drawn at random from the alphabet ``letters``."""
     # One spelling for each symbol: URL-safe base64 as plain, other encodings in the alphabet's case.
     plain = F.translate(value, "-_", "+/")
     same_case = F.when(F.length(letters) == 64, plain).when(F.length(letters) == 32, value).otherwise(F.lower(value))
@@ -91,7 +96,7 @@ def randomness(value: Column) -> Column:
         F.filter(F.split(same_case, ""), lambda c: c != ""), lambda c: (F.position(c, letters) - 1).cast("double")
     )
     cells = F.length(letters).cast("double")
-    return F.when(letters.isNotNull(), bind(codes, lambda xs: combined_p_value(xs, cells)))
+    return bind(codes, lambda xs: combined_p_value(xs, cells))
 
 
 def combined_p_value(xs: Column, cells: Column) -> Column:
@@ -117,18 +122,22 @@ def combined_p_value(xs: Column, cells: Column) -> Column:
     return F.exp(-half) * (1 + half + half * half / 2)
 
 
+def key_symbols(run: Column) -> Column:
+    """The run's symbols of its encoding: in one case only, marks join parts and aren't among them."""
+    return F.when(run.rlike("[a-z]") & run.rlike("[A-Z]"), run).otherwise(F.translate(run, "-_+/", ""))
+
+
 def candidates(text: Column) -> Column:
-    """Long runs of key characters with letters and digits: (start, kind_no, kind, stop, p)."""
+    """Long runs of key characters with letters, and not mostly marks as ruled lines are: (span, p)."""
     runs = F.filter(
         F.zip_with(
             spans(text, CANDIDATE, "random", 4),
             F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0)),
-            lambda span, run: F.struct(span.alias("span"), run.alias("run")),
+            lambda span, run: F.struct(span.alias("span"), key_symbols(run).alias("run")),
         ),
-        lambda r: r["run"].rlike("[0-9]") & r["run"].rlike("[A-Za-z]"),
+        lambda r: r["run"].rlike("[A-Za-z]") & (2 * F.length(r["run"]) >= r["span"]["stop"] - r["span"]["start"]),
     )
-    tested = F.transform(runs, lambda r: F.struct(r["span"].alias("span"), randomness(r["run"]).alias("p")))
-    return F.filter(tested, lambda t: t["p"].isNotNull())
+    return F.transform(runs, lambda r: F.struct(r["span"].alias("span"), randomness(r["run"]).alias("p")))
 
 
 def length_band(size: Column) -> Column:

@@ -145,6 +145,17 @@ def test_secrets(spark):
     assert texts[60][first["start"] : first["stop"]].endswith(keys[0])
 
 
+def test_secrets_in_one_case_with_marks_or_without_digits(spark):
+    draw = random.Random(3)
+    lower, letters = "abcdefghijklmnopqrstuvwxyz0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"
+    # Invented credentials, drawn here.
+    keys = ["key-" + "".join(draw.choices(lower, k=32)) for _ in range(30)]
+    keys += ["".join(draw.choices(lower.upper(), k=30)) + "_A/" for _ in range(30)] + ["".join(draw.choices(letters, k=24)) for _ in range(30)]
+    found = secrets.find_secrets(frame(spark, [*keys, "-" * 40 + "a"])).orderBy("doc_id").collect()
+    hits = [any(s["kind"] == "random" for s in r["found"]) for r in found]
+    assert all(sum(hits[at : at + 30]) >= 27 for at in (0, 30, 60)) and not hits[90]
+
+
 def test_text_counts_equal_brute_force():
     draw = random.Random(2)
     for _ in range(50):
