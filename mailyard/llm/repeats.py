@@ -4,29 +4,37 @@ Suffixes are told apart by their first ``threshold`` bytes only (their window),
 one digit at a time, and leave the sort as soon as they are alone. The most
 significant digit is the gram of the window with the least hash: equal windows
 have it at the same place, and neighbouring windows mostly share it, so a run
-of suffixes takes part as one row. The second digit is the run's whole text.
-Only runs that agree in the first digit and not in the second are opened and
-sorted window by window. Groups that are still together at the end are exactly
-the repeated windows. About one run in 70 bytes moves, not the text.
+of suffixes takes part as one row. Runs that agree in that digit are equal as a
+whole, or are cut into shorter runs, whose digit is all that their windows have
+in common, and at last into single windows. Groups that are still together at
+the end are exactly the repeated windows. About one row for 70 bytes moves, not
+the text.
 """
 
 from __future__ import annotations
 
 import hashlib
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest, xxh64_intdigest
+from pyspark.sql.window import Window
+from xxhash import xxh3_64_intdigest
 
 from mailyard.llm import corpus
 
 # Windows looked at together, so a very long text needs little memory.
 BLOCK = 1 << 19
-RUNS = "doc_id string, digest long, first int, windows int, gram long, content long"
-WINDOWS = "gram long, content long, place int, window long"
+# Windows in a row when runs are cut, and the last pass, which tells single windows apart.
+WIDTHS = (8, 1)
+RUN = "doc_id string, digest long, first int, windows int, gram int, settled boolean, digit long, whole long"
+RUN_SCHEMA = pa.schema(
+    [("doc_id", pa.string()), ("digest", pa.int64()), ("first", pa.int32()), ("windows", pa.int32()), ("gram", pa.int32())]
+    + [("settled", pa.bool_()), ("digit", pa.int64()), ("whole", pa.int64())]
+)
 RESULT = "doc_id string, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
 
 
@@ -67,8 +75,22 @@ def window_runs(text: bytes, threshold: int) -> Iterator[tuple[int, int, int]]:
         yield from zip((starts + at).tolist(), counts.tolist(), (places[starts] + at).tolist())
 
 
-def signed(number: int) -> int:
-    return number - (1 << 64) if number >> 63 else number
+def hashed(text: bytes) -> int:
+    """A signed 64-bit hash."""
+    return xxh3_64_intdigest(text) - (1 << 63)
+
+
+def cut_run(first: int, windows: int, gram: int, width: int) -> Iterator[tuple[int, int, int]]:
+    """The run in stretches of ``width`` windows, counted from its gram: (first, windows, last window of the grid cell).
+
+    Equal windows of two runs so fall into equal cells, wherever the runs begin.
+    """
+    at = first
+    while at < first + windows:
+        last = gram - (gram - at) // width * width
+        count = min(last + 1, first + windows) - at
+        yield at, count, last
+        at += count
 
 
 def columns(batch: pa.RecordBatch, *names: str) -> Iterator[tuple]:
@@ -77,97 +99,91 @@ def columns(batch: pa.RecordBatch, *names: str) -> Iterator[tuple]:
 
 
 def arrow_rows(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema) if rows else pa.RecordBatch.from_pylist([], schema)
+    values = zip(*rows) if rows else [[]] * len(schema)
+    return pa.RecordBatch.from_arrays([pa.array(v, f.type) for v, f in zip(values, schema)], schema=schema)
 
 
 def in_slices(rows: Iterator[tuple], schema: pa.Schema, size: int = 100_000) -> Iterator[pa.RecordBatch]:
-    held = []
-    for row in rows:
-        held.append(row)
-        if len(held) == size:
-            yield arrow_rows(held, schema)
-            held = []
-    yield arrow_rows(held, schema)
+    while held := list(itertools.islice(rows, size)):
+        yield arrow_rows(held, schema)
 
 
 def find_runs(texts: DataFrame, threshold: int) -> DataFrame:
-    """Every run of windows with its first two digits."""
+    """Every run of windows with its digit (the gram) and the hash of its whole text."""
     size = gram_size(threshold)
-    schema = pa.schema([("doc_id", pa.string()), ("digest", pa.int64()), ("first", pa.int32()), ("windows", pa.int32()), ("gram", pa.int64()), ("content", pa.int64())])
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from in_slices(
-                (
-                    (doc_id, digest, first, count, signed(xxh64_intdigest(text[gram : gram + size])), signed(xxh3_64_intdigest(text[first : first + count - 1 + threshold])))
-                    for doc_id, digest, text in columns(batch, "doc_id", "digest", "text")
-                    for first, count, gram in window_runs(text, threshold)
-                ),
-                schema,
+            rows = (
+                (doc_id, digest, first, count, gram, False, hashed(text[gram : gram + size]), hashed(text[first : first + count - 1 + threshold]))
+                for doc_id, digest, text in columns(batch, "doc_id", "digest", "text")
+                for first, count, gram in window_runs(text, threshold)
             )
+            yield from in_slices(rows, RUN_SCHEMA)
 
-    return texts.mapInArrow(runs, RUNS)
+    return texts.mapInArrow(runs, RUN)
 
 
-def open_runs(texts: DataFrame, samples: DataFrame, threshold: int) -> DataFrame:
-    """Every single window of the sampled runs, by the hash of its bytes."""
-    schema = pa.schema([("gram", pa.int64()), ("content", pa.int64()), ("place", pa.int32()), ("window", pa.int64())])
+def cut_runs(texts: DataFrame, runs: DataFrame, threshold: int, width: int) -> DataFrame:
+    """The runs cut into stretches of ``width`` windows; a stretch's digit is the text that all windows of its cell share."""
 
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from in_slices(
-                (
-                    (run["gram"], run["content"], i, signed(xxh3_64_intdigest(text[run["first"] + i : run["first"] + i + threshold])))
-                    for text, runs in columns(batch, "text", "runs")
-                    for run in runs
-                    for i in range(run["windows"])
-                ),
-                schema,
+            rows = (
+                (doc_id, digest, at, count, r["gram"], r["settled"], hashed(text[last : last - width + 1 + threshold]), hashed(text[at : at + count - 1 + threshold]))
+                for doc_id, digest, text, runs in columns(batch, "doc_id", "digest", "text", "runs")
+                for r in runs
+                for at, count, last in cut_run(r["first"], r["windows"], r["gram"], width)
             )
+            yield from in_slices(rows, RUN_SCHEMA)
 
-    by_text = samples.groupBy("doc_id", "digest").agg(F.collect_list(F.struct("first", "windows", "gram", "content")).alias("runs"))
+    by_text = runs.groupBy("doc_id", "digest").agg(F.collect_list(F.struct("first", "windows", "gram", "settled")).alias("runs"))
+    # Written, so that Spark knows its size: while it is small, the texts stay where they are.
     by_text = corpus.stored(by_text, "repeats")
-    return texts.join(by_text, same_text(texts, by_text)).select("text", "runs").mapInArrow(windows, WINDOWS)
+    return texts.join(by_text, same_text(texts, by_text)).select(texts["doc_id"], texts["digest"], "text", "runs").mapInArrow(stretches, RUN)
 
 
 def same_text(left: DataFrame, right: DataFrame) -> Column:
     return (left["digest"] == right["digest"]) & left["doc_id"].eqNullSafe(right["doc_id"])
 
 
+def sort_pass(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Group runs by digit; return those that repeat as a whole, and those to be cut further.
+
+    Of equal runs only one goes on, marked as settled: it is there for others
+    that may share some of its windows.
+    """
+    runs = corpus.stored(runs, "repeats")
+    shared = corpus.stored(runs.groupBy("digit").count().where("count > 1").select("digit"), "repeats")
+    runs = corpus.stored(runs.join(shared, "digit"), "repeats")
+    one = F.min(F.struct("doc_id", "digest", "first", "windows", "gram", "settled")).alias("one")
+    texts = corpus.stored(runs.groupBy("digit", "whole").agg(F.count("*").alias("copies"), one), "repeats")
+    repeated = runs.where("not settled").join(texts.where("copies > 1").select("digit", "whole"), ["digit", "whole"])
+    mixed = corpus.stored(texts.groupBy("digit").count().where("count > 1").select("digit"), "repeats")
+    further = texts.join(mixed, "digit").select("one.*", "copies").withColumn("settled", F.expr("settled or copies > 1"))
+    return repeated.select("doc_id", "digest", "first", "windows"), further.drop("copies")
+
+
 def repeated_windows(texts: DataFrame, threshold: int) -> DataFrame:
-    """Per text with repeats: doc_id, digest and its repeated windows as (first, windows) stretches."""
-    runs = corpus.stored(find_runs(texts, threshold), "repeats")
-    # First digit: a gram that is there once has no repeated window.
-    shared = corpus.stored(runs.groupBy("gram").count().where("count > 1").select("gram"), "repeats")
-    runs = corpus.stored(runs.join(shared, "gram"), "repeats")
-    # Second digit: equal runs repeat as a whole, and one of them stands for all.
-    sample = F.min(F.struct("doc_id", "digest", "first", "windows")).alias("sample")
-    contents = corpus.stored(runs.groupBy("gram", "content").agg(F.count("*").alias("copies"), sample), "repeats")
-    mixed = corpus.stored(contents.groupBy("gram").count().where("count > 1").select("gram"), "repeats")
-    # Last: the windows of runs that differ somewhere.
-    opened = contents.join(mixed, "gram").select("gram", "content", "sample.*")
-    windows = corpus.stored(open_runs(texts, opened, threshold), "repeats")
-    # A row that is there twice has its windows opened twice, at one and the same place.
-    spot = F.struct("content", "place")
-    again = windows.groupBy("gram", "window").agg(F.min(spot).alias("low"), F.max(spot).alias("high")).where("low <> high")
-    again = corpus.stored(again.select("gram", "window"), "repeats")
-    places = windows.join(again, ["gram", "window"]).groupBy("gram", "content").agg(F.collect_set("place").alias("places"))
-    whole = F.col("copies") > 1
-    found = corpus.stored(
-        contents.join(places, ["gram", "content"], "left").where(whole | F.col("places").isNotNull()).select("gram", "content", F.when(~whole, F.col("places")).alias("places")),
-        "repeats",
-    )
-    stretches = F.when(F.col("places").isNull(), F.array(F.struct("first", "windows"))).otherwise(
-        F.transform("places", lambda p: F.struct((F.col("first") + p).alias("first"), F.lit(1).alias("windows")))
-    )
-    by_text = runs.join(found, ["gram", "content"]).groupBy("doc_id", "digest").agg(F.flatten(F.collect_set(stretches)).alias("stretches"))
-    return corpus.stored(by_text, "repeats")
+    """Per text with repeats: doc_id, digest and its repeated windows as (first, stop) stretches."""
+    repeated, further = sort_pass(find_runs(texts, threshold))
+    for width in WIDTHS:
+        if width < threshold:
+            more, further = sort_pass(cut_runs(texts, further, threshold, width))
+            repeated = repeated.union(more)
+    # Join stretches that touch, so that what goes back to the texts stays small.
+    in_text = Window.partitionBy("doc_id", "digest").orderBy("first")
+    stop = F.col("first") + F.col("windows")
+    touching = repeated.distinct().withColumn("stop", stop).withColumn("new", F.col("first") > F.max("stop").over(in_text.rowsBetween(Window.unboundedPreceding, -1)))
+    numbered = touching.withColumn("part", F.sum(F.coalesce("new", F.lit(True)).cast("int")).over(in_text.rowsBetween(Window.unboundedPreceding, 0)))
+    joined = numbered.groupBy("doc_id", "digest", "part").agg(F.min("first").alias("first"), F.max("stop").alias("stop"))
+    return corpus.stored(joined.groupBy("doc_id", "digest").agg(F.collect_list(F.struct("first", "stop")).alias("stretches")), "repeats")
 
 
 def without_stretches(text: bytes, stretches: list[dict] | None, threshold: int) -> tuple[bytes, int]:
     """The text without all bytes that the given windows cover, and the number of gaps."""
     spans = []
-    for start, stop in sorted((s["first"], s["first"] + s["windows"] - 1 + threshold) for s in stretches or []):
+    for start, stop in sorted((s["first"], s["stop"] - 1 + threshold) for s in stretches or []):
         if spans and start <= spans[-1][1]:
             spans[-1][1] = max(spans[-1][1], stop)
         else:
