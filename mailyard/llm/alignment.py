@@ -29,7 +29,7 @@ from tokenizers import Tokenizer
 
 from mailyard.llm import corpus
 from mailyard.llm.bpe import byte_symbols, vocabulary_path
-from mailyard.llm.chunks import spread, text_chunks
+from mailyard.llm.chunks import distinct, spread, text_chunks
 
 BYTE_LEVEL, PIECES = "byte_bpe_50k.json", "piece_bpe_32k.model"
 # A single space between two words.
@@ -40,15 +40,14 @@ DOC = pa.struct(
     [("doc_id", pa.string()), ("n_a", pa.int64()), ("n_b", pa.int64()), ("n_groups", pa.int64()), ("n_links", pa.int64())]
     + [("groups_sha256", pa.string()), ("n_words", pa.int64())]
 )
-CHUNK_SCHEMA = pa.schema(
-    [("docs", pa.list_(DOC)), ("words", pa.binary()), ("links", pa.binary()), ("pairs", pa.list_(pa.struct([("a", pa.int32()), ("b", pa.int32()), ("docs", pa.int64())])))]
-)
+PAIR = pa.struct([("a", pa.int32()), ("b", pa.int32()), ("docs", pa.int64())])
+CHUNK_SCHEMA = pa.schema([("docs", pa.list_(DOC)), ("words", pa.binary()), ("links", pa.binary()), ("pairs", pa.list_(PAIR))])
 DOC_FIELDS = "doc_id string, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string"
 CHUNK_FIELDS = f"docs array<struct<{DOC_FIELDS}, n_words long>>, words binary, links binary, pairs array<struct<a int, b int, docs long>>"
 
 
 class Aligner:
-    """Aligns single words and remembers them: (groups as text, tokens of A, of B, groups, links)."""
+    """Aligns distinct words and remembers them by number."""
 
     def __init__(self, byte_level: str, pieces: bytes):
         self.first = Tokenizer.from_str(byte_level)
@@ -58,73 +57,118 @@ class Aligner:
         self.second = SentencePieceProcessor(model_proto=pieces)
         of_symbol = {s: b for b, s in enumerate(byte_symbols())}
         vocabulary = json.loads(byte_level)["model"]["vocab"]
-        self.first_bytes = {i: bytes(of_symbol[s] for s in token) for token, i in vocabulary.items() if all(s in of_symbol for s in token)}
+        first = [b""] * (max(vocabulary.values()) + 1)
+        for token, i in vocabulary.items():
+            first[i] = bytes(of_symbol[s] for s in token if s in of_symbol)
         names = [self.second.id_to_piece(i) for i in range(self.second.get_piece_size())]
-        self.second_bytes = [
-            bytes([int(name[3:5], 16)]) if self.second.is_byte(i) else name.replace("▁", " ").encode() for i, name in enumerate(names)
-        ]
+        second = [bytes([int(n[3:5], 16)]) if self.second.is_byte(i) else n.replace("▁", " ").encode() for i, n in enumerate(names)]
+        # Bytes and their number for each id, and the id as text before each mark.
+        self.bytes, self.lengths = (first, second), [np.array([*map(len, x)]) for x in (first, second)]
+        self.names = [f"{i}{mark}" for mark in ",|;" for i in range(max(len(first), len(second)))]
+        self.name_lengths = np.array([*map(len, self.names)])
         self.forget()
 
     def forget(self) -> None:
-        self.numbers, self.groups, self.sizes, self.links = {}, [], [], []
+        """Words by number: their groups as text (None if the tokens don't give back the word), sizes and links."""
+        self.numbers, self.groups, self.sizes, self.links = {}, [], np.zeros((0, 4), np.int64), np.zeros(0, np.int64)
 
     def learn(self, words: list[str]) -> None:
-        """Align words not seen before. A word whose tokens don't give back its text has no groups."""
-        for word, a in zip(words, self.first.encode_batch([" " + w for w in words], add_special_tokens=False)):
-            pieces = [(p.id, p.end + 1) for p in self.second.encode(word, return_type="proto").pieces]
-            found = self.align(" " + word, a.ids, [i for i, _ in pieces], a.offsets, [end for _, end in pieces])
-            groups, links = found or (None, [])
-            self.numbers[word] = len(self.groups)
-            self.groups.append(groups)
-            self.sizes.append((len(a.ids), len(pieces), groups.count("|") if found else 0, len(links)))
-            self.links.append(links)
-
-    def align(self, text: str, a: list[int], b: list[int], a_spans: list[tuple[int, int]], b_ends: list[int]) -> tuple[str, list[int]] | None:
-        """The word's groups as text, and its links as a * 2^32 + b."""
-        a_bytes, b_bytes = [self.first_bytes[i] for i in a], [self.second_bytes[i] for i in b]
-        if not b"".join(a_bytes) == b"".join(b_bytes) == text.encode():
-            return None
-        a_ends = [stop for _, stop in a_spans]
-        if not text.isascii():  # spans end with characters; tokens may end inside them
-            a_ends, b_ends = np.cumsum([len(x) for x in a_bytes]).tolist(), np.cumsum([len(x) for x in b_bytes]).tolist()
-        groups, links, at_a, at_b = [], [], 0, 0
-        for end in sorted({*a_ends}.intersection(b_ends)):
-            # The last token of each that ends here: a token may be empty in neither.
-            to_a, to_b = a_ends.index(end, at_a) + 1, b_ends.index(end, at_b) + 1
-            groups.append(f"{','.join(map(str, a[at_a:to_a]))}|{','.join(map(str, b[at_b:to_b]))}")
-            links += [x << 32 | y for x in a[at_a:to_a] for y in b[at_b:to_b]]
-            at_a, at_b = to_a, to_b
-        return ";".join(groups), links
+        """Align words not seen before: as one text, but for those with white space at an end."""
+        self.align([w for w in words if w == w.strip()])
+        for word in words:
+            if word != word.strip():
+                self.align([word])
+
+    def align(self, words: list[str]) -> None:
+        if not words:
+            return
+        text = " " + " ".join(words)
+        found, pieces = self.first.encode(text, add_special_tokens=False), self.second.encode(text[1:], return_type="proto").pieces
+        ids = np.array(found.ids), np.fromiter((p.id for p in pieces), np.int64, len(pieces))
+        if any(b"".join(map(of.__getitem__, i.tolist())) != text.encode() for of, i in zip(self.bytes, ids)):
+            if len(words) > 1:  # find the word at fault
+                self.align(words[: len(words) // 2])
+                self.align(words[len(words) // 2 :])
+            else:
+                self.remember(words, [None], np.zeros((1, 4), np.int64), np.zeros(0, np.int64))
+            return
+        chars = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+        char_ends = np.cumsum(1 + (chars > 0x7F) + (chars > 0x7FF) + (chars > 0xFFFF))
+        spans = char_ends[np.array(found.offsets)[:, 1] - 1], np.fromiter((p.end + 1 for p in pieces), np.int64, len(pieces))
+        ends = [exact_ends(span, of[i]) for span, of, i in zip(spans, self.lengths, ids)]
+        shared = np.intersect1d(*ends, assume_unique=True)
+        group = [np.searchsorted(shared, e) for e in ends]
+        in_group = [np.bincount(g, minlength=len(shared)) for g in group]
+        # Each word's last group, tokens and links.
+        word_ends = char_ends[np.cumsum([len(w) + 1 for w in words]) - 1]
+        n_groups = np.searchsorted(shared, word_ends) + 1
+        n_links = np.cumsum(in_group[0] * in_group[1])[n_groups - 1]
+        sizes = [np.searchsorted(ends[0], word_ends) + 1, np.searchsorted(ends[1], word_ends) + 1, n_groups, n_links]
+        partners = in_group[1][group[0]]
+        links = np.repeat(ids[0], partners) << 32 | ids[1][spread((np.cumsum(in_group[1]) - in_group[1])[group[0]], partners)]
+        self.remember(words, self.written(ids, group, n_groups), np.diff(np.stack(sizes, axis=1), axis=0, prepend=0), links)
+
+    def written(self, ids: tuple[np.ndarray, np.ndarray], group: list[np.ndarray], n_groups: np.ndarray) -> list[str]:
+        """Every word's groups as ``a1,a2|b1;``."""
+        last = [np.append(g[1:] != g[:-1], True) for g in group]
+        codes = np.concatenate([i + len(self.names) // 3 * (mark * end) for i, mark, end in zip(ids, (1, 2), last)])
+        in_order = np.argsort(np.concatenate([2 * group[0], 2 * group[1] + 1]), kind="stable")
+        of_group = np.concatenate(group)[in_order]
+        codes = codes[in_order]
+        text, stops = "".join(map(self.names.__getitem__, codes.tolist())), np.cumsum(self.name_lengths[codes])
+        stops = stops[np.searchsorted(of_group, n_groups) - 1].tolist()
+        return [text[a:b] for a, b in zip([0, *stops], stops)]
+
+    def remember(self, words: list[str], groups: list[str | None], sizes: np.ndarray, links: np.ndarray) -> None:
+        self.numbers.update(zip(words, range(len(self.groups), len(self.groups) + len(words))))
+        self.groups += groups
+        self.sizes, self.links = np.concatenate([self.sizes, sizes]), np.concatenate([self.links, links])
 
     def chunk(self, doc_ids: list, texts: list[str]) -> dict:
         """A chunk of texts as one row: its documents, their words by number, each word's links, and all pairs."""
         if len(self.groups) > MOST_WORDS:
             self.forget()
-        docs, words = [], []
+        digests, words = [], []
         for at in range(0, len(texts), 200):
             split = [BETWEEN_WORDS.split(t) if t else [] for t in texts[at : at + 200]]
             self.learn(sorted({w for ws in split for w in ws}.difference(self.numbers)))
-            for doc_id, found in zip(doc_ids[at : at + 200], split):
-                numbers = [self.numbers[w] for w in found]
-                groups = [self.groups[n] for n in numbers]
+            for found in split:
+                numbers = [*map(self.numbers.__getitem__, found)]
+                groups = [*map(self.groups.__getitem__, numbers)]
                 if None in groups:
                     numbers, groups = [], []
-                sizes = np.array([self.sizes[n] for n in numbers], np.int64).reshape(-1, 4).sum(axis=0).tolist()
-                digest = hashlib.sha256(";".join(groups).encode()).hexdigest() if groups else ""
-                docs.append(dict(zip(DOC.names, (doc_id, *sizes, digest, len(numbers)), strict=True)))
+                digests.append(hashlib.sha256("".join(groups)[:-1].encode()).hexdigest() if groups else "")
                 words.append(np.array(numbers, np.int64))
+        n_words = np.array([*map(len, words)], np.int64)
         used, words = np.unique(np.concatenate([np.zeros(0, np.int64), *words]), return_inverse=True)
-        links = [self.links[n] for n in used]
-        counts = np.array([len(x) for x in links], np.int64)
-        pairs, links = np.unique(np.array([p for x in links for p in x], np.int64), return_inverse=True)
+        sizes, first_link = self.sizes[used], (np.cumsum(self.sizes[:, 3]) - self.sizes[:, 3])[used]
+        pairs, links = np.unique(self.links[spread(first_link, sizes[:, 3])], return_inverse=True)
         # Documents that hold each pair: each document's different words first, then their different pairs.
-        doc_of = np.repeat(np.arange(len(docs)), [d["n_words"] for d in docs])
-        held = np.unique(doc_of << 32 | words)
-        start, n = (np.cumsum(counts) - counts)[held & 0xFFFFFFFF], counts[held & 0xFFFFFFFF]
-        in_docs = np.unique(np.repeat(held >> 32, n) << 32 | links[spread(start, n)])
+        held = distinct(np.repeat(np.arange(len(texts)), n_words) << 32 | words)
+        start, n = (np.cumsum(sizes[:, 3]) - sizes[:, 3])[held & 0xFFFFFFFF], sizes[held & 0xFFFFFFFF, 3]
+        in_docs = distinct(np.repeat(held >> 32, n) << 32 | links[spread(start, n)])
         held_by = np.bincount(in_docs & 0xFFFFFFFF, minlength=len(pairs))
-        rows = pa.StructArray.from_arrays([(pairs >> 32).astype(np.int32), (pairs & 0xFFFFFFFF).astype(np.int32), held_by], names=["a", "b", "docs"])
-        return {"docs": docs, "words": packed(words), "links": packed(counts, links), "pairs": rows}
+        columns = [pa.array(doc_ids, pa.string()), *map(pa.array, sums(sizes.T[:, words], n_words)), pa.array(digests, pa.string()), pa.array(n_words)]
+        return {
+            "docs": pa.StructArray.from_arrays(columns, fields=list(DOC)),
+            "words": packed(words),
+            "links": packed(sizes[:, 3], links),
+            "pairs": pa.StructArray.from_arrays([(pairs >> 32).astype(np.int32), (pairs & 0xFFFFFFFF).astype(np.int32), held_by], fields=list(PAIR)),
+        }
+
+
+def exact_ends(span_ends: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Where tokens end, in bytes: at the end of their span, unless that isn't as long as their bytes.
+
+    A token that holds part of a character has the span of the whole
+    character; there the lengths of the decoded tokens decide.
+    """
+    return np.where(np.diff(span_ends, prepend=0) == lengths, span_ends, np.cumsum(lengths))
+
+
+def sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Each row's sums over neighbouring stretches of the given sizes."""
+    return np.diff(np.cumsum(np.pad(values, ((0, 0), (1, 0))), axis=1)[:, np.cumsum(np.pad(sizes, (1, 0)))])
 
 
 def packed(*numbers: np.ndarray) -> bytes:
@@ -146,8 +190,8 @@ def aligned_chunks(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame:
         aligner = Aligner(*models.value)
         for part in text_chunks(batches):
             row = aligner.chunk(part.column("doc_id").to_pylist(), part.column("text").to_pylist())
-            pairs = pa.ListArray.from_arrays(pa.array([0, len(row["pairs"])], pa.int32()), row["pairs"])
-            yield pa.RecordBatch.from_arrays([pa.array([row["docs"]], pa.list_(DOC)), pa.array([row["words"]]), pa.array([row["links"]]), pairs.cast(CHUNK_SCHEMA.field("pairs").type)], schema=CHUNK_SCHEMA)
+            listed = [pa.ListArray.from_arrays([0, len(v)], v) if isinstance(v, pa.Array) else pa.array([v]) for v in row.values()]
+            yield pa.RecordBatch.from_arrays([v.cast(f.type) for v, f in zip(listed, CHUNK_SCHEMA)], schema=CHUNK_SCHEMA)
 
     texts = docs.select(F.col("doc_id").cast("string").alias("doc_id"), corpus.whole_text().alias("text"))
     return texts.mapInArrow(align, CHUNK_FIELDS)
@@ -189,7 +233,6 @@ def align_tokenizers(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame
             of_pair[:, place] = best, count
             (words, _), (counts, links) = unpacked(row.column("words")[0].as_py()), unpacked(row.column("links")[0].as_py())
             # Sums over the links of a word, then over the words of a document.
-            sums = lambda values, sizes: np.diff(np.cumsum(np.pad(values, ((0, 0), (1, 0))), axis=1)[:, np.cumsum(np.pad(sizes, (1, 0)))])
             of_doc = sums(sums(of_pair[:, links], counts)[:, words], docs.field("n_words").to_numpy())
             yield pa.RecordBatch.from_arrays([*[docs.field(name) for name, _ in fields], *map(pa.array, of_doc)], schema=schema)
 

@@ -26,3 +26,9 @@ def spread(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The numbers starts[i], starts[i] + 1, ... (counts[i] of them) for every i in turn."""
     before = np.cumsum(counts) - counts
     return np.arange(counts.sum()) + np.repeat(starts - before, counts)
+
+
+def distinct(numbers: np.ndarray) -> np.ndarray:
+    """The different numbers in order; sorting is several times faster here than np.unique's hash table."""
+    ordered = np.sort(numbers)
+    return ordered[np.diff(ordered, prepend=ordered[:1] - 1) != 0]
