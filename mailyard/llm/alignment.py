@@ -20,7 +20,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -29,7 +28,7 @@ from tokenizers import Tokenizer
 
 from mailyard.llm import corpus
 from mailyard.llm.bpe import byte_symbols, vocabulary_path
-from mailyard.llm.chunks import distinct, spread, text_chunks
+from mailyard.llm.chunks import distinct, packed, spread, text_chunks, unpacked
 
 BYTE_LEVEL, PIECES = "byte_bpe_50k.json", "piece_bpe_32k.model"
 # A single space between two words.
@@ -171,16 +170,6 @@ def sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.diff(np.cumsum(np.pad(values, ((0, 0), (1, 0))), axis=1)[:, np.cumsum(np.pad(sizes, (1, 0)))])
 
 
-def packed(*numbers: np.ndarray) -> bytes:
-    """Lists of numbers, compressed, behind the length of the first."""
-    return len(numbers[0]).to_bytes(8, "little") + zstandard.compress(np.concatenate(numbers).astype("<u4").tobytes(), 1)
-
-
-def unpacked(data: bytes) -> tuple[np.ndarray, np.ndarray]:
-    numbers = np.frombuffer(zstandard.decompress(data[8:]), "<u4").astype(np.int64)
-    return numbers[: int.from_bytes(data[:8], "little")], numbers[int.from_bytes(data[:8], "little") :]
-
-
 def aligned_chunks(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame:
     spark = docs.sparkSession
     with open(byte_level, encoding="utf-8") as first, open(pieces, "rb") as second:
