@@ -25,6 +25,10 @@ from mailyard.llm.chunks import distinct, packed, text_chunks, unpacked
 
 # Bytes of text whose phrases one summary holds.
 PARTITION_TEXT = 32 << 20
+# Bytes of text whose phrases are counted together before they meet others.
+CHUNK_TEXT = 4 << 20
+# Places in a summary for each one needed; with more, fewer rare phrases survive beside the frequent ones.
+ROOM = 4
 # What each byte is: part of a word, a gap between words, or an end that no phrase crosses.
 WORD, GAP, END = 0, 1, 2
 KINDS = np.zeros(256, np.uint8)
@@ -79,7 +83,7 @@ def counted_chunks(docs: DataFrame, longest: int, parts: int) -> DataFrame:
     """Chunks of one language each: their words, and their phrases counted by hash."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_chunks(batches):
+        for part in text_chunks(batches, CHUNK_TEXT):
             for lang in part.column("lang").unique().to_pylist():
                 words, tokens, pieces = split_text(part.filter(pc.equal(part.column("lang"), lang)).column("text"))
                 numbers = [places(keys, parts) for _, keys in phrase_keys(lang, words, tokens, pieces, longest)]
@@ -130,7 +134,7 @@ def surviving_keys(chunks: DataFrame, least: int) -> DataFrame:
     def survive(rows: pa.Table) -> pa.Table:
         held = [unpacked(data) for data in rows["keys"].to_pylist()]
         held = [(np.cumsum(keys), counts) for keys, counts in held]
-        summary = Summary(sum(int(counts.sum()) for _, counts in held) // least + 1)
+        summary = Summary(sum(int(counts.sum()) for _, counts in held) * ROOM // least + 1)
         for keys, counts in held:
             summary.merge(keys, counts)
         frequent = summary.frequent(least)

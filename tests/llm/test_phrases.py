@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 
-from mailyard.llm import chunks, phrases
+from mailyard.llm import phrases
 from mailyard.llm.corpus import UPPER
 
 
@@ -35,7 +35,7 @@ def test_equals_brute_force(spark, monkeypatch):
     words = ["the", "The", "of", "új", "x-ray", "b\x1cc", "日本", *"abcdefgh"]
     text = lambda: "".join(draw.choice(words[: draw.randrange(4, len(words))]) + draw.choice([" ", " ", "  ", "\t", ", ", ".\n"]) for _ in range(draw.randrange(150)))
     rows = [(draw.choice(["en", "en", "hu", "und", None]), text()) for _ in range(150)] + [("en", None), (None, ""), ("xx", " . ")]
-    monkeypatch.setattr(chunks, "CHUNK", 3000)
+    monkeypatch.setattr(phrases, "CHUNK_TEXT", 3000)
     docs = spark.createDataFrame([(*r, 1) for r in rows], "lang string, text string, a int")
     for longest, least, share, count in ((3, 10, 50, 2000), (4, 3, 70, 5), (2, 1, 50, 20)):
         found = [tuple(r) for r in phrases.mine_phrases(docs, longest, least, share, count).collect()]
