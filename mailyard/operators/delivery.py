@@ -32,6 +32,7 @@ RETRY_AFTER_PAD = 0.5
 WAIT_SERVER_ERROR = 2.0
 WAIT_GATEWAY_TIMEOUT = 5.0
 WAIT_TRANSPORT = 0.0
+DEFERRED_ERROR = "Rate limited, deferred to second pass."
 SERVER_ERRORS = (500, 502, 503)
 
 ATTEMPT_COLUMNS = (
@@ -56,9 +57,8 @@ def retry_after_seconds(raw: Column) -> Column:
     return F.when(n.isNotNull(), F.greatest(n, F.lit(0)))
 
 
-def label_attempts(attempts: DataFrame) -> DataFrame:
-    """Outcome, wait and error text of each distinct recorded attempt."""
-    a = distinct_by_copies(attempts, list(ATTEMPT_COLUMNS))
+def label_attempts(a: DataFrame) -> DataFrame:
+    """Outcome, wait and error text of each recorded attempt."""
     code, first = F.col("status_code"), F.col("attempt_no") == 1
     ra = retry_after_seconds(F.col("retry_after"))
     is_2xx = code.between(200, 299)
@@ -77,18 +77,15 @@ def label_attempts(attempts: DataFrame) -> DataFrame:
         .when(code.isNull(), F.lit(WAIT_TRANSPORT))
     )
     labelled = a.withColumn("outcome", outcome)
-    error = (
-        F.when(code == 429, F.lit("HTTP 429"))
-        .when((F.col("outcome") == "failed") & code.isNotNull(), F.concat(F.lit("HTTP "), code.cast("string")))
-        .when((F.col("outcome") == "failed") & code.isNull(), F.col("error_text"))
-    )
+    failure = F.coalesce(F.concat(F.lit("HTTP "), code.cast("string")), F.col("error_text"))
+    error = F.when(F.col("outcome") == "failed", failure).when(F.col("outcome") == "deferred", F.lit(DEFERRED_ERROR))
     return labelled.withColumn(
         "wait_seconds", F.when(F.col("outcome") == "retry", wait)
     ).withColumn("error", error)
 
 
 def attempt_outcomes(attempts: DataFrame) -> DataFrame:
-    return label_attempts(attempts).select(
+    return label_attempts(distinct_by_copies(attempts, list(ATTEMPT_COLUMNS))).select(
         "attempt_id", "campaign_contact_id", "pass_no", "attempt_no", "outcome", "wait_seconds", "error"
     )
 
@@ -117,57 +114,63 @@ SELECT attempt_id, campaign_contact_id, pass_no, attempt_no, outcome,
        WHEN status_code IN (500, 502, 503) THEN 2.0
        WHEN status_code = 504 THEN 5.0
        ELSE 0.0 END AS wait_seconds,
-  CASE WHEN status_code = 429 THEN 'HTTP 429'
-       WHEN outcome = 'failed' AND status_code IS NOT NULL THEN 'HTTP ' || CAST(status_code AS VARCHAR)
-       WHEN outcome = 'failed' THEN error_text END AS error
+  CASE WHEN outcome = 'deferred' THEN 'Rate limited, deferred to second pass.'
+       WHEN outcome = 'failed' THEN coalesce('HTTP ' || CAST(status_code AS VARCHAR), error_text) END AS error
 FROM c
 """
 
 
-def final_outcomes(attempts: DataFrame, with_details: bool = False) -> DataFrame:
+def deciding_attempts(attempts: DataFrame) -> DataFrame:
+    """Per recipient, the deciding attempt of each pass and whether its first attempt was seen.
+
+    The deciding attempt is the non-retry attempt with the smallest attempt
+    number. Repeated records change nothing, and neither does their order, so
+    the same aggregate serves as the keyed state of a stream.
+    """
+    detail = F.struct("attempt_no", "outcome", "error", "run_id", "response_body")
+    decides = F.col("outcome") != "retry"
+
+    def of_pass(n: int) -> list[Column]:
+        here = F.col("pass_no") == n
+        first = F.max(here & (F.col("attempt_no") == 1))
+        return [F.min_by(detail, F.when(here & decides, F.col("attempt_no"))).alias(f"p{n}"), first.alias(f"p{n}_first")]
+
+    return label_attempts(attempts).groupBy("campaign_contact_id").agg(*of_pass(1), *of_pass(2))
+
+
+def decided_results(deciding: DataFrame) -> DataFrame:
     """One result per recipient: pass 1's deciding attempt, or pass 2's when pass 1 deferred.
 
-    The deciding attempt of a pass is its non-retry attempt with the smallest
-    attempt number, found with ``min_by`` (partial aggregation per task).
-    With ``with_details`` the result also carries the run id, the deciding
-    response and ``settled``: whether a record still to arrive could change
-    it (a decision on attempt 2 is settled only once attempt 1 of that pass
-    has been seen, and a pass-2 decision also needs pass 1 settled).
+    ``settled`` tells whether a record still to arrive could change it: a
+    decision on attempt 2 is settled only once attempt 1 of that pass has been
+    seen, and a pass-2 decision also needs pass 1 settled.
     """
-    lab = label_attempts(attempts)
-    detail = F.struct("attempt_no", "outcome", "error", "run_id", "response_body", "attempt_id")
-    deciding = F.when(F.col("outcome") != "retry", F.col("attempt_no"))
-    per_pass = lab.groupBy("campaign_contact_id", "pass_no").agg(
-        F.min_by(detail, deciding).alias("d"),
-        F.max(F.col("attempt_no") == 1).alias("has_first"),
-    )
-    per_pass = per_pass.where(F.col("d").isNotNull()).withColumn(
-        "d", F.struct("d.*", ((F.col("d.attempt_no") == 1) | F.col("has_first")).alias("settled"))
-    )
-    both = per_pass.groupBy("campaign_contact_id").agg(
-        F.max(F.when(F.col("pass_no") == 1, F.col("d"))).alias("p1"),
-        F.max(F.when(F.col("pass_no") == 2, F.col("d"))).alias("p2"),
-    )
+    settled = [(F.col(f"p{n}.attempt_no") == 1) | F.col(f"p{n}_first") for n in (1, 2)]
     use_p2 = (F.col("p1.outcome") == "deferred") & F.col("p2").isNotNull()
     d = F.when(use_p2, F.col("p2")).otherwise(F.col("p1"))
-    settled = F.when(use_p2, F.col("p1.settled") & F.col("p2.settled")).otherwise(F.col("p1.settled"))
-    decided = both.where(F.col("p1").isNotNull()).select(
+    decided = deciding.where(F.col("p1").isNotNull()).select(
         "campaign_contact_id",
         d.alias("d"),
-        F.when(use_p2, F.lit(2)).otherwise(F.lit(1)).alias("decided_pass"),
-        settled.alias("settled"),
+        F.when(use_p2, 2).otherwise(1).alias("decided_pass"),
+        # A deferral waits for the second pass.
+        F.when(use_p2, settled[0] & settled[1]).otherwise(settled[0] & (F.col("p1.outcome") != "deferred")).alias("settled"),
     )
-    status = F.when(F.col("d.outcome") == "deferred", F.lit("retrying")).otherwise(F.col("d.outcome"))
-    cols = [
+    return decided.select(
         "campaign_contact_id",
-        status.alias("status"),
+        F.when(F.col("d.outcome") == "deferred", F.lit("retrying")).otherwise(F.col("d.outcome")).alias("status"),
         (F.col("d.attempt_no") - 1).cast("int").alias("retry_count"),
         F.when(F.col("d.outcome") == "failed", F.col("d.error")).alias("error"),
         F.col("decided_pass").cast("int").alias("decided_pass"),
-    ]
-    if with_details:
-        cols += [F.col("d.run_id").alias("run_id"), F.col("d.response_body").alias("response_body"), "settled"]
-    return decided.select(*cols)
+        F.col("d.run_id").alias("run_id"),
+        F.col("d.response_body").alias("response_body"),
+        "settled",
+    )
+
+
+def final_outcomes(attempts: DataFrame, with_details: bool = False) -> DataFrame:
+    """One result per recipient; with details also the run id, the deciding response and ``settled``."""
+    results = decided_results(deciding_attempts(attempts))
+    return results if with_details else results.drop("run_id", "response_body", "settled")
 
 
 FINAL_OUTCOMES_SQL = (

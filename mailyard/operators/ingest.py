@@ -115,7 +115,7 @@ def mapped_rows(files: DataFrame, rows: DataFrame, profile: str = "basic") -> Da
 def pack_extra_fields(cells: Column, names: Column, extra_idx: Column, tags: Column) -> Column:
     """Map of stripped header -> cleaned cell for non-blank extra cells, plus tags.
 
-    The upload's tags (when not null) go under 'tags' unless an extra column
+    The upload's tags (when there are any) go under 'tags' unless an extra column
     named 'tags' has a non-blank cell, which wins. A later column whose
     stripped header repeats an earlier one replaces it.
     """
@@ -126,7 +126,7 @@ def pack_extra_fields(cells: Column, names: Column, extra_idx: Column, tags: Col
         ),
     )
     entries = F.filter(entries, lambda e: e["value"].isNotNull() & (e["value"] != ""))
-    tag_entry = F.when(tags.isNotNull(), F.array(F.struct(F.lit("tags").alias("key"), tags.alias("value"))))
+    tag_entry = F.when(tags != "", F.array(F.struct(F.lit("tags").alias("key"), tags.alias("value"))))
     no_entries = F.array().cast("array<struct<key:string,value:string>>")
     entries = F.concat(F.coalesce(tag_entry, no_entries), entries)
     last_wins = F.filter(
@@ -550,7 +550,7 @@ cells AS (
   SELECT file_id, row_no, 1 + i AS ord, key, value FROM kept WHERE value IS NOT NULL AND value <> ''
   UNION ALL
   SELECT u.file_id, u.row_no, 0 AS ord, 'tags' AS key, acc.tags AS value
-  FROM upload_rows u JOIN acc USING (file_id) WHERE acc.tags IS NOT NULL
+  FROM upload_rows u JOIN acc USING (file_id) WHERE acc.tags <> ''
 ), last AS (
   SELECT file_id, row_no, key, arg_max(value, ord) AS value FROM entries GROUP BY file_id, row_no, key
 ), packed AS (

@@ -1,138 +1,149 @@
-"""Streaming delivery results: commit and running campaign progress.
-
-Attempt records arrive in received order, with repeats and records that
-arrive days late. The stream keeps two keyed stores, both written per
-micro-batch under a folder named by the batch id:
-
-* ``attempts``: every record seen (repeats are removed when read, by id);
-* ``results``: for each recipient touched by the batch, its final outcome
-  recomputed from all of its attempts seen so far.
-
-A recipient's current result is its result from the latest batch that
-touched it. Every attempt of a recipient touches it, so once all records
-have arrived the current results equal the batch result over the whole
-table, whatever the arrival order. Applying the current results (keyed by
-result id) gives the same enrolments, logs and counters as the batch job,
-and campaign progress is an aggregate of the same results. A restart
-resumes from the checkpoint; a replayed batch finds its committed output.
+"""Streaming delivery results: tables and campaign progress that follow every micro-batch.
+
+The stream's state is keyed by recipient and holds the deciding attempt of each
+pass, so a batch costs what its own records cost, however long the history is.
+Repeated records and late ones leave the state as any other order would.
+
+Each batch brings the recipients it changed, and writes plain Parquet folders
+under one folder of tables, replacing only the partitions that hold them:
+
+* ``campaign_contacts``, ``contacts`` and ``campaigns``: the current tables.
+  Enrolments also carry the recipient's latest ``outcome`` and the batch that
+  applied it; a result is applied once no later record can change it.
+* ``email_logs``: the log entries, in one partition for each batch.
+* ``progress``: sent, failed and deferred recipients per campaign.
+
+A batch that is run again after a stop writes the same rows once more.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailyard import defaults
-from mailyard.operators.delivery import ATTEMPT_COLUMNS, apply_result_rows, final_outcomes, result_id
-from mailyard.plans.writes import finished_batches, finished_try, write_once
-from mailyard.session import checkpoint_dir
+from mailyard.functions.frames import save
+from mailyard.operators.delivery import apply_result_rows, deciding_attempts, decided_results, result_id
+from mailyard.plans.writes import committed, folder_names
+from mailyard.sources.tables import Tables
 
 ATTEMPT_SCHEMA = (
     "attempt_id bigint, run_id string, campaign_contact_id bigint, pass_no int, attempt_no int, "
     "status_code int, retry_after string, response_body string, error_text string, "
     "attempted_at timestamp, received_at timestamp"
 )
-RESULT_SCHEMA = (
-    "campaign_contact_id bigint, status string, retry_count int, error string, decided_pass int, "
-    "run_id string, response_body string, settled boolean, decided_epoch bigint"
-)
-APPLIED_SCHEMA = (
-    "result_id string, campaign_contact_id bigint, campaign_id bigint, contact_id bigint, status string, "
-    "retry_count int, error string, response_body string, run_id string"
-)
-PROGRESS_SCHEMA = "campaign_id bigint, d_sent bigint, d_failed bigint, d_deferred bigint"
+OUTCOME = ("status", "retry_count", "error", "run_id", "response_body", "settled")
+OUTCOME_TYPE = "struct<status string, retry_count int, error string, run_id string, response_body string, settled boolean>"
+APPLIED = ("sent", "failed")
+# The batch number under which results still waiting at the end are applied.
+LAST_BATCH = 2**31 - 1
 
-STATUS_COUNTERS = (("sent", "d_sent"), ("failed", "d_failed"), ("retrying", "d_deferred"))
 
+def part_of(key: str, parts: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(parts)).cast("int")
 
-def _latest_before(spark: SparkSession, out_dir: str, epoch: int, touched: DataFrame) -> DataFrame:
-    stored = finished_batches(spark, f"{out_dir}/results", RESULT_SCHEMA, before=epoch)
-    mine = stored.join(touched, "campaign_contact_id", "left_semi")
-    latest = F.max_by(F.col("status"), F.col("decided_epoch"))
-    return mine.groupBy("campaign_contact_id").agg(latest.alias("status"))
 
+def write_parts(df: DataFrame, path: str, by: str = "part") -> None:
+    """Write rows, replacing just the partitions that they belong to."""
+    writer = df.hint("rebalance", by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(by).parquet(path)
 
-def progress_deltas(previous: DataFrame, current: DataFrame, enrolments: DataFrame) -> DataFrame:
-    """Per campaign, how the counters move when ``current`` replaces ``previous``."""
-    signed = previous.select("campaign_contact_id", "status", F.lit(-1).alias("sign")).unionByName(
-        current.select("campaign_contact_id", "status", F.lit(1).alias("sign"))
-    )
-    owners = enrolments.select(F.col("id").alias("campaign_contact_id"), "campaign_id")
-    return (
-        signed.join(owners, "campaign_contact_id")
-        .groupBy("campaign_id")
-        .agg(*[F.sum(F.when(F.col("status") == s, F.col("sign")).otherwise(0)).alias(c) for s, c in STATUS_COUNTERS])
-    )
 
+def open_tables(base: Tables, tables_dir: str, parts: int = 64) -> None:
+    """Lay out the tables that the stream changes, unless an earlier run has done so.
 
-def commit_batch(spark: SparkSession, batch: DataFrame, epoch: int, out_dir: str, enrolments: DataFrame | None = None) -> None:
-    results_path = f"{out_dir}/results/epoch={epoch}"
-    if finished_try(spark, results_path):
+    An enrolment lies with the others of its campaign, so that a batch touches
+    the campaigns that are being sent. ``parts`` is the number of partitions.
+    """
+    if committed(base.spark, f"{tables_dir}/opened"):
         return
-    write_once(spark, batch.select(*ATTEMPT_COLUMNS), f"{out_dir}/attempts/epoch={epoch}")
-    seen = finished_batches(spark, f"{out_dir}/attempts", ATTEMPT_SCHEMA, before=epoch + 1)
-    touched = batch.select("campaign_contact_id").distinct()
-    mine = seen.join(touched, "campaign_contact_id", "left_semi")
-    results = final_outcomes(mine, with_details=True).withColumn("decided_epoch", F.lit(epoch).cast("bigint"))
-    if enrolments is not None:
-        # The results are saved first, so the deltas and the results agree.
-        checkpoint_dir(spark)
-        results = results.checkpoint(eager=True)
-        previous = _latest_before(spark, out_dir, epoch, touched)
-        write_once(spark, progress_deltas(previous, results, enrolments), f"{out_dir}/progress/epoch={epoch}")
-        write_once(spark, newly_applied(spark, results, enrolments, out_dir, epoch), f"{out_dir}/applied/epoch={epoch}")
-    write_once(spark, results, results_path)
-
-
-APPLIED_COLUMNS = (
-    "result_id",
-    "campaign_contact_id",
-    "campaign_id",
-    "contact_id",
-    "status",
-    "retry_count",
-    "error",
-    "response_body",
-    "run_id",
-)
-
-
-def _with_owner(results: DataFrame, enrolments: DataFrame) -> DataFrame:
-    owners = enrolments.select(F.col("id").alias("campaign_contact_id"), "campaign_id", "contact_id")
-    return results.join(owners, "campaign_contact_id").withColumn(
-        "result_id", result_id(F.col("run_id"), F.col("campaign_contact_id"))
+    enrolments = base.campaign_contacts.withColumn("outcome", F.lit(None).cast(OUTCOME_TYPE)).withColumn("applied_batch", F.lit(None).cast("int"))
+    layout = {
+        "campaign_contacts": enrolments.withColumn("part", part_of("campaign_id", parts)),
+        "contacts": base.contacts.withColumn("part", part_of("id", parts)),
+        "campaigns": base.campaigns.withColumn("last_batch", F.lit(-1)).withColumn("part", part_of("id", parts)),
+    }
+    for name, df in layout.items():
+        write_parts(df, f"{tables_dir}/{name}")
+    base.spark.range(parts).write.parquet(f"{tables_dir}/opened")
+
+
+def table_parts(spark: SparkSession, path: str, hits: DataFrame, key: str) -> DataFrame:
+    """The partitions of a table that hold the keys of ``hits`` (a column named ``key``)."""
+    table = spark.read.parquet(path)
+    found = table.select(F.col(key).alias("key"), "part").join(hits.select("key"), "key", "left_semi")
+    # At most one row for each partition of the table.
+    return table.where(F.col("part").isin([r["part"] for r in found.select("part").distinct().collect()]))
+
+
+def last_log_id(base: Tables, tables_dir: str, batch: int) -> DataFrame:
+    """A log of one row, with the largest id so far; only the newest batch is read for it."""
+    written = [int(n.split("=")[1]) for n in folder_names(base.spark, f"{tables_dir}/email_logs") if n.startswith("batch=")]
+    earlier = [b for b in written if b < batch]
+    logs = base.spark.read.parquet(f"{tables_dir}/email_logs/batch={max(earlier)}") if earlier else base.email_logs
+    return logs.agg(F.max("id").alias("id")).withColumn("result_id", F.lit(None).cast("string"))
+
+
+def merge_outcomes(enrolments: DataFrame, changes: DataFrame, batch: int) -> DataFrame:
+    """Enrolments with the latest outcomes; those that can be applied now get this batch's number."""
+    new = changes.select(F.col("campaign_contact_id").alias("id"), F.struct(*OUTCOME).alias("new"))
+    merged = enrolments.join(new, "id", "left").withColumn("outcome", F.coalesce("new", "outcome"))
+    ready = F.col("new").isNotNull() & F.col("outcome.settled") & F.col("outcome.status").isin(*APPLIED)
+    first = F.coalesce("applied_batch", F.when(ready, F.lit(batch)))
+    return merged.withColumn("applied_batch", first).select(*enrolments.columns)
+
+
+def commit_batch(changes: DataFrame, batch: int, base: Tables, tables_dir: str, as_of=defaults.AS_OF) -> None:
+    """Bring the tables up to date with the results that a batch changed."""
+    spark = base.spark
+    changes = save(changes)
+    if changes.isEmpty():
+        return
+    hits = changes.select(F.col("campaign_contact_id").alias("key"))
+    enrolments = save(merge_outcomes(table_parts(spark, f"{tables_dir}/campaign_contacts", hits, "id"), changes, batch))
+    results = enrolments.where(F.col("applied_batch") == batch).select(
+        F.col("id").alias("campaign_contact_id"), "campaign_id", "contact_id", "outcome.*"
     )
-
-
-def newly_applied(spark: SparkSession, results: DataFrame, enrolments: DataFrame, out_dir: str, epoch: int) -> DataFrame:
-    """Settled sent or failed results not applied by an earlier batch: the log rows to append."""
-    ready = _with_owner(results.where(F.col("settled") & F.col("status").isin("sent", "failed")), enrolments)
-    done = finished_batches(spark, f"{out_dir}/applied", APPLIED_SCHEMA, before=epoch).select("result_id")
-    return ready.join(done, "result_id", "left_anti").select(*APPLIED_COLUMNS)
+    results = results.withColumn("result_id", result_id(F.col("run_id"), F.col("campaign_contact_id")))
+    if "result_id" in base.email_logs.columns:
+        results = results.join(base.email_logs.select("result_id"), "result_id", "left_anti")
+    results = save(results)
+    if not results.isEmpty():
+        contacts = table_parts(spark, f"{tables_dir}/contacts", results.select(F.col("contact_id").alias("key")), "id")
+        campaigns = table_parts(spark, f"{tables_dir}/campaigns", results.select(F.col("campaign_id").alias("key")), "id")
+        logs = last_log_id(base, tables_dir, batch)
+        applied = apply_result_rows(results, enrolments, contacts, campaigns, logs, as_of, base.email_templates)
+        write_parts(applied.new_logs.withColumn("batch", F.lit(batch)), f"{tables_dir}/email_logs", "batch")
+        write_parts(applied.contacts, f"{tables_dir}/contacts")
+        # Counters move once: what this batch counted before a stop stays as it is.
+        moved = applied.campaigns.where(F.col("last_batch") < batch).withColumn("last_batch", F.lit(batch))
+        write_parts(moved.unionByName(campaigns.where(F.col("last_batch") >= batch)), f"{tables_dir}/campaigns")
+        enrolments = applied.enrolments
+    count = lambda status: F.count_if(F.col("outcome.status") == status)
+    counts = enrolments.groupBy("part", "campaign_id").agg(count("sent").alias("sent"), count("failed").alias("failed"), count("retrying").alias("deferred"))
+    write_parts(counts, f"{tables_dir}/progress")
+    write_parts(enrolments, f"{tables_dir}/campaign_contacts")
 
 
 def run_delivery_stream(
-    spark: SparkSession,
-    landing_dir: str,
-    out_dir: str,
-    checkpoint: str,
-    files_per_batch: int = 10,
-    enrolments: DataFrame | None = None,
+    base: Tables, landing_dir: str, tables_dir: str, checkpoint: str, files_per_batch: int = 10, as_of=defaults.AS_OF, parts: int = 64
 ) -> None:
     """Process every landed attempt file that is available now, then stop.
 
-    With ``enrolments`` each batch also appends the results it settles to the
-    applied-results log (once per result id) and writes progress deltas per
-    campaign, read as running counters by ``running_progress``.
+    ``base`` holds the tables to start from. The same ``tables_dir`` and
+    ``checkpoint`` continue where an earlier run stopped.
     """
+    open_tables(base, tables_dir, parts)
     stream = (
-        spark.readStream.schema(ATTEMPT_SCHEMA)
+        base.spark.readStream.schema(ATTEMPT_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
         .option("recursiveFileLookup", "true")
         .parquet(landing_dir)
     )
     query = (
-        stream.writeStream.foreachBatch(lambda df, epoch: commit_batch(spark, df, epoch, out_dir, enrolments))
+        decided_results(deciding_attempts(stream))
+        .writeStream.outputMode("update")
+        .foreachBatch(lambda df, batch: commit_batch(df, batch, base, tables_dir, as_of))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -140,80 +151,23 @@ def run_delivery_stream(
     query.awaitTermination()
 
 
-def current_results(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Each recipient's result from the latest batch that touched it."""
-    stored = finished_batches(spark, f"{out_dir}/results", RESULT_SCHEMA)
-    cols = [c for c in stored.columns if c not in ("campaign_contact_id", "decided_epoch")]
-    latest = F.max_by(F.struct(*cols), F.col("decided_epoch"))
-    return stored.groupBy("campaign_contact_id").agg(latest.alias("r")).select("campaign_contact_id", "r.*")
-
-
-def committed_state(
-    spark: SparkSession,
-    out_dir: str,
-    enrolments: DataFrame,
-    contacts: DataFrame,
-    campaigns: DataFrame,
-    logs: DataFrame,
-    as_of=defaults.AS_OF,
-):
-    """Tables after applying the stream's results once each.
-
-    Results the stream applied batch by batch (settled ones) are taken from
-    its log of applied results; once the input is complete, results still
-    waiting for an earlier attempt are applied as they stand. Result ids
-    already present in ``logs`` are skipped.
-    """
-    current = current_results(spark, out_dir).where(F.col("status").isin("sent", "failed"))
-    res = _with_owner(current, enrolments).select(*APPLIED_COLUMNS)
-    applied = finished_batches(spark, f"{out_dir}/applied", APPLIED_SCHEMA)
-    res = applied.unionByName(res.join(applied.select("result_id"), "result_id", "left_anti"))
-    if "result_id" in logs.columns:
-        done = logs.select("result_id").where(F.col("result_id").isNotNull()).distinct()
-        res = res.join(done, "result_id", "left_anti")
-    return apply_result_rows(res, enrolments, contacts, campaigns, logs, as_of)
-
-
-def campaign_progress_from_results(spark: SparkSession, out_dir: str, enrolments: DataFrame, campaigns: DataFrame) -> DataFrame:
-    """Sent, failed, deferred and pending per campaign with at least one result."""
-    res = current_results(spark, out_dir)
-    owners = enrolments.select(F.col("id").alias("campaign_contact_id"), "campaign_id")
-    counts = (
-        res.join(owners, "campaign_contact_id")
-        .groupBy("campaign_id")
-        .agg(
-            F.count_if(F.col("status") == "sent").alias("sent"),
-            F.count_if(F.col("status") == "failed").alias("failed"),
-            F.count_if(F.col("status") == "retrying").alias("deferred"),
-        )
-    )
-    totals = campaigns.select(F.col("id").alias("campaign_id"), "total_recipients")
-    return counts.join(totals, "campaign_id", "left").select(
-        "campaign_id",
-        "sent",
-        "failed",
-        "deferred",
-        F.greatest(F.coalesce(F.col("total_recipients"), F.lit(0)) - F.col("sent") - F.col("failed"), F.lit(0))
-        .cast("bigint")
-        .alias("pending"),
-    )
+def close_run(base: Tables, tables_dir: str, as_of=defaults.AS_OF) -> None:
+    """Apply results that still wait for an earlier attempt, once the input is known to be complete."""
+    waiting = F.col("applied_batch").isNull() & F.col("outcome.status").isin(*APPLIED)
+    left = base.spark.read.parquet(f"{tables_dir}/campaign_contacts").where(waiting)
+    left = left.select(F.col("id").alias("campaign_contact_id"), "outcome.*").withColumn("settled", F.lit(True))
+    commit_batch(left, LAST_BATCH, base, tables_dir, as_of)
 
 
-def running_progress(spark: SparkSession, out_dir: str, campaigns: DataFrame) -> DataFrame:
-    """Sent, failed, deferred and pending per campaign from the progress deltas so far."""
-    deltas = finished_batches(spark, f"{out_dir}/progress", PROGRESS_SCHEMA)
-    counts = deltas.groupBy("campaign_id").agg(
-        F.sum("d_sent").cast("bigint").alias("sent"),
-        F.sum("d_failed").cast("bigint").alias("failed"),
-        F.sum("d_deferred").cast("bigint").alias("deferred"),
-    ).where((F.col("sent") + F.col("failed") + F.col("deferred")) > 0)
-    totals = campaigns.select(F.col("id").alias("campaign_id"), "total_recipients")
-    return counts.join(totals, "campaign_id", "left").select(
-        "campaign_id",
-        "sent",
-        "failed",
-        "deferred",
-        F.greatest(F.coalesce(F.col("total_recipients"), F.lit(0)) - F.col("sent") - F.col("failed"), F.lit(0))
-        .cast("bigint")
-        .alias("pending"),
-    )
+def applied_enrolments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The enrolments whose result the stream has applied."""
+    applied = spark.read.parquet(f"{tables_dir}/campaign_contacts").where(F.col("applied_batch").isNotNull())
+    return applied.select(F.col("id").alias("campaign_contact_id"), "delivery_status", "retry_count", "last_error_message")
+
+
+def running_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sent, failed, deferred and pending recipients of every campaign with a result so far."""
+    counts = spark.read.parquet(f"{tables_dir}/progress").where("sent + failed + deferred > 0")
+    totals = spark.read.parquet(f"{tables_dir}/campaigns").select(F.col("id").alias("campaign_id"), "total_recipients")
+    pending = F.greatest(F.coalesce("total_recipients", F.lit(0)) - F.col("sent") - F.col("failed"), F.lit(0))
+    return counts.join(totals, "campaign_id", "left").select("campaign_id", "sent", "failed", "deferred", pending.cast("bigint").alias("pending"))

@@ -95,7 +95,7 @@ def clean(cells, i):
 
 def extra_fields(cells, ns, extras, tags):
     out = {}
-    if tags is not None:
+    if tags:
         out["tags"] = tags
     for i in extras:
         v = clean(cells, i)

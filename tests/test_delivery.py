@@ -65,6 +65,9 @@ def test_delivery_rules_table(spark):
         9: ("retrying", 0, None),
         10: ("sent", 0, None),
     }
+    errors = {(r.campaign_contact_id, r.pass_no, r.attempt_no): r.error for r in dv.attempt_outcomes(df).collect()}
+    assert errors[(5, 1, 1)] is None and errors[(8, 1, 1)] is None and errors[(8, 1, 2)] == "TimeoutError()"
+    assert errors[(6, 1, 1)] == "Rate limited, deferred to second pass." and errors[(7, 2, 1)] == "HTTP 429"
     waits = {(r.campaign_contact_id, r.pass_no, r.attempt_no): r.wait_seconds for r in dv.attempt_outcomes(df).collect()}
     assert waits[(5, 1, 1)] == 10.5 and waits[(2, 1, 1)] == 2.0 and waits[(3, 1, 1)] == 5.0 and waits[(8, 1, 1)] == 0.0
 

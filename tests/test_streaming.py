@@ -8,6 +8,7 @@ import datetime as dt
 import os
 import time
 
+import pytest
 from compare import spark_rows
 from pyspark.sql import functions as F
 
@@ -35,45 +36,71 @@ def attempt(aid, cc, p, a, code, received_day, ra=None):
     return (aid, "run-1", cc, p, a, code, ra, "{}", None if code else "TimeoutError()", t, t)
 
 
-def test_delivery_stream_equals_batch_with_repeats_and_late_records(spark, tmp_path):
+def small_base(spark, folder):
+    """Three enrolments in two campaigns, made up for these tests."""
+    day = dt.datetime(2026, 10, 1, tzinfo=UTC)
+    tables = {
+        "campaign_contacts": ([(i, c, p, "pending", None, 0, "") for i, c, p in ((10, 7, 100), (11, 7, 101), (12, 8, 102))],
+                              "id long, campaign_id long, contact_id long, delivery_status string, sent_at timestamp, retry_count int, last_error_message string"),
+        "contacts": ([(i, "N", f"{i}@x.org", None, None, "{}", "pending", True) for i in (100, 101, 102, 103)],
+                     "id long, name string, email string, phone string, college string, extra_fields string, email_status string, is_valid boolean"),
+        "campaigns": ([(7, "A", 1, "running", 5, 0, 0, 5, None, ""), (8, "B", 1, "running", 1, 0, 0, 1, None, "")],
+                      "id long, name string, template_id long, status string, total_recipients int, sent_count int, failed_count int, pending_count int, completed_at timestamp, failure_reason string"),
+        "email_templates": ([(1, "T", "Hello {{ name }}", "b", "", True, True, day)],
+                            "id long, name string, subject string, body_html string, body_plain string, is_active boolean, is_valid boolean, created_at timestamp"),
+        "email_logs": ([(500,)], "id long"),
+    }
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(f"{folder}/{name}.parquet")
+    return Tables(spark, folder)
+
+
+def test_delivery_stream_changes_tables_in_every_batch(spark, tmp_path, monkeypatch):
     schema = delivery_stream.ATTEMPT_SCHEMA
-    first = [attempt(1, 10, 1, 2, 201, 1), attempt(3, 11, 1, 1, 429, 1, "60"), attempt(5, 12, 1, 1, 503, 1)]
+    first = [attempt(1, 10, 1, 2, 201, 1), attempt(3, 11, 1, 1, 429, 1, "60"), attempt(5, 12, 1, 1, 503, 1), attempt(8, 12, 1, 2, 201, 1)]
     second = [
         attempt(1, 10, 1, 2, 201, 1),  # a repeated record
         attempt(2, 10, 1, 1, 401, 4),  # arrives days late and decides recipient 10
-        attempt(4, 11, 2, 1, 201, 2),
-        attempt(6, 12, 1, 2, 500, 2),
+        attempt(4, 11, 2, 2, 201, 2),  # its first attempt never arrives
     ]
-    landing = str(tmp_path / "landing")
+    base = small_base(spark, str(tmp_path / "base"))
+    landing, out, ckpt = (str(tmp_path / n) for n in ("landing", "out", "ckpt"))
+    run = lambda: delivery_stream.run_delivery_stream(base, landing, out, ckpt, files_per_batch=1, parts=4)
+    read = lambda name, *cols: sorted(tuple(r) for r in spark.read.parquet(f"{out}/{name}").select(*cols).collect())
+    progress = lambda: sorted(tuple(r) for r in delivery_stream.running_progress(spark, out).collect())
     now = time.time()
-    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
-    # What a stop in the middle of the first and the second batch's writes leaves behind.
-    for table in ("attempts", "progress", "applied", "results"):
-        for epoch in (0, 1):
-            os.makedirs(f"{out}/{table}/epoch={epoch}/try=stopped/_temporary/0")
-    enrolments = spark.createDataFrame([(10, 7, 100), (11, 7, 101), (12, 8, 102)], "id long, campaign_id long, contact_id long")
-    # The stream stops after the first file and is started again from its
-    # checkpoint when the second file has landed.
     land(spark, first, schema, landing, "a", now - 20)
-    delivery_stream.run_delivery_stream(spark, landing, out, ckpt, files_per_batch=1, enrolments=enrolments)
+    run()
+    # Recipient 10 counts as sent, but isn't applied before its first attempt is known.
+    assert progress() == [(7, 1, 0, 1, 4), (8, 1, 0, 0, 0)]
+    assert read("campaign_contacts", "id", "delivery_status") == [(10, "pending"), (11, "pending"), (12, "sent")]
+    assert read("campaigns", "id", "status", "sent_count", "failed_count", "pending_count") == [(7, "running", 0, 0, 5), (8, "completed", 1, 0, 0)]
     land(spark, second, schema, landing, "b", now - 10)
-    delivery_stream.run_delivery_stream(spark, landing, out, ckpt, files_per_batch=1, enrolments=enrolments)
-    campaigns = spark.createDataFrame([(7, 5), (8, 1)], "id long, total_recipients int")
-    progress = {r.campaign_id: tuple(r)[1:] for r in delivery_stream.running_progress(spark, out, campaigns).collect()}
-    # Recipient 10 counted sent after the first batch, then failed once its late record arrived.
-    assert progress == {7: (1, 1, 0, 3), 8: (0, 1, 0, 0)}
-    got = delivery_stream.current_results(spark, out).select("campaign_contact_id", "status", "retry_count", "error")
-    everything = spark.createDataFrame(first + second, schema)
-    want = delivery.final_outcomes(everything).select("campaign_contact_id", "status", "retry_count", "error")
+    # The second batch stops after its counters are written, and is run again.
+    write, stops = delivery_stream.write_parts, ["progress"]
+
+    def stopping(df, path, *by):
+        if stops and path.endswith(stops[0]):
+            stops.clear()
+            raise RuntimeError("stopped")
+        write(df, path, *by)
+
+    monkeypatch.setattr(delivery_stream, "write_parts", stopping)
+    with pytest.raises(Exception, match="stopped"):
+        run()
+    run()
+    assert progress() == [(7, 1, 1, 0, 3), (8, 1, 0, 0, 0)]
+    assert read("campaigns", "id", "sent_count", "failed_count", "pending_count") == [(7, 0, 1, 4), (8, 1, 0, 0)]
+    delivery_stream.close_run(base, out)
+    run()  # nothing new: nothing changes
+    assert read("campaigns", "id", "status", "sent_count", "failed_count", "pending_count") == [(7, "completed", 1, 1, 3), (8, "completed", 1, 0, 0)]
+    assert read("contacts", "id", "email_status") == [(100, "failed"), (101, "sent"), (102, "sent"), (103, "pending")]
+    logs = read("email_logs", "contact_id", "status", "error_message", "subject_used")
+    assert logs == [(100, "failed", "HTTP 401", "Hello N"), (101, "sent", "", "Hello N"), (102, "sent", "", "Hello N")]
+    assert len(set(read("email_logs", "id"))) == 3 and min(read("email_logs", "id")) > (500,)
+    got = delivery_stream.applied_enrolments(spark, out).select("campaign_contact_id", "delivery_status", "retry_count")
+    want = delivery.final_outcomes(spark.createDataFrame(first + second, schema)).select("campaign_contact_id", "status", "retry_count")
     assert sorted(spark_rows(got)) == sorted(spark_rows(want))
-    assert {r.campaign_contact_id: r.status for r in got.collect()} == {10: "failed", 11: "sent", 12: "failed"}
-    # Recipient 11 settles in the second batch; recipient 10's attempt 2 only
-    # settles once its late attempt 1 arrives, so nothing is applied early.
-    applied = spark.read.parquet(f"{out}/applied").collect()
-    assert sorted((r.campaign_contact_id, r.status, r.epoch) for r in applied) == [(10, "failed", 1), (11, "sent", 1), (12, "failed", 1)]
-    # Restarting on the same checkpoint with nothing new changes nothing.
-    delivery_stream.run_delivery_stream(spark, landing, out, ckpt, files_per_batch=1)
-    assert sorted(spark_rows(delivery_stream.current_results(spark, out).select(*got.columns))) == sorted(spark_rows(got))
 
 
 def log(i, campaign, status, sent_day, written_day, hour=10):
