@@ -98,8 +98,11 @@ def _max_id(contacts: DataFrame) -> int:
     return int(value or 0)
 
 
-def _as_contacts(picked: DataFrame, phone_col: str = "phone") -> DataFrame:
-    """Shape new rows (with ``new_id``) as stored contacts."""
+def as_contacts(picked: DataFrame, phone_col: str = "phone") -> DataFrame:
+    """Shape new rows (with ``new_id``, and extra_fields as a map or as JSON) as stored contacts."""
+    extra = F.col("extra_fields")
+    if picked.schema["extra_fields"].dataType.typeName() == "map":
+        extra = F.to_json(extra)
     college = F.when(F.col("college") == "", F.lit(None)).otherwise(F.col("college"))
     phone = F.when(F.col(phone_col) == "", F.lit(None)).otherwise(F.col(phone_col))
     return picked.select(
@@ -110,7 +113,7 @@ def _as_contacts(picked: DataFrame, phone_col: str = "phone") -> DataFrame:
         F.col("email"),
         phone.alias("phone"),
         college.alias("college"),
-        F.to_json(F.col("extra_fields")).alias("extra_fields"),
+        extra.alias("extra_fields"),
         F.lit("pending").alias("email_status"),
         F.lit(False).alias("is_duplicate"),
         F.lit(True).alias("is_valid"),
@@ -125,7 +128,7 @@ def _new_contacts(judged: DataFrame, winners: DataFrame, files: DataFrame, conta
     offsets = broadcast_if_small(_file_offsets(judged), bound=files)
     picked = judged.join(winners, ["file_id", "row_no"], "left_semi").dropDuplicates(["file_id", "row_no"])
     new_id = F.lit(_max_id(contacts)) + F.col("_offset") + F.col("row_no")
-    return _as_contacts(picked.join(offsets, "file_id").withColumn("new_id", new_id), phone_col)
+    return as_contacts(picked.join(offsets, "file_id").withColumn("new_id", new_id), phone_col)
 
 
 def _next_contacts(contacts: DataFrame, new_contacts: DataFrame) -> DataFrame:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -29,28 +27,14 @@ def committed(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path}/_SUCCESS")
 
 
-def finished_try(spark: SparkSession, path: str) -> str | None:
-    """Where ``write_once`` completed its output for ``path``, if it has."""
-    tries = [f"{path}/{name}" for name in folder_names(spark, path) if name.startswith("try=")]
-    return next((t for t in tries if committed(spark, t)), None)
-
-
-def write_once(spark: SparkSession, df: DataFrame, path: str) -> None:
-    """Write ``df`` under ``path`` unless an earlier attempt completed it.
-
-    Each attempt writes to a folder of its own. What a stop left unfinished
-    stays there unread, and nothing is deleted.
-    """
-    if finished_try(spark, path) is None:
-        df.write.parquet(f"{path}/try={uuid.uuid4().hex}")
-
+def write_parts(df: DataFrame, path: str, by: str = "part") -> None:
+    """Write rows, replacing just the partitions that they belong to."""
+    writer = df.hint("rebalance", by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(by).parquet(path)
 
-def finished_batches(spark: SparkSession, path: str, schema, before: int | None = None) -> DataFrame:
-    """Rows that finished micro-batches (earlier than ``before``) wrote to ``path/epoch=<id>``.
 
-    Without finished batches the result is empty.
-    """
-    epochs = [int(name.split("=")[1]) for name in folder_names(spark, path) if name.startswith("epoch=")]
-    tries = [finished_try(spark, f"{path}/epoch={e}") for e in sorted(epochs) if before is None or e < before]
-    done = [t for t in tries if t]
-    return spark.read.schema(schema).parquet(*done) if done else spark.createDataFrame([], schema)
+def batch_before(spark: SparkSession, path: str, batch: int) -> DataFrame | None:
+    """The newest partition ``batch=<number>`` earlier than ``batch``, if there is one."""
+    numbers = [int(name.split("=")[1]) for name in folder_names(spark, path) if name.startswith("batch=")]
+    earlier = [n for n in numbers if n < batch]
+    return spark.read.parquet(f"{path}/batch={max(earlier)}") if earlier else None

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from mailyard import defaults
 from mailyard.functions.frames import save
 from mailyard.operators.delivery import apply_result_rows, deciding_attempts, decided_results, result_id
-from mailyard.plans.writes import committed, folder_names
+from mailyard.plans.writes import batch_before, committed, write_parts
 from mailyard.sources.tables import Tables
 
 ATTEMPT_SCHEMA = (
@@ -43,12 +43,6 @@ def part_of(key: str, parts: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(parts)).cast("int")
 
 
-def write_parts(df: DataFrame, path: str, by: str = "part") -> None:
-    """Write rows, replacing just the partitions that they belong to."""
-    writer = df.hint("rebalance", by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(by).parquet(path)
-
-
 def open_tables(base: Tables, tables_dir: str, parts: int = 64) -> None:
     """Lay out the tables that the stream changes, unless an earlier run has done so.
 
@@ -78,9 +72,8 @@ def table_parts(spark: SparkSession, path: str, hits: DataFrame, key: str) -> Da
 
 def last_log_id(base: Tables, tables_dir: str, batch: int) -> DataFrame:
     """A log of one row, with the largest id so far; only the newest batch is read for it."""
-    written = [int(n.split("=")[1]) for n in folder_names(base.spark, f"{tables_dir}/email_logs") if n.startswith("batch=")]
-    earlier = [b for b in written if b < batch]
-    logs = base.spark.read.parquet(f"{tables_dir}/email_logs/batch={max(earlier)}") if earlier else base.email_logs
+    logs = batch_before(base.spark, f"{tables_dir}/email_logs", batch)
+    logs = base.email_logs if logs is None else logs
     return logs.agg(F.max("id").alias("id")).withColumn("result_id", F.lit(None).cast("string"))
 
 

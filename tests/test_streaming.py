@@ -147,14 +147,34 @@ def test_daily_rollup_stream_with_late_rows_and_backfill(spark, sf_small, tmp_pa
     assert sorted(spark_rows(got.select(*want.columns))) == sorted(spark_rows(want))
 
 
-def test_import_stream_survives_a_stop_in_its_writes(spark, sf_small, tmp_path):
+def test_import_stream_equals_batch_after_a_stop(spark, sf_small, tmp_path, monkeypatch):
     t = Tables(spark, sf_small)
     landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
-    t.upload_rows.select("file_id", "row_no", "cells").coalesce(1).write.parquet(landing)
-    for table in ("new_contacts", "stats"):
-        os.makedirs(f"{out}/{table}/epoch=0/try=stopped/_temporary/0")
-    for _ in range(2):
-        import_stream.run_import_stream(spark, landing, t.uploaded_files, t.contacts, out, str(tmp_path / "ckpt"))
+    order = [r.file_id for r in t.uploaded_files.orderBy("uploaded_at", "file_id").collect()]
+    now = time.time()
+    for i, part in enumerate((order[:8], order[8:9], order[9:])):
+        rows = t.upload_rows.where(F.col("file_id").isin(part)).collect()
+        land(spark, rows, import_stream.UPLOAD_ROW_SCHEMA, landing, f"c{i}", now - 100 + i)
+    run = lambda: import_stream.run_import_stream(spark, landing, t.uploaded_files, t.contacts, out, str(tmp_path / "ckpt"), files_per_batch=1)
+    write, stops = import_stream.write_parts, [2]
+
+    def stopping(df, path, by):  # the second batch has written its contacts, but not its counts
+        if path.endswith("stats") and stops:
+            stops[0] -= 1
+            if not stops[0]:
+                stops.clear()
+                raise RuntimeError("stopped")
+        write(df, path, by)
+
+    monkeypatch.setattr(import_stream, "write_parts", stopping)
+    with pytest.raises(Exception, match="stopped"):
+        run()
+    run()
+    run()
+    want = import_basic(t.uploaded_files, t.upload_rows, t.contacts)
     got = import_stream.import_stream_stats(spark, out, t.uploaded_files)
-    want = import_basic(t.uploaded_files, t.upload_rows, t.contacts).stats
-    assert sorted(spark_rows(got)) == sorted(spark_rows(want.select(*got.columns)))
+    assert sorted(spark_rows(got)) == sorted(spark_rows(want.stats.select(*got.columns)))
+    contacts = import_stream.import_stream_contacts(spark, t.contacts, out)
+    columns = [c for c in contacts.columns if c != "id"]
+    assert sorted(map(repr, spark_rows(contacts.select(*columns)))) == sorted(map(repr, spark_rows(want.contacts.select(*columns))))
+    assert contacts.select("id").distinct().count() == contacts.count()
