@@ -19,11 +19,10 @@ from mailyard import defaults
 from mailyard.functions.frames import broadcast_if_small, distinct_by_copies, number_saved_rows
 from mailyard.functions.jsontext import is_json, json_map
 from mailyard.functions.text import strip
-from mailyard.functions.timeutil import as_instant, utc_date
+from mailyard.functions.timeutil import as_instant
 from mailyard.operators.templates import merge_queue
 from mailyard.session import checkpoint_dir, new_run_dir
 from mailyard.sources.tables import Tables
-from mailyard.sources.versions import TableVersions
 
 # Seconds to wait before retrying, per response (a Retry-After of at most
 # this many seconds is honoured on the first attempt, plus half a second).
@@ -535,40 +534,25 @@ FROM d LEFT JOIN campaigns k ON k.id = d.campaign_id LEFT JOIN o ON o.campaign_i
 )
 
 
-def write_log_part(new_logs: DataFrame, path: str) -> None:
-    """Append-only log part, partitioned by UTC sent date and sorted by campaign.
-
-    Readers filtering on ``sent_date`` skip whole folders; within a day, rows
-    of one campaign sit together, so Parquet statistics on campaign_id can
-    skip row groups.
-    """
-    (
-        new_logs.withColumn("sent_date", utc_date(F.col("sent_at")))
-        .hint("rebalance", "sent_date")
-        .sortWithinPartitions("sent_date", "campaign_id", "id")
-        .write.partitionBy("sent_date")
-        .parquet(path)
-    )
-
-
-def commit_results(tables: TableVersions, as_of=defaults.AS_OF) -> Applied:
-    """Apply the recorded attempts to the current tables and publish the next ones.
+def commit_results(tables: Tables, folder: str, as_of=defaults.AS_OF) -> tuple[Applied, Tables]:
+    """Apply the recorded attempts; returns what was applied, and the tables with it.
 
     The log only grows, so only its new rows are written. They carry their
-    result ids: a second run finds them in the log and applies nothing, and a
-    run that stopped before publishing starts again from the same tables.
+    result ids: a second run on the resulting tables applies nothing.
     """
     t = tables
     applied = apply_results(
         t.delivery_attempts, t.campaign_contacts, t.contacts, t.campaigns, t.email_logs, as_of, t.email_templates
     )
-    write_log_part(applied.new_logs, t.new_part("email_logs"))
-    t.replace("campaign_contacts", applied.enrolments)
-    t.replace("contacts", applied.contacts)
-    t.replace("campaigns", applied.campaigns)
-    t.replace("delivery_report", applied.report)
-    t.publish(f"delivery_commit {as_of}")
-    return applied
+    after = t.then(
+        folder,
+        added={"email_logs": applied.new_logs},
+        campaign_contacts=applied.enrolments,
+        contacts=applied.contacts,
+        campaigns=applied.campaigns,
+        delivery_report=applied.report,
+    )
+    return applied, after
 
 
 # ---------------------------------------------------------------------------
@@ -592,20 +576,16 @@ def run_results_latest(spark: SparkSession, base_dir: str):
     return results_latest(Tables(spark, base_dir).email_logs)
 
 
-def _versions(spark: SparkSession, base_dir: str, tables_dir: str | None, job: str) -> TableVersions:
-    return TableVersions(spark, base_dir, tables_dir or new_run_dir(spark, job))
-
-
-def run_apply_results(spark: SparkSession, base_dir: str, as_of=defaults.AS_OF, tables_dir: str | None = None):
-    return commit_results(_versions(spark, base_dir, tables_dir, "apply_results"), as_of).enrolment_rows
+def run_apply_results(spark: SparkSession, base_dir: str, as_of=defaults.AS_OF):
+    applied, _ = commit_results(Tables(spark, base_dir), new_run_dir(spark, "apply_results"), as_of)
+    return applied.enrolment_rows
 
 
-def run_delivery_commit(spark: SparkSession, base_dir: str, as_of=defaults.AS_OF, tables_dir: str | None = None):
-    tables = _versions(spark, base_dir, tables_dir, "delivery_commit")
-    commit_results(tables, as_of)
-    return tables.stored("delivery_report")
+def run_delivery_commit(spark: SparkSession, base_dir: str, as_of=defaults.AS_OF):
+    _, after = commit_results(Tables(spark, base_dir), new_run_dir(spark, "delivery_commit"), as_of)
+    return after.stored("delivery_report")
 
 
-def run_delivery_log_append(spark: SparkSession, base_dir: str, as_of=defaults.RUN_TIME, tables_dir: str | None = None):
-    applied = commit_results(_versions(spark, base_dir, tables_dir, "delivery_log_append"), as_of)
+def run_delivery_log_append(spark: SparkSession, base_dir: str, as_of=defaults.RUN_TIME):
+    applied, _ = commit_results(Tables(spark, base_dir), new_run_dir(spark, "delivery_log_append"), as_of)
     return applied.log_entries.select(*LOG_ENTRY_COLUMNS)

@@ -17,12 +17,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailyard import defaults
-from mailyard.functions.frames import broadcast_if_small, distinct_by_copies
+from mailyard.functions.frames import broadcast_if_small, distinct_by_copies, save
 from mailyard.functions.numbers import rate
 from mailyard.functions.timeutil import as_date, day_after, utc_date, utc_midnight
 from mailyard.operators.reporting import top_colleges
+from mailyard.plans.writes import path_exists, write_parts
 from mailyard.sources.tables import Tables
-from mailyard.sources.versions import TableVersions
 
 DISTRIBUTION_TYPE = "array<struct<college:string,count:bigint>>"
 ROLLUP_COLUMNS = (
@@ -34,8 +34,6 @@ ROLLUP_COLUMNS = (
     "success_rate",
     "delivery_rate",
 )
-# Name of the table that the nightly job keeps.
-ROLLUPS = "daily_rollups"
 STORED_COLUMNS = ROLLUP_COLUMNS + ("college_distribution",)
 
 
@@ -167,14 +165,20 @@ def rollup_upsert(existing: DataFrame, changes: DataFrame) -> DataFrame:
     return kept.unionByName(changes.select(*existing.columns))
 
 
-def publish_rollups(tables: TableVersions, rows: DataFrame, job: str) -> DataFrame:
-    """Upsert rows into the current rollup table and publish it; returns the table as written."""
-    rows, existing = rows.select(*STORED_COLUMNS), tables.stored(ROLLUPS)
-    if existing is not None:
-        rows = rollup_upsert(existing.select(*STORED_COLUMNS), rows)
-    tables.replace(ROLLUPS, rows)
-    tables.publish(job)
-    return tables.stored(ROLLUPS)
+def upsert_days(rows: DataFrame, rollups_dir: str) -> DataFrame:
+    """Upsert rows into the stored rollups, a Parquet folder with a partition for each date.
+
+    Only the days that the rows belong to are read and written again, so
+    repeating an upsert changes nothing. Returns the stored table.
+    """
+    spark, rows = rows.sparkSession, save(rows.select(*STORED_COLUMNS))
+    if path_exists(spark, rollups_dir):
+        # One value for each day of the change.
+        days = [r["date"] for r in rows.select("date").distinct().collect()]
+        stored = spark.read.schema(rows.schema).parquet(rollups_dir).where(F.col("date").isin(days))
+        rows = rollup_upsert(stored.select(*STORED_COLUMNS), rows)
+    write_parts(rows, rollups_dir, "date")
+    return spark.read.schema(rows.schema).parquet(rollups_dir).select(*STORED_COLUMNS)
 
 
 # ---------------------------------------------------------------------------

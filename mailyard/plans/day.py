@@ -1,8 +1,7 @@
 """A day's jobs in turn: import uploads, commit delivery results, roll the days up.
 
-Each job reads the tables that the one before published. A job that finished
-is skipped when the day is started again after a stop; a later run over the
-same uploads and attempts adds nothing.
+Each job reads the tables that the one before left. None changes its input, so
+a day that stopped is run again with a new folder.
 """
 
 from __future__ import annotations
@@ -13,30 +12,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mailyard import defaults
 from mailyard.operators.delivery import commit_results
-from mailyard.plans.importing import publish_import
-from mailyard.plans.nightly import publish_nightly_rollup
+from mailyard.plans.importing import import_uploads
+from mailyard.plans.nightly import roll_up
 from mailyard.session import new_run_dir
-from mailyard.sources.versions import TableVersions
+from mailyard.sources.tables import Tables
 
 
-def run_day(tables: TableVersions, first: date, last: date, as_of=defaults.RUN_TIME, run_id: str = "day") -> DataFrame:
-    """Run the day's jobs; returns the rollup rows of ``first`` to ``last``."""
-    jobs = (("import", lambda: publish_import(tables)), ("delivery", lambda: commit_results(tables, as_of)))
-    for name, job in jobs:
-        step = f"{run_id}/{name}"
-        if not tables.finished(step):
-            tables.label(step)
-            job()
-    return publish_nightly_rollup(tables, first, last)
+def run_day(
+    tables: Tables, folder: str, rollups_dir: str, first: date, last: date, as_of=defaults.RUN_TIME
+) -> tuple[DataFrame, Tables]:
+    """Run the day's jobs; returns the rollup rows of ``first`` to ``last``, and the tables afterwards."""
+    tables = import_uploads(tables, f"{folder}/import")
+    _, tables = commit_results(tables, f"{folder}/delivery", as_of)
+    return roll_up(tables, rollups_dir, first, last), tables
 
 
 def run_campaign_day_cycle(
-    spark: SparkSession,
-    base_dir: str,
-    first: date = defaults.DAY_CYCLE_FIRST,
-    last: date = defaults.AS_OF,
-    tables_dir: str | None = None,
-    run_id: str = "day",
+    spark: SparkSession, base_dir: str, first: date = defaults.DAY_CYCLE_FIRST, last: date = defaults.AS_OF
 ) -> DataFrame:
-    tables = TableVersions(spark, base_dir, tables_dir or new_run_dir(spark, "campaign_day_cycle"))
-    return run_day(tables, first, last, run_id=run_id)
+    folder = new_run_dir(spark, "campaign_day_cycle")
+    return run_day(Tables(spark, base_dir), folder, f"{folder}/rollups", first, last)[0]

@@ -29,7 +29,6 @@ from mailyard.operators.ingest import (
 from mailyard.session import new_run_dir
 from mailyard.sources.tables import Tables
 from mailyard.sources.uploads import accepted_files
-from mailyard.sources.versions import TableVersions
 
 CONTACT_COLUMNS = (
     "id",
@@ -164,8 +163,8 @@ def import_strict(files: DataFrame, rows: DataFrame, contacts: DataFrame) -> Imp
     return result
 
 
-def publish_import(tables: TableVersions, strict: bool = False) -> DataFrame:
-    """Import the uploads into the current contacts and publish the result; returns the stats as written.
+def import_uploads(tables: Tables, folder: str, strict: bool = False) -> Tables:
+    """Import the uploads; returns the tables with the new contacts and ``import_stats``.
 
     Only the new contacts are written; nothing of the existing table is rewritten.
     """
@@ -173,12 +172,8 @@ def publish_import(tables: TableVersions, strict: bool = False) -> DataFrame:
     result = (import_strict if strict else import_basic)(t.uploaded_files, t.upload_rows, t.contacts)
     shape = t.contacts.schema
     new = result.new_contacts.select(*[F.col(c).cast(shape[c].dataType).alias(c) for c in CONTACT_COLUMNS])
-    new.write.parquet(t.new_part("contacts"))
-    t.replace("import_stats", result.stats)
-    if result.rejects is not None:
-        t.replace("import_rejects", result.rejects)
-    t.publish("import_contacts")
-    return t.stored("import_stats")
+    reports = {"import_stats": result.stats} | ({} if result.rejects is None else {"import_rejects": result.rejects})
+    return t.then(folder, added={"contacts": new}, **reports)
 
 
 def import_stats(files: DataFrame, rows: DataFrame, contacts: DataFrame) -> DataFrame:
@@ -223,13 +218,13 @@ def contact_project(files: DataFrame, rows: DataFrame, contacts: DataFrame) -> D
 # ---------------------------------------------------------------------------
 
 
-def run_import_contacts(spark: SparkSession, base_dir: str, tables_dir: str | None = None) -> DataFrame:
-    return publish_import(TableVersions(spark, base_dir, tables_dir or new_run_dir(spark, "import_contacts")))
+def run_import_contacts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return import_uploads(Tables(spark, base_dir), new_run_dir(spark, "import_contacts")).stored("import_stats")
 
 
-def run_import_contacts_strict(spark: SparkSession, base_dir: str, tables_dir: str | None = None) -> DataFrame:
-    root = tables_dir or new_run_dir(spark, "import_contacts_strict")
-    return publish_import(TableVersions(spark, base_dir, root), strict=True)
+def run_import_contacts_strict(spark: SparkSession, base_dir: str) -> DataFrame:
+    folder = new_run_dir(spark, "import_contacts_strict")
+    return import_uploads(Tables(spark, base_dir), folder, strict=True).stored("import_stats")
 
 
 def run_import_stats(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,9 +1,7 @@
 """Nightly rollup job: yesterday (or a backfill range) per campaign and
-globally, upserted into the rollup table.
+globally, upserted into the stored rollups.
 
-The job reads the current rollup table, if there is one, and publishes the next
-version, so a reader never sees a half-written table and a re-run for the same
-range replaces rows instead of adding them.
+A run for the same range replaces its days instead of adding to them.
 """
 
 from __future__ import annotations
@@ -12,24 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailyard import defaults
-from mailyard.operators.rollups import ROLLUP_COLUMNS, daily_rollups, publish_rollups
+from mailyard.operators.rollups import ROLLUP_COLUMNS, daily_rollups, upsert_days
 from mailyard.session import new_run_dir
-from mailyard.sources.versions import TableVersions
+from mailyard.sources.tables import Tables
 
 
-def publish_nightly_rollup(tables: TableVersions, first=defaults.ROLLUP_FIRST, last=defaults.ROLLUP_LAST) -> DataFrame:
-    """Upsert the range into the current rollup table; returns the range's rows as written."""
+def roll_up(tables: Tables, rollups_dir: str, first=defaults.ROLLUP_FIRST, last=defaults.ROLLUP_LAST) -> DataFrame:
+    """Upsert the range into the stored rollups; returns the range's rows as written."""
     rows = daily_rollups(tables.email_logs, tables.campaigns, tables.contacts, first, last)
-    written = publish_rollups(tables, rows, f"nightly_rollup {first} {last}")
+    written = upsert_days(rows, rollups_dir)
     return written.where(F.col("date").between(F.lit(first), F.lit(last))).select(*ROLLUP_COLUMNS)
 
 
-def run_nightly_rollup(
-    spark: SparkSession,
-    base_dir: str,
-    first=defaults.ROLLUP_FIRST,
-    last=defaults.ROLLUP_LAST,
-    tables_dir: str | None = None,
-):
-    tables = TableVersions(spark, base_dir, tables_dir or new_run_dir(spark, "nightly_rollup"))
-    return publish_nightly_rollup(tables, first, last)
+def run_nightly_rollup(spark: SparkSession, base_dir: str, first=defaults.ROLLUP_FIRST, last=defaults.ROLLUP_LAST):
+    return roll_up(Tables(spark, base_dir), new_run_dir(spark, "nightly_rollup"), first, last)

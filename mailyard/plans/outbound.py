@@ -6,10 +6,8 @@ body per message. Batches are numbered on the queue rows before the message
 texts exist, so the range shuffle that spreads a large campaign moves ids and
 contact fields, not rendered bodies; rendering is a projection after it.
 
-A launch publishes its outbox together with the changed tables, under a run id
-that defaults to the action and the run date. A restart with the same run id
-finds the published outbox and writes no second copy; a run that stopped before
-publishing starts again from the same tables.
+A launch writes its outbox and the changed tables to a folder of its own; a run
+that stopped starts again from the same tables, with a new folder.
 """
 
 from __future__ import annotations
@@ -31,7 +29,6 @@ from mailyard.operators.campaigns import (
 from mailyard.operators.templates import mail_merge_sql, merge_queue, send_queue, usable_templates
 from mailyard.session import checkpoint_dir, new_run_dir
 from mailyard.sources.tables import Tables
-from mailyard.sources.versions import TableVersions
 
 OUTBOX_COLUMNS = (
     "campaign_contact_id",
@@ -149,19 +146,13 @@ def launch_campaigns(
     return Launch(outbox, next_campaigns, rq.enrolments, rq.contacts, trans)
 
 
-def publish_launch(tables: TableVersions, action: str, as_of=defaults.AS_OF, run_id: str | None = None, **sender) -> DataFrame:
-    """Launch or retry on the current tables; returns the run's outbox, as written."""
-    run_id = run_id or f"{action}-{as_of}"
-    name = f"outbox-{run_id}"
-    if not tables.finished(name):
-        t = tables
-        launch = launch_campaigns(t.campaigns, t.campaign_contacts, t.contacts, t.email_templates, as_of, action, **sender)
-        t.replace(name, launch.outbox)
-        t.replace("campaigns", launch.campaigns)
-        t.replace("campaign_contacts", launch.enrolments)
-        t.replace("contacts", launch.contacts)
-        t.publish(name)
-    return tables.stored(name)
+def launch(tables: Tables, folder: str, action: str, as_of=defaults.AS_OF, **sender) -> Tables:
+    """Launch or retry campaigns; returns the tables with the launched campaigns and the ``outbox``."""
+    t = tables
+    made = launch_campaigns(t.campaigns, t.campaign_contacts, t.contacts, t.email_templates, as_of, action, **sender)
+    return t.then(
+        folder, outbox=made.outbox, campaigns=made.campaigns, campaign_contacts=made.enrolments, contacts=made.contacts
+    )
 
 
 def mail_merge_rows(campaigns, enrolments, contacts, templates) -> DataFrame:
@@ -245,18 +236,14 @@ RETRY_OUTBOX_SQL = _outbox_sql(
 # ---------------------------------------------------------------------------
 
 
-def run_campaign_launch_outbox(
-    spark: SparkSession, base_dir: str, as_of=defaults.AS_OF, run_id: str | None = None, tables_dir: str | None = None
-):
-    tables = TableVersions(spark, base_dir, tables_dir or new_run_dir(spark, "campaign_launch_outbox"))
-    return publish_launch(tables, "launch", as_of, run_id).select(*OUTBOX_COLUMNS)
+def run_campaign_launch_outbox(spark: SparkSession, base_dir: str, as_of=defaults.AS_OF):
+    after = launch(Tables(spark, base_dir), new_run_dir(spark, "campaign_launch_outbox"), "launch", as_of)
+    return after.stored("outbox").select(*OUTBOX_COLUMNS)
 
 
-def run_campaign_retry(
-    spark: SparkSession, base_dir: str, as_of=defaults.AS_OF, run_id: str | None = None, tables_dir: str | None = None
-):
-    tables = TableVersions(spark, base_dir, tables_dir or new_run_dir(spark, "campaign_retry"))
-    return publish_launch(tables, "retry", as_of, run_id).select(*OUTBOX_COLUMNS)
+def run_campaign_retry(spark: SparkSession, base_dir: str, as_of=defaults.AS_OF):
+    after = launch(Tables(spark, base_dir), new_run_dir(spark, "campaign_retry"), "retry", as_of)
+    return after.stored("outbox").select(*OUTBOX_COLUMNS)
 
 
 def run_outbox_ses(spark: SparkSession, base_dir: str):

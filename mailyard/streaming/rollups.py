@@ -14,13 +14,13 @@ upserts them; all other rows stay as the stream counted them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailyard.functions.frames import distinct_by_copies, save
 from mailyard.functions.timeutil import utc_date
-from mailyard.operators.rollups import campaign_rows, publish_rollups
-from mailyard.sources.versions import TableVersions
+from mailyard.operators.rollups import campaign_rows, upsert_days
+from mailyard.sources.tables import Tables
 
 LOG_SCHEMA = (
     "id bigint, campaign_id bigint, contact_id bigint, recipient_email string, subject_used string, "
@@ -40,23 +40,20 @@ def windowed_counts(logs: DataFrame) -> DataFrame:
 
 
 def run_daily_rollup_stream(
-    spark: SparkSession, landing_dir: str, base_dir: str, tables_dir: str, checkpoint: str, files_per_batch: int = 7
+    tables: Tables, landing_dir: str, rollups_dir: str, checkpoint: str, files_per_batch: int = 7
 ) -> None:
     """Process every landed log file that is available now, then stop."""
     stream = (
-        spark.readStream.schema(LOG_SCHEMA)
+        tables.spark.readStream.schema(LOG_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
         .option("recursiveFileLookup", "true")
         .parquet(landing_dir)
     )
 
     def finished_days(df: DataFrame, epoch: int) -> None:
-        tables, job = TableVersions(spark, base_dir, tables_dir), f"daily_rollup_stream {checkpoint} {epoch}"
-        if tables.finished(job):  # replayed after a stop
-            return
         counts = save(df.select(utc_date(F.col("window.start")).alias("date"), "campaign_id", "sent", "failed"))
-        if not counts.isEmpty():
-            publish_rollups(tables, campaign_rows(counts, tables.campaigns, tables.contacts), job)
+        if not counts.isEmpty():  # run again after a stop, it writes the same rows
+            upsert_days(campaign_rows(counts, tables.campaigns, tables.contacts), rollups_dir)
 
     query = (
         windowed_counts(stream)
@@ -91,7 +88,7 @@ def missed_counts(logs: DataFrame) -> DataFrame:
     )
 
 
-def backfill_rollups(tables: TableVersions) -> DataFrame:
-    """Upsert what the stream missed; returns the rollup table as written."""
+def backfill_rollups(tables: Tables, rollups_dir: str) -> DataFrame:
+    """Upsert what the stream missed; returns the stored rollups."""
     counts = save(missed_counts(tables.email_logs))
-    return publish_rollups(tables, campaign_rows(counts, tables.campaigns, tables.contacts), "daily_rollup_backfill")
+    return upsert_days(campaign_rows(counts, tables.campaigns, tables.contacts), rollups_dir)

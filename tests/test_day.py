@@ -1,10 +1,13 @@
 import pytest
 from compare import assert_same, duck_connection
+from pyspark.sql import functions as F
 
+from mailyard import defaults
 from mailyard.operators import campaigns, edits, logs
-from mailyard.plans.day import run_campaign_day_cycle
+from mailyard.operators.delivery import commit_results
+from mailyard.plans.day import run_day
+from mailyard.plans.start import start_campaigns
 from mailyard.sources.tables import Tables
-from mailyard.sources.versions import TableVersions
 
 CASES = [
     ("counter_repair", campaigns.run_campaign_counter_repair, campaigns.CAMPAIGN_COUNTER_REPAIR_SQL),
@@ -21,25 +24,51 @@ def test_matches_sql(spark, request, data, name, run, sql):
 
 
 def test_a_second_run_changes_nothing(spark, sf_small, tmp_path):
-    root = str(tmp_path / "tables")
-    campaigns.run_campaign_counter_repair(spark, sf_small, tables_dir=root)
-    assert campaigns.run_campaign_counter_repair(spark, sf_small, tables_dir=root).where("drifted").count() == 0
-    edits.run_contacts_bulk_delete(spark, sf_small, college="college", tables_dir=root)
-    assert edits.run_contacts_bulk_delete(spark, sf_small, college="college", tables_dir=root).count() == 0
+    t = campaigns.repair_counters(Tables(spark, sf_small), str(tmp_path / "a"))
+    assert campaigns.repair_counters(t, str(tmp_path / "b")).stored("counter_report").where("drifted").count() == 0
+    t = edits.delete_selected(t, str(tmp_path / "c"), college="college")
+    assert t.stored("deleted_contacts").count() > 0
+    assert edits.delete_selected(t, str(tmp_path / "d"), college="college").stored("deleted_contacts").count() == 0
     with pytest.raises(ValueError):
-        edits.run_contacts_bulk_delete(spark, sf_small, status=None, college=" ")
+        edits.delete_selected(t, str(tmp_path / "e"), status=None, college=" ")
 
 
 def test_day_reads_what_each_job_wrote(spark, sf_small, tmp_path):
-    root = str(tmp_path / "tables")
-    rows = run_campaign_day_cycle(spark, sf_small, tables_dir=root, run_id="a").collect()
-    t, before = TableVersions(spark, sf_small, root), Tables(spark, sf_small)
+    before, days = Tables(spark, sf_small), (defaults.DAY_CYCLE_FIRST, defaults.AS_OF)
+    rows, t = run_day(before, str(tmp_path / "a"), str(tmp_path / "rollups"), *days)
+    rows = rows.collect()
     sizes = [t.contacts.count(), t.email_logs.count()]
     assert sizes[0] > before.contacts.count() and sizes[1] > before.email_logs.count()
     last = max(rows, key=lambda r: (r.date, r.campaign_id is None))
     assert last.campaign_id is None and last.total_pending == t.contacts.where("is_valid and email_status = 'pending'").count()
     # A whole second day over the same uploads and attempts adds nothing.
-    again = run_campaign_day_cycle(spark, sf_small, tables_dir=root, run_id="b").collect()
-    t = TableVersions(spark, sf_small, root)
-    assert sorted(map(repr, again)) == sorted(map(repr, rows))
+    again, t = run_day(t, str(tmp_path / "b"), str(tmp_path / "rollups"), *days)
+    assert sorted(map(repr, again.collect())) == sorted(map(repr, rows))
     assert [t.contacts.count(), t.email_logs.count()] == sizes
+
+
+@pytest.mark.parametrize("data", ["sf_small", "odd_dir"])
+def test_created_campaigns_are_launched_and_delivered(spark, request, tmp_path, data):
+    before = Tables(spark, request.getfixturevalue(data))
+    rows, t = start_campaigns(before, str(tmp_path / "start"))
+    rows = {r.request_id: r for r in rows.collect()}
+    accepted = {r.request_id: r for r in t.stored("creation_report").where("error is null").collect()}
+    assert rows.keys() == accepted.keys() and rows
+    live = {r.id for r in t.contacts.where("is_valid").collect()}
+    owners = {r.campaign_id: r.request_id for r in t.stored("created_campaigns").collect()}
+    enrolled = {}
+    for r in t.campaign_contacts.where(F.col("campaign_id").isin(*owners)).collect():
+        enrolled.setdefault(owners[r.campaign_id], []).append(r.contact_id)
+    for i, r in rows.items():
+        assert (r.name, r.template_id, r.recipients) == (accepted[i].name, accepted[i].template_id, len(enrolled[i]))
+        assert set(enrolled[i]) <= live
+        assert r.queued == (r.recipients if r.status == "running" else 0) and r.batches == -(-r.queued // 50)
+    old = {r.id: r.status for r in before.campaigns.collect()}
+    assert all(r.status == old[r.id] for r in t.campaigns.collect() if r.id in old)
+    # The next jobs find the new campaigns: a delivery to one of them is committed.
+    new = t.campaign_contacts.where(F.col("campaign_id").isin(*owners)).limit(1).collect()[0]
+    attempt = t.delivery_attempts.limit(1).withColumns(
+        {"campaign_contact_id": F.lit(new.id), "pass_no": F.lit(1), "attempt_no": F.lit(1), "status_code": F.lit(201)}
+    )
+    _, t = commit_results(t.then(str(tmp_path / "attempts"), delivery_attempts=attempt), str(tmp_path / "delivery"))
+    assert [r.campaign_id for r in t.stored("delivery_report").collect()] == [new.campaign_id]

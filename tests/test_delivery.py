@@ -8,7 +8,6 @@ from compare import assert_same, duck_connection
 from mailyard.operators import delivery as dv
 from mailyard.operators.templates import mail_merge
 from mailyard.sources.tables import Tables
-from mailyard.sources.versions import TableVersions
 
 CASES = [
     ("attempt_outcomes", dv.run_attempt_outcomes, dv.ATTEMPT_OUTCOMES_SQL),
@@ -96,35 +95,29 @@ def test_provider_response_parse(spark, request, data):
 
 
 def test_commit_twice_changes_nothing(spark, sf_small, tmp_path):
-    root = str(tmp_path / "tables")
-    first = {r.campaign_id: r for r in dv.run_delivery_commit(spark, sf_small, tables_dir=root).collect()}
     before = Tables(spark, sf_small)
-    t = TableVersions(spark, sf_small, root)
+    _, t = dv.commit_results(before, str(tmp_path / "first"))
+    first = {r.campaign_id: r for r in t.stored("delivery_report").collect()}
     applied = sum(r.sent_delta + r.failed_delta for r in first.values())
     assert t.email_logs.count() == before.email_logs.count() + applied > before.email_logs.count()
     for row in t.campaigns.where(F.col("id").isin(*first)).collect():
         r = first[row.id]
         assert (row.sent_count, row.failed_count, row.status) == (r.sent_count, r.failed_count, r.status)
         assert row.status != "completed" or (row.completed_at is not None and row.failure_reason == "")
-    tables = ("email_logs", "campaigns", "contacts", "campaign_contacts")
-    kept = {name: sorted(map(repr, getattr(t, name).collect())) for name in tables}
-    assert dv.run_delivery_commit(spark, sf_small, tables_dir=root).count() == 0
-    again = TableVersions(spark, sf_small, root)
-    for name in tables:
-        assert sorted(map(repr, getattr(again, name).collect())) == kept[name]
-
-
-def test_unpublished_changes_stay_unseen(spark, sf_small, tmp_path):
-    root = str(tmp_path / "tables")
-    t = TableVersions(spark, sf_small, root)
-    t.replace("campaigns", t.campaigns.limit(1))
-    # The job stops here; the next one starts from the tables as they were.
-    again = TableVersions(spark, sf_small, root)
-    assert again.campaigns.count() == Tables(spark, sf_small).campaigns.count()
-    again.replace("campaigns", again.campaigns.limit(2))
-    again.publish("trim")
-    assert TableVersions(spark, sf_small, root).campaigns.count() == 2
-    assert TableVersions(spark, sf_small, root).finished("trim")
+    _, again = dv.commit_results(t, str(tmp_path / "second"))
+    assert again.stored("delivery_report").count() == 0
+    for name in ("email_logs", "campaigns", "contacts", "campaign_contacts"):
+        assert sorted(map(repr, getattr(again, name).collect())) == sorted(map(repr, getattr(t, name).collect()))
+
+
+def test_jobs_on_different_folders_keep_their_tables(spark, sf_small, tmp_path):
+    t = Tables(spark, sf_small)
+    one = t.then(str(tmp_path / "one"), campaigns=t.campaigns.limit(1))
+    two = t.then(str(tmp_path / "two"), added={"campaigns": t.campaigns.limit(2)}, notes=t.campaigns.limit(3))
+    n = t.campaigns.count()
+    assert (one.campaigns.count(), two.campaigns.count(), Tables(spark, sf_small).campaigns.count()) == (1, n + 2, n)
+    assert two.stored("notes").count() == 3 and one.stored("notes") is None
+    assert Tables(spark, *one.folders, *two.folders[1:]).campaigns.count() == 3
 
 
 def test_log_entries_carry_the_merged_subject(spark, sf_small):

@@ -5,10 +5,9 @@ from compare import assert_same, duck_connection
 from pyspark.sql import functions as F
 
 from mailyard.operators import rollups as ru
-from mailyard.operators.campaigns import run_campaign_cascade_delete
+from mailyard.operators.campaigns import delete_campaigns
 from mailyard.plans import nightly
 from mailyard.sources.tables import Tables
-from mailyard.sources.versions import TableVersions
 
 CASES = [
     ("daily_campaign_rollup", ru.run_daily_campaign_rollup, ru.DAILY_CAMPAIGN_ROLLUP_SQL),
@@ -38,26 +37,26 @@ def test_campaign_rows_sum_to_global_rows(spark, sf_mid):
         assert glob[r.date] == (r[1], r[2])
 
 
-def test_nightly_backfill_is_idempotent(spark, sf_small, tmp_path):
-    root = str(tmp_path / "tables")
-
-    def run(first, last):
-        rows = nightly.run_nightly_rollup(spark, sf_small, first, last, tables_dir=root).collect()
-        return sorted(map(repr, rows)), TableVersions(spark, sf_small, root).stored(ru.ROLLUPS)
-
-    rows, a = run(date(2026, 11, 1), date(2026, 11, 10))
-    again, b = run(date(2026, 11, 1), date(2026, 11, 10))
-    assert rows == again and len(rows) == a.count() == b.count()
-    assert b.groupBy("date", "campaign_id").count().where("count > 1").count() == 0
-    _, c = run(date(2026, 11, 11), date(2026, 11, 11))
-    assert c.where(F.col("date") < date(2026, 11, 11)).count() == a.count() < c.count()
+def test_only_the_days_of_a_change_are_rewritten(spark, sf_small, tmp_path):
+    t, folder = Tables(spark, sf_small), tmp_path / "rollups"
+    stored = lambda: spark.read.parquet(str(folder))
+    files = lambda: {p.parent.name: p.name for p in folder.glob("date=*/*.parquet")}
+    first, last = date(2026, 11, 1), date(2026, 11, 10)
+    rows = sorted(map(repr, nightly.roll_up(t, str(folder), first, last).collect()))
+    n = stored().count()
+    assert sorted(map(repr, nightly.roll_up(t, str(folder), first, last).collect())) == rows and len(rows) == stored().count() == n
+    assert stored().groupBy("date", "campaign_id").count().where("count > 1").count() == 0
+    before = files()
+    nightly.roll_up(t, str(folder), last, date(2026, 11, 11))
+    changed = {day for day, name in files().items() if before.get(day) != name}
+    assert changed == {"date=2026-11-10", "date=2026-11-11"}
+    assert stored().where(F.col("date") <= last).count() == n < stored().count()
     # Deleting campaigns takes their rollup rows along and leaves those of whole days.
-    run_campaign_cascade_delete(spark, sf_small, status="completed", tables_dir=root)
-    t = TableVersions(spark, sf_small, root)
-    left = t.stored(ru.ROLLUPS)
+    after = delete_campaigns(t, str(tmp_path / "deleted"), "completed", stored())
+    left = after.stored("daily_rollups")
     assert left.where("campaign_id is null").count() == 11
-    assert left.where("campaign_id is not null").join(t.campaigns.withColumnRenamed("id", "campaign_id"), "campaign_id", "left_anti").count() == 0
-    assert left.count() < c.count()
+    assert left.where("campaign_id is not null").join(after.campaigns.withColumnRenamed("id", "campaign_id"), "campaign_id", "left_anti").count() == 0
+    assert left.count() < stored().count()
 
 
 def test_day_without_logs_has_global_row(spark):

@@ -13,10 +13,9 @@ from compare import spark_rows
 from pyspark.sql import functions as F
 
 from mailyard.operators import delivery
-from mailyard.operators.rollups import ROLLUPS, daily_counts
+from mailyard.operators.rollups import daily_counts
 from mailyard.plans.importing import import_basic
 from mailyard.sources.tables import Tables
-from mailyard.sources.versions import TableVersions
 from mailyard.streaming import delivery as delivery_stream
 from mailyard.streaming import imports as import_stream
 from mailyard.streaming import rollups as rollup_stream
@@ -127,18 +126,18 @@ def test_daily_rollup_stream_with_late_rows_and_backfill(spark, sf_small, tmp_pa
     logs.write.parquet(str(base / "email_logs.parquet"))
     for name in ("campaigns", "contacts"):
         getattr(Tables(spark, sf_small), name).write.parquet(str(base / f"{name}.parquet"))
+    tables = Tables(spark, str(base))
     for _ in range(2):  # a restart changes nothing
-        rollup_stream.run_daily_rollup_stream(spark, landing, str(base), root, ckpt, files_per_batch=1)
+        rollup_stream.run_daily_rollup_stream(tables, landing, root, ckpt, files_per_batch=1)
 
     def counts(table):
         return {(r.date.day, r.campaign_id): (r.total_sent, r.total_failed) for r in table.collect()}
 
-    tables = TableVersions(spark, str(base), root)
     # The stream itself: finished days, without log 10.
-    assert counts(tables.stored(ROLLUPS)) == {(1, 1): (2, 1), (1, 2): (1, 0), (2, 1): (1, 0), (2, 2): (0, 1), (5, 1): (1, 0)}
+    assert counts(spark.read.parquet(root)) == {(1, 1): (2, 1), (1, 2): (1, 0), (2, 1): (1, 0), (2, 2): (0, 1), (5, 1): (1, 0)}
     missed = {(r.date.day, r.campaign_id) for r in rollup_stream.missed_counts(logs).collect()}
     assert missed == {(1, 1), (2, 1), (7, 1), (7, 2)}
-    got = rollup_stream.backfill_rollups(tables)
+    got = rollup_stream.backfill_rollups(tables, root)
     want = (
         daily_counts(logs, dt.date(2026, 10, 1), dt.date(2026, 10, 7))
         .where(F.col("level") == 0)
