@@ -68,13 +68,26 @@ def places(keys: np.ndarray, parts: int) -> np.ndarray:
     return ((keys >> np.uint64(32)) % np.uint64(parts) << np.uint64(32) | keys & np.uint64(0xFFFFFFFF)).astype(np.int64)
 
 
+def in_planes(numbers: np.ndarray) -> np.ndarray:
+    """The numbers' first bytes, then their second ones and so on: upper bytes are mostly alike, so this packs better."""
+    return numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.ravel().view("<u4")
+
+
+def from_planes(numbers: np.ndarray) -> np.ndarray:
+    return numbers.astype("<u4").view(np.uint8).reshape(4, -1).T.ravel().view("<u4").astype(np.int64)
+
+
+def unpacked_planes(data: bytes) -> list[np.ndarray]:
+    return [from_planes(numbers) for numbers in unpacked(data)]
+
+
 def by_part(numbers: np.ndarray, *more: np.ndarray) -> list[dict]:
     """Ordered places, and what belongs to them, as one packed row for each partition."""
     parts, starts = np.unique(numbers >> 32, return_index=True)
     bounds = [*starts.tolist(), len(numbers)]
     # Differences of ordered keys have fewer digits and so pack better.
     return [
-        {"part": part, "keys": packed(np.diff(numbers[a:b] & 0xFFFFFFFF, prepend=0), *[m[a:b] for m in more])}
+        {"part": part, "keys": packed(in_planes(np.diff(numbers[a:b] & 0xFFFFFFFF, prepend=0)), *[in_planes(m[a:b]) for m in more])}
         for part, a, b in zip(parts.tolist(), bounds, bounds[1:])
     ]
 
@@ -90,7 +103,7 @@ def counted_chunks(docs: DataFrame, longest: int, parts: int) -> DataFrame:
                 numbers = np.sort(np.concatenate(numbers))
                 starts = np.flatnonzero(np.diff(numbers, prepend=-1))
                 numbers, counts = numbers[starts], np.diff(starts, append=len(numbers))
-                row = {"lang": lang, "n": len(tokens), "words": words, "tokens": packed(tokens, pieces), "counts": by_part(numbers, counts)}
+                row = {"lang": lang, "n": len(tokens), "words": words, "tokens": packed(in_planes(tokens), in_planes(np.diff(pieces, prepend=0))), "counts": by_part(numbers, counts)}
                 yield pa.RecordBatch.from_arrays([pa.array([row[f.name]], f.type) for f in CHUNK_SCHEMA], schema=CHUNK_SCHEMA)
 
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), corpus.whole_text().alias("text"))
@@ -132,13 +145,13 @@ def surviving_keys(chunks: DataFrame, least: int) -> DataFrame:
     schema = pa.schema([("chunk", pa.int64()), ("part", pa.int32()), ("keys", pa.binary())])
 
     def survive(rows: pa.Table) -> pa.Table:
-        held = [unpacked(data) for data in rows["keys"].to_pylist()]
+        held = [unpacked_planes(data) for data in rows["keys"].to_pylist()]
         held = [(np.cumsum(keys), counts) for keys, counts in held]
         summary = Summary(sum(int(counts.sum()) for _, counts in held) * ROOM // least + 1)
         for keys, counts in held:
             summary.merge(keys, counts)
         frequent = summary.frequent(least)
-        left = [packed(np.diff(np.intersect1d(keys, frequent, assume_unique=True), prepend=0)) for keys, _ in held]
+        left = [packed(in_planes(np.diff(np.intersect1d(keys, frequent, assume_unique=True), prepend=0))) for keys, _ in held]
         return pa.table([rows["chunk"], rows["part"], pa.array(left, pa.binary())], schema=schema)
 
     rows = chunks.select("chunk", F.explode("counts").alias("c")).select("chunk", "c.part", "c.keys")
@@ -152,8 +165,9 @@ def exact_counts(chunks: DataFrame, survivors: DataFrame, longest: int, parts: i
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (r for batch in batches for i in range(len(batch)) for r in [batch.slice(i, 1)]):
             lang, words = row.column("lang")[0].as_py(), row.column("words").flatten()
-            tokens, pieces = unpacked(row.column("tokens")[0].as_py())
-            alive = [s["part"] << 32 | np.cumsum(unpacked(s["keys"])[0]) for s in row.column("survivors")[0].as_py()]
+            tokens, pieces = unpacked_planes(row.column("tokens")[0].as_py())
+            pieces = np.cumsum(pieces)
+            alive = [s["part"] << 32 | np.cumsum(unpacked_planes(s["keys"])[0]) for s in row.column("survivors")[0].as_py()]
             alive, names = distinct(np.concatenate([np.zeros(0, np.int64), *alive])), words.to_pylist()
             for size, (starts, keys) in enumerate(phrase_keys(lang, words, tokens, pieces, longest), 1):
                 starts = starts[np.isin(places(keys, parts), alive)]
