@@ -26,9 +26,9 @@ from mailyard.llm.chunks import distinct, packed, text_chunks, unpacked
 # Bytes of text whose phrases one summary holds.
 PARTITION_TEXT = 32 << 20
 # Bytes of text whose phrases are counted together before they meet others.
-CHUNK_TEXT = 4 << 20
+CHUNK_TEXT = 6 << 20
 # Places in a summary for each one needed; with more, fewer rare phrases survive beside the frequent ones.
-ROOM = 4
+ROOM = 8
 # What each byte is: part of a word, a gap between words, or an end that no phrase crosses.
 WORD, GAP, END = 0, 1, 2
 KINDS = np.zeros(256, np.uint8)
