@@ -1,7 +1,6 @@
 """Tokenizer alignment against a whole-text statement of the rule."""
 
 import hashlib
-import os
 import random
 from collections import Counter
 
