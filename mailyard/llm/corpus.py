@@ -42,6 +42,47 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def sampled(rows: DataFrame, most: int) -> DataFrame:
+    """Up to ``most`` rows, those whose doc_id has the lowest hash.
+
+    A limit on the hash, set from the number of rows, leaves hardly more than
+    ``most`` rows in all partitions together before they are gathered.
+    """
+    order, count = F.xxhash64("doc_id"), rows.count()
+    if count > most:
+        share = min(1.0, (most + 6 * most**0.5 + 10) / count)
+        rows = rows.where(order <= int(share * (2**64 - 1)) - 2**63)
+    return rows.orderBy(order, "doc_id").limit(most)
+
+
+class Workspace:
+    """Tables a job writes on its way and removes once later ones stand in for them."""
+
+    SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+    def __init__(self, spark: SparkSession, job: str):
+        self.spark, self.job = spark, job
+        self.paths: dict[int, tuple[DataFrame, str]] = {}
+
+    def stored(self, df: DataFrame) -> DataFrame:
+        """Like ``stored``; the write's shuffle files go too, as nothing reads them again."""
+        path, before = new_run_dir(self.spark, self.job), self.spark.conf.get(self.SHUFFLE_CLEANUP, "false")
+        self.spark.conf.set(self.SHUFFLE_CLEANUP, "true")
+        try:
+            df.write.parquet(path)
+        finally:
+            self.spark.conf.set(self.SHUFFLE_CLEANUP, before)
+        table = self.spark.read.schema(df.schema).parquet(path)
+        self.paths[id(table)] = table, path
+        return table
+
+    def remove(self, *tables: DataFrame) -> None:
+        """Delete the folders that this workspace wrote for ``tables``."""
+        for table in tables:
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(self.paths.pop(id(table))[1])
+            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def numbered(docs: DataFrame, job: str) -> DataFrame:
     """Write ``docs`` as (row, doc), so that each row has a number of its own.
 

@@ -11,11 +11,11 @@ of its pairs once, with its count. In every sweep the buckets seat the
 customers of their pairs; the tables are then summed per word, as a restaurant
 and as a dish, in shards by the word's hash, which seat the parent's customers
 and return each bucket the words it uses. Only four sums reach the driver.
+Each sweep's tables are removed once the next sweep's are written.
 """
 
 from __future__ import annotations
 
-import functools
 import math
 import uuid
 from collections.abc import Iterator
@@ -32,7 +32,9 @@ from mailyard.llm import corpus
 ODD = np.uint64(0x9E3779B97F4A7C15)
 DISCOUNT, STRENGTH = 0.8, 5.0
 BURN_IN, KEPT = 2, 3
-PARTS = "batch string, bucket int, used binary, pairs binary, counts binary, doc_ids binary, known_ids binary, sizes binary, places binary"
+# Numbers that stand in a shard's place for a bucket's own rows.
+SEATING, CHANCES = -1, -2
+PARTS = "batch string, bucket int, used binary, pairs binary, counts binary, doc_ids binary, known_ids binary, sizes binary, numbers binary, homes binary"
 MERGED = "bucket int, batch string, used binary, pairs binary, counts binary, places binary"
 SUMS = "bucket int, shard int, used binary, sums binary"
 TOTALS = "bucket int, shard int, sums binary, tokens long, words long, tables long, parent_tables long"
@@ -66,42 +68,55 @@ def pair_hashes(words: np.ndarray, before: np.ndarray) -> np.ndarray:
 
 
 def packed_pairs(words: np.ndarray, before: np.ndarray) -> tuple[bytes, bytes]:
-    """The distinct hashes in use, and the places among them of the words and then of those before."""
+    """The distinct hashes in use, and the places among them of the ascending words, as steps, and of those before."""
     used, places = np.unique(np.concatenate([words, before]), return_inverse=True)
+    places = places.reshape(2, -1)
+    places[0] = np.diff(places[0], prepend=0)
     return pack(np.diff(used, prepend=np.uint64(0))), pack(places.astype(np.uint32))
 
 
+def unpacked_pairs(pairs: bytes) -> np.ndarray:
+    places = unpack(pairs).astype(np.int64).reshape(2, -1)
+    places[0] = np.cumsum(places[0])
+    return places
+
+
 def unpacked_hashes(used: bytes) -> np.ndarray:
     return np.cumsum(unpack(used), dtype=np.uint64)
 
 
+def neighbours(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct pairs of a word's number and the one before it, as one number each, and every token's place among them.
+
+    Every text closes with an end, so rolling puts an end before each text.
+    """
+    return np.unique(numbers * (numbers.max() + 1) + np.roll(numbers, 1), return_inverse=True)
+
+
 def batch_rows(docs: list[tuple[int | None, bool, np.ndarray]], buckets: int) -> pd.DataFrame:
     """The rows of one batch: its distinct pairs and training counts by bucket, and in bucket -1 its documents."""
     words, numbers = np.unique(np.concatenate([t for _, _, t in docs]), return_inverse=True)
-    # Every text closes with an end, so rolling puts an end before each text.
-    pairs, places = np.unique(numbers * len(words) + np.roll(numbers, 1), return_inverse=True)
+    pairs, places = neighbours(numbers)
     sizes = np.array([len(t) for _, _, t in docs], np.uint32)
     counts = np.bincount(places[np.repeat([learn for _, learn, _ in docs], sizes)], minlength=len(pairs)).astype(np.uint32)
     word, before = words[pairs // len(words)], words[pairs % len(words)]
     bucket = places_by_hash(pair_hashes(word, before), buckets)
     order = np.argsort(bucket, kind="stable")
-    rank = np.empty(len(order), np.uint32)
-    rank[order] = np.arange(len(order), dtype=np.uint32)
     ends = np.searchsorted(bucket[order], np.arange(buckets + 1))
     batch = uuid.uuid4().hex
     rows = [
-        (batch, b, *packed_pairs(word[order[i:j]], before[order[i:j]]), pack(counts[order[i:j]]), None, None, None, None)
+        (batch, b, *packed_pairs(word[order[i:j]], before[order[i:j]]), pack(counts[order[i:j]]), None, None, None, None, None)
         for b, (i, j) in enumerate(zip(ends, ends[1:]))
         if i < j
     ]
     doc_ids = np.array([i or 0 for i, _, _ in docs], np.int64)
     known = np.array([i is not None for i, _, _ in docs], np.uint8)
-    rows.append((batch, -1, None, None, None, pack(doc_ids), pack(known), pack(sizes), pack(rank[places])))
+    rows.append((batch, -1, None, None, None, pack(doc_ids), pack(known), pack(sizes), pack(numbers.astype(np.uint32)), pack(bucket.astype(np.uint32))))
     return pd.DataFrame(rows, columns=[c.split()[0] for c in PARTS.split(", ")])
 
 
 def count_batches(docs: DataFrame, learn: Column, buckets: int, batch_tokens: int) -> DataFrame:
-    """Cut the documents into batches and write their parts."""
+    """Cut the documents into batches and return their parts."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held, tokens = [], 0
@@ -116,18 +131,22 @@ def count_batches(docs: DataFrame, learn: Column, buckets: int, batch_tokens: in
             yield batch_rows(held, buckets)
 
     texts = docs.select("doc_id", F.coalesce(learn, F.lit(False)).alias("learn"), corpus.whole_text().alias("text"))
-    return corpus.stored(texts.mapInPandas(count, PARTS), "language_model")
+    return texts.mapInPandas(count, PARTS)
 
 
 def merge_batches(key: tuple, parts: pd.DataFrame) -> pd.DataFrame:
     """A bucket's distinct pairs with their counts, and for each batch the places of its pairs among them."""
-    asked = [unpacked_hashes(u)[unpack(p)].reshape(2, -1) for u, p in zip(parts["used"], parts["pairs"])]
+    hashes = [unpacked_hashes(u) for u in parts["used"]]
+    used, names = np.unique(np.concatenate(hashes), return_inverse=True)
+    named = np.split(names, np.cumsum([len(h) for h in hashes])[:-1])
+    asked = [n[unpacked_pairs(p)] for n, p in zip(named, parts["pairs"])]
     words, before = np.concatenate(asked, 1)
-    _, first, places = np.unique(pair_hashes(words, before), return_index=True, return_inverse=True)
-    counts = np.bincount(places, np.concatenate([unpack(c) for c in parts["counts"]]), len(first)).astype(np.int64)
-    rows = [(key[0], None, *packed_pairs(words[first], before[first]), pack(counts), None)]
-    ends = np.cumsum([a.shape[1] for a in asked])[:-1]
-    rows += [(key[0], b, None, None, None, pack(p.astype(np.uint32))) for b, p in zip(parts["batch"], np.split(places, ends))]
+    pairs, places = np.unique(words * len(used) + before, return_inverse=True)
+    counts = np.bincount(places, np.concatenate([unpack(c) for c in parts["counts"]]), len(pairs)).astype(np.int64)
+    rows = [(key[0], None, *packed_pairs(used[pairs // len(used)], used[pairs % len(used)]), pack(counts), None)]
+    # A batch's pairs are in the same order as all pairs, so its places only rise.
+    steps = [np.diff(p, prepend=0).astype(np.uint32) for p in np.split(places, np.cumsum([a.shape[1] for a in asked])[:-1])]
+    rows += [(key[0], b, None, None, None, pack(p)) for b, p in zip(parts["batch"], steps)]
     return pd.DataFrame(rows, columns=[c.split()[0] for c in MERGED.split(", ")])
 
 
@@ -169,22 +188,25 @@ class Bucket:
     def __init__(self, merged: pd.DataFrame):
         row = merged[merged["batch"].isna()].iloc[0]
         self.used = unpacked_hashes(row["used"])
-        self.word, self.before = unpack(row["pairs"]).astype(np.int64).reshape(2, -1)
+        self.word, self.before = unpacked_pairs(row["pairs"])
         self.customers = unpack(row["counts"]).astype(np.float64)
 
-    def learn(self, sums: list[bytes], given: Totals) -> None:
-        """Take the shards' sums, in order, for the words in use."""
-        self.counts, tables, served, parent_tables = np.concatenate([unpack(s).reshape(4, -1) for s in sums], 1)
+    def learn(self, rows: pd.DataFrame, given: Totals) -> None:
+        """Take a sweep's result: the shards' sums, in order, for the words in use; the seating; the chances so far."""
+        sums = {shard: unpack(packed) for shard, packed in zip(rows["shard"], rows["sums"])}
+        self.tables, self.chances = sums.pop(SEATING), sums.pop(CHANCES, np.float32(0))
+        self.counts, tables, served, parent_tables = np.concatenate([sums[k].reshape(4, -1) for k in sorted(sums)], 1)
         parent = (served - DISCOUNT * parent_tables + given.even) / (STRENGTH + given.tables)
         # What a restaurant leaves to its parent, times the parent's probability of the word.
         self.shared = (STRENGTH + DISCOUNT * tables)[self.before] * parent[self.word]
 
-    def chance(self, tables: np.ndarray) -> np.ndarray:
-        """The predictive probability of each pair's word after the one before it."""
-        return (self.customers - DISCOUNT * tables + self.shared) / (STRENGTH + self.counts[self.before])
+    def added_chances(self) -> np.ndarray:
+        """The predictive probability of each pair's word after the one before it, added to those of earlier draws."""
+        chances = (self.customers - DISCOUNT * self.tables + self.shared) / (STRENGTH + self.counts[self.before])
+        return (self.chances + chances).astype(np.float32)
 
-    def sums(self, number: int, tables: np.ndarray, shards: int) -> pd.DataFrame:
-        """Per word in use its count, its tables as a restaurant and as a dish, by shard; in shard -1 the seating."""
+    def sums(self, number: int, tables: np.ndarray, shards: int, chances: np.ndarray | None = None) -> pd.DataFrame:
+        """Per word in use its count, its tables as a restaurant and as a dish, by shard; also the seating and the chances."""
         size = len(self.used)
         sums = [(self.word, self.customers), (self.before, tables), (self.word, tables)]
         sums = np.stack([np.bincount(at, values, size) for at, values in sums]).astype(np.int64)
@@ -194,13 +216,19 @@ class Bucket:
             for k, (i, j) in enumerate(zip(ends, ends[1:]))
             if i < j
         ]
-        return pd.DataFrame([*rows, (number, -1, None, pack(tables.astype(np.int64)))], columns=["bucket", "shard", "used", "sums"])
+        rows.append((number, SEATING, None, pack(tables.astype(np.int64))))
+        if chances is not None:
+            rows.append((number, CHANCES, None, pack(chances)))
+        return pd.DataFrame(rows, columns=["bucket", "shard", "used", "sums"])
 
 
-def sweep(merged: DataFrame, before: tuple[DataFrame, Totals] | None, shards: int, seed: int) -> tuple[DataFrame, DataFrame, Totals]:
+def sweep(
+    work: corpus.Workspace, merged: DataFrame, before: tuple[DataFrame, DataFrame, Totals] | None, shards: int, number: int
+) -> tuple[DataFrame, DataFrame, Totals]:
     """Seat all customers anew, given the sweep before; at first there is one table for every pair and word.
 
-    Returns the buckets' seatings, the words' sums for each bucket, and the totals.
+    Returns the buckets' seatings, the words' sums for each bucket, and the
+    totals. If the sweep before is a draw to keep, its probabilities are added up.
     """
     pairs = merged.where("batch is null")
 
@@ -210,8 +238,9 @@ def sweep(merged: DataFrame, before: tuple[DataFrame, Totals] | None, shards: in
 
     def again(key: tuple, rows: pd.DataFrame, sums: pd.DataFrame) -> pd.DataFrame:
         bucket = Bucket(rows)
-        bucket.learn(list(sums.sort_values("shard")["sums"]), given)
-        return bucket.sums(key[0], seat(bucket.customers, bucket.shared, np.random.default_rng([seed, 0, key[0]])), shards)
+        bucket.learn(sums, given)
+        chances = bucket.added_chances() if number - 1 > BURN_IN else None
+        return bucket.sums(key[0], seat(bucket.customers, bucket.shared, np.random.default_rng([number, 0, key[0]])), shards, chances)
 
     def add_up(key: tuple, parts: pd.DataFrame) -> pd.DataFrame:
         parts = parts.sort_values("bucket")
@@ -222,7 +251,7 @@ def sweep(merged: DataFrame, before: tuple[DataFrame, Totals] | None, shards: in
         if given is None:
             parent_tables = (served > 0).astype(np.float64)
         else:
-            parent_tables = seat(served, np.full(len(used), given.even), np.random.default_rng([seed, 1, key[0]]))
+            parent_tables = seat(served, np.full(len(used), given.even), np.random.default_rng([number, 1, key[0]]))
         found = np.stack([counts, tables, served, parent_tables]).astype(np.int64)
         ends = np.cumsum([len(a) for a in asked])[:-1]
         answers = pd.DataFrame({"bucket": parts["bucket"].to_numpy(), "shard": key[0], "sums": [pack(found[:, p]) for p in np.split(places, ends)]})
@@ -234,14 +263,23 @@ def sweep(merged: DataFrame, before: tuple[DataFrame, Totals] | None, shards: in
     if before is None:
         given, seated = None, pairs.groupBy("bucket").applyInPandas(first, SUMS)
     else:
-        sums, given = before
-        seated = pairs.groupBy("bucket").cogroup(sums.groupBy("bucket")).applyInPandas(again, SUMS)
-    seated = corpus.stored(seated, "language_model")
-    totals = corpus.stored(seated.where("shard >= 0").groupBy("shard").applyInPandas(add_up, TOTALS), "language_model")
-    return seated.where("shard < 0").select("bucket", "shard", "sums"), totals.select("bucket", "shard", "sums"), Totals(totals)
+        given = before[2]
+        seated = pairs.groupBy("bucket").cogroup(sweep_result(before).groupBy("bucket")).applyInPandas(again, SUMS)
+    seated = work.stored(seated)
+    totals = work.stored(seated.where("shard >= 0").groupBy("shard").applyInPandas(add_up, TOTALS))
+    drawn = Totals(totals)
+    if before is not None:
+        work.remove(*before[:2])
+    return seated, totals, drawn
+
+
+def sweep_result(swept: tuple[DataFrame, DataFrame, Totals]) -> DataFrame:
+    """What the next step needs of a sweep: each bucket's own rows and the sums of its words."""
+    seated, totals, _ = swept
+    return seated.where("shard < 0").select("bucket", "shard", "sums").union(totals.select("bucket", "shard", "sums"))
 
 
-def score_texts(docs: DataFrame, learn: Column, bucket_bytes: int = 32 << 20, batch_tokens: int = 1 << 21) -> DataFrame:
+def score_texts(docs: DataFrame, learn: Column, bucket_bytes: int = 64 << 20, batch_tokens: int = 1 << 22) -> DataFrame:
     """Score every whole text with a model of the documents where ``learn`` holds.
 
     Returns one row per input row: doc_id, n_tokens (words and the end),
@@ -252,28 +290,25 @@ def score_texts(docs: DataFrame, learn: Column, bucket_bytes: int = 32 << 20, ba
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(1, math.ceil(size / bucket_bytes))
-    parts = count_batches(docs, learn, buckets, batch_tokens)
+    work = corpus.Workspace(docs.sparkSession, "language_model")
+    parts = work.stored(count_batches(docs, learn, buckets, batch_tokens))
     asked = parts.where("bucket >= 0").select("batch", "bucket", "used", "pairs", "counts")
-    merged = corpus.stored(asked.groupBy("bucket").applyInPandas(merge_batches, MERGED), "language_model")
-    _, sums, drawn = sweep(merged, None, buckets, 0)
-    draws, totals = [], {}
-    for number in range(1, BURN_IN + KEPT + 1):
-        seated, sums, drawn = sweep(merged, (sums, drawn), buckets, number)
-        if number > BURN_IN:
-            draws.append(seated.union(sums).withColumn("draw", F.lit(number)))
-            totals[number] = drawn
-
-    def answer(key: tuple, merged: pd.DataFrame, draws: pd.DataFrame) -> pd.DataFrame:
+    merged = work.stored(asked.groupBy("bucket").applyInPandas(merge_batches, MERGED))
+    batches = work.stored(parts.where("bucket < 0").select("batch", "doc_ids", "known_ids", "sizes", "numbers", "homes"))
+    work.remove(parts)
+    swept = None
+    for number in range(BURN_IN + KEPT + 1):
+        swept = sweep(work, merged, swept, buckets, number)
+    drawn = swept[2]
+
+    def answer(key: tuple, merged: pd.DataFrame, sums: pd.DataFrame) -> pd.DataFrame:
         bucket = Bucket(merged)
-        chance = np.zeros(len(bucket.customers))
-        for number, rows in draws.sort_values("shard").groupby("draw"):
-            seating, *sums = rows["sums"]
-            bucket.learn(sums, totals[number])
-            chance += bucket.chance(unpack(seating))
+        bucket.learn(sums, drawn)
+        chance = bucket.added_chances().astype(np.float64)
         score = np.log10(chance / KEPT).astype(np.float32)
         counts = bucket.counts[bucket.word]
         batches = merged[merged["batch"].notna()]
-        places = [unpack(p) for p in batches["places"]]
+        places = [np.cumsum(unpack(p), dtype=np.int64) for p in batches["places"]]
         return pd.DataFrame(
             {
                 "batch": batches["batch"].to_numpy(),
@@ -286,21 +321,24 @@ def score_texts(docs: DataFrame, learn: Column, bucket_bytes: int = 32 << 20, ba
     def add_up(batch: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         answers = answers.sort_values("bucket")
         row = batch.iloc[0]
-        places, sizes = unpack(row["places"]), unpack(row["sizes"]).astype(np.int64)
+        places, sizes = neighbours(unpack(row["numbers"]).astype(np.int64))[1], unpack(row["sizes"]).astype(np.int64)
         starts = np.cumsum(sizes) - sizes
-        counts = np.concatenate([unpack(c) for c in answers["counts"]]).astype(np.float64)
-        scores = np.concatenate([unpack(s) for s in answers["scores"]]).astype(np.float64)
+        # The buckets' answers follow each other; this takes them back to the order of the batch's pairs.
+        back = np.argsort(np.argsort(unpack(row["homes"]), kind="stable"))
+        counts = np.concatenate([unpack(c) for c in answers["counts"]])[back].astype(np.float64)
+        scores = np.concatenate([unpack(s) for s in answers["scores"]])[back].astype(np.float64)
         base = np.log10((counts + 0.1) / (drawn.tokens + 0.1 * (drawn.words + 1)))
         sums = {"base_score": base, "score": scores, "n_known": (counts > 0).astype(np.int64)}
         doc_ids = pd.array(unpack(row["doc_ids"]), "Int64")
         doc_ids[unpack(row["known_ids"]) == 0] = pd.NA
         return pd.DataFrame({"doc_id": doc_ids, "n_tokens": sizes} | {k: np.add.reduceat(v[places], starts) for k, v in sums.items()})
 
-    kept = functools.reduce(DataFrame.union, draws)
-    answers = (
-        merged.groupBy("bucket").cogroup(kept.groupBy("bucket")).applyInPandas(answer, "batch string, bucket int, scores binary, counts binary")
+    answers = work.stored(
+        merged.groupBy("bucket")
+        .cogroup(sweep_result(swept).groupBy("bucket"))
+        .applyInPandas(answer, "batch string, bucket int, scores binary, counts binary")
     )
-    batches = parts.where("bucket < 0").select("batch", "doc_ids", "known_ids", "sizes", "places")
+    work.remove(merged, *swept[:2])
     scored = (
         batches.groupBy("batch")
         .cogroup(answers.groupBy("batch"))
