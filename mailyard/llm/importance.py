@@ -78,7 +78,7 @@ def resample(docs: DataFrame, good: DataFrame, share: float, most_rows: int = 20
     gumbel_key and selected. Missing and empty texts weigh 1 (log 0). Rows
     with equal keys at the limit are all taken. Other columns are ignored.
     """
-    chosen = good.where("doc_id is not null").select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows)
+    chosen = corpus.sampled(good.where("doc_id is not null").select("doc_id").distinct(), most_rows)
     wanted, every = ngram_models(docs, chosen)
     ratio = wanted - every
 

@@ -107,19 +107,20 @@ def mix_documents(
     ``row``, a column of unique numbers, the result has it as row too.
     """
     sizes = corpus.stored(document_sizes(docs, row), "mixing")
-    totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
+    totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("source_rows"))
     sources = corpus.stored(cycled_weights(totals, weights), "mixing")
     budget = share * (sources.agg(F.sum("source_size")).first()[0] or 0)
     target = F.least(F.col("source_size") * F.lit(float(most)), F.col("weight") * F.lit(fair_level(sources, budget, most)))
     # Written above, so Spark knows the size of the table of sources: it is
     # broadcast when small and otherwise joined with hot sources split.
-    goals = sources.select(F.col("source").alias("of"), "source_size", target.alias("source_target"))
+    goals = sources.select(F.col("source").alias("of"), "source_size", "source_rows", target.alias("source_target"))
     placed = (
         sizes.join(goals, F.col("source").eqNullSafe(F.col("of")))
         .drop("of")
-        .withColumn("shards", F.ceil(F.col("source_size") / shard_words))
+        # Texts without words are spread too.
+        .withColumn("shards", F.ceil(F.greatest("source_size", "source_rows") / shard_words))
         .withColumn("order", F.xxhash64("doc_id", F.lit(seed), "unnamed"))
-        .withColumn("shard", F.when(F.col("shards") > 0, F.pmod(F.xxhash64("order"), F.col("shards"))).otherwise(0))
+        .withColumn("shard", F.pmod(F.xxhash64("order"), F.col("shards")))
     )
     part = F.col("source_target") * F.col("shard_size") / F.greatest(F.col("source_size"), F.lit(1))
     shards = corpus.stored(
@@ -151,29 +152,17 @@ def mix_documents(
     )
 
 
-def first_words(text: Column, count: Column) -> Column:
-    """The text up to the end of its ``count``-th word."""
-    words = F.regexp_extract_all(text, F.lit(rf"[\x20\x09-\x0D]*{corpus.WORD}"), F.lit(0))
-    return F.array_join(F.slice(words, F.lit(1), count), "")
-
-
 def mixed_corpus(docs: DataFrame, **options) -> DataFrame:
     """The mix itself, with the columns of ``docs``.
 
-    A document taken more than once gives several rows; where the last block
-    of a shard ends inside a document, that row's text ends there too. Documents
-    that the mix doesn't take are left out.
+    Texts stay whole, and one taken more than once gives several rows. The
+    last block of a shard mostly ends inside a document; that one is taken if
+    the block reaches its middle. Documents that the mix doesn't take are left out.
     """
     rows = corpus.numbered(docs, "mixing")
     taken = mix_documents(rows.select("row", "doc.doc_id", "doc.source", "doc.text"), row="row", **options)
-    taken = taken.where("taken > 0").select("row", F.struct("size", "taken").alias("mix"))
-    size, words = F.col("mix.size"), F.col("mix.taken")
-    whole = F.array_repeat("doc.text", F.floor(words / size).cast("int"))
-    part = (words % size).cast("int")
-    texts = F.when(part > 0, F.concat(whole, F.array(first_words(F.col("doc.text"), part)))).otherwise(whole)
-    rest = F.struct(*[F.col("doc").getField(c).alias(c) for c in docs.columns if c != "text"])
-    mixed = rows.join(taken, "row").select(rest.alias("rest"), F.explode(texts).alias("text"))
-    return mixed.select(*[F.col("text") if c == "text" else F.col("rest").getField(c).alias(c) for c in docs.columns])
+    copies = taken.where("2 * taken >= size and size > 0").select("row", F.round(F.col("taken") / F.col("size")).cast("int").alias("copies"))
+    return rows.join(copies, "row").select("doc", F.explode(F.sequence(F.lit(1), "copies"))).select("doc.*")
 
 
 def run_source_mixing(spark: SparkSession, base_dir: str) -> DataFrame:

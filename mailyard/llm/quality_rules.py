@@ -176,7 +176,7 @@ def judge_quality(docs: DataFrame, labelled: DataFrame, most_rows: int = 20_000)
     counted = corpus.stored(text_statistics(docs), "quality_rules")
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     known = labelled.where(F.col("label").isin(0, 1)).select("doc_id", (F.col("label") == 0).alias("bad"))
-    sample = known.join(counted.where(~failed), "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows)
+    sample = corpus.sampled(known.join(counted.where(~failed), "doc_id"), most_rows)
     rows = sample.select("bad", *[column.alias(name) for name, column in measures().items()]).toPandas()
     rules = learn_rules(rows.astype({"bad": bool}), list(measures()))
     return counted.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & ~rejected(rules))

@@ -280,14 +280,9 @@ class Scorer(dict):
         return np.maximum.reduceat(scores, np.cumsum([0, *counts[:-1]]))
 
 
-def sample_windows(docs: DataFrame, labelled: DataFrame, most_rows: int, most_windows: int) -> pd.DataFrame:
-    """Windows of a bounded sample of labelled documents, for training.
-
-    Takes up to ``most_rows`` rows of each label by the hash of their doc_id,
-    and from each up to ``most_windows`` evenly spaced windows.
-    """
-    order = F.xxhash64("doc_id")
-    chosen = [labelled.where(F.col("label") == k).orderBy(order, "doc_id").limit(most_rows) for k in (0, 1)]
+def sample_windows(docs: DataFrame, labelled: DataFrame, most_rows: int) -> pd.DataFrame:
+    """All windows of a bounded sample of labelled documents, for training: up to ``most_rows`` rows of each label."""
+    chosen = [corpus.sampled(labelled.where(F.col("label") == k), most_rows) for k in (0, 1)]
     # At most 2 * most_rows ids and labels.
     texts = docs.select("doc_id", corpus.whole_text().alias("text")).join(F.broadcast(chosen[0].union(chosen[1])), "doc_id")
 
@@ -296,24 +291,22 @@ def sample_windows(docs: DataFrame, labelled: DataFrame, most_rows: int, most_wi
             rows = []
             for document, text, label in zip(batch["doc_id"], batch["text"], batch["label"]):
                 words = split_words(text)
-                starts = window_starts(len(words))
-                for at in starts[:: -(-len(starts) // most_windows)]:
+                for at in window_starts(len(words)):
                     rows.append((document, " ".join(plain_word(w) for w in words[at : at + WINDOW]), label))
             yield pd.DataFrame(rows, columns=["document", "window", "label"])
 
     return texts.mapInPandas(cut, "document long, window string, label int").toPandas()
 
 
-def text_scores(docs: DataFrame, labelled: DataFrame, most_rows: int = 2000, most_windows: int = 24) -> Column:
+def text_scores(docs: DataFrame, labelled: DataFrame, most_rows: int = 2000) -> Column:
     """Scores (0 to 1) of the whole texts of ``docs``, by a network trained on ``labelled`` (doc_id, label 0 or 1).
 
-    Missing and empty texts
-    are one window of padding. If the labels don't hold both values, nothing
+    Missing and empty texts are one window of padding. If the labels don't hold both values, nothing
     can be learnt: every score is 0, or 1 if all labels are 1. Rows with a
     missing label or doc_id aren't learnt from; other columns are ignored.
     """
     known = labelled.where(F.col("label").isin(0, 1) & F.col("doc_id").isNotNull()).select("doc_id", F.col("label").cast("int").alias("label"))
-    sample = sample_windows(docs, known, most_rows, most_windows)
+    sample = sample_windows(docs, known, most_rows)
     network = train_network(sample)
     if network is None:
         return F.lit(float(len(sample) and sample["label"].min()))

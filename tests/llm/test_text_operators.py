@@ -125,7 +125,9 @@ def test_mix_reaches_targets(spark):
     assert abs(by_source["target"].sum() / by_source["size"].sum() - 1.5) < 1e-9
     assert (abs(by_source["taken"] / by_source["target"] - 1) < 0.02).all()
     mixed = mixing.mixed_corpus(docs, shard_words=5000).toPandas()
-    assert sum(len(t.split()) for t in mixed["text"]) == found["taken"].sum()
+    assert set(mixed["text"]) <= set(found["text"])  # whole texts only
+    words, shards = sum(len(t.split()) for t in mixed["text"]), -(-found["size"].sum() // 5000) + found["source"].nunique()
+    assert abs(words - found["taken"].sum()) <= shards * found["size"].max() / 2
 
 
 def test_secrets(spark):
