@@ -17,13 +17,13 @@ Each sweep's tables are removed once the next sweep's are written.
 from __future__ import annotations
 
 import math
-import uuid
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import xxhash
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,8 +34,8 @@ DISCOUNT, STRENGTH = 0.8, 5.0
 BURN_IN, KEPT = 2, 3
 # Numbers that stand in a shard's place for a bucket's own rows.
 SEATING, CHANCES = -1, -2
-PARTS = "batch string, bucket int, used binary, pairs binary, counts binary, doc_ids binary, known_ids binary, sizes binary, numbers binary, homes binary"
-MERGED = "bucket int, batch string, used binary, pairs binary, counts binary, places binary"
+PARTS = "batch string, bucket int, used binary, pairs binary, counts binary, places binary, doc_ids binary, known_ids binary, sizes binary, numbers binary, homes binary"
+COLUMNS = [c.split()[0] for c in PARTS.split(", ")]
 SUMS = "bucket int, shard int, used binary, sums binary"
 TOTALS = "bucket int, shard int, sums binary, tokens long, words long, tables long, parent_tables long"
 
@@ -93,7 +93,7 @@ def neighbours(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(numbers * (numbers.max() + 1) + np.roll(numbers, 1), return_inverse=True)
 
 
-def batch_rows(docs: list[tuple[int | None, bool, np.ndarray]], buckets: int) -> pd.DataFrame:
+def batch_rows(batch: str, docs: list[tuple[int | None, bool, np.ndarray]], buckets: int) -> pd.DataFrame:
     """The rows of one batch: its distinct pairs and training counts by bucket, and in bucket -1 its documents."""
     words, numbers = np.unique(np.concatenate([t for _, _, t in docs]), return_inverse=True)
     pairs, places = neighbours(numbers)
@@ -103,39 +103,47 @@ def batch_rows(docs: list[tuple[int | None, bool, np.ndarray]], buckets: int) ->
     bucket = places_by_hash(pair_hashes(word, before), buckets)
     order = np.argsort(bucket, kind="stable")
     ends = np.searchsorted(bucket[order], np.arange(buckets + 1))
-    batch = uuid.uuid4().hex
     rows = [
-        (batch, b, *packed_pairs(word[order[i:j]], before[order[i:j]]), pack(counts[order[i:j]]), None, None, None, None, None)
+        (batch, b, *packed_pairs(word[order[i:j]], before[order[i:j]]), pack(counts[order[i:j]]), *[None] * 6)
         for b, (i, j) in enumerate(zip(ends, ends[1:]))
         if i < j
     ]
     doc_ids = np.array([i or 0 for i, _, _ in docs], np.int64)
     known = np.array([i is not None for i, _, _ in docs], np.uint8)
-    rows.append((batch, -1, None, None, None, pack(doc_ids), pack(known), pack(sizes), pack(numbers.astype(np.uint32)), pack(bucket.astype(np.uint32))))
-    return pd.DataFrame(rows, columns=[c.split()[0] for c in PARTS.split(", ")])
+    documents = (pack(doc_ids), pack(known), pack(sizes), pack(numbers.astype(np.uint32)), pack(bucket.astype(np.uint32)))
+    return pd.DataFrame([*rows, (batch, -1, None, None, None, None, *documents)], columns=COLUMNS)
 
 
 def count_batches(docs: DataFrame, learn: Column, buckets: int, batch_tokens: int) -> DataFrame:
-    """Cut the documents into batches and return their parts."""
+    """Cut the documents into batches and return their parts.
+
+    Batches are named by partition and number, so a task that runs again gives them the same names.
+    """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held, tokens = [], 0
+        held, tokens, done = [], 0, 0
+        partition = TaskContext.get().partitionId()
         for batch in batches:
             for doc_id, learn, text in zip(batch["doc_id"], batch["learn"], batch["text"]):
                 held.append((None if pd.isna(doc_id) else int(doc_id), bool(learn), token_hashes(text)))
                 tokens += len(held[-1][2])
                 if tokens >= batch_tokens:
-                    yield batch_rows(held, buckets)
-                    held, tokens = [], 0
+                    yield batch_rows(f"{partition}-{done}", held, buckets)
+                    held, tokens, done = [], 0, done + 1
         if held:
-            yield batch_rows(held, buckets)
+            yield batch_rows(f"{partition}-{done}", held, buckets)
 
     texts = docs.select("doc_id", F.coalesce(learn, F.lit(False)).alias("learn"), corpus.whole_text().alias("text"))
     return texts.mapInPandas(count, PARTS)
 
 
 def merge_batches(key: tuple, parts: pd.DataFrame) -> pd.DataFrame:
-    """A bucket's distinct pairs with their counts, and for each batch the places of its pairs among them."""
+    """A bucket's distinct pairs with their counts, and for each batch the places of its pairs among them.
+
+    The documents of a batch, in bucket -1, stay as they are.
+    """
+    if key[0] < 0:
+        return parts
     hashes = [unpacked_hashes(u) for u in parts["used"]]
     used, names = np.unique(np.concatenate(hashes), return_inverse=True)
     named = np.split(names, np.cumsum([len(h) for h in hashes])[:-1])
@@ -143,11 +151,11 @@ def merge_batches(key: tuple, parts: pd.DataFrame) -> pd.DataFrame:
     words, before = np.concatenate(asked, 1)
     pairs, places = np.unique(words * len(used) + before, return_inverse=True)
     counts = np.bincount(places, np.concatenate([unpack(c) for c in parts["counts"]]), len(pairs)).astype(np.int64)
-    rows = [(key[0], None, *packed_pairs(used[pairs // len(used)], used[pairs % len(used)]), pack(counts), None)]
+    rows = [(None, key[0], *packed_pairs(used[pairs // len(used)], used[pairs % len(used)]), pack(counts), None)]
     # A batch's pairs are in the same order as all pairs, so its places only rise.
     steps = [np.diff(p, prepend=0).astype(np.uint32) for p in np.split(places, np.cumsum([a.shape[1] for a in asked])[:-1])]
-    rows += [(key[0], b, None, None, None, pack(p)) for b, p in zip(parts["batch"], steps)]
-    return pd.DataFrame(rows, columns=[c.split()[0] for c in MERGED.split(", ")])
+    rows += [(b, key[0], None, None, None, pack(p)) for b, p in zip(parts["batch"], steps)]
+    return pd.DataFrame([r + (None,) * 5 for r in rows], columns=COLUMNS)
 
 
 def seat(customers: np.ndarray, new_table: np.ndarray, draw: np.random.Generator) -> np.ndarray:
@@ -279,7 +287,7 @@ def sweep_result(swept: tuple[DataFrame, DataFrame, Totals]) -> DataFrame:
     return seated.where("shard < 0").select("bucket", "shard", "sums").union(totals.select("bucket", "shard", "sums"))
 
 
-def score_texts(docs: DataFrame, learn: Column, bucket_bytes: int = 64 << 20, batch_tokens: int = 1 << 22) -> DataFrame:
+def score_texts(docs: DataFrame, learn: Column, bucket_bytes: int = 32 << 20, batch_tokens: int = 1 << 22) -> DataFrame:
     """Score every whole text with a model of the documents where ``learn`` holds.
 
     Returns one row per input row: doc_id, n_tokens (words and the end),
@@ -291,11 +299,11 @@ def score_texts(docs: DataFrame, learn: Column, bucket_bytes: int = 64 << 20, ba
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(1, math.ceil(size / bucket_bytes))
     work = corpus.Workspace(docs.sparkSession, "language_model")
-    parts = work.stored(count_batches(docs, learn, buckets, batch_tokens))
-    asked = parts.where("bucket >= 0").select("batch", "bucket", "used", "pairs", "counts")
-    merged = work.stored(asked.groupBy("bucket").applyInPandas(merge_batches, MERGED))
-    batches = work.stored(parts.where("bucket < 0").select("batch", "doc_ids", "known_ids", "sizes", "numbers", "homes"))
-    work.remove(parts)
+    parts = count_batches(docs, learn, buckets, batch_tokens)
+    alone = F.when(F.col("bucket") < 0, F.col("batch"))
+    parts = work.stored(parts.groupBy("bucket", alone).applyInPandas(merge_batches, PARTS))
+    merged = parts.where("bucket >= 0").select("bucket", "batch", "used", "pairs", "counts", "places")
+    batches = parts.where("bucket < 0").select("batch", "doc_ids", "known_ids", "sizes", "numbers", "homes")
     swept = None
     for number in range(BURN_IN + KEPT + 1):
         swept = sweep(work, merged, swept, buckets, number)
@@ -338,7 +346,7 @@ def score_texts(docs: DataFrame, learn: Column, bucket_bytes: int = 64 << 20, ba
         .cogroup(sweep_result(swept).groupBy("bucket"))
         .applyInPandas(answer, "batch string, bucket int, scores binary, counts binary")
     )
-    work.remove(merged, *swept[:2])
+    work.remove(*swept[:2])
     scored = (
         batches.groupBy("batch")
         .cogroup(answers.groupBy("batch"))

@@ -2,6 +2,7 @@
 
 import hashlib
 import io
+import math
 import os
 import random
 import re
@@ -249,3 +250,20 @@ def test_resampling_prefers_good_texts(spark):
     found = importance.resample(frame(spark, texts), good, 0.5).toPandas()
     chosen = found[found["selected"]]
     assert len(chosen) == 200 and (chosen["doc_id"] % 2).mean() > 0.95
+
+
+def test_language_model_base_score_equals_plain_counts(spark):
+    from pyspark.sql import functions as F
+
+    draw = random.Random(5)
+    texts = [" ".join(draw.choices(["A", "a", "b", "Ä", "c d", "x,"] + [f"w{draw.randrange(300)}"], k=draw.randrange(60))) for _ in range(120)] + [None, ""]
+    tokens = [[*re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or "")), None] for t in texts]
+    seen = Counter(w for i, words in enumerate(tokens) if i % 4 for w in words)
+    total = sum(seen.values())
+    scored = language_model.score_texts(frame(spark, texts), F.col("doc_id") % 4 != 0, bucket_bytes=700, batch_tokens=500).collect()
+    assert len(scored) == len(texts)
+    for row in scored:
+        words = tokens[row["doc_id"]]
+        assert (row["n_tokens"], row["n_known"], row["train_tokens"]) == (len(words), sum(w in seen for w in words), total)
+        expected = sum(math.log10((seen[w] + 0.1) / (total + 0.1 * (len(seen) + 1))) for w in words)
+        assert abs(row["base_score"] - expected) < 1e-6
