@@ -11,7 +11,7 @@ the global row; upserts match null keys with each other.
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -138,9 +138,9 @@ def daily_rollups(logs, campaigns, contacts, first, last) -> DataFrame:
     return per_campaign.unionByName(per_day).withColumn("college_distribution", dist)
 
 
-def campaign_lifetime_rollup(logs, campaigns, contacts, as_of) -> DataFrame:
-    """The daily campaign measures over all of each campaign's logs, dated as_of; zeros without logs."""
-    counts = (
+def lifetime_counts(logs: DataFrame) -> DataFrame:
+    """Sent and failed per campaign over all the given logs."""
+    return (
         distinct_by_copies(logs, ["id", "campaign_id", "status"])
         .groupBy("campaign_id")
         .agg(
@@ -148,6 +148,10 @@ def campaign_lifetime_rollup(logs, campaigns, contacts, as_of) -> DataFrame:
             F.count_if(F.col("status") == "failed").alias("failed"),
         )
     )
+
+
+def lifetime_rows(counts: DataFrame, campaigns: DataFrame, contacts: DataFrame, as_of) -> DataFrame:
+    """Rollup rows dated as_of for every campaign; zeros for those without counts."""
     every = campaigns.select(F.col("id").alias("campaign_id")).join(counts, "campaign_id", "left").select(
         F.lit(as_date(as_of)).alias("date"),
         "campaign_id",
@@ -157,6 +161,38 @@ def campaign_lifetime_rollup(logs, campaigns, contacts, as_of) -> DataFrame:
     return campaign_rows(every, campaigns, contacts)
 
 
+def campaign_lifetime_rollup(logs, campaigns, contacts, as_of) -> DataFrame:
+    """The daily campaign measures over all of each campaign's logs, dated as_of; zeros without logs."""
+    return lifetime_rows(lifetime_counts(logs), campaigns, contacts, as_of)
+
+
+def outside_days(time: Column, days: list[date]) -> Column:
+    """True for times on none of the days; one range for each run of consecutive days, so scans can skip them."""
+    days, outside = sorted(set(days)), F.lit(True)
+    starts = [d for d in days if d - timedelta(days=1) not in set(days)]
+    ends = [day_after(d) for d in days if day_after(d) not in set(days)]
+    for start, end in zip(starts, ends):
+        outside = outside & ((time < F.lit(utc_midnight(start))) | (time >= F.lit(utc_midnight(end))))
+    return outside | time.isNull()
+
+
+def lifetime_from_days(rollups, logs, campaigns, contacts, as_of) -> DataFrame:
+    """The lifetime rollup from stored daily rollups and the log of just the days that they lack.
+
+    A day counts as stored when its global row is. Copies of a log row share
+    their day, so no row counts twice. Days must be rolled up again if log
+    rows for them arrive later.
+    """
+    # One value for each stored day.
+    stored = [r["date"] for r in rollups.where("campaign_id is null").select("date").distinct().collect()]
+    earlier = rollups.where(F.col("campaign_id").isNotNull() & F.col("date").isin(stored))
+    counts = lifetime_counts(logs.where(outside_days(F.col("sent_at"), stored))).unionByName(
+        earlier.select("campaign_id", F.col("total_sent").alias("sent"), F.col("total_failed").alias("failed"))
+    )
+    summed = counts.groupBy("campaign_id").agg(F.sum("sent").alias("sent"), F.sum("failed").alias("failed"))
+    return lifetime_rows(summed, campaigns, contacts, as_of)
+
+
 def rollup_upsert(existing: DataFrame, changes: DataFrame) -> DataFrame:
     """Change rows replace existing rows with the same (date, campaign_id); null campaigns match."""
     keys = changes.select(F.col("date").alias("_d"), F.col("campaign_id").alias("_c")).distinct()

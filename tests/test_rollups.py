@@ -14,6 +14,7 @@ CASES = [
     ("daily_global_rollup", ru.run_daily_global_rollup, ru.DAILY_GLOBAL_ROLLUP_SQL),
     ("campaign_lifetime_rollup", ru.run_campaign_lifetime_rollup, ru.CAMPAIGN_LIFETIME_ROLLUP_SQL),
     ("rollup_upsert", ru.run_rollup_upsert, ru.ROLLUP_UPSERT_SQL),
+    ("lifetime_from_days", nightly.run_lifetime_from_days, ru.CAMPAIGN_LIFETIME_ROLLUP_SQL),
     ("nightly_rollup", nightly.run_nightly_rollup, ru.NIGHTLY_ROLLUP_SQL),
 ]
 
@@ -71,3 +72,15 @@ def test_day_without_logs_has_global_row(spark):
     r = rows[0]
     assert (r.campaign_id, r.total_sent, r.total_pending, r.success_rate, r.delivery_rate) == (None, 0, 1, 0.0, 0.0)
     assert [tuple(x) for x in r.college_distribution] == [("A", 2)]
+
+
+def test_lifetime_reads_only_the_days_that_are_not_stored(spark, sf_small):
+    t = Tables(spark, sf_small)
+    days = [date(2026, 10, d) for d in (1, 2, 3, 7, 31)]  # with gaps
+    stored = ru.daily_rollups(t.email_logs, t.campaigns, t.contacts, days[0], days[-1]).where(F.col("date").isin(days))
+    unread = t.email_logs.where(ru.outside_days(F.col("sent_at"), days))
+    assert 0 < unread.count() < t.email_logs.count()
+    # The log of stored days isn't needed, and repeated rows don't count.
+    found = ru.lifetime_from_days(stored, unread.union(unread), t.campaigns, t.contacts, days[-1])
+    expected = ru.campaign_lifetime_rollup(t.email_logs, t.campaigns, t.contacts, days[-1])
+    assert sorted(map(repr, found.collect())) == sorted(map(repr, expected.collect()))
