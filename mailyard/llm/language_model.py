@@ -287,7 +287,7 @@ def sweep_result(swept: tuple[DataFrame, DataFrame, Totals]) -> DataFrame:
     return seated.where("shard < 0").select("bucket", "shard", "sums").union(totals.select("bucket", "shard", "sums"))
 
 
-def score_texts(docs: DataFrame, learn: Column, bucket_bytes: int = 32 << 20, batch_tokens: int = 1 << 21) -> DataFrame:
+def score_texts(docs: DataFrame, learn: Column, bucket_bytes: int = 16 << 20, batch_tokens: int = 1 << 21) -> DataFrame:
     """Score every whole text with a model of the documents where ``learn`` holds.
 
     Returns one row per input row: doc_id, n_tokens (words and the end),
