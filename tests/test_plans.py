@@ -91,3 +91,9 @@ def test_only_projected_columns_are_read(spark, sf_small):
     text = plan_text(reporting.run_send_heatmap(spark, sf_small))
     schemas = re.findall(r"ReadSchema: (struct<[^\n]*>)", text)
     assert schemas == ["struct<id:bigint,sent_at:timestamp>"]
+
+
+def test_pairs_of_campaign_and_contact_are_not_shuffled(spark, sf_small):
+    tree = plan_text(audience.run_audience_enroll(spark, sf_small)).split("\n\n")[0]
+    above_pairs = tree.split("Union")[0]
+    assert "Union" in tree and "Exchange" not in above_pairs and "Aggregate" not in above_pairs
