@@ -1,4 +1,5 @@
 import json
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from mailyard.operators import audience, campaigns as cp, templates as tp
 from mailyard.plans import outbound
+from mailyard.session import checkpoint_dir
 from mailyard.sources.tables import Tables
 
 CASES = [
@@ -147,3 +149,30 @@ OUTBOX_CASES = [
 def test_outbox_jobs_match_sql(spark, request, data, name, run, sql):
     data_dir = request.getfixturevalue(data)
     assert_same(run(spark, data_dir), duck_connection(data_dir), sql)
+
+
+@pytest.mark.parametrize("job", [cp.add_contacts], ids=["add"])
+def test_enrolments_take_little_disk(spark, sf_small, tmp_path, job):
+    t = Tables(spark, sf_small)
+    # Made-up contacts and requests for the test: everybody is asked for, for each campaign.
+    people = spark.range(20_000).select(
+        "id", F.lit("A").alias("name"), F.lit("a@x.org").alias("email"), F.lit("B").alias("college"),
+        F.lit("pending").alias("email_status"), F.lit(True).alias("is_valid"),
+    )
+    asked = t.campaigns.select(F.col("id").alias("request_id"), F.col("id").alias("campaign_id"), F.lit(True).alias("all_contacts"))
+    requests = spark.createDataFrame([], t.audience_requests.schema).unionByName(
+        asked.withColumn("requested_at", F.current_timestamp()), allowMissingColumns=True
+    )
+    t._cache |= {"contacts": people, "audience_requests": requests, "campaigns": t.campaigns.withColumn("status", F.lit("draft"))}
+    shared = Path(checkpoint_dir(spark).removeprefix("file:"))
+
+    def stored():
+        return sum(f.stat().st_size for top in (shared, tmp_path) for f in top.rglob("*") if f.is_file())
+
+    before = stored()
+    after = job(t, str(tmp_path / "out"))
+    pairs = spark.read.parquet(str(tmp_path / "out" / "campaign_contacts_added.parquet"))
+    n = pairs.count()
+    assert n >= 20_000 and pairs.select("id").distinct().count() == n == pairs.select("campaign_id", "contact_id").distinct().count()
+    assert after.campaign_contacts.count() == n + t.campaign_contacts.count()
+    assert stored() - before < 1_000_000 + 4 * n
