@@ -151,7 +151,7 @@ def test_outbox_jobs_match_sql(spark, request, data, name, run, sql):
     assert_same(run(spark, data_dir), duck_connection(data_dir), sql)
 
 
-@pytest.mark.parametrize("job", [cp.add_contacts], ids=["add"])
+@pytest.mark.parametrize("job", [cp.create_campaigns, cp.add_contacts], ids=["create", "add"])
 def test_enrolments_take_little_disk(spark, sf_small, tmp_path, job):
     t = Tables(spark, sf_small)
     # Made-up contacts and requests for the test: everybody is asked for, for each campaign.
