@@ -177,3 +177,19 @@ def test_import_stream_equals_batch_after_a_stop(spark, sf_small, tmp_path, monk
     columns = [c for c in contacts.columns if c != "id"]
     assert sorted(map(repr, spark_rows(contacts.select(*columns)))) == sorted(map(repr, spark_rows(want.contacts.select(*columns))))
     assert contacts.select("id").distinct().count() == contacts.count()
+
+
+def test_import_stream_takes_small_files_together(spark, sf_small, tmp_path):
+    t = Tables(spark, sf_small)
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    files = [r.file_id for r in t.uploaded_files.orderBy("uploaded_at", "file_id").collect()][:7]
+    now = time.time()
+    for i, file_id in enumerate(files):
+        rows = t.upload_rows.where(F.col("file_id") == file_id).collect()
+        land(spark, rows, import_stream.UPLOAD_ROW_SCHEMA, landing, f"c{i}", now - 100 + i)
+    import_stream.run_import_stream(spark, landing, t.uploaded_files, t.contacts, out, str(tmp_path / "ckpt"))
+    assert [n for n in os.listdir(f"{out}/stats") if n.startswith("batch=")] == ["batch=0"]
+    rows = t.upload_rows.where(F.col("file_id").isin(files))
+    want = import_basic(t.uploaded_files, rows, t.contacts).stats
+    got = import_stream.import_stream_stats(spark, out, t.uploaded_files)
+    assert sorted(spark_rows(got)) == sorted(spark_rows(want.select(*got.columns)))
