@@ -97,3 +97,29 @@ def test_pairs_of_campaign_and_contact_are_not_shuffled(spark, sf_small):
     tree = plan_text(audience.run_audience_enroll(spark, sf_small)).split("\n\n")[0]
     above_pairs = tree.split("Union")[0]
     assert "Union" in tree and "Exchange" not in above_pairs and "Aggregate" not in above_pairs
+
+
+@pytest.fixture
+def no_measured_broadcasts(spark):
+    # Joins are planned as for tables that are too large for Spark to broadcast by itself.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def shuffled_columns(df) -> list[str]:
+    return re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan_text(df))
+
+
+def test_preview_does_not_shuffle_template_texts(spark, no_measured_broadcasts):
+    templates_ = spark.createDataFrame([(1, "Hi {{ name }}", "b", "p")], "id long, subject string, body_html string, body_plain string")
+    people = spark.createDataFrame(
+        [(5, "Ann", "a@x.org", None, None, "{}")], "id long, name string, email string, phone string, college string, extra_fields string"
+    )
+    pairs = spark.createDataFrame([(1, 5), (1, 6), (2, 5)], "template_id long, contact_id long")
+    rows = templates.template_preview(pairs, templates_, people)
+    shuffles = shuffled_columns(rows)
+    assert shuffles and not any("contact_id" in columns and "_lits" in columns for columns in shuffles)
+    assert sorted((r.template_id, r.contact_id, r.subject, r.error) for r in rows.collect()) == [
+        (1, 5, "Hi Ann", None), (1, 6, None, "Contact not found"), (2, 5, None, "Template not found"),
+    ]
