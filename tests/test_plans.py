@@ -123,3 +123,20 @@ def test_preview_does_not_shuffle_template_texts(spark, no_measured_broadcasts):
     assert sorted((r.template_id, r.contact_id, r.subject, r.error) for r in rows.collect()) == [
         (1, 5, "Hi Ann", None), (1, 6, None, "Contact not found"), (2, 5, None, "Template not found"),
     ]
+
+
+def test_queue_ids_are_found_without_shuffling_enrolments(spark, no_measured_broadcasts):
+    fields = "name string, email string, phone string, college string, extra_fields string"
+    ids = [0, 63, 64, -1, -64, 2**40, 7, 7, None]  # 7 is stored twice
+    people = spark.createDataFrame([(i, True, "N", "e", None, None, "{}") for i in ids] + [(8, False, "N", "e", None, None, "{}")], f"id long, is_valid boolean, {fields}")
+    running = spark.createDataFrame([(1, "A", "running"), (2, "B", "draft")], "id long, name string, status string")
+    wanted = [0, 63, 64, -1, -64, 2**40, 7, 8, 9, 1, 65, None]
+    enrolments = spark.createDataFrame(
+        [(100 * c + n, c, i, "pending") for c in (1, 2) for n, i in enumerate(wanted)] + [(999, 1, 0, "sent")],
+        "id long, campaign_id long, contact_id long, delivery_status string",
+    )
+    queue = templates.send_queue(running, enrolments, people, ids_only=True)
+    whole = templates.send_queue(running, enrolments, people).select(*queue.columns)
+    assert sorted(queue.collect()) == sorted(whole.collect())
+    assert queue.count() == 8
+    assert not shuffled_columns(queue)
