@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from mailyard.operators import audience, campaigns, delivery, logs, reporting, rollups, templates
+from mailyard.operators import audience, campaigns, delivery, ingest, logs, reporting, rollups, templates
 from mailyard.plans import outbound
 
 
@@ -140,3 +140,11 @@ def test_queue_ids_are_found_without_shuffling_enrolments(spark, no_measured_bro
     assert sorted(queue.collect()) == sorted(whole.collect())
     assert queue.count() == 8
     assert not shuffled_columns(queue)
+
+
+@pytest.mark.parametrize(
+    "run,costly", [(templates.run_merge_context, "from_json("), (ingest.run_extra_fields_pack, "element_at(names")], ids=["merge_context", "extra_fields"]
+)
+def test_costly_values_are_computed_once_a_row(spark, sf_small, run, costly):
+    plan = run(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count(costly) == 1
