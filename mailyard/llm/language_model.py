@@ -5,8 +5,10 @@ it; all share one parent, the restaurant of words as such, whose own parent is
 an even choice. Seatings are drawn by Gibbs sampling and the predictive
 probabilities of several draws are averaged.
 
-Pairs of a word and the one before it are spread over buckets by hash, so the
-many pairs of a common word are spread too. A batch of documents asks for each
+Pairs of a word and the one before it are spread over a grid of buckets, by the
+hash of the word in one direction and of the one before it in the other. So the
+many pairs of a common word are spread too, yet only one row and one column of
+buckets have to know the word. A batch of documents asks for each
 of its pairs once, with its count. In every sweep the buckets seat the
 customers of their pairs; the tables are then summed per word, as a restaurant
 and as a dish, in shards by the word's hash, which seat the parent's customers
@@ -63,8 +65,10 @@ def places_by_hash(hashes: np.ndarray, parts: int) -> np.ndarray:
     return ((hashes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
 
 
-def pair_hashes(words: np.ndarray, before: np.ndarray) -> np.ndarray:
-    return words + before * ODD
+def homes(words: np.ndarray, before: np.ndarray, buckets: int) -> np.ndarray:
+    """The bucket of each pair, of a grid whose row the word decides and whose column the one before it."""
+    columns = math.isqrt(buckets)
+    return places_by_hash(words, buckets // columns) * columns + places_by_hash(before * ODD, columns)
 
 
 def packed_pairs(words: np.ndarray, before: np.ndarray) -> tuple[bytes, bytes]:
@@ -100,7 +104,7 @@ def batch_rows(batch: str, docs: list[tuple[int | None, bool, np.ndarray]], buck
     sizes = np.array([len(t) for _, _, t in docs], np.uint32)
     counts = np.bincount(places[np.repeat([learn for _, learn, _ in docs], sizes)], minlength=len(pairs)).astype(np.uint32)
     word, before = words[pairs // len(words)], words[pairs % len(words)]
-    bucket = places_by_hash(pair_hashes(word, before), buckets)
+    bucket = homes(word, before, buckets)
     order = np.argsort(bucket, kind="stable")
     ends = np.searchsorted(bucket[order], np.arange(buckets + 1))
     rows = [
@@ -298,6 +302,7 @@ def score_texts(docs: DataFrame, learn: Column, bucket_bytes: int = 16 << 20, ba
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(1, math.ceil(size / bucket_bytes))
+    buckets = math.isqrt(buckets) * math.ceil(buckets / math.isqrt(buckets))  # whole rows of the grid
     work = corpus.Workspace(docs.sparkSession, "language_model")
     parts = count_batches(docs, learn, buckets, batch_tokens)
     alone = F.when(F.col("bucket") < 0, F.col("batch"))

@@ -252,6 +252,17 @@ def test_resampling_prefers_good_texts(spark):
     assert len(chosen) == 200 and (chosen["doc_id"] % 2).mean() > 0.95
 
 
+def test_language_model_sends_a_word_to_few_buckets():
+    draw, buckets = np.random.default_rng(1), 64
+    words = draw.integers(0, 1 << 64, 300, dtype=np.uint64)
+    docs = [(i, True, words[draw.integers(0, len(words), 20_000)]) for i in range(3)]
+    rows = language_model.batch_rows("0-0", docs, buckets)
+    rows = rows[rows["bucket"] >= 0]
+    knowing = Counter(word for used in rows["used"] for word in language_model.unpacked_hashes(used).tolist())
+    assert len(rows) == buckets
+    assert max(knowing.values()) <= 15  # one row and one column of eight buckets each
+
+
 def test_language_model_base_score_equals_plain_counts(spark):
     from pyspark.sql import functions as F
 
