@@ -115,7 +115,7 @@ class Summary:
 
     def __init__(self, capacity: int):
         self.capacity, self.taken = capacity, 0
-        self.keys, self.counts, self.waiting = np.zeros(0, np.int64), np.zeros(0, np.int64), []
+        self.keys, self.counts, self.waiting = np.zeros(0, np.uint32), np.zeros(0, np.uint32), []
 
     def merge(self, keys: np.ndarray, counts: np.ndarray) -> None:
         """Add another summary's counts; they are worked in once they are as many as fit."""
@@ -126,8 +126,9 @@ class Summary:
     def work_in(self) -> None:
         keys, counts = (np.concatenate(x) for x in zip((self.keys, self.counts), *self.waiting))
         order = np.argsort(keys, kind="stable")
-        self.keys, starts = np.unique(keys[order], return_index=True)
-        self.counts, self.waiting = np.add.reduceat(counts[order], starts) if len(starts) else counts, []
+        keys, counts, self.waiting = keys[order], counts[order], []
+        starts = np.flatnonzero(np.diff(keys, prepend=keys[:1] - 1))
+        self.keys, self.counts = keys[starts], np.add.reduceat(counts, starts, dtype=np.int64) if len(starts) else counts
         if len(self.keys) > self.capacity:
             # Take the largest count that doesn't fit from all, which frees enough places.
             least = np.partition(self.counts, len(self.counts) - self.capacity - 1)[len(self.counts) - self.capacity - 1]
@@ -145,8 +146,7 @@ def surviving_keys(chunks: DataFrame, least: int) -> DataFrame:
     schema = pa.schema([("chunk", pa.int64()), ("part", pa.int32()), ("keys", pa.binary())])
 
     def survive(rows: pa.Table) -> pa.Table:
-        held = [unpacked_planes(data) for data in rows["keys"].to_pylist()]
-        held = [(np.cumsum(keys), counts) for keys, counts in held]
+        held = [[numbers.astype(np.uint32) for numbers in (np.cumsum(keys), counts)] for keys, counts in map(unpacked_planes, (k.as_py() for k in rows["keys"]))]
         summary = Summary(sum(int(counts.sum()) for _, counts in held) * ROOM // least + 1)
         for keys, counts in held:
             summary.merge(keys, counts)
@@ -160,7 +160,7 @@ def surviving_keys(chunks: DataFrame, least: int) -> DataFrame:
 
 def exact_counts(chunks: DataFrame, survivors: DataFrame, longest: int, parts: int) -> DataFrame:
     """Count the surviving phrases of each chunk word by word: lang, phrase, size, a."""
-    schema = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("size", pa.int32()), ("a", pa.int64())])
+    schema = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("a", pa.int64())])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (r for batch in batches for i in range(len(batch)) for r in [batch.slice(i, 1)]):
@@ -178,12 +178,12 @@ def exact_counts(chunks: DataFrame, survivors: DataFrame, longest: int, parts: i
                 ids = [tokens[starts[first] + i].tolist() for i in range(size)]
                 phrases = [" ".join([names[i] for i in phrase]) for phrase in zip(*ids)]
                 n = len(phrases)
-                yield pa.RecordBatch.from_arrays([pa.repeat(pa.scalar(lang), n), pa.array(phrases, pa.string()), pa.array(np.full(n, size, np.int32)), pa.array(counts)], schema=schema)
+                yield pa.RecordBatch.from_arrays([pa.repeat(pa.scalar(lang), n), pa.array(phrases, pa.string()), pa.array(counts)], schema=schema)
 
     by_chunk = survivors.groupBy("chunk").agg(F.collect_list(F.struct("part", "keys")).alias("survivors"))
     rows = chunks.select("chunk", "lang", "words", "tokens").join(by_chunk, "chunk").drop("chunk")
-    found = rows.mapInArrow(count, "lang string, phrase string, size int, a long")
-    return found.groupBy("lang", "phrase", "size").agg(F.sum("a").alias("a"))
+    found = rows.mapInArrow(count, "lang string, phrase string, a long").groupBy("lang", "phrase").agg(F.sum("a").alias("a"))
+    return found.select("lang", "phrase", F.size(F.split("phrase", " ")).alias("size"), "a")
 
 
 def frequent_phrases(docs: DataFrame, longest: int, least: int) -> tuple[DataFrame, DataFrame]:
@@ -191,8 +191,12 @@ def frequent_phrases(docs: DataFrame, longest: int, least: int) -> tuple[DataFra
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // PARTITION_TEXT + 1)
     chunks = corpus.stored(counted_chunks(docs, longest, parts).withColumn("chunk", F.monotonically_increasing_id()), "phrases")
-    found = exact_counts(chunks, surviving_keys(chunks, least), longest, parts).where(F.col("a") >= least)
-    return corpus.stored(found, "phrases"), chunks.groupBy("lang").agg(F.sum("n").alias("n"))
+    # Written by itself, so that the counts' shuffle files are gone before the second pass.
+    work = corpus.Workspace(docs.sparkSession, "phrases")
+    survivors = work.stored(surviving_keys(chunks, least))
+    found = work.stored(exact_counts(chunks, survivors, longest, parts).where(F.col("a") >= least))
+    work.remove(survivors)
+    return found, chunks.groupBy("lang").agg(F.sum("n").alias("n"))
 
 
 def joined_words(start: Column | int, length: Column | int) -> Column:
@@ -202,9 +206,10 @@ def joined_words(start: Column | int, length: Column | int) -> Column:
 def scored(frequent: DataFrame) -> DataFrame:
     """Candidates with their lowest-scoring cut: lang, phrase, size, a, l, r, score."""
     cuts = frequent.where("size > 1").withColumn("words", F.split("phrase", " ")).withColumn("k", F.explode(F.sequence(F.lit(1), F.col("size") - 1)))
-    cuts = cuts.select("lang", "phrase", "size", "a", "k", joined_words(1, F.col("k")).alias("head"), joined_words(F.col("k") + 1, F.col("size")).alias("rest"))
+    cuts = cuts.select("lang", "size", "a", "k", joined_words(1, F.col("k")).alias("head"), joined_words(F.col("k") + 1, F.col("size")).alias("rest"))
     part = lambda text, count: frequent.select("lang", F.col("phrase").alias(text), F.col("a").alias(count))
     cuts = cuts.join(part("head", "l"), ["lang", "head"]).join(part("rest", "r"), ["lang", "rest"])
+    cuts = cuts.withColumn("phrase", F.concat_ws(" ", "head", "rest"))
     # Products of three counts pass 64 bits; division of whole decimals is exact.
     exact = {c: f"cast({c} as decimal(15, 0))" for c in "alr"}
     score = F.expr(f"(cast(1000000 as decimal(7, 0)) * ({exact['a']} * {exact['a']})) div ({exact['l']} * {exact['r']})")
