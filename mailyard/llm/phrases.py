@@ -4,8 +4,8 @@ Two passes find and count them. In the first, every chunk of text counts its
 phrases by hash, in hash partitions. The counts of a partition are merged into
 one Misra-Gries summary, whose capacity exceeds the partition's mass divided by
 the least count wanted, so no frequent phrase can be lost from it. Each chunk
-gets back the hashes of its own phrases that survived, and the second pass
-counts just those, word by word and exactly.
+gets back one bit for each of its phrases, which tells whether it survived, and
+the second pass counts just those, word by word and exactly.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -33,9 +34,8 @@ ROOM = 8
 WORD, GAP, END = 0, 1, 2
 KINDS = np.zeros(256, np.uint8)
 KINDS[[*b" \t"]], KINDS[[*b".,;:!?\n\x0b\x0c\r"]] = GAP, END
-CHUNK = "lang string, n long, words array<string>, tokens binary, counts array<struct<part int, keys binary>>"
-COUNTS = pa.list_(pa.struct([("part", pa.int32()), ("keys", pa.binary())]))
-CHUNK_SCHEMA = pa.schema([("lang", pa.string()), ("n", pa.int64()), ("words", pa.list_(pa.string())), ("tokens", pa.binary()), ("counts", COUNTS)])
+CHUNK = "lang string, n long, words binary, tokens binary"
+CHUNK_SCHEMA = pa.schema([("lang", pa.string()), ("n", pa.int64()), ("words", pa.binary()), ("tokens", pa.binary())])
 
 
 def split_text(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -77,37 +77,67 @@ def from_planes(numbers: np.ndarray) -> np.ndarray:
     return numbers.astype("<u4").view(np.uint8).reshape(4, -1).T.ravel().view("<u4").astype(np.int64)
 
 
+def as_lines(texts: pa.Array, bounds: list[int]) -> list[bytes]:
+    """The texts between each two bounds as compressed lines."""
+    lines = pc.binary_join_element_wise(texts.cast(pa.large_string()), *pa.array(["", "\n"], pa.large_string()))
+    ends = np.frombuffer(lines.buffers()[1], np.int64)[bounds].tolist()
+    return [zstandard.compress(lines.buffers()[2][a:b], 1) for a, b in zip(ends, ends[1:])]
+
+
+def from_lines(*packs: bytes) -> pa.Array:
+    data = np.frombuffer(b"".join(map(zstandard.decompress, packs)), np.uint8)
+    ends = np.flatnonzero(data == ord("\n"))
+    offsets = np.concatenate(([0], ends - np.arange(len(ends))))
+    return pa.Array.from_buffers(pa.large_string(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(data[data != ord("\n")])])
+
+
 def unpacked_planes(data: bytes) -> list[np.ndarray]:
     return [from_planes(numbers) for numbers in unpacked(data)]
 
 
-def by_part(numbers: np.ndarray, *more: np.ndarray) -> list[dict]:
-    """Ordered places, and what belongs to them, as one packed row for each partition."""
+def part_bounds(numbers: np.ndarray) -> tuple[list[int], list[int]]:
+    """The partitions of ordered places, and where each begins and the last ends."""
     parts, starts = np.unique(numbers >> 32, return_index=True)
-    bounds = [*starts.tolist(), len(numbers)]
-    # Differences of ordered keys have fewer digits and so pack better.
-    return [
-        {"part": part, "keys": packed(in_planes(np.diff(numbers[a:b] & 0xFFFFFFFF, prepend=0)), *[in_planes(m[a:b]) for m in more])}
-        for part, a, b in zip(parts.tolist(), bounds, bounds[1:])
-    ]
+    return parts.tolist(), [*starts.tolist(), len(numbers)]
 
 
-def counted_chunks(docs: DataFrame, longest: int, parts: int) -> DataFrame:
-    """Chunks of one language each: their words, and their phrases counted by hash."""
+def split_chunks(docs: DataFrame) -> DataFrame:
+    """Chunks of one language each: their different words, and their text as numbers of words and pieces."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_chunks(batches, CHUNK_TEXT):
             for lang in part.column("lang").unique().to_pylist():
                 words, tokens, pieces = split_text(part.filter(pc.equal(part.column("lang"), lang)).column("text"))
-                numbers = [places(keys, parts) for _, keys in phrase_keys(lang, words, tokens, pieces, longest)]
-                numbers = np.sort(np.concatenate(numbers))
-                starts = np.flatnonzero(np.diff(numbers, prepend=-1))
-                numbers, counts = numbers[starts], np.diff(starts, append=len(numbers))
-                row = {"lang": lang, "n": len(tokens), "words": words, "tokens": packed(in_planes(tokens), in_planes(np.diff(pieces, prepend=0))), "counts": by_part(numbers, counts)}
-                yield pa.RecordBatch.from_arrays([pa.array([row[f.name]], f.type) for f in CHUNK_SCHEMA], schema=CHUNK_SCHEMA)
+                if len(tokens):
+                    row = {"lang": lang, "n": len(tokens), "words": as_lines(words, [0, len(words)])[0], "tokens": packed(in_planes(tokens), in_planes(np.diff(pieces, prepend=0)))}
+                    yield pa.RecordBatch.from_pylist([row], schema=CHUNK_SCHEMA)
 
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), corpus.whole_text().alias("text"))
-    return texts.mapInArrow(count, CHUNK)
+    return texts.mapInArrow(split, CHUNK)
+
+
+def chunk_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, pa.Array, np.ndarray, np.ndarray]]:
+    """Each chunk's row, its different words, and the word and piece of each word occurrence."""
+    for row in (r for batch in batches for i in range(len(batch)) for r in batch.slice(i, 1).to_pylist()):
+        tokens, pieces = unpacked_planes(row["tokens"])
+        yield row, from_lines(row["words"]), tokens, np.cumsum(pieces)
+
+
+def phrase_counts(chunks: DataFrame, longest: int, parts: int) -> DataFrame:
+    """Each chunk's phrases counted by hash, one packed row for each partition."""
+    schema = pa.schema([("chunk", pa.int64()), ("part", pa.int32()), ("keys", pa.binary())])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row, *text in chunk_rows(batches):
+            numbers = np.sort(np.concatenate([places(keys, parts) for _, keys in phrase_keys(row["lang"], *text, longest)]))
+            starts = np.flatnonzero(np.diff(numbers, prepend=-1))
+            numbers, counts = numbers[starts], np.diff(starts, append=len(numbers))
+            held, bounds = part_bounds(numbers)
+            # Differences of ordered keys have fewer digits and so pack better.
+            keys = [packed(in_planes(np.diff(numbers[a:b] & 0xFFFFFFFF, prepend=0)), in_planes(counts[a:b])) for a, b in zip(bounds, bounds[1:])]
+            yield pa.RecordBatch.from_arrays([pa.array([row["chunk"]] * len(held), pa.int64()), pa.array(held, pa.int32()), pa.array(keys, pa.binary())], schema=schema)
+
+    return chunks.select("chunk", "lang", "words", "tokens").mapInArrow(count, "chunk long, part int, keys binary")
 
 
 class Summary:
@@ -141,9 +171,9 @@ class Summary:
         return self.keys[self.counts + self.taken >= least]
 
 
-def surviving_keys(chunks: DataFrame, least: int) -> DataFrame:
-    """Per chunk and partition, the keys of its phrases that may be frequent in the corpus."""
-    schema = pa.schema([("chunk", pa.int64()), ("part", pa.int32()), ("keys", pa.binary())])
+def surviving_keys(counts: DataFrame, least: int) -> DataFrame:
+    """Per chunk and partition, a bit for each of its keys in order: whether it may be frequent in the corpus."""
+    schema = pa.schema([("chunk", pa.int64()), ("part", pa.int32()), ("alive", pa.binary())])
 
     def survive(rows: pa.Table) -> pa.Table:
         held = [[numbers.astype(np.uint32) for numbers in (np.cumsum(keys), counts)] for keys, counts in map(unpacked_planes, (k.as_py() for k in rows["keys"]))]
@@ -151,38 +181,55 @@ def surviving_keys(chunks: DataFrame, least: int) -> DataFrame:
         for keys, counts in held:
             summary.merge(keys, counts)
         frequent = summary.frequent(least)
-        left = [packed(in_planes(np.diff(np.intersect1d(keys, frequent, assume_unique=True), prepend=0))) for keys, _ in held]
-        return pa.table([rows["chunk"], rows["part"], pa.array(left, pa.binary())], schema=schema)
+        # Both are in order, so each key is looked up; sorting them together would take every chunk through all frequent keys.
+        alive = [np.searchsorted(frequent, keys, "right") > np.searchsorted(frequent, keys) for keys, _ in held]
+        alive = [zstandard.compress(np.packbits(bits).tobytes(), 1) for bits in alive]
+        return pa.table([rows["chunk"], rows["part"], pa.array(alive, pa.binary())], schema=schema)
 
-    rows = chunks.select("chunk", F.explode("counts").alias("c")).select("chunk", "c.part", "c.keys")
-    return rows.groupBy("part").applyInArrow(survive, "chunk long, part int, keys binary")
+    return counts.groupBy("part").applyInArrow(survive, "chunk long, part int, alive binary")
 
 
-def exact_counts(chunks: DataFrame, survivors: DataFrame, longest: int, parts: int) -> DataFrame:
-    """Count the surviving phrases of each chunk word by word: lang, phrase, size, a."""
-    schema = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("a", pa.int64())])
+def exact_counts(chunks: DataFrame, survivors: DataFrame, longest: int, least: int, parts: int) -> DataFrame:
+    """Count the surviving phrases word by word and keep the frequent ones: lang, phrase, size, a."""
+    schema = pa.schema([("lang", pa.string()), ("part", pa.int32()), ("phrases", pa.binary()), ("counts", pa.binary())])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (r for batch in batches for i in range(len(batch)) for r in [batch.slice(i, 1)]):
-            lang, words = row.column("lang")[0].as_py(), row.column("words").flatten()
-            tokens, pieces = unpacked_planes(row.column("tokens")[0].as_py())
-            pieces = np.cumsum(pieces)
-            alive = [s["part"] << 32 | np.cumsum(unpacked_planes(s["keys"])[0]) for s in row.column("survivors")[0].as_py()]
-            alive, names = distinct(np.concatenate([np.zeros(0, np.int64), *alive])), words.to_pylist()
-            for size, (starts, keys) in enumerate(phrase_keys(lang, words, tokens, pieces, longest), 1):
-                starts = starts[np.isin(places(keys, parts), alive)]
+        for row, words, tokens, pieces in chunk_rows(batches):
+            found = [(starts, places(keys, parts)) for starts, keys in phrase_keys(row["lang"], words, tokens, pieces, longest)]
+            numbers = distinct(np.concatenate([n for _, n in found]))
+            bounds = part_bounds(numbers)[1]
+            bits = [np.frombuffer(zstandard.decompress(s["alive"]), np.uint8) for s in row["survivors"]]
+            alive = numbers[np.concatenate([np.unpackbits(x, count=b - a) for x, a, b in zip(bits, bounds, bounds[1:])]).astype(bool)]
+            phrases, counts, where = [], [], []
+            for size, (starts, numbers) in enumerate(found, 1):
+                left = np.isin(numbers, alive)
+                starts, numbers = starts[left], numbers[left]
                 codes = tokens[starts]
                 for i in range(1, size):  # number the phrases so far, then add a word
-                    codes = np.unique(codes, return_inverse=True)[1] * len(names) + tokens[starts + i]
-                _, first, counts = np.unique(codes, return_index=True, return_counts=True)
-                ids = [tokens[starts[first] + i].tolist() for i in range(size)]
-                phrases = [" ".join([names[i] for i in phrase]) for phrase in zip(*ids)]
-                n = len(phrases)
-                yield pa.RecordBatch.from_arrays([pa.repeat(pa.scalar(lang), n), pa.array(phrases, pa.string()), pa.array(counts)], schema=schema)
-
-    by_chunk = survivors.groupBy("chunk").agg(F.collect_list(F.struct("part", "keys")).alias("survivors"))
+                    codes = np.unique(codes, return_inverse=True)[1] * len(words) + tokens[starts + i]
+                _, first, times = np.unique(codes, return_index=True, return_counts=True)
+                phrases.append(pc.binary_join_element_wise(*[words.take(pa.array(tokens[starts[first] + i])) for i in range(size)], pa.scalar(" ", pa.large_string())))
+                counts.append(times)
+                where.append(numbers[first] >> 32 << 32)
+            where = np.concatenate(where)
+            order = np.argsort(where, kind="stable")
+            held, bounds = part_bounds(where[order])
+            if held:
+                counts = np.concatenate(counts)[order]
+                packs = [packed(in_planes(counts[a:b])) for a, b in zip(bounds, bounds[1:])]
+                lines = as_lines(pa.concat_arrays(phrases).take(pa.array(order)), bounds)
+                yield pa.RecordBatch.from_arrays([pa.array([row["lang"]] * len(held), pa.string()), pa.array(held, pa.int32()), pa.array(lines, pa.binary()), pa.array(packs, pa.binary())], schema=schema)
+
+    def add(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+        counts = np.concatenate([unpacked_planes(c.as_py())[0] for c in rows["counts"]])
+        sums = pa.table({"phrase": from_lines(*rows["phrases"].to_pylist()), "a": counts}).group_by("phrase", use_threads=False).aggregate([("a", "sum")])
+        sums = sums.filter(pc.greater_equal(sums["a_sum"], least))
+        return pa.table({"lang": pa.repeat(key[0].cast(pa.string()), len(sums)), "phrase": sums["phrase"].cast(pa.string()), "a": sums["a_sum"]})
+
+    by_chunk = survivors.groupBy("chunk").agg(F.array_sort(F.collect_list(F.struct("part", "alive"))).alias("survivors"))
     rows = chunks.select("chunk", "lang", "words", "tokens").join(by_chunk, "chunk").drop("chunk")
-    found = rows.mapInArrow(count, "lang string, phrase string, a long").groupBy("lang", "phrase").agg(F.sum("a").alias("a"))
+    packs = rows.mapInArrow(count, "lang string, part int, phrases binary, counts binary")
+    found = packs.groupBy("lang", "part").applyInArrow(add, "lang string, phrase string, a long")
     return found.select("lang", "phrase", F.size(F.split("phrase", " ")).alias("size"), "a")
 
 
@@ -190,13 +237,14 @@ def frequent_phrases(docs: DataFrame, longest: int, least: int) -> tuple[DataFra
     """All phrases of 1 to ``longest`` words that occur ``least`` times in a language, and each language's number of words."""
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // PARTITION_TEXT + 1)
-    chunks = corpus.stored(counted_chunks(docs, longest, parts).withColumn("chunk", F.monotonically_increasing_id()), "phrases")
-    # Written by itself, so that the counts' shuffle files are gone before the second pass.
+    # Each step is written by itself, so that its shuffle files are gone before the next one.
     work = corpus.Workspace(docs.sparkSession, "phrases")
-    survivors = work.stored(surviving_keys(chunks, least))
-    found = work.stored(exact_counts(chunks, survivors, longest, parts).where(F.col("a") >= least))
-    work.remove(survivors)
-    return found, chunks.groupBy("lang").agg(F.sum("n").alias("n"))
+    chunks = work.stored(split_chunks(docs).withColumn("chunk", F.monotonically_increasing_id()))
+    survivors = work.stored(surviving_keys(phrase_counts(chunks, longest, parts), least))
+    found = work.stored(exact_counts(chunks, survivors, longest, least, parts))
+    totals = work.stored(chunks.groupBy("lang").agg(F.sum("n").alias("n")))
+    work.remove(chunks, survivors)
+    return found, totals
 
 
 def joined_words(start: Column | int, length: Column | int) -> Column:

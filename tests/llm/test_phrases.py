@@ -2,11 +2,12 @@
 
 import random
 import re
+import uuid
 from collections import Counter, defaultdict
 
 import numpy as np
 
-from mailyard.llm import phrases
+from mailyard.llm import corpus, phrases
 from mailyard.llm.corpus import UPPER
 
 
@@ -53,3 +54,11 @@ def test_summary_keeps_frequent_keys():
             assert len(summary.keys) <= summary.capacity
         keys, counts = np.unique(stream, return_counts=True)
         assert set(keys[counts >= 10]) <= set(summary.frequent(10))
+
+
+def test_leaves_little_on_disk(spark, monkeypatch, tmp_path):
+    draw = random.Random(2)
+    texts = [" ".join(f"w{int(draw.paretovariate(0.7)) % 5000}" for _ in range(400)) for _ in range(300)]
+    monkeypatch.setattr(corpus, "new_run_dir", lambda spark, job: str(tmp_path / uuid.uuid4().hex))
+    assert phrases.mine_phrases(spark.createDataFrame([("en", t) for t in texts], "lang string, text string")).count()
+    assert sum(f.stat().st_size for f in tmp_path.rglob("*") if f.is_file()) < 0.5 * sum(map(len, texts))
